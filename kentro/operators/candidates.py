@@ -1,0 +1,94 @@
+"""An exact nearest-centroid join for centroid tables that cannot be sent to every task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kentro import limits
+from kentro.functions.geometry import as_long
+from kentro.functions.kernels import BOUND_SLACK
+from kentro.operators.skew import join_per_key
+from kentro.storage import materialize
+
+# A square of level n has sides of 2**n, so one square of level 32 covers the plane.
+_PLANE = 32
+_LEVELS_PER_SPLIT = 3
+_SQUARE = ("_level", "_column", "_line")
+
+
+def with_candidates(points: DataFrame, centroids: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``candidates``: a short array of ``(ord, cx, cy)`` that holds the nearest centroid.
+
+    Points meet the centroids with the same ``by`` values, and get null if there are none. A short
+    list is joined whole. For a longer one the plane is cut into ever smaller squares, and each
+    square keeps only the centroids that can be nearest to one of its points. No centroid is left
+    out for any other reason, so the join is exact without pairing all points with all centroids.
+    """
+    keys = [*by, *_SQUARE]
+    distinct = centroids.groupBy(*by, as_long("cx").alias("cx"), as_long("cy").alias("cy"))
+    candidates = distinct.agg(F.min("ord").alias("ord")).withColumns(_square(_PLANE, "cx", "cy"))
+    levels, settled, split = [_PLANE], [], []
+    while True:
+        candidates = materialize(candidates)
+        crowded = candidates.groupBy(*keys).count().where(F.col("count") > limits.JOIN_CANDIDATES)
+        crowded = crowded.drop("count")
+        if levels[-1] == 0 or crowded.isEmpty():
+            settled.append(candidates)
+            break
+        settled.append(join_per_key(candidates, crowded, keys, "anti"))
+        split.append(crowded)
+        placed = points.select(*by, "x", "y").withColumns(_square(levels[-1]))
+        inside = join_per_key(placed.distinct(), crowded, keys, "semi")
+        levels.append(max(_widest_level(inside, keys) - _LEVELS_PER_SPLIT, 0))
+        candidates = _narrow(candidates, inside, by, levels[-1])
+
+    lists = reduce(DataFrame.unionByName, settled).groupBy(*keys)
+    lists = lists.agg(F.collect_list(F.struct("ord", "cx", "cy")).alias("candidates"))
+    if split:
+        lists = lists.unionByName(split[0].withColumn("candidates", F.array()))
+    # A point looks up its square at each level and finds a list in exactly one. An empty array
+    # marks a plane that was cut up, which tells it from a plane without centroids.
+    probes = points.select("*", F.inline(F.array(*map(_square_struct, levels))))
+    found = F.array_size("candidates") > 0
+    none = F.col("candidates").isNull() & (F.col("_level") == _PLANE)
+    return join_per_key(probes, lists, keys, "left").where(found | none).drop(*_SQUARE)
+
+
+def _square(level: int, x: str = "x", y: str = "y") -> dict[str, Column]:
+    cells = (F.shiftright(as_long(axis) + 2**31, level) for axis in (x, y))
+    return dict(zip(_SQUARE, (F.lit(level), *cells)))
+
+
+def _square_struct(level: int) -> Column:
+    return F.struct(*(value.alias(name) for name, value in _square(level).items()))
+
+
+def _widest_level(points: DataFrame, keys: Sequence[str]) -> int:
+    """The level that the points of any one square fit in; the levels above it can be skipped."""
+    spans = (F.max(as_long(axis)) - F.min(as_long(axis)) for axis in ("x", "y"))
+    widest = points.groupBy(*keys).agg(F.greatest(*spans).alias("span")).agg(F.max("span"))
+    return (widest.first()[0] or 0).bit_length()
+
+
+def _narrow(candidates: DataFrame, points: DataFrame, by: Sequence[str], level: int) -> DataFrame:
+    """Hand each square's candidates to its occupied parts, less those that cannot win there."""
+    keys = [*by, *_SQUARE]
+    bounds = [pick(axis).alias(f"{pick.__name__}_{axis}") for pick in (F.min, F.max) for axis in "xy"]
+    boxes = points.groupBy(*keys, _square_struct(level).alias("part")).agg(*bounds)
+    parts = F.collect_list(F.struct("part.*", "min_x", "max_x", "min_y", "max_y")).alias("parts")
+    handed = join_per_key(candidates, boxes.groupBy(*keys).agg(parts), keys)
+    handed = handed.select(*by, "ord", "cx", "cy", F.inline("parts"))
+
+    gaps = [
+        (F.col(f"min_{axis}") - F.col(f"c{axis}"), F.col(f"c{axis}") - F.col(f"max_{axis}"))
+        for axis in "xy"
+    ]
+    nearest = F.hypot(*(F.greatest(*gap, F.lit(0)) for gap in gaps))
+    farthest = F.hypot(*(F.least(*gap) for gap in gaps))
+    reach = handed.groupBy(*keys).agg((F.min(farthest) * BOUND_SLACK).alias("reach"))
+    possible = join_per_key(handed, reach, keys).where(nearest <= F.col("reach"))
+    return possible.select(*keys, "ord", "cx", "cy")
