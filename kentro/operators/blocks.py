@@ -94,9 +94,12 @@ class Blocks:
             yield pa.record_batch({"sums": pa.array([sums.ravel().tolist()], arrow_type)})
 
         partials = self._blocks.mapInArrow(add_up, f"sums array<{sql_type}>")
+        total = np.zeros(size, dtype)
         if self._tasks * size <= limits.FETCHED_VALUES:
-            values = [sum(map(number, slot)) for slot in zip(*(r.sums for r in partials.collect()))]
+            for (sums,) in partials.collect():
+                total += np.array(list(map(number, sums)), dtype)
         else:
             merged = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
-            values = [number(value) for _, value in sorted(merged.collect())]
-        return np.array(values, dtype).reshape(shape)
+            for position, value in merged.collect():
+                total[position] = number(value)
+        return total.reshape(shape)

@@ -84,26 +84,35 @@ ON sqrt(square) >= below // 2 AND sqrt(square) < below
 GROUP BY clustering_id, below
 """
 
+
+def _between_means(first: str, second: str) -> str:
+    """The squared distance between two means, each given by its sums and count, with no loss."""
+    gaps = (
+        f"({first}.{axis} * {second}.n - {second}.{axis} * {first}.n) / ({first}.n * {second}.n)"
+        for axis in "xy"
+    )
+    return "({})".format(" + ".join(f"({gap}) ** 2" for gap in gaps))
+
+
 VALIDITY_INDICES = f"""
-WITH shifted AS (
-    SELECT clustering_id, cluster_id, x - min(x) OVER whole AS x, y - min(y) OVER whole AS y
-    FROM ({MEMBERS}) WINDOW whole AS (PARTITION BY clustering_id)
-), centred AS (
-    SELECT *, avg(x) OVER own AS cx, avg(y) OVER own AS cy,
-           avg(x) OVER whole AS mx, avg(y) OVER whole AS my
-    FROM shifted
+WITH centred AS (
+    SELECT clustering_id, cluster_id, struct_pack(x := x::HUGEINT, y := y::HUGEINT, n := 1) AS point,
+           struct_pack(x := sum(x) OVER own, y := sum(y) OVER own, n := count(*) OVER own) AS centre,
+           struct_pack(x := sum(x) OVER whole, y := sum(y) OVER whole, n := count(*) OVER whole) AS middle
+    FROM ({MEMBERS})
     WINDOW own AS (PARTITION BY clustering_id, cluster_id), whole AS (PARTITION BY clustering_id)
 ), clusters AS (
-    SELECT clustering_id, cluster_id, cx, cy, avg(sqrt((x - cx) ** 2 + (y - cy) ** 2)) AS scatter
+    SELECT clustering_id, cluster_id, centre, avg(sqrt({_between_means("point", "centre")})) AS scatter
     FROM centred GROUP BY ALL
 ), worst AS (
-    SELECT clustering_id, bool_or(c.cx = o.cx AND c.cy = o.cy) AS coincide,
-           max((c.scatter + o.scatter) / sqrt((c.cx - o.cx) ** 2 + (c.cy - o.cy) ** 2)) AS ratio
+    SELECT clustering_id, bool_or({_between_means("c.centre", "o.centre")} = 0) AS coincide,
+           max((c.scatter + o.scatter) / sqrt({_between_means("c.centre", "o.centre")})) AS ratio
     FROM clusters c JOIN clusters o USING (clustering_id) WHERE c.cluster_id <> o.cluster_id
     GROUP BY clustering_id, c.cluster_id
 ), totals AS (
     SELECT clustering_id, count(*) AS n, count(DISTINCT cluster_id) AS k,
-           sum((x - cx) ** 2 + (y - cy) ** 2) AS wss, sum((cx - mx) ** 2 + (cy - my) ** 2) AS bss
+           sum({_between_means("point", "centre")}) AS wss,
+           sum({_between_means("centre", "middle")}) AS bss
     FROM centred GROUP BY clustering_id
 )
 SELECT clustering_id, n, k, wss,
