@@ -64,7 +64,7 @@ def map_lists(
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, arguments in enumerate(zip(*(_decode(batch[name]) for name in inputs))):
+            for row, arguments in enumerate(zip(*(decode_lists(batch[name]) for name in inputs))):
                 for part in kernel(*arguments):
                     values = [pa.array(v, field.type) for v, field in zip(part, fields, strict=True)]
                     repeated = [pa.repeat(batch[key][row], len(values[0])) for key in keys]
@@ -77,7 +77,8 @@ def map_lists(
     return table.select(*keys, *inputs).mapInArrow(run, output.toNullable())
 
 
-def _decode(column: pa.Array) -> Iterator[Records | pa.Buffer]:
+def decode_lists(column: pa.Array) -> Iterator[Records | pa.Buffer]:
+    """Each array of structs in a column as ``Records``, or each binary value as a buffer."""
     if not pa.types.is_list(column.type):
         yield from (value.as_buffer() for value in column)
         return

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +56,17 @@ def pair_text(first: ColumnOrName = "cx", second: ColumnOrName = "cy") -> Column
     return F.concat_ws(",", first, second)
 
 
+def bounding_box() -> list[Column]:
+    """The aggregates ``min_x``, ``max_x``, ``min_y`` and ``max_y``."""
+    ends = {"min": F.min, "max": F.max}
+    return [end(axis).alias(f"{name}_{axis}") for axis in "xy" for name, end in ends.items()]
+
+
+def least(values: Sequence[Column]) -> Column:
+    """The least value that is not null. Unlike Spark's function it takes any number of them."""
+    return F.least(*values) if len(values) > 1 else next(iter(values), F.lit(None))
+
+
 def coordinate_sum(coordinate: ColumnOrName) -> Column:
     """An aggregate: the exact sum of a coordinate as a decimal, also beyond 64 bits.
 

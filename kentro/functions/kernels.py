@@ -16,7 +16,11 @@ EXACT_DOUBLES = 2.0**53
 # Widens a bound by far more than the error of the doubles that it was computed from.
 BOUND_SLACK = 1 + 1e-12
 
-_RUNS_PER_SPLIT = 16
+# From this many axes on, a matrix product is faster than adding up axis by axis.
+_WIDE = 6
+# Below this share of the squared lengths, a matrix product has lost digits that could matter.
+_CANCELLATION = 1e-2
+_RUNS_PER_SPLIT = 32
 # Shifts and masks that spread 32 bits over the even bits of a 64-bit word.
 _BIT_SPREAD = (
     (16, 0x0000FFFF0000FFFF),
@@ -37,6 +41,30 @@ def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return total
 
 
+def distance_chunks(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The matrix of distances between two sets of points, a few rows at a time.
+
+    Wide vectors go through a matrix product. Close pairs, where that cancels, are computed again.
+    """
+    parts = chunks(rows.shape[1], columns.shape[1])
+    if len(rows) < _WIDE:
+        for part in parts:
+            squares = squared_distances(rows[:, part], columns)
+            yield part, np.sqrt(squares, out=squares)
+        return
+    middle = np.median(columns, axis=1, keepdims=True)
+    left, right = rows - middle, columns - middle
+    left_squares, right_squares = (left * left).sum(axis=0), (right * right).sum(axis=0)
+    left = np.vstack([-2 * left, left_squares, np.ones_like(left_squares)]).T
+    right = np.vstack([right, np.ones_like(right_squares), right_squares])
+    for part in parts:
+        squares = left[part] @ right
+        close = np.flatnonzero(~(squares > _CANCELLATION * left_squares[part, None]))
+        row, column = np.divmod(close, squares.shape[1])
+        squares.flat[close] = ((rows[:, part][:, row] - columns[:, column]) ** 2).sum(axis=0)
+        yield part, np.sqrt(squares, out=squares)
+
+
 def chunks(length: int, partners: int) -> Iterator[slice]:
     """Slices of ``length`` points, each short enough to be compared with ``partners`` at once."""
     size = max(CHUNK_DISTANCES // partners, 1)
@@ -126,6 +154,30 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarra
     positions = np.empty(vectors.shape[1], dtype=np.int64)
     errors = np.empty(vectors.shape[1])
     for part in chunks(vectors.shape[1], centres.shape[1]):
-        squares = squared_distances(centres, vectors[:, part])
-        positions[part], errors[part] = squares.argmin(axis=0), squares.min(axis=0)
+        if len(vectors) < _WIDE:
+            squares = squared_distances(centres, vectors[:, part])
+            positions[part], errors[part] = squares.argmin(axis=0), squares.min(axis=0)
+        else:
+            positions[part] = _nearest_by_product(vectors[:, part], centres)
+            gaps = vectors[:, part] - centres.take(positions[part], axis=1)
+            errors[part] = np.einsum("ij,ij->j", gaps, gaps)
     return positions, errors
+
+
+def centre_totals(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre: the number, the squared error and the sum of the vectors that it wins."""
+    positions, errors = nearest_centres(vectors, centres)
+    measures = (None, errors, *vectors)
+    return np.array([np.bincount(positions, row, centres.shape[1]) for row in measures]).T
+
+
+def _nearest_by_product(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Rank the centres by a matrix product, and decide the close calls by plain distances."""
+    lengths = (centres * centres).sum(axis=0)
+    scores = lengths[:, None] - 2 * centres.T @ vectors
+    margin = 1e-10 * (lengths.max() + np.einsum("ij,ij->j", vectors, vectors))
+    winners = scores.argmin(axis=0)
+    close = (scores <= scores.min(axis=0) + margin).sum(axis=0) != 1
+    if close.any():
+        winners[close] = squared_distances(centres, vectors[:, close]).argmin(axis=0)
+    return winners

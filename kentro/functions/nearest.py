@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kentro import limits
 from kentro.arrow import in_groups
-from kentro.functions.geometry import as_long, distance_order, literal
+from kentro.functions.geometry import as_long, distance_order, least, literal
 from kentro.functions.kernels import nearest_positions, z_order
 from kentro.model import Centroid
 
@@ -34,8 +34,7 @@ def nearest_centroid(centroids: Sequence[Centroid]) -> Column:
     if not _can_inline(centroids):
         axes = (F.coalesce(F.col(axis).cast("int"), F.lit(0)) for axis in ("x", "y"))
         return _search(centroids)(F.struct(*axes))
-    keys = _ranking_keys(centroids)
-    return _centroid_of(F.least(*keys) if len(keys) > 1 else keys[0], centroids)
+    return _centroid_of(least(_ranking_keys(centroids)), centroids)
 
 
 def two_nearest_centroids(centroids: Sequence[Centroid]) -> tuple[Column, Column]:
@@ -46,26 +45,18 @@ def two_nearest_centroids(centroids: Sequence[Centroid]) -> tuple[Column, Column
     if _can_inline(centroids):
         keys = F.sort_array(F.array(*_ranking_keys(centroids)))
         return _centroid_of(keys[0], centroids), _centroid_of(keys[1], centroids)
-    ranked = F.sort_array(_with_distances(centroid_array(centroids)))
+    entries = F.transform(
+        centroid_array(centroids),
+        lambda c: F.struct(*distance_order(cx=c["cx"], cy=c["cy"]), c.alias("centroid")),
+    )
+    ranked = F.sort_array(entries)
     return ranked[0]["centroid"], ranked[1]["centroid"]
 
 
-def nearest_candidate(candidates: Column) -> Column:
-    """The nearest of the centroids in an array column; null if there are none."""
-    return F.array_min(_with_distances(candidates))["centroid"]
-
-
 def centroid_array(centroids: Sequence[Centroid]) -> Column:
     return literal([centroid._asdict() for centroid in centroids], f"array<{CENTROID_TYPE}>")
 
 
-def _with_distances(candidates: Column) -> Column:
-    return F.transform(
-        candidates,
-        lambda c: F.struct(*distance_order(cx=c["cx"], cy=c["cy"]), c.alias("centroid")),
-    )
-
-
 def _can_inline(centroids: Sequence[Centroid]) -> bool:
     return len(centroids) <= min(limits.INLINE_CENTROIDS, _POSITIONS) and all(
         max(abs(cx), abs(cy)) < _INLINE_COORDINATE for _, cx, cy in centroids

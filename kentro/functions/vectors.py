@@ -21,7 +21,9 @@ def is_finite(value: Column) -> Column:
 
 
 def all_finite(vector: Column) -> Column:
-    return F.forall(vector, lambda value: value.isNotNull() & is_finite(value))
+    """False if a value is null too, since a search that meets a null and no match gives null."""
+    nan, high, low = (F.array_contains(vector, value) for value in (math.nan, math.inf, -math.inf))
+    return (nan | high | low).eqNullSafe(False)
 
 
 def vector_defect(vector: Column, width: int) -> Column:

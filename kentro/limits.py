@@ -10,11 +10,9 @@ MODEL_CENTROIDS = 100_000
 # Most numbers in a model of real-valued centres, which is also sent to every task.
 MODEL_VALUES = 4_000_000
 
-# Longest centroid list that is compiled into a single Spark expression.
-INLINE_CENTROIDS = 32
-
-# Longest list of candidate centroids that a point is compared with in a nearest-centroid join.
-JOIN_CANDIDATES = 256
+# Longest centroid list that becomes a single Spark expression. Each centroid takes about 200 bytes
+# of generated code, and the JVM stops compiling a method at 8,000. This leaves room for two lists.
+INLINE_CENTROIDS = 16
 
 # Largest measured table that is broadcast.
 BROADCAST_BYTES = 32 << 20
@@ -34,7 +32,7 @@ FETCHED_VALUES = 200_000
 # Most distinct locations of one group that a single task fits on its own.
 GROUP_FIT_LOCATIONS = 200_000
 
-# Most distinct locations on each side of a tile of exact distances.
+# Most rows on each side of a tile, in which one task compares two blocks of locations.
 TILE_ROWS = 4096
 
 # Most members on one line of a cluster list (about 100 MB of text at worst).

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 from kentro.errors import EmptyModelError
@@ -98,7 +99,7 @@ class Step:
         clusters.sort(key=lambda cluster: location_text(start[cluster.source]))
         return cls(start, tuple(clusters))
 
-    @property
+    @cached_property
     def centroids(self) -> CentroidList:
         return tuple(cluster.mean for cluster in self.clusters)
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.arrow import small_table
 from kentro.errors import EmptyModelError
-from kentro.functions.geometry import coordinate_sum
+from kentro.functions.kernels import centre_totals
 from kentro.functions.seeds import settle
-from kentro.functions.vectors import nearest_centre
 from kentro.operators.assign import Centroids, collect_centroids, located
+from kentro.operators.blocks import add_up
 from kentro.operators.summary import collect_summary
 from kentro.operators.vectors import Centres, Totals
 
@@ -44,20 +47,12 @@ def approximate_kmeans(
 
 
 def _measure(points: DataFrame, *models: Centres) -> list[Totals]:
-    """The totals of several models in one scan."""
-    location = F.array("x", "y").cast("array<double>")
-    nearest = F.array(*(nearest_centre(location, model.values) for model in models))
-    sums = (
-        located(points)
-        .select("x", "y", nearest.alias("nearest"))
-        .select("x", "y", F.posexplode("nearest").alias("model", "centre"))
-        .groupBy("model", "centre.position")
-        .agg(F.count("*"), F.sum(F.col("centre.distance") ** 2), *map(coordinate_sum, "xy"))
-    )
-    tables = [np.zeros((len(model.ids), 4)) for model in models]
-    for model, position, *measures in sums.collect():
-        tables[model][position] = measures
-    return [
-        Totals(model, table[:, 0].astype(np.int64), table[:, 1], table[:, 2:])
-        for model, table in zip(models, tables)
-    ]
+    """The totals of one or more equally large models, in one scan."""
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            block = np.array([axis.to_numpy() for axis in batch.columns], dtype=float)
+            yield np.array([centre_totals(block, model.values.T) for model in models])
+
+    tables = add_up(located(points).select("x", "y"), terms, (len(models), len(models[0].ids), 4))
+    return list(map(Totals, models, tables))

@@ -15,9 +15,9 @@ from kentro import limits
 from kentro.arrow import small_table
 from kentro.errors import EmptyModelError, ModelTooLargeError
 from kentro.functions.geometry import ColumnOrName, as_long, distance, has_location, pair_text
-from kentro.functions.nearest import centroid_array, nearest_candidate, nearest_centroid
+from kentro.functions.nearest import centroid_array, nearest_centroid
 from kentro.model import Centroid
-from kentro.operators.candidates import with_candidates
+from kentro.operators.nearest_join import nearest_join
 from kentro.operators.skew import join_per_key, number_rows
 
 CENTROID_SCHEMA = "ord bigint, cx bigint, cy bigint"
@@ -72,22 +72,13 @@ def assign_nearest(points: DataFrame, centroids: Centroids) -> DataFrame:
     try:
         listed = collect_centroids(centroids)
     except ModelTooLargeError:
-        return assign_within(points, centroids, by=())
+        return nearest_join(points, centroids)
     if not listed and (points.isStreaming or not points.isEmpty()):
         raise EmptyModelError("there are points but no centroids")
-    return _with_cluster(points, nearest_centroid(listed))
-
-
-def assign_within(points: DataFrame, centroids: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Label each point with the model of its own group. The labels are null where there is none."""
-    searched = with_candidates(located(points), centroids, by)
-    return _with_cluster(searched, nearest_candidate(F.col("candidates"))).drop("candidates")
-
-
-def _with_cluster(points: DataFrame, nearest: Column) -> DataFrame:
-    fields = {"cluster_id": "_nearest.ord", "cx": "_nearest.cx", "cy": "_nearest.cy"}
-    columns = {name: F.col(field) for name, field in fields.items()}
-    return points.withColumn("_nearest", nearest).withColumns(columns).drop("_nearest")
+    fields = {"cluster_id": "ord", "cx": "cx", "cy": "cy"}
+    labels = {name: F.col("_nearest")[field] for name, field in fields.items()}
+    searched = points.withColumn("_nearest", nearest_centroid(listed))
+    return searched.withColumns(labels).drop("_nearest")
 
 
 def with_cluster_id(rows: DataFrame, centroids: Centroids) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kentro import limits
 from kentro.functions.kernels import nearest_centres

@@ -3,21 +3,41 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro import limits
 from kentro.arrow import arrow_schema, in_groups
 
-# A pass gives each task at least the first and at most the second number of bytes.
-_LEAST_TASK_BYTES = 1 << 20
-_MOST_TASK_BYTES = 128 << 20
+Kernel = Callable[[np.ndarray], np.ndarray]
+
+# A pass gives each task at least the first and at most the second count of numbers.
+_LEAST_TASK_VALUES = 1 << 17
+_MOST_TASK_VALUES = 1 << 24
+
+
+def encode(block: np.ndarray) -> bytes:
+    """A matrix as bytes. Rows of integers shrink to the narrowest type that holds their range."""
+    if block.dtype != np.int64:
+        return pickle.dumps((np.ascontiguousarray(block), None))
+    lows = block.min(axis=1, keepdims=True)
+    offsets = (block - lows).astype(np.uint64)
+    return pickle.dumps(([row.astype(np.min_scalar_type(row.max())) for row in offsets], lows))
+
+
+def decode(data: pa.Buffer) -> np.ndarray:
+    rows, lows = pickle.loads(data)
+    if lows is None:
+        return rows
+    block = np.array(rows, dtype=np.int64)
+    block += lows
+    return block
 
 
 class Blocks:
@@ -29,33 +49,23 @@ class Blocks:
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        to_matrix: Callable[[pa.RecordBatch], np.ndarray],
-        dtype: type,
-        height: int,
+        self, rows: DataFrame, to_matrix: Callable[[pa.RecordBatch], np.ndarray], height: int
     ) -> None:
         block_rows = max(limits.BLOCK_VALUES // height, 1)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group in in_groups(batches, block_rows):
-                matrix = to_matrix(pa.concat_batches(group)).astype(dtype, copy=False)
-                for block in np.array_split(matrix, math.ceil(matrix.shape[1] / block_rows), axis=1):
-                    yield pa.record_batch({"block": [block.tobytes()], "bytes": [block.nbytes]})
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for batch in batches:
-                for block in batch["block"]:
-                    yield np.frombuffer(block.as_buffer(), dtype).reshape(height, -1)
+                matrix = to_matrix(pa.concat_batches(group))
+                for start in range(0, matrix.shape[1], block_rows):
+                    block = matrix[:, start : start + block_rows]
+                    yield pa.record_batch({"block": [encode(block)], "size": [block.size]})
 
         self.spark = rows.sparkSession
-        self._unpack = unpack
-        packed = rows.mapInArrow(pack, "block binary, bytes bigint")
-        self._cached = packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        size = self._cached.agg(F.sum("bytes")).first()[0] or 0
+        self._cached = rows.mapInArrow(pack, "block binary, size bigint").persist()
+        size = self._cached.agg(F.sum("size")).collect()[0][0] or 0
         self.is_empty = size == 0
-        spread = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-        self._tasks = max(spread, math.ceil(size / _MOST_TASK_BYTES), 1)
+        spread = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_VALUES)
+        self._tasks = max(spread, math.ceil(size / _MOST_TASK_VALUES), 1)
         self._blocks = self._cached.select("block").coalesce(self._tasks)
 
     def __enter__(self) -> Self:
@@ -66,40 +76,51 @@ class Blocks:
 
     def map(self, kernel: Callable[[np.ndarray], Sequence], schema: str) -> DataFrame:
         """The rows that ``kernel`` returns for each block, given as one array per column."""
-        unpack, fields = self._unpack, arrow_schema(schema)
+        fields = arrow_schema(schema)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in unpack(batches):
+            for block in _unpack(batches):
                 yield pa.record_batch(list(kernel(block)), schema=fields)
 
         return self._blocks.mapInArrow(run, schema)
 
-    def total(
-        self, kernel: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...], *, exact: bool
-    ) -> np.ndarray:
-        """The sum over all blocks of the arrays that ``kernel`` returns, in one Spark job.
-
-        With ``exact`` the entries are integers of up to 38 digits; otherwise they are doubles.
-        Each task adds up its own blocks. A shuffle merges the tasks' sums unless they are few.
-        """
-        unpack, size = self._unpack, math.prod(shape)
-        dtype, number = (object, int) if exact else (float, float)
-        sql_type = "decimal(38,0)" if exact else "double"
-        arrow_type = pa.list_(pa.decimal128(38) if exact else pa.float64())
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape, dtype)
-            for block in unpack(batches):
-                sums += kernel(block)
-            yield pa.record_batch({"sums": pa.array([sums.ravel().tolist()], arrow_type)})
-
-        partials = self._blocks.mapInArrow(add_up, f"sums array<{sql_type}>")
-        total = np.zeros(size, dtype)
-        if self._tasks * size <= limits.FETCHED_VALUES:
-            for (sums,) in partials.collect():
-                total += np.array(list(map(number, sums)), dtype)
-        else:
-            merged = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
-            for position, value in merged.collect():
-                total[position] = number(value)
-        return total.reshape(shape)
+    def total(self, kernel: Kernel, shape: tuple[int, ...], *, exact: bool) -> np.ndarray:
+        """The sum over all blocks of the arrays that ``kernel`` returns, in one Spark job."""
+        few = self._tasks * math.prod(shape) <= limits.FETCHED_VALUES
+        return add_up(self._blocks, lambda rows: map(kernel, _unpack(rows)), shape, exact, few)
+
+
+def add_up(
+    table: DataFrame,
+    terms: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+    shape: tuple[int, ...],
+    exact: bool = False,
+    few: bool = False,
+) -> np.ndarray:
+    """The sum of the arrays that ``terms`` makes of the batches of each partition.
+
+    With ``exact`` the entries are integers of up to 38 digits; otherwise they are doubles. Each
+    task adds up its own terms. A shuffle merges the tasks' sums unless they are known to be few.
+    """
+    dtype, number = (object, int) if exact else (float, float)
+    sql_type = "decimal(38,0)" if exact else "double"
+    arrow_type = pa.list_(pa.decimal128(38) if exact else pa.float64())
+
+    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(terms(batches), np.zeros(shape, dtype))
+        yield pa.record_batch({"sums": pa.array([sums.ravel().tolist()], arrow_type)})
+
+    partials = table.mapInArrow(task_sum, f"sums array<{sql_type}>")
+    total = np.zeros(math.prod(shape), dtype)
+    if few:
+        for (sums,) in partials.collect():
+            total += np.array(list(map(number, sums)), dtype)
+    else:
+        merged = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
+        for position, value in merged.collect():
+            total[position] = number(value)
+    return total.reshape(shape)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (decode(block.as_buffer()) for batch in batches for block in batch["block"])

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kentro.functions.geometry import as_long, squared_distance
-from kentro.operators.candidates import with_candidates
+from kentro.functions.geometry import as_long, distance
+from kentro.operators.nearest_join import nearest_join
 from kentro.operators.skew import join_on, number_within, top_per_group
 from kentro.storage import materialize
 
@@ -26,9 +26,8 @@ def centroid_shift(previous: DataFrame, current: DataFrame, by: Sequence[str] =
     """
     points = current.withColumns({"cx": as_long("cx"), "cy": as_long("cy")})
     points = points.withColumnsRenamed({"cx": "x", "cy": "y"})
-    squares = F.transform("candidates", lambda c: squared_distance(cx=c["cx"], cy=c["cy"]))
-    shifted = with_candidates(points, previous, by).withColumn("shift", F.sqrt(F.array_min(squares)))
-    return shifted.drop("candidates").withColumnsRenamed({"x": "cx", "y": "cy"})
+    shifted = nearest_join(points, previous, by).withColumn("shift", distance())
+    return shifted.drop("cluster_id", "cx", "cy").withColumnsRenamed({"x": "cx", "y": "cy"})
 
 
 def has_converged(previous: DataFrame, current: DataFrame, threshold: float = 0.5) -> DataFrame:

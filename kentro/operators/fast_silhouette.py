@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro import limits
-from kentro.functions.geometry import coordinate_sum, distance, literal, squared_distance
+from kentro.functions.geometry import coordinate_sum, distance, squared_distance
 from kentro.functions.kernels import chunks, squared_distances
 from kentro.functions.nearest import two_nearest_centroids
 from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
@@ -49,25 +49,33 @@ def squared_silhouette(points: DataFrame, centroids: Centroids) -> DataFrame:
         for axis in "xy"
     )
     moments = assigned.groupBy("cluster_id", "cx", "cy").agg(n, *offsets, F.avg(squared_distance()))
-    moments = moments.toDF("id", "cx", "cy", "n", "dx", "dy", "square")
-    clusters = [row.asDict() for row in moments.collect()]
-    clusters = literal(clusters, f"array<{moments.schema.simpleString()}>")
+    scorer = _squared_scorer(sorted(moments.collect()))
+    return assigned.withColumn("silhouette", scorer("cluster_id", "x", "y"))
 
-    def mean_square(c: Column) -> Column:
-        dx, dy = (F.col("x") - c["cx"]).cast("double"), (F.col("y") - c["cy"]).cast("double")
-        return dx * (dx - 2 * c["dx"]) + dy * (dy - 2 * c["dy"]) + c["square"]
 
-    def own(c: Column) -> Column:
-        counted = (c["id"] == F.col("cluster_id")) & (c["n"] > 1)
-        return F.when(counted, mean_square(c) * c["n"] / (c["n"] - 1))
+def _squared_scorer(moments: Sequence[tuple]):
+    """Each row has a cluster's id, centroid, size, and mean offset and square about the centroid."""
+    ids = np.array([row[0] for row in moments])
+    table = np.array([row[1:] for row in moments], dtype=float).reshape(-1, 6)
+    cx, cy, n, offset_x, offset_y, square = table.T[:, :, None]
 
-    def foreign(c: Column) -> Column:
-        return F.when(c["id"] != F.col("cluster_id"), mean_square(c))
+    def scores(x: np.ndarray, y: np.ndarray, own: np.ndarray) -> np.ndarray:
+        dx, dy, columns = x - cx, y - cy, np.arange(len(own))
+        means = dx * (dx - 2 * offset_x) + dy * (dy - 2 * offset_y) + square
+        size = n[own, 0]
+        a = means[own, columns] * size / np.maximum(size - 1, 1)
+        means[own, columns] = np.inf
+        b = means.min(axis=0)
+        return np.where(size > 1, (b - a) / np.maximum(a, b), 0)
 
-    means = {"a": own, "b": foreign}
-    means = {name: F.array_min(F.transform(clusters, pick)) for name, pick in means.items()}
-    scores = F.when(F.col("b").isNotNull(), F.when(F.col("a").isNull(), 0.0).otherwise(score()))
-    return assigned.withColumns(means).withColumn("silhouette", scores).drop("a", "b")
+    @F.arrow_udf("double")
+    def score_squared(cluster_id: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
+        if len(ids) < 2:
+            return pa.nulls(len(x), pa.float64())
+        own, x, y = np.searchsorted(ids, cluster_id.to_numpy()), x.to_numpy(), y.to_numpy()
+        return pa.array(np.concatenate([scores(x[p], y[p], own[p]) for p in chunks(len(x), len(ids))]))
+
+    return score_squared
 
 
 def estimated_silhouette(points: DataFrame, centroids: Centroids, detail: int = 256) -> DataFrame:

@@ -24,6 +24,7 @@ from kentro.functions.kernels import cluster_totals, z_order
 from kentro.functions.nearest import centroid_array
 from kentro.model import Fit, Step, StopRule
 from kentro.operators.assign import Centroids, collect_centroids, located
+from kentro.operators.blocks import decode, encode
 from kentro.operators.kmeans import MODEL_COLUMNS, centroid_matrix
 from kentro.operators.skew import join_per_key, split_groups, task_count
 from kentro.operators.update import with_mean
@@ -88,11 +89,11 @@ def _whole_fit(rule: StopRule) -> Callable:
 
 
 def _pack(locations: Records) -> Iterator[Sequence]:
-    yield ([_block(locations).tobytes()],)
+    yield ([encode(_block(locations))],)
 
 
 def _block_totals(packed: pa.Buffer, model: Records) -> Iterator[Sequence]:
-    block = np.frombuffer(packed, np.int64).reshape(3, -1)
+    block = decode(packed)
     centroids = np.array([model["cx"], model["cy"]])
     yield (*centroids, *cluster_totals(block[:2], block[2], centroids).T.tolist())
 
@@ -108,7 +109,8 @@ def _fit_in_passes(
         for steps in count(1):
             if not remaining:
                 return ended
-            paired = join_per_key(blocks, running.select(*by, "centroids"), by)
+            lists = running.select(*by, "centroids")
+            paired = join_per_key(blocks, lists, by, row_weight=limits.GROUP_FIT_LOCATIONS)
             totals = map_lists(paired, by, ["packed", "centroids"], _block_totals, _TOTALS)
             models = materialize(_next_models(totals, by, rule.threshold))
             done = F.when(F.col("converged"), rule.stops(steps, True)).otherwise(

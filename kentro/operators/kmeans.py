@@ -47,7 +47,7 @@ class PointSet(Blocks):
         measures = [F.count("*"), *([F.min(id_column)] if id_column else [])]
         axes = (F.col(axis).cast("int").alias(axis) for axis in ("x", "y"))
         distinct = located(points).groupBy(*axes).agg(*measures)
-        super().__init__(distinct, to_matrix, np.int64, height=2 + len(measures))
+        super().__init__(distinct, to_matrix, height=2 + len(measures))
         self._known_steps: dict[CentroidList, Step] = {}
 
     @cached_property

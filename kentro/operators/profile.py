@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kentro.functions.geometry import distance, distance_order, squared_distance
+from kentro.functions.geometry import bounding_box, distance, distance_order, squared_distance
 from kentro.operators.assign import Centroids, assign_nearest, centroid_table
 from kentro.operators.skew import join_per_key, top_per_group
 from kentro.storage import materialize
@@ -28,10 +28,7 @@ def cluster_profile(points: DataFrame, centroids: Centroids, source: str) -> Dat
         measures.agg(
             F.count("*").alias("n"),
             F.count_distinct(source).alias("sources"),
-            F.min("x").alias("min_x"),
-            F.max("x").alias("max_x"),
-            F.min("y").alias("min_y"),
-            F.max("y").alias("max_y"),
+            *bounding_box(),
             F.avg(distance()).alias("mean_distance"),
             F.max(distance()).alias("max_distance"),
             F.sum(squared_distance()).alias("sse"),

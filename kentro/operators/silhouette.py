@@ -9,13 +9,14 @@ that other tools report.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kentro.arrow import Records
-from kentro.functions.kernels import chunks, run_starts, squared_distances
+from kentro.functions.kernels import chunks, distance_chunks, run_starts
 from kentro.operators.members import CLUSTERING, PLANE, location, to_sites
 from kentro.operators.skew import join_per_key
 from kentro.operators.tiles import reduce_tiles
@@ -39,8 +40,8 @@ def mean_cluster_distances(
 ) -> DataFrame:
     """One row per member and ``other_cluster``, its own included, with the ``mean_distance``."""
     sites = to_sites(members, by, coordinates)
-    means = site_means(sites, by, coordinates).select("site", "other_cluster", "mean_distance")
-    return _per_member(members, sites, means)
+    means = site_means(sites, by, coordinates, every=True)
+    return _per_member(members, sites, means.select("site", "other_cluster", "mean_distance"))
 
 
 def cohesion_separation(
@@ -109,17 +110,20 @@ def site_scores(sites: DataFrame, by: Sequence[str], coordinates: Sequence[str]
     return sites.join(scores, "site")
 
 
-def site_means(sites: DataFrame, by: Sequence[str], coordinates: Sequence[str] = PLANE) -> DataFrame:
+def site_means(
+    sites: DataFrame, by: Sequence[str], coordinates: Sequence[str] = PLANE, every: bool = False
+) -> DataFrame:
     """Per ``site`` and ``other_cluster``: ``mean_distance``, that cluster's ``size`` and ``own``.
 
-    Blocks follow the clusters, so a site gets about one partial sum per cluster and block.
+    Unless ``every`` cluster is asked for, a tile leaves out those that cannot give ``a`` or ``b``.
+    It then returns a few rows per site, however many clusters it holds.
     """
     sums = reduce_tiles(
         sites,
         by,
         order=["cluster_id", "site"],
-        fields=["site", "cluster_id", "weight", location(sites, coordinates)],
-        kernel=_distance_sums,
+        fields=["site", "cluster_id", "weight", "blocks", location(sites, coordinates)],
+        kernel=partial(_distance_sums, every=every),
         schema="site bigint, other_cluster bigint, own boolean, total double, size bigint",
     )
     return (
@@ -129,26 +133,45 @@ def site_means(sites: DataFrame, by: Sequence[str], coordinates: Sequence[str] =
     )
 
 
-def _distance_sums(sites: Records, others: Records) -> Iterator[Sequence]:
+def _distance_sums(sites: Records, others: Records, every: bool) -> Iterator[Sequence]:
     order = np.lexsort((*others["location"], others["cluster_id"]))
-    locations, weights = others["location"][:, order], others["weight"][order]
+    locations, weights = others["location"].take(order, axis=1), others["weight"][order]
     starts = run_starts(others["cluster_id"][order])
     clusters, sizes = others["cluster_id"][order][starts], np.add.reduceat(weights, starts)
+    # Blocks follow the clusters, so only the first and the last can continue in another block.
+    continued = np.isin(clusters, clusters[[0, -1]]) & (others["blocks"][0] > 1)
+    weights = weights.astype(float)
+
     for batch in chunks(len(sites["site"]), len(clusters)):
-        ids, own = sites["site"][batch], sites["location"][:, batch]
-        totals = np.empty((len(ids), len(clusters)))
-        for part in chunks(len(ids), len(weights)):
-            distances = np.sqrt(squared_distances(own[:, part], locations))
-            totals[part] = np.add.reduceat(distances * weights, starts, axis=1)
+        own = sites["cluster_id"][batch, None] == clusters
+        totals = np.empty(own.shape)
+        for part, distances in distance_chunks(sites["location"][:, batch], locations):
+            distances *= weights
+            totals[part] = np.add.reduceat(distances, starts, axis=1)
+        kept = own | continued | every
+        row, column = np.nonzero(kept | _contenders(np.where(kept, np.inf, totals / sizes)))
         yield (
-            np.repeat(ids, len(clusters)),
-            np.tile(clusters, len(ids)),
-            (sites["cluster_id"][batch, None] == clusters).ravel(),
-            totals.ravel(),
-            np.tile(sizes, len(ids)),
+            sites["site"][batch][row],
+            clusters[column],
+            own[row, column],
+            totals[row, column],
+            sizes[column],
         )
 
 
+def _contenders(means: np.ndarray) -> np.ndarray:
+    """Marks the means in each row that can be ``b`` for some ``a``.
+
+    These are the least one, those that nearly equal it, and the next, should all be skipped.
+    """
+    rows, least = np.arange(len(means)), means.min(axis=1, keepdims=True)
+    near = means <= least * (1 + 4 * TIE_TOLERANCE)
+    marks = near & (means > least)
+    marks[rows, means.argmin(axis=1)] = True
+    marks[rows, np.where(near, np.inf, means).argmin(axis=1)] = True
+    return marks
+
+
 def _site_separation(sites: DataFrame, by: Sequence[str], coordinates: Sequence[str]) -> DataFrame:
     mean = F.col("mean_distance")
     return (

@@ -25,6 +25,12 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input of a few small files. One that already fills the cluster is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
     aliases = {key: f"_other_{key}" for key in keys}
@@ -33,18 +39,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def join_per_key(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", row_weight: int = 1
 ) -> DataFrame:
     """Join rows to a table with few rows per key. ``how`` is inner, left, semi or anti.
 
     ``facts`` is computed and measured at once. If it is small it is broadcast and the rows stay
     where they are. Otherwise the rows of each frequent key are spread over several tasks.
+    Where each row is a block of many, ``row_weight`` says how many.
     """
     facts = materialize(facts)
     row_bytes = reduce(operator.add, map(_field_bytes, facts.schema))
     if (facts.agg(F.sum(row_bytes)).first()[0] or 0) <= limits.BROADCAST_BYTES:
         return join_on(rows, F.broadcast(facts), keys, how)
-    return _salted_join(rows, facts, keys, how)
+    return _salted_join(rows, facts, keys, how, max(limits.TASK_ROWS // row_weight, 1))
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -57,13 +64,15 @@ def _field_bytes(field: StructField) -> Column:
     return F.lit(8 * (len(kind) + 2 if isinstance(kind, StructType) else 1))
 
 
-def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, task_rows: int
+) -> DataFrame:
     """The sample only decides how far each key is spread. Every row is joined."""
-    fraction = min(_SAMPLED_PER_TASK / limits.TASK_ROWS, 1.0)
+    fraction = min(_SAMPLED_PER_TASK / task_rows, 1.0)
     frequent = materialize(
         rows.sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limits.TASK_ROWS)).alias("_salts"))
+        .agg(F.ceil(F.count("*") / (fraction * task_rows)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(limits.SALTED_KEYS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -15,10 +15,11 @@ from kentro import limits
 from kentro.arrow import vector_matrix
 from kentro.errors import EmptyModelError, ModelTooLargeError
 from kentro.functions.geometry import literal
-from kentro.functions.kernels import nearest_centres
+from kentro.functions.kernels import centre_totals, nearest_centres
 from kentro.functions.vectors import all_finite, nearest_centre, vector_defect
 from kentro.model import StopRule
 from kentro.operators.blocks import Blocks
+from kentro.operators.skew import over_all_cores
 
 VECTOR_RULE = StopRule(max_steps=30, threshold=0.0001)
 
@@ -34,14 +35,12 @@ class Centres(NamedTuple):
         return cls(list(range(len(values))), np.array(values, dtype=float))
 
 
-@dataclass(frozen=True)
 class Totals:
     """What one pass measures for each centre: its vectors' number, squared error and sum."""
 
-    centres: Centres
-    n: np.ndarray
-    errors: np.ndarray
-    sums: np.ndarray
+    def __init__(self, centres: Centres, table: np.ndarray) -> None:
+        self.centres = centres
+        self.n, self.errors, self.sums = table[:, 0].astype(np.int64), table[:, 1], table[:, 2:]
 
     @property
     def sizes(self) -> list[int]:
@@ -67,19 +66,13 @@ class VectorSet(Blocks):
 
     def __init__(self, rows: DataFrame, column: str, width: int) -> None:
         vectors = rows.select(F.col(column).cast("array<double>"))
-        super().__init__(vectors, lambda batch: vector_matrix(batch[0]), np.float64, width)
+        super().__init__(over_all_cores(vectors), lambda batch: vector_matrix(batch[0]), width)
 
     def totals(self, centres: Centres) -> Totals:
         """Give each vector to its nearest centre, in one pass."""
         columns = np.ascontiguousarray(centres.values.T)
-        width, k = columns.shape
-
-        def kernel(block: np.ndarray) -> np.ndarray:
-            positions, errors = nearest_centres(block, columns)
-            return np.array([np.bincount(positions, row, k) for row in (None, errors, *block)])
-
-        n, errors, *sums = self.total(kernel, (width + 2, k), exact=False)
-        return Totals(centres, n.astype(np.int64), errors, np.array(sums).T)
+        shape = (len(centres.ids), len(columns) + 2)
+        return Totals(centres, self.total(partial(centre_totals, centres=columns), shape, exact=False))
 
 
 def check_vectors(rows: DataFrame, column: str, width: int) -> DataFrame:

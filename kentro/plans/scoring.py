@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from kentro.model import StopRule
-from kentro.operators.assign import assign_within, located
+from kentro.operators.assign import located
 from kentro.operators.grouped_kmeans import fit_groups
 from kentro.operators.members import CLUSTERING, explode_members, labelled
+from kentro.operators.nearest_join import nearest_join
 from kentro.operators.seeding import first_points
 from kentro.operators.silhouette import silhouette
 from kentro.sinks.files import quarantine, require_unused
-from kentro.sinks.text import write_silhouette
+from kentro.sinks.text import write_indexed_silhouette, write_silhouette
 from kentro.sources.layouts import read_cluster_lists
 from kentro.sources.lines import file_column
 from kentro.storage import materialize
@@ -22,14 +23,15 @@ from kentro.storage import materialize
 def score_cluster_files(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Score each file of cluster lists as one clustering, and write the scores to ``scores``.
 
-    A file with a malformed member is reported in ``refused``; with ``strict`` it fails the job.
+    The table ``index`` says which lines belong to which input file. A file with a malformed member
+    is reported in ``refused``; with ``strict`` it fails the job.
     """
     require_unused(lines.sparkSession, output)
     file, parsed = file_column(lines), read_cluster_lists(lines)
     members = explode_members((parsed.strictly() if strict else parsed.rows).drop("n"))
     scores = materialize(silhouette(members, [file]))
     quarantine(parsed.rejected, f"{output}/refused")
-    write_silhouette(scores, f"{output}/scores", source=file)
+    write_indexed_silhouette(scores, f"{output}/scores", file, f"{output}/index")
     return scores
 
 
@@ -61,5 +63,5 @@ def fit_label_score(
     points = located(points).select(id_column, *by, "x", "y")
     starts = first_points(points, k, id_column, by)
     centroids = saved(fit_groups(points, by, starts, rule), "centroids")
-    labels = saved(assign_within(points, centroids, by), "labels")
+    labels = saved(nearest_join(points, centroids, by), "labels")
     return saved(silhouette(labels, by), "scores")

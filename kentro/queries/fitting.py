@@ -1,4 +1,4 @@
-"""Fits on the point table: many models, many centroids, and ways to start and to judge them."""
+"""Fits on the point table: many models, many centroids, and ways to start and to compare them."""
 
 from __future__ import annotations
 

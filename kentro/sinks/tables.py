@@ -45,7 +45,7 @@ class VersionedTable:
         versions = self.versions() if versions is None else versions
         if not versions:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls)
+            return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self._version_folder, versions))
 
     def _version_folder(self, version: int) -> str:
@@ -82,6 +82,13 @@ class KeyedTable:
             self._snapshots.write(self.read(changes[-1]), changes[-1])
         (self._changes if snapshot else self._snapshots).write(rows, version)
 
+    def accumulate(self, amounts: DataFrame, version: int) -> None:
+        """Add rows of mergeable amounts to those stored under their keys, as the given version."""
+        stored = self.read(version - 1)
+        touched = join_on(stored, amounts.select(*self.keys), self.keys, "semi")
+        sums = (F.sum(name).alias(name) for name in stored.drop(*self.keys).columns)
+        self.upsert(amounts.unionByName(touched).groupBy(*self.keys).agg(*sums), version)
+
     def read(self, as_of: float = math.inf) -> DataFrame:
         snapshot, changes = self._parts(as_of)
         base = self._snapshots.read(snapshot)

@@ -14,8 +14,6 @@ from kentro.operators.vectors import Centres
 from kentro.sinks.files import replacing, require_unused, write_small_text
 from kentro.storage import materialize
 
-SCORE_INDEX = "_index"
-
 # Spark numbers output files with five digits. Beyond that, name order is not partition order.
 _ORDERED_FILES = 100_000
 # The lower bits of monotonically_increasing_id() count the rows of a partition.
@@ -65,17 +63,20 @@ def write_assignments(assigned: DataFrame, folder: str, within: Sequence[str]) -
     replacing(ordered.select(F.concat_ws("\t", "centroid", "raw")), folder).text(folder)
 
 
-def write_silhouette(scores: DataFrame, folder: str, source: str | None = None) -> None:
-    """Write ``x,y<TAB>cluster,score`` lines to a folder that must not exist yet.
+def write_silhouette(scores: DataFrame, folder: str) -> None:
+    """Write ``x,y<TAB>cluster,score`` lines to a folder that must not exist yet."""
+    require_unused(scores.sparkSession, folder)
+    scores.select(_score_line()).write.text(folder)
+
+
+def write_indexed_silhouette(scores: DataFrame, folder: str, source: str, index: str) -> None:
+    """Write score lines as ``write_silhouette`` does, and an index that traces them to their source.
 
-    The lines do not name their clustering. With ``source``, the Parquet table ``_index`` in the
-    folder does: for each value of that column, the ``part`` number of the files that hold its
-    scores, with ``first_line`` and ``lines``. A file per source would make millions of small ones.
+    For each value of the column ``source``, the Parquet table ``index`` has the ``part`` number of
+    each file that holds its scores, with the ``first_line`` and the number of ``lines`` there.
+    A file per source would serve as well, but would make millions of small ones.
     """
     require_unused(scores.sparkSession, folder)
-    if source is None:
-        scores.select(_score_line()).write.text(folder)
-        return
     placed = materialize(
         scores.sortWithinPartitions(source, "cluster_id").select(
             source,
@@ -87,7 +88,7 @@ def write_silhouette(scores: DataFrame, folder: str, source: str | None = None)
     placed.select("line").write.option("maxRecordsPerFile", 0).text(folder)
     runs = placed.groupBy(source, "part")
     runs = runs.agg(F.min("line_no").alias("first_line"), F.count("*").alias("lines"))
-    runs.write.parquet(f"{folder}/{SCORE_INDEX}")
+    runs.write.parquet(index)
 
 
 def _score_line() -> Column:

@@ -1,31 +1,27 @@
-"""Running the queries of a streaming job against one output folder, exactly once."""
+"""A streaming query with its output folder."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from kentro.sinks.tables import KeyedTable
+from pyspark.sql.streaming import StreamingQuery
 
 # Reads what a job has stored so far.
 Result = Callable[[], DataFrame]
+# Takes a batch and its number. After a failure the same batch comes again under the same number.
+BatchHandler = Callable[[DataFrame, int], None]
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob:
-    """The streaming queries that write to one output folder, with their checkpoints in it.
+    """Where a streaming job keeps its tables and its checkpoint, and how it runs.
 
     Without ``every`` the job works off what has arrived and ends; with an interval such as
-    ``"1 minute"`` it keeps running.
-
-    Copies of an event are recognised however late they come, which takes one id of state per
-    event. If the feed is known to deliver everything within some ``replay_horizon`` of logging
-    it, such as ``"7 days"``, older ids are forgotten and the state stops growing.
+    ``"1 minute"`` it keeps running. ``replay_horizon``, such as ``"7 days"``, is a promise that
+    the feed delivers nothing later than that after logging it; see ``EventLog``.
     """
 
     def __init__(
@@ -37,55 +33,25 @@ class StreamJob:
     ) -> None:
         self.spark, self.output, self.replay_horizon = spark, output, replay_horizon
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
-        self.queries: list[StreamingQuery] = []
-
-    def unique(self, feed: DataFrame) -> DataFrame:
-        """One row per ``event_id`` of a feed that delivers at least once."""
-        if self.replay_horizon is None:
-            return feed.dropDuplicates(["event_id"])
-        timed = feed.withColumn("_logged", F.col("logged_at").cast("timestamp"))
-        timed = timed.withWatermark("_logged", self.replay_horizon)
-        return timed.dropDuplicates(["event_id", "_logged"]).drop("_logged")
-
-    def append(self, stream: DataFrame, name: str) -> Result:
-        """Append a stream to the Parquet table ``name``."""
-        folder = f"{self.output}/{name}"
-        self._start(stream.writeStream.format("parquet").option("path", folder), name)
-        return lambda: self.spark.read.schema(stream.schema).parquet(folder)
+        self.query: StreamingQuery | None = None
 
-    def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> Result:
-        """Keep the table ``name`` equal to a streaming aggregate, writing only changed rows."""
-        table = KeyedTable(self.spark, f"{self.output}/{name}", aggregate.schema, keys)
-        self._start(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), name)
-        return table.read
+    def folder(self, name: str) -> str:
+        return f"{self.output}/{name}"
 
-    def for_each_batch(
-        self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
-    ) -> None:
-        """Call ``handle`` with each batch and its number. After a failure a batch comes again."""
-        self._start(stream.writeStream.foreachBatch(handle), name)
-
-    def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
-        try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
-        finally:
-            self.stop()
-
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
-    def _start(self, writer: DataStreamWriter, name: str) -> None:
-        """Unless the session chose a state store, state goes to RocksDB and not on the heap."""
-        writer = writer.option("checkpointLocation", f"{self.output}/_checkpoints/{name}")
+    def start(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
+        """Unless the session chose a state store, any state goes to RocksDB and not on the heap."""
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+        writer = writer.option("checkpointLocation", self.folder("_checkpoint"))
         settings = self.spark.conf
         unset = settings.get(_STATE_STORE_SETTING, None) is None
         if unset:
             settings.set(_STATE_STORE_SETTING, _ROCKSDB)
         try:
-            self.queries.append(writer.trigger(**self._trigger).start())
+            self.query = writer.trigger(**self._trigger).start()
         finally:
             if unset:
                 settings.unset(_STATE_STORE_SETTING)
+
+    def wait(self) -> None:
+        """Block until the query has ended, and raise its error if it failed."""
+        self.query.awaitTermination()

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.functions.geometry import distance, has_location
 from kentro.functions.records import point_coordinates
-from kentro.operators.assign import Centroids, assign_nearest, with_cluster_id
+from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, with_cluster_id
 from kentro.operators.fixes import latest_fixes
-from kentro.sinks.tables import VersionedTable
+from kentro.sinks.tables import KeyedTable, VersionedTable
 from kentro.sources.layouts import validate_records
 from kentro.sources.lines import file_column
+from kentro.streaming.events import EventLog
 from kentro.streaming.job import Result, StreamJob
 
 INVALID_CLUSTER = -1
@@ -22,9 +25,15 @@ def label_events(job: StreamJob, feed: DataFrame, centroids: Centroids) -> Resul
 
     Events with a null coordinate go to ``quarantine``.
     """
-    labelled = assign_nearest(job.unique(feed.where(has_location())), centroids)
-    job.append(job.unique(feed.where(~has_location())), "quarantine")
-    return job.append(labelled.withColumn("distance", distance()).drop("cx", "cy"), "labels")
+    model = collect_centroids(centroids)
+
+    def outputs(events: DataFrame) -> dict[str, DataFrame]:
+        labels = assign_nearest(events, model).withColumn("distance", distance()).drop("cx", "cy")
+        return {"quarantine": events.where(~has_location()), "labels": labels}
+
+    tables = _Appender(job, feed, outputs)
+    EventLog(job, feed).start(tables.append)
+    return tables["labels"].read
 
 
 def ingest_lines(job: StreamJob, lines: DataFrame, centroids: Centroids) -> Result:
@@ -45,20 +54,15 @@ def ingest_lines(job: StreamJob, lines: DataFrame, centroids: Centroids) -> Resu
             "counts": batch.groupBy(file, "cluster_id").agg(F.count("*").alias("n")),
         }
 
-    tables = {
-        name: VersionedTable(job.spark, f"{job.output}/{name}", rows.schema)
-        for name, rows in outputs(labelled).items()
-    }
+    tables = _Appender(job, labelled, outputs)
 
     def store(batch: DataFrame, number: int) -> None:
-        batch.persist()
         try:
-            for name, rows in outputs(batch).items():
-                tables[name].write(rows, number)
+            tables.append(batch.persist(), number)
         finally:
             batch.unpersist()
 
-    job.for_each_batch(labelled, "lines", store)
+    job.start(labelled, store)
     return lambda: tables["counts"].read().groupBy(file, "cluster_id").agg(F.sum("n").alias("n"))
 
 
@@ -67,4 +71,22 @@ def latest_labels(job: StreamJob, fixes: DataFrame, centroids: Centroids) -> Res
 
     A deletion stays as a marked row without a cluster, so no older change can undo it.
     """
-    return job.upsert(with_cluster_id(latest_fixes(fixes), centroids), "labels", ["point_id"])
+    labels = with_cluster_id(latest_fixes(fixes), centroids)
+    table = KeyedTable(job.spark, job.folder("labels"), labels.schema, ["point_id"])
+    job.start(labels, table.upsert, output_mode="update")
+    return table.read
+
+
+class _Appender(dict[str, VersionedTable]):
+    """The append-only tables of a job, each filled with what ``outputs`` makes of a batch."""
+
+    def __init__(
+        self, job: StreamJob, stream: DataFrame, outputs: Callable[[DataFrame], dict[str, DataFrame]]
+    ) -> None:
+        self._outputs = outputs
+        for name, rows in outputs(stream).items():
+            self[name] = VersionedTable(job.spark, job.folder(name), rows.schema)
+
+    def append(self, batch: DataFrame, number: int) -> None:
+        for name, rows in self._outputs(batch).items():
+            self[name].write(rows, number)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-import re
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
 from itertools import groupby
@@ -14,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro import storage
 from kentro.arrow import small_table
 from kentro.errors import EmptyModelError
 from kentro.functions.geometry import distance
@@ -22,42 +20,11 @@ from kentro.model import Centroid, Fit, Step, StopRule, locations, truncated_quo
 from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
 from kentro.operators.kmeans import PointSet
 from kentro.operators.update import point_sums
-from kentro.sinks.files import replacing
 from kentro.sinks.tables import KeyedTable, VersionedTable
+from kentro.streaming.events import EventLog
 from kentro.streaming.job import Result, StreamJob
 
 
-class DailyEvents:
-    """The distinct events of a feed, stored by the day on which they were logged and by batch."""
-
-    def __init__(self, job: StreamJob, feed: DataFrame) -> None:
-        events = job.unique(located(feed)).select("event_id", "x", "y", "logged_at")
-        self.stream = events.withColumn("day", F.to_date("logged_at"))
-        self._spark, self._folder, self._schema = job.spark, f"{job.output}/events", events.schema
-
-    def add(self, batch: DataFrame, number: int) -> None:
-        """Store a batch. Storing it again replaces it."""
-        writer = replacing(batch.withColumn("batch", F.lit(number)), self._folder, ["day", "batch"])
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder)
-
-    def days(self, batch: int | str = "*") -> list[date]:
-        """The days that have events, in order; by default from any batch."""
-        return sorted({day for day, _ in self._parts(batch)})
-
-    def last_day_before(self, batch: int) -> date:
-        """The latest day that the earlier batches reached."""
-        return max((day for day, number in self._parts("*") if number < batch), default=date.min)
-
-    def read(self, days: Sequence[date], batch: int | str = "*") -> DataFrame:
-        folders = (f"{self._folder}/day={day}/batch={batch}" for day in days)
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _parts(self, batch: int | str) -> Iterator[tuple[date, int]]:
-        for folder in storage.glob(self._spark, f"{self._folder}/day=*/batch={batch}"):
-            day, number = re.search(r"day=([^/]+)/batch=(\d+)$", folder).groups()
-            yield date.fromisoformat(day), int(number)
-
-
 class RunningCentroid(NamedTuple):
     """A centroid with the totals of all events that it has ever won."""
 
@@ -81,7 +48,7 @@ def online_kmeans(job: StreamJob, feed: DataFrame, start: Centroids) -> Result:
     on. At the day's end each centroid moves to the mean of all events it has ever won. A batch in
     order costs only its own events; one that reaches into an earlier day replays the days after.
     """
-    events = DailyEvents(job, feed)
+    events = EventLog(job, located(feed))
     first_model = [RunningCentroid(*centroid) for centroid in _start_list(start)]
     schema = ", ".join(["day date", *(f"{name} bigint" for name in RunningCentroid._fields)])
     models = KeyedTable(job.spark, f"{job.output}/models", schema, ["day", "ord"])
@@ -91,24 +58,21 @@ def online_kmeans(job: StreamJob, feed: DataFrame, start: Centroids) -> Result:
         rows = models.read(as_of).where(F.col("day").isin(days[-1:])).drop("day").collect()
         return sorted(RunningCentroid(*row) for row in rows)
 
-    def learn(batch: DataFrame, number: int) -> None:
-        events.add(batch, number)
+    def learn(_: DataFrame, number: int) -> None:
         touched, days = events.days(number), events.days()
-        if not touched:
-            return
         position = days.index(touched[0])
         morning = saved_model(days[:position], number - 1) or first_model
         so_far = saved_model(touched[:1], number - 1) or morning
         rows = []
         for day in days[position:]:
-            unseen = events.read([day], number if day == touched[0] else "*")
+            unseen = events.read([day], number if day == touched[0] else None)
             assigned = assign_nearest(unseen, [centroid[:3] for centroid in morning])
             sums = {row[0]: row[1:] for row in assigned.groupBy("cluster_id").agg(*point_sums()).collect()}
             morning = so_far = [c.plus(*sums[c.ord]) if c.ord in sums else c for c in so_far]
             rows += [(day, *centroid) for centroid in so_far]
         models.upsert(small_table(job.spark, rows, schema).coalesce(1), number)
 
-    job.for_each_batch(events.stream, "events", learn)
+    events.start(learn)
     return lambda: models.read().select("day", "ord", "cx", "cy", "n")
 
 
@@ -141,16 +105,12 @@ def refit_on_drift(
     model is refitted on that day and saved in ``models`` as a new version, which labels from the
     next day on. Clusters keep their ids across versions, and no label is ever rewritten.
     """
-    events = DailyEvents(job, feed)
+    events = EventLog(job, located(feed))
     first = ModelVersion(0, date.min, None, _start_list(start))
     models = VersionedTable(job.spark, f"{job.output}/models", MODEL_VERSION_SCHEMA)
-    labels = VersionedTable(job.spark, f"{job.output}/labels", _labels(events.stream, first).schema)
+    labels = VersionedTable(job.spark, f"{job.output}/labels", _labels(feed, first).schema)
 
-    def process(batch: DataFrame, number: int) -> None:
-        events.add(batch, number)
-        touched = events.days(number)
-        if not touched:
-            return
+    def process(_: DataFrame, number: int) -> None:
         saved = models.read(models.versions(number - 1)).collect()
         versions = [first, *sorted(ModelVersion(*row) for row in saved)]
         open_day = events.last_day_before(number)
@@ -163,11 +123,11 @@ def refit_on_drift(
         starts = [version.valid_from for version in versions]
         parts = [
             _labels(events.read(list(days), number), versions[position - 1])
-            for position, days in groupby(touched, lambda day: bisect_right(starts, day))
+            for position, days in groupby(events.days(number), lambda day: bisect_right(starts, day))
         ]
         labels.write(reduce(DataFrame.unionByName, parts), number)
 
-    job.for_each_batch(events.stream, "events", process)
+    events.start(process)
     return labels.read
 
 

@@ -1,7 +1,7 @@
 """Running statistics of a labelled stream of points.
 
-The aggregates have no watermark: a late event revises the stored row that it belongs to. Their
-state is one row per cluster and source, hour or day, whatever the rate of events.
+Each batch is reduced to mergeable sums, which are added to a stored table. A late event thus
+revises the row that it belongs to, and no window ever has to close.
 """
 
 from __future__ import annotations
@@ -12,19 +12,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kentro.functions.geometry import as_long, distance, has_location
-from kentro.operators.assign import Centroids, assign_nearest
+from kentro.functions.geometry import as_long, distance
+from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
 from kentro.operators.update import point_sums, with_mean
+from kentro.sinks.tables import KeyedTable, VersionedTable
+from kentro.streaming.events import EventLog
 from kentro.streaming.job import Result, StreamJob
 
 
 def running_stats(
     job: StreamJob, feed: DataFrame, centroids: Centroids, by: Sequence[str] = ()
 ) -> Result:
-    """Keep ``n``, the exact sums and the truncated mean of each cluster and slice in ``sums``."""
-    keys = [*by, "cluster_id"]
-    labelled = assign_nearest(job.unique(feed.where(has_location())), centroids)
-    return job.upsert(with_mean(labelled.groupBy(*keys).agg(*point_sums())), "sums", keys)
+    """Keep ``n`` and the exact sums of each cluster and slice in ``sums``, and give their means."""
+    keys, model = [*by, "cluster_id"], collect_centroids(centroids)
+
+    def sums(events: DataFrame) -> DataFrame:
+        return assign_nearest(events, model).groupBy(*keys).agg(*point_sums())
+
+    table = KeyedTable(job.spark, job.folder("sums"), sums(feed).schema, keys)
+    EventLog(job, located(feed)).start(lambda events, number: table.accumulate(sums(events), number))
+    return lambda: with_mean(table.read())
 
 
 def hourly_counts(
@@ -33,40 +40,49 @@ def hourly_counts(
     centroids: Centroids,
     max_delay: timedelta = timedelta(hours=24),
 ) -> Result:
-    """Keep ``n`` and ``mean_distance`` per cluster and hour of event time in ``hours``.
+    """Keep ``n`` and the ``mean_distance`` per cluster and hour of event time in ``hours``.
 
     Events without a time, or logged more than ``max_delay`` after it, go to ``set_aside``. Lateness
     is read off the event itself, so it does not depend on batches or on the order of arrival.
     """
+    keys, model = ["day", "hour", "cluster_id"], collect_centroids(centroids)
     observed = F.col("observed_at")
     too_late = F.col("logged_at") > observed + F.lit(max_delay)
     reason = F.when(observed.isNull(), "no_event_time").when(too_late, "too_late")
-    events = feed.where(has_location())
-    labelled = assign_nearest(job.unique(events.where(reason.isNull())), centroids)
-    hours = labelled.groupBy(
-        F.to_date(observed).alias("day"), as_long(F.hour(observed)).alias("hour"), "cluster_id"
-    ).agg(F.count("*").alias("n"), F.avg(distance()).alias("mean_distance"))
+    feed = located(feed).withColumn("reason", reason)
+
+    def sums(events: DataFrame) -> DataFrame:
+        timely = assign_nearest(events.where(F.col("reason").isNull()), model)
+        hours = timely.withColumns({"day": F.to_date(observed), "hour": as_long(F.hour(observed))})
+        return hours.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(distance()).alias("distances"))
 
-    job.append(job.unique(events.where(reason.isNotNull())).withColumn("reason", reason), "set_aside")
-    return job.upsert(hours, "hours", ["day", "hour", "cluster_id"])
+    hours = KeyedTable(job.spark, job.folder("hours"), sums(feed).schema, keys)
+    set_aside = VersionedTable(job.spark, job.folder("set_aside"), feed.schema)
+
+    def store(events: DataFrame, number: int) -> None:
+        set_aside.write(events.where(F.col("reason").isNotNull()), number)
+        hours.accumulate(sums(events), number)
+
+    EventLog(job, feed).start(store)
+    mean = (F.col("distances") / F.col("n")).alias("mean_distance")
+    return lambda: hours.read().select(*keys, "n", mean)
 
 
 def drift_alerts(
     job: StreamJob, feed: DataFrame, centroids: Centroids, max_shift: float = 250
 ) -> Result:
-    """Keep each cluster's daily mean in ``days``, and flag the days on which it has ``drifted``.
+    """Keep each cluster's sums by day of event time, and flag the days on which it ``drifted``.
 
     ``shift`` is the distance from the cluster's mean on its earliest day. A late event can move
     that mean and with it every later verdict, so verdicts are derived when the result is read.
     """
-    events = job.unique(feed.where(has_location() & F.col("observed_at").isNotNull()))
-    days = assign_nearest(events, centroids).groupBy(F.to_date("observed_at").alias("day"), "cluster_id")
-    stored = job.upsert(with_mean(days.agg(*point_sums())), "days", ["day", "cluster_id"])
-
+    dated = feed.withColumn("observed_on", F.to_date("observed_at")).dropna(subset="observed_on")
+    days = running_stats(job, dated, centroids, by=["observed_on"])
     by_day = Window.partitionBy("cluster_id").orderBy("day")
     shift = distance(F.first("cx").over(by_day), F.first("cy").over(by_day))
     return lambda: (
-        stored()
-        .select("day", "cluster_id", "n", "cx", "cy", shift.alias("shift"))
+        days()
+        .select(F.col("observed_on").alias("day"), "cluster_id", "n", "cx", "cy")
+        .withColumn("shift", shift)
         .withColumn("drifted", F.col("shift") > max_shift)
     )

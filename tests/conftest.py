@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,15 @@ def lower_limits(monkeypatch) -> Callable[..., None]:
     return lower
 
 
+@pytest.fixture
+def many_partitions(spark) -> Iterator[None]:
+    """Keeps Spark from merging the partitions of a tiny table into one."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -28,7 +28,7 @@ MODEL_TABLES = ("start_centroids", "centroid_lines", "vector_centroid_lines")
 POINT_LINES = (
     "+1,-2", "007,3", "1,2,z", "1,2,", "1,2\r", "1,2,a\tb \"c\" é \r\r", "-0,+0", "3,4,a\rb",
     "0" * 30 + "5,1", "", "\r", "x,y", "1, 2", "1,", "1,,", "1,,3", ",5", "1.5,2", "1;2", "1,2\r\r",
-    "﻿1,2", "2147483648,0", "0,-2147483649", "9" * 30 + ",x", "١,٢", "+,-", "1,2 ", "1e3,2",
+    "\ufeff1,2", "2147483648,0", "0,-2147483649", "9" * 30 + ",x", "١,٢", "+,-", "1,2 ", "1e3,2",
 )
 GOOD_CLUSTER_LINES = ("nopipe", "", "h|", "h|1,2,,|+3,04||\r", "a,b|5,5|5,5", "|7,7")
 BAD_CLUSTER_LINES = (
