@@ -24,7 +24,7 @@ from kentro.plans.programs import PROGRAMS, Run, run_on_lines, run_program
 from kentro.plans.scoring import score_cluster_files
 from kentro.session import build_session
 from kentro.sources.layouts import read_start_list
-from kentro.sources.lines import read_lines, read_small_files
+from kentro.sources.lines import read_lines
 from kentro.sources.results import read_model
 
 Job = Callable[[SparkSession], dict]
@@ -91,7 +91,7 @@ def _prepare_program(arguments: argparse.Namespace) -> Job:
         if arguments.parquet:
             points = spark.read.parquet(arguments.points)
             return run_program(run, points, read_model(spark, arguments.start)).report()
-        start = read_small_files(spark, arguments.start)
+        start = read_lines(spark, arguments.start)
         lines = read_lines(spark, arguments.points)
         return run_on_lines(run, lines, start, arguments.strict).report()
 
@@ -103,7 +103,7 @@ def _prepare_comparison(arguments: argparse.Namespace) -> Job:
 
     def job(spark: SparkSession) -> dict:
         def centroids(path: str) -> DataFrame:
-            return read_start_list(read_small_files(spark, path)).strictly()
+            return read_start_list(read_lines(spark, path)).strictly()
 
         previous, current = centroids(arguments.previous), centroids(arguments.current)
         return has_converged(previous, current, threshold).first().asDict()

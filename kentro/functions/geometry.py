@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# A square of level n has sides of 2**n, so one square of this level covers the plane.
+PLANE_LEVEL = 32
+
 
 def as_long(value: ColumnOrName) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("bigint")
@@ -51,6 +54,26 @@ def distance_order(
     return [quarter_x + quarter_y, dx.bitwiseAND(1) + dy.bitwiseAND(1)]
 
 
+def bit_length(value: Column) -> Column:
+    """The binary digits of a number that is not negative. Zero has one."""
+    return F.length(F.bin(value))
+
+
+def square_around(level: Column, x: ColumnOrName = "x", y: ColumnOrName = "y") -> Column:
+    """The struct ``(level, column, line)`` of the quadtree square that holds a point."""
+    column, line = (F.call_function("shiftright", as_long(axis) + 2**31, level) for axis in (x, y))
+    return F.struct(level.alias("level"), column.alias("column"), line.alias("line"))
+
+
+def z_value() -> Column:
+    """The place of ``x``, ``y`` on a Z curve: points that sort together lie together.
+
+    Reading binary digits in base four spreads them out, so that those of both axes interleave.
+    """
+    x, y = (F.conv(F.bin(F.shiftright(as_long(axis) + 2**31, 1)), 4, 10) for axis in "xy")
+    return 2 * as_long(x) + as_long(y)
+
+
 def pair_text(first: ColumnOrName = "cx", second: ColumnOrName = "cy") -> Column:
     """Two values with a comma between them. Centroid lists are ordered by this text."""
     return F.concat_ws(",", first, second)

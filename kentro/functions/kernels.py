@@ -20,7 +20,7 @@ BOUND_SLACK = 1 + 1e-12
 _WIDE = 6
 # Below this share of the squared lengths, a matrix product has lost digits that could matter.
 _CANCELLATION = 1e-2
-_RUNS_PER_SPLIT = 32
+_MOST_RUNS = 24
 # Shifts and masks that spread 32 bits over the even bits of a 64-bit word.
 _BIT_SPREAD = (
     (16, 0x0000FFFF0000FFFF),
@@ -96,18 +96,30 @@ def nearest_positions(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     pending = [(0, points.shape[1], np.arange(centroids.shape[1]))]
     while pending:
         start, stop, candidates = pending.pop()
-        run, rivals = real_points[:, start:stop], real_centroids[:, candidates]
+        run, rivals = real_points[:, start:stop], real_centroids.take(candidates, axis=1)
         if len(candidates) == 1:
             positions[start:stop] = candidates[0]
         elif (stop - start - 1) * len(candidates) <= CHUNK_DISTANCES:
             positions[start:stop] = candidates[_compare_all(run, rivals)]
         else:
-            cuts = np.unique(np.linspace(start, stop, _RUNS_PER_SPLIT + 1).astype(int))
+            runs = min(stop - start, max(CHUNK_DISTANCES // 4 // len(candidates), 4), _MOST_RUNS)
+            cuts = start + np.arange(runs + 1) * (stop - start) // runs
             possible = _possible_winners(run, cuts[:-1] - start, rivals)
             pending += zip(cuts, cuts[1:], (candidates[mask] for mask in possible))
     return positions
 
 
+def search_nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """``nearest_positions`` for points in no order. They are sorted first if that pays."""
+    if points.shape[1] * centroids.shape[1] <= 4 * CHUNK_DISTANCES:
+        return _compare_all(points.astype(float), centroids.astype(float))
+    order = z_order(points)
+    nearby = np.flatnonzero(_possible_winners(points.astype(float), [0], centroids.astype(float)))
+    positions = np.empty_like(order)
+    positions[order] = nearby[nearest_positions(points.take(order, 1), centroids.take(nearby, 1))]
+    return positions
+
+
 def _compare_all(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     squares = squared_distances(centroids, points)
     winners = squares.argmin(axis=0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kentro import limits
 from kentro.arrow import in_groups
 from kentro.functions.geometry import as_long, distance_order, least, literal
-from kentro.functions.kernels import nearest_positions, z_order
+from kentro.functions.kernels import search_nearest
 from kentro.model import Centroid
 
 CENTROID_TYPE = "struct<ord:bigint,cx:bigint,cy:bigint>"
@@ -90,9 +90,7 @@ def _search(centroids: Sequence[Centroid]):
         for group in in_groups(batches, _SEARCH_ROWS):
             axes = pa.concat_arrays(group).flatten()
             points = np.array([axis.to_numpy() for axis in axes], dtype=np.int64)
-            order = z_order(points)
-            positions = np.empty_like(order)
-            positions[order] = nearest_positions(points[:, order], table[1:])
-            yield pa.StructArray.from_arrays(list(table[:, positions]), ["ord", "cx", "cy"])
+            winners = table.take(search_nearest(points, table[1:]), axis=1)
+            yield pa.StructArray.from_arrays(list(winners), ["ord", "cx", "cy"])
 
     return search_centroids

@@ -14,6 +14,9 @@ MODEL_VALUES = 4_000_000
 # of generated code, and the JVM stops compiling a method at 8,000. This leaves room for two lists.
 INLINE_CENTROIDS = 16
 
+# Longest list of centroids that a block of points is searched against in a join.
+JOIN_CENTROIDS = 32_768
+
 # Largest measured table that is broadcast.
 BROADCAST_BYTES = 32 << 20
 
@@ -35,5 +38,11 @@ GROUP_FIT_LOCATIONS = 200_000
 # Most rows on each side of a tile, in which one task compares two blocks of locations.
 TILE_ROWS = 4096
 
+# Most distinct locations of a clustering whose gaps are found in tiles. Joins serve larger ones.
+TILED_GAP_ROWS = 250_000
+
+# Most text that is read a whole file at a time. More is read in splits.
+WHOLE_FILE_BYTES = 4 << 20
+
 # Most members on one line of a cluster list (about 100 MB of text at worst).
 LINE_MEMBERS = 4_000_000

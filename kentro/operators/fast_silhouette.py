@@ -78,7 +78,7 @@ def _squared_scorer(moments: Sequence[tuple]):
     return score_squared
 
 
-def estimated_silhouette(points: DataFrame, centroids: Centroids, detail: int = 256) -> DataFrame:
+def estimated_silhouette(points: DataFrame, centroids: Centroids, detail: int = 160) -> DataFrame:
     """Label the points and add an estimate of the default ``silhouette`` over the whole table.
 
     Each cluster is replaced by a summary of at most ``detail`` weighted locations, and every point

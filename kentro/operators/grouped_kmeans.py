@@ -28,7 +28,7 @@ from kentro.operators.blocks import decode, encode
 from kentro.operators.kmeans import MODEL_COLUMNS, centroid_matrix
 from kentro.operators.skew import join_per_key, split_groups, task_count
 from kentro.operators.update import with_mean
-from kentro.storage import materialize
+from kentro.storage import materialize, measure
 
 _MODEL = "ord bigint, cx bigint, cy bigint, n bigint, iterations bigint, converged boolean"
 _TOTALS = "cx bigint, cy bigint, n bigint, sum_x decimal(28,0), sum_y decimal(28,0)"
@@ -112,12 +112,11 @@ def _fit_in_passes(
             lists = running.select(*by, "centroids")
             paired = join_per_key(blocks, lists, by, row_weight=limits.GROUP_FIT_LOCATIONS)
             totals = map_lists(paired, by, ["packed", "centroids"], _block_totals, _TOTALS)
-            models = materialize(_next_models(totals, by, rule.threshold))
-            done = F.when(F.col("converged"), rule.stops(steps, True)).otherwise(
-                rule.stops(steps, False)
-            )
+            done = F.when(F.col("converged"), rule.stops(steps, True))
+            done = done.otherwise(rule.stops(steps, False))
+            before = remaining
+            models, remaining = measure(_next_models(totals, by, rule.threshold), ~done)
             running = models.where(~done)
-            before, remaining = remaining, running.count()
             if remaining < before:
                 last = models.where(done).withColumn("iterations", F.lit(steps).cast("bigint"))
                 ended.append(last.select("*", F.inline("centroids")).select(*by, *MODEL_COLUMNS))

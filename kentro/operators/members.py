@@ -60,7 +60,7 @@ def group_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFra
     further rows under the same id; ``part`` numbers them from 0.
     """
     cluster = [*by, "cluster_id"]
-    parts = split_groups(members.select(*cluster, *PLANE), cluster, PLANE, limits.LINE_MEMBERS)
+    parts = split_groups(members, cluster, PLANE, limits.LINE_MEMBERS)
     ordered = F.sort_array(F.collect_list(F.struct(*PLANE)))
     texts = F.transform(ordered, lambda member: pair_text(member["x"], member["y"]))
     return parts.groupBy(*cluster, F.col("block").alias("part")).agg(

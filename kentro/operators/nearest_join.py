@@ -7,21 +7,25 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kentro import limits
 from kentro.arrow import decode_lists
-from kentro.functions.geometry import as_long, bounding_box
-from kentro.functions.kernels import BOUND_SLACK, nearest_positions
-from kentro.operators.skew import join_per_key, split_groups
-from kentro.storage import materialize
-
-# A square of level n has sides of 2**n, so one square of level 32 covers the plane.
-_PLANE = 32
-_LEVELS_PER_SPLIT = 3
-_SQUARE = ("_level", "_column", "_line")
+from kentro.functions.geometry import (
+    PLANE_LEVEL,
+    as_long,
+    bit_length,
+    bounding_box,
+    square_around,
+    z_value,
+)
+from kentro.functions.kernels import BOUND_SLACK, search_nearest
+from kentro.operators.skew import join_per_key, split_groups, task_count
+from kentro.storage import materialize, measure
+
+_LEVELS_PER_CUT = 3
 _LABELS = ("cluster_id", "cx", "cy")
 
 
@@ -31,11 +35,14 @@ def nearest_join(points: DataFrame, centroids: DataFrame, by: Sequence[str] = ()
     The points must have both coordinates. The labels are null where a group has no centroids.
     Bounded blocks of points meet bounded lists of centroids, so no row is made per pair.
     """
-    keys = [*by, *_SQUARE]
-    candidates, levels = _candidates(points, centroids, by)
+    keys, spark = [*by, "_square"], points.sparkSession
+    placed, candidates = (
+        reduce(DataFrame.unionByName, parts) for parts in zip(*_in_squares(points, centroids, by))
+    )
     lists = candidates.groupBy(*keys).agg(F.collect_list(F.struct("ord", "cx", "cy")).alias("list"))
     blocks = (
-        split_groups(_in_squares(points, candidates, by, levels), keys, ["x", "y"], limits.TILE_ROWS)
+        split_groups(placed.withColumn("_z", z_value()), keys, ["_z"], limits.TILE_ROWS)
+        .repartition(task_count(spark), *keys, "block")
         .groupBy(*keys, "block")
         .agg(F.collect_list(F.struct(*points.columns)).alias("points"))
     )
@@ -48,86 +55,62 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = pa.RecordBatch.from_struct_array(batch["points"].flatten())
         points = np.array([rows["x"].to_numpy(), rows["y"].to_numpy()], dtype=np.int64)
-        labels = np.ma.masked_all((len(_LABELS), len(rows)), np.int64)
+        labels, missing = np.zeros((3, len(rows)), np.int64), np.ones(len(rows), bool)
         sizes = batch["points"].value_lengths().to_numpy()
         for end, size, listed in zip(sizes.cumsum(), sizes, decode_lists(batch["list"])):
             if listed:
-                table = np.array(list(listed.values()))[:, listed["ord"].argsort()]
+                table = np.array(list(listed.values())).take(listed["ord"].argsort(), axis=1)
                 block = slice(end - size, end)
-                labels[:, block] = table[:, nearest_positions(points[:, block], table[1:])]
-        yield pa.record_batch([*rows.columns, *map(pa.array, labels)], [*rows.schema.names, *_LABELS])
+                labels[:, block] = table.take(search_nearest(points[:, block], table[1:]), axis=1)
+                missing[block] = False
+        columns = [*rows.columns, *(pa.array(label, mask=missing) for label in labels)]
+        yield pa.record_batch(columns, [*rows.schema.names, *_LABELS])
 
 
-def _candidates(
+def _in_squares(
     points: DataFrame, centroids: DataFrame, by: Sequence[str]
-) -> tuple[DataFrame, list[int]]:
-    """Short lists of centroids by square, and the levels that the squares are on.
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Points and centroids with a ``_square`` each, such that no square has too many centroids.
 
-    A short list covers the whole plane. For a longer one the plane is cut into ever smaller
-    squares, and each keeps only the centroids that can be nearest to one of its points. None is
-    left out for any other reason, so the join stays exact.
+    A list that is short enough covers the whole plane. For a longer one the plane is cut into ever
+    smaller squares, and each keeps the centroids that can be nearest to one of its points. None
+    is left out for any other reason, so the join stays exact.
     """
-    keys, levels, settled = [*by, *_SQUARE], [_PLANE], []
-    candidates = centroids.select(*by, *(as_long(name).alias(name) for name in ("ord", "cx", "cy")))
-    candidates = candidates.withColumns(_square(_PLANE, "cx", "cy"))
-    while levels[-1] > 0:
-        sizes = candidates.groupBy(*keys).count()
-        crowded = sizes.where(F.col("count") > limits.TILE_ROWS).drop("count")
-        if crowded.isEmpty():
-            break
-        settled.append(join_per_key(candidates, crowded, keys, "anti"))
-        placed = points.select(*by, "x", "y").withColumns(_square(levels[-1]))
-        inside = join_per_key(placed, crowded, keys, "semi")
-        levels.append(max(_widest_level(inside, keys) - _LEVELS_PER_SPLIT, 0))
-        candidates = materialize(_narrow(candidates, inside, by, levels[-1]))
-    return reduce(DataFrame.unionByName, settled, candidates), levels
-
-
-def _in_squares(
-    points: DataFrame, candidates: DataFrame, by: Sequence[str], levels: Sequence[int]
-) -> DataFrame:
-    """Add the one square around each point that has a list, or else the whole plane."""
-    keys, placed = [*by, *_SQUARE], points.withColumn("_found", _square_struct(_PLANE))
-    for level in levels[1:]:
-        listed = candidates.where(F.col("_level") == level).select(*keys).distinct()
-        probes = placed.withColumns(_square(level))
-        probes = join_per_key(probes, listed.withColumn("_listed", F.lit(True)), keys, "left")
-        found = F.when(F.col("_listed"), F.struct(*_SQUARE)).otherwise(F.col("_found"))
-        placed = probes.select(*points.columns, found.alias("_found"))
-    return placed.select(*points.columns, "_found.*")
-
-
-def _square(level: int, x: str = "x", y: str = "y") -> dict[str, Column]:
-    cells = (F.shiftright(as_long(axis) + 2**31, level) for axis in (x, y))
-    return dict(zip(_SQUARE, (F.lit(level), *cells)))
-
-
-def _square_struct(level: int) -> Column:
-    return F.struct(*(value.alias(name) for name, value in _square(level).items()))
-
-
-def _widest_level(points: DataFrame, keys: Sequence[str]) -> int:
-    """The level that the points of any one square fit in; the levels above it can be skipped."""
-    spans = (F.max(as_long(axis)) - F.min(as_long(axis)) for axis in ("x", "y"))
-    widest = points.groupBy(*keys).agg(F.greatest(*spans).alias("span")).agg(F.max("span"))
-    return (widest.first()[0] or 0).bit_length()
-
-
-def _narrow(candidates: DataFrame, points: DataFrame, by: Sequence[str], level: int) -> DataFrame:
-    """Hand each square's candidates to its occupied parts, less those that cannot win there."""
-    keys = [*by, *_SQUARE]
-    boxes = points.groupBy(*keys, _square_struct(level).alias("part")).agg(*bounding_box())
-    parts = F.collect_list(F.struct("part.*", "min_x", "max_x", "min_y", "max_y")).alias("parts")
-    distinct = candidates.groupBy(*keys, "cx", "cy").agg(F.min("ord").alias("ord"))
-    handed = join_per_key(distinct, boxes.groupBy(*keys).agg(parts), keys)
-    handed = handed.select(*by, "ord", "cx", "cy", F.inline("parts"))
-
-    gaps = [
-        (F.col(f"min_{axis}") - F.col(f"c{axis}"), F.col(f"c{axis}") - F.col(f"max_{axis}"))
-        for axis in "xy"
-    ]
-    nearest = F.hypot(*(F.greatest(*gap, F.lit(0)) for gap in gaps))
-    farthest = F.hypot(*(F.least(*gap) for gap in gaps))
+    keys, plane = [*by, "_square"], square_around(F.lit(PLANE_LEVEL), F.lit(0), F.lit(0))
+    entry = (as_long(name).alias(name) for name in ("ord", "cx", "cy"))
+    points = points.withColumn("_square", plane)
+    centroids = centroids.select(*by, *entry, plane.alias("_square"))
+    too_many = (F.col("count") > limits.JOIN_CENTROIDS) & (F.col("_square.level") > 0)
+    while True:
+        crowded, count = measure(centroids.groupBy(*keys).count().where(too_many), F.lit(1))
+        if not count:
+            yield points, centroids
+            return
+        yield tuple(join_per_key(rows, crowded, keys, "anti") for rows in (points, centroids))
+
+        inside = join_per_key(points, crowded, keys, "semi")
+        span = F.greatest(*(F.max(as_long(axis)) - F.min(as_long(axis)) for axis in "xy"))
+        level = F.greatest(bit_length(span) - _LEVELS_PER_CUT, F.lit(0)).alias("_level")
+        inside = join_per_key(inside, inside.groupBy(*keys).agg(level), keys)
+        part = square_around(F.col("_level"))
+        inside = materialize(inside.withColumn("_part", part).drop("_level"))
+        centroids = materialize(_hand_down(centroids, inside, by))
+        points = inside.drop("_square").withColumnRenamed("_part", "_square")
+
+
+def _hand_down(centroids: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each square's centroids to its occupied parts, less those that cannot win there."""
+    keys = [*by, "_square"]
+    boxes = points.groupBy(*keys, "_part").agg(*bounding_box())
+    part = F.struct(F.col("_part").alias("_square"), "min_x", "max_x", "min_y", "max_y")
+    parts = boxes.groupBy(*keys).agg(F.collect_list(part).alias("parts"))
+    distinct = centroids.groupBy(*keys, "cx", "cy").agg(F.min("ord").alias("ord"))
+    handed = join_per_key(distinct, parts, keys).select(*by, "ord", "cx", "cy", F.inline("parts"))
+
+    nearest = farthest = F.lit(0.0)
+    for axis in "xy":
+        outside = (F.col(f"min_{axis}") - F.col(f"c{axis}"), F.col(f"c{axis}") - F.col(f"max_{axis}"))
+        nearest += F.greatest(*outside, F.lit(0)) ** 2
+        farthest += F.least(*outside) ** 2
     reach = handed.groupBy(*keys).agg((F.min(farthest) * BOUND_SLACK).alias("reach"))
-    possible = join_per_key(handed, reach, keys).where(nearest <= F.col("reach"))
-    return possible.select(*keys, "ord", "cx", "cy")
+    return join_per_key(handed, reach, keys).where(nearest <= F.col("reach")).select(*centroids.columns)

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, St
 
 from kentro import limits
 from kentro.functions.geometry import ColumnOrName, literal, quotient
-from kentro.storage import materialize
+from kentro.storage import materialize, measure
 
 # Rows that a sample is expected to hold of a key that is just large enough to be salted.
 _SAMPLED_PER_TASK = 100
@@ -47,9 +47,8 @@ def join_per_key(
     where they are. Otherwise the rows of each frequent key are spread over several tasks.
     Where each row is a block of many, ``row_weight`` says how many.
     """
-    facts = materialize(facts)
-    row_bytes = reduce(operator.add, map(_field_bytes, facts.schema))
-    if (facts.agg(F.sum(row_bytes)).first()[0] or 0) <= limits.BROADCAST_BYTES:
+    facts, size = measure(facts, reduce(operator.add, map(_field_bytes, facts.schema)))
+    if size <= limits.BROADCAST_BYTES:
         return join_on(rows, F.broadcast(facts), keys, how)
     return _salted_join(rows, facts, keys, how, max(limits.TASK_ROWS // row_weight, 1))
 
@@ -105,7 +104,8 @@ def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str)
 
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range bounds come from a sample, so they are pinned before anything is counted."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # With the hash as a last key, a bound can fall inside a pile of rows that sort alike.
+    ranges = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     return materialize(ranges.withColumns(marks))
 
@@ -127,9 +127,9 @@ def split_groups(
     the groups that are too large for one block are sorted.
     """
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
-    large = materialize(sizes.where(F.col("_size") > max_rows))
+    large, large_rows = measure(sizes.where(F.col("_size") > max_rows), F.col("_size"))
     one_block = {"block": F.lit(0).cast("bigint"), "blocks": F.lit(1).cast("bigint")}
-    if large.isEmpty():
+    if not large_rows:
         return rows.withColumns(one_block)
 
     sized = join_per_key(rows, running_total(large, by, "_size", "_first"), by, "left")

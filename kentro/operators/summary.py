@@ -15,87 +15,99 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro import limits
-from kentro.functions.geometry import coordinate_sum, squared_distance
+from kentro.functions.geometry import (
+    PLANE_LEVEL,
+    bounding_box,
+    coordinate_sum,
+    square_around,
+    squared_distance,
+)
 from kentro.operators.assign import located
 from kentro.operators.skew import join_on, join_per_key, top_per_group
 from kentro.storage import materialize
 
-# Levels of the tree that one scan of the points resolves. A square of level n has sides of 2**n.
+# Levels of the tree that one scan of the points resolves.
 _LEVELS_PER_PASS = 10
-_SQUARE = ("level", "column", "line")
+_BOX = ("min_x", "min_y", "max_x", "max_y")
 
 
 def summarise(points: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
     """At most ``size`` rows per group: a real-valued mean ``x``, ``y`` and its ``weight``."""
     points = located(points).select(*by, "x", "y")
-    origin_x, origin_y, span = points.agg(
-        F.min("x"), F.min("y"), F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
-    ).first()
-    points = points.withColumns({"column": F.col("x") - origin_x, "line": F.col("y") - origin_y})
-
-    keys, cuts = [*by, *_SQUARE], (size - 1) // 3
-    root = top = (span or 0).bit_length()
-    squares = None
+    span = points.agg(F.greatest(*(F.max(axis) - F.min(axis) for axis in "xy"))).first()[0] or 0
+    cuts = (size - 1) // 3
+    top, floor, squares = PLANE_LEVEL, span.bit_length(), None
     while True:
-        floor = max(top - _LEVELS_PER_PASS, 0)
+        floor = max(floor - _LEVELS_PER_PASS, 0)
         layers = _layers(points, by, floor, top)
         squares = materialize(layers if squares is None else squares.unionByName(layers))
-        # No square has more spread than its parent, so the widest squares form a connected tree.
-        widest = [F.desc("spread"), F.desc("level"), "column", "line"]
-        cut = materialize(top_per_group(squares.where(F.col("spread") > 0), by, widest, cuts))
+        cut = materialize(_widest(squares, by, floor, cuts))
         if not _worth_another_pass(cut, by, floor, cuts):
-            break
-        unresolved = cut.where(F.col("level") == floor)
-        unresolved = unresolved.select(*by, F.struct("column", "line").alias("square"))
-        placed = points.withColumn("square", F.struct(*_enclosing(F.lit(floor))))
+            return _leaves(squares, cut.where(F.col("square.level") > floor), by)
+        unresolved = cut.where(F.col("square.level") == floor).select(*by, "square")
+        placed = points.withColumn("square", square_around(F.lit(floor)))
         points, top = join_per_key(placed, unresolved, [*by, "square"], "semi"), floor - 1
 
-    cut = cut.where(F.col("level") > floor).select(*keys)
-    parents = cut.select(*by, F.struct(*_SQUARE).alias("parent"), F.lit(True).alias("is_part"))
-    parent = F.struct((F.col("level") + 1).alias("level"), *_enclosing(F.lit(1)))
-    uncut = join_on(squares, cut, keys, "anti").withColumn("parent", parent)
-    leaves = join_on(uncut, parents, [*by, "parent"], "left")
-    means = ((F.col(f"sum_{axis}").cast("double") / F.col("weight")).alias(axis) for axis in "xy")
-    return leaves.where(F.col("is_part") | (F.col("level") == root)).select(*by, *means, "weight")
-
 
 def collect_summary(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A summary no larger than a model, as a matrix of locations and their weights."""
     rows = sorted(summarise(points, min(size, limits.MODEL_CENTROIDS)).collect())
-    table = np.array(rows, dtype=float).reshape(-1, 3).T
+    table = np.array(rows, dtype=float).reshape(-1, 3).T.copy()
     return table[:2], table[2]
 
 
 def point_coreset(points: DataFrame, size: int = 5000) -> DataFrame:
     """The summary on distinct integer locations, on which models can be tried in its place."""
     nearest = (F.floor(F.col(axis) + 0.5).alias(axis) for axis in "xy")
-    return summarise(points, size).groupBy(*nearest).agg(F.sum("weight").cast("double").alias("weight"))
-
-
-def _enclosing(levels_up: Column) -> list[Column]:
-    return [F.call_function("shiftright", cell, levels_up).alias(cell) for cell in _SQUARE[1:]]
+    merged = summarise(points, size).groupBy(*nearest)
+    return merged.agg(F.sum("weight").cast("double").alias("weight"))
 
 
 def _layers(points: DataFrame, by: Sequence[str], floor: int, top: int) -> DataFrame:
     """The occupied squares of the levels from ``floor`` to ``top``, rolled up from the finest."""
-    merges = {"min_x": F.min, "max_x": F.max, "min_y": F.min, "max_y": F.max}
-    finest = points.groupBy(*by, *_enclosing(F.lit(floor))).agg(
-        *(merge(name[-1]).alias(name) for name, merge in merges.items()),
+    finest = points.groupBy(*by, *(F.shiftright(axis, floor) for axis in "xy")).agg(
+        *bounding_box(),
         coordinate_sum("x").alias("sum_x"),
         coordinate_sum("y").alias("sum_y"),
         F.count("*").alias("weight"),
     )
-    merges |= {"sum_x": F.sum, "sum_y": F.sum, "weight": F.sum}
+    merges = dict(zip(_BOX, (F.min, F.min, F.max, F.max)), sum_x=F.sum, sum_y=F.sum, weight=F.sum)
     return (
         finest.withColumn("level", F.explode(F.sequence(F.lit(floor), F.lit(top))))
-        .groupBy(*by, "level", *_enclosing(F.col("level") - floor))
+        .groupBy(*by, square_around(F.col("level"), "min_x", "min_y").alias("square"))
         .agg(*(merge(name).alias(name) for name, merge in merges.items()))
-        .withColumn("spread", F.col("weight") * squared_distance("min_x", "min_y", "max_x", "max_y"))
+        .withColumn("spread", F.col("weight") * squared_distance(*_BOX))
     )
 
 
+def _widest(squares: DataFrame, by: Sequence[str], floor: int, cuts: int) -> DataFrame:
+    """The squares to cut. One with all its points in a single quarter would waste a cut.
+
+    A square has more spread than any part of it, so it is always cut before its parts.
+    """
+    level = F.col("square.level")
+    divides = square_around(level - 1, *_BOX[:2]) != square_around(level - 1, *_BOX[2:])
+    useful = squares.where((F.col("spread") > 0) & (divides | (level == floor)))
+    return top_per_group(useful, by, [F.desc("spread"), *_BOX], cuts)
+
+
 def _worth_another_pass(cut: DataFrame, by: Sequence[str], floor: int, cuts: int) -> bool:
     """Whether the squares that await a finer scan hold as much spread as all others together."""
-    waiting = F.sum(F.when(F.col("level") == floor, F.col("spread")))
+    waiting = F.sum(F.when(F.col("square.level") == floor, F.col("spread")))
     others = F.when(F.count("*") == cuts, F.min("spread") * cuts / 2).otherwise(0)
     return not cut.groupBy(*by).agg((waiting > others).alias("worth")).where("worth").isEmpty()
+
+
+def _leaves(squares: DataFrame, cut: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The plane and the quarters of cut squares, except where their own points were cut again."""
+    level = F.col("square.level")
+    uncut = join_on(squares, cut.select(*by, *_BOX), [*by, *_BOX], "anti")
+    uncut = uncut.withColumn("parent", square_around(level + 1, "min_x", "min_y"))
+    parents = cut.select(*by, F.col("square").alias("parent"), F.lit(True).alias("is_quarter"))
+    leaves = join_on(uncut, parents, [*by, "parent"], "left")
+
+    def mean(axis: str) -> Column:
+        return (F.col(f"sum_{axis}").cast("double") / F.col("weight")).alias(axis)
+
+    leaves = leaves.where(F.col("is_quarter") | (level == PLANE_LEVEL))
+    return leaves.select(*by, mean("x"), mean("y"), "weight")

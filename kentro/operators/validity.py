@@ -1,4 +1,4 @@
-"""Measures of given clusterings other than the silhouette: medoids, gaps and validity indices."""
+"""Measures of given clusterings other than the silhouette: medoids, spread and validity indices."""
 
 from __future__ import annotations
 
@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from kentro.arrow import Records
 from kentro.functions.geometry import coordinate_sum, quotient
-from kentro.functions.kernels import (
-    BOUND_SLACK,
-    EXACT_DOUBLES,
-    as_integers,
-    chunks,
-    squared_distances,
-)
+from kentro.functions.kernels import chunks, distance_chunks
 from kentro.operators.members import CLUSTERING, PLANE, location, to_sites
 from kentro.operators.silhouette import nearly_equal, site_means
 from kentro.operators.skew import join_on, join_per_key
@@ -46,60 +40,6 @@ def cluster_medoids(
     )
 
 
-def cluster_gaps(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
-    """Per cluster: ``diameter``, the ``gap`` to its ``nearest_cluster``, and the ``dunn`` index.
-
-    The Dunn index is the least gap of the clustering over its greatest diameter.
-    """
-    sites = to_sites(members, by)
-    extremes = reduce_tiles(
-        sites,
-        by,
-        order=["cluster_id", *PLANE],
-        fields=["cluster_id", location(sites)],
-        kernel=_extreme_squares,
-        schema="cluster_id bigint, other_cluster bigint, square decimal(20,0)",
-    )
-    own = F.col("cluster_id") == F.col("other_cluster")
-    closest = F.min(F.when(~own, F.struct("square", "other_cluster")))
-    clusters = materialize(
-        extremes.groupBy(*by, "cluster_id").agg(
-            F.sqrt(F.max(F.when(own, F.col("square")))).alias("diameter"),
-            F.sqrt(closest["square"]).alias("gap"),
-            closest["other_cluster"].alias("nearest_cluster"),
-        )
-    )
-    dunn = F.try_divide(F.min("gap"), F.max("diameter")).alias("dunn")
-    return join_per_key(clusters, clusters.groupBy(*by).agg(dunn), by)
-
-
-def _extreme_squares(sites: Records, others: Records) -> Iterator[Sequence]:
-    """Per cluster: its greatest squared distance to itself and its least to another cluster."""
-    order = np.argsort(others["cluster_id"])
-    labels, locations, rows = others["cluster_id"][order], others["location"][:, order], []
-    for cluster in np.unique(sites["cluster_id"]):
-        own = sites["location"][:, sites["cluster_id"] == cluster]
-        for chosen, sign in ((labels == cluster, -1), (labels != cluster, 1)):
-            if chosen.any():
-                square, partner = _least_square(own, locations[:, chosen], sign)
-                rows.append((cluster, labels[chosen][partner], sign * square))
-    yield list(zip(*rows))
-
-
-def _least_square(points: np.ndarray, others: np.ndarray, sign: int) -> tuple[int, int]:
-    """The exact least ``sign`` times squared distance, and the first of ``others`` to reach it."""
-
-    def least_per_other(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        parts = chunks(rows.shape[1], columns.shape[1])
-        return np.min([(sign * squared_distances(rows[:, p], columns)).min(0) for p in parts], 0)
-
-    least, partners = least_per_other(points, others), np.arange(others.shape[1])
-    if abs(least.min()) >= EXACT_DOUBLES:
-        partners = partners[least - least.min() <= abs(least.min()) * (BOUND_SLACK - 1)]
-        least = least_per_other(as_integers(points), as_integers(others[:, partners]))
-    return int(least.min()), partners[least.argmin()]
-
-
 def distance_histogram(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
     """How the distances between the members of each clustering are spread.
 
@@ -124,8 +64,8 @@ def distance_histogram(members: DataFrame, by: Sequence[str] = CLUSTERING) -> Da
 
 def _band_counts(sites: Records, others: Records) -> Iterator[Sequence]:
     counts = np.zeros(2 * _DISTANCE_BANDS, dtype=np.int64)
-    for part in chunks(len(sites["weight"]), len(others["weight"])):
-        _, band = np.frexp(np.sqrt(squared_distances(sites["location"][:, part], others["location"])))
+    for part, distances in distance_chunks(sites["location"], others["location"]):
+        _, band = np.frexp(distances)
         between = sites["cluster_id"][part, None] != others["cluster_id"]
         pairs = sites["weight"][part, None] * others["weight"]
         np.add.at(counts, (2 * band + between).ravel(), pairs.ravel())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kentro.operators import fast_silhouette, validity
+from kentro.operators import fast_silhouette, gaps, validity
 from kentro.operators import silhouette as exact
 from kentro.operators.members import CLUSTERING, labelled
 from kentro.plans import scoring
@@ -68,7 +68,7 @@ def validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's diameter and gap to its neighbour, with the Dunn index of its clustering."""
-    return validity.cluster_gaps(_members(spark, data_dir))
+    return gaps.cluster_gaps(_members(spark, data_dir))
 
 
 def cluster_medoids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark clean up an intermediate table once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs that loop or run in a row use the same generated classes again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column slows down loops that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

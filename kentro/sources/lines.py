@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kentro import limits, storage
 from kentro.operators.skew import join_per_key, number_rows, running_total
-from kentro.storage import materialize
+from kentro.storage import materialize, measure
 
 
 def file_column(lines: DataFrame) -> str:
@@ -18,20 +19,42 @@ def file_column(lines: DataFrame) -> str:
     return "file_id" if "file_id" in lines.columns else "file_name"
 
 
-def read_text(spark: SparkSession, path: str, partitions: str | None = None) -> DataFrame:
-    """Text files as the column ``line``. ``partitions`` declares any ``name=value`` folders."""
-    schema = f"line string, {partitions}" if partitions else "line string"
-    return spark.read.schema(schema).text(path, lineSep="\n")
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as the single column ``line``, for readers that need no line numbers."""
+    return spark.read.text(path, lineSep="\n").toDF("line")
 
 
-def read_lines(spark: SparkSession, path: str, partitions: str | None = None) -> DataFrame:
-    """Text files as a line table. A large file is still read by many tasks.
+def read_lines(spark: SparkSession, path: str, partition: str | None = None) -> DataFrame:
+    """Text files as a line table. A byte order mark at the start of a file is dropped.
 
-    Each split of a file numbers its own lines and then adds the line counts of the splits before
-    it. Splits depend on the size of the cluster at the time, so they are pinned first.
+    ``partition``, such as ``"iteration bigint"``, declares a level of ``name=value`` folders.
+    """
+    if partition and not storage.glob(spark, f"{path}/*=*"):
+        name, kind = partition.split()
+        return read_lines(spark, path).withColumn(name, F.lit(None).cast(kind))
+    reader = spark.read.schema(", ".join(filter(None, ["line string", partition])))
+    if storage.is_smaller(spark, path, limits.WHOLE_FILE_BYTES):
+        return _lines_of_whole_files(reader.text(path, wholetext=True))
+    return _lines_of_splits(reader.text(path, lineSep="\n"))
+
+
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+    lines = F.split(F.regexp_replace("line", r"\A\uFEFF|\n\z", ""), "\n")
+    numbered = files.where(F.col("line") != "").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.posexplode(lines).alias("line_no", "line"),
+        *files.columns[1:],
+    )
+    return numbered.withColumn("line_no", F.col("line_no").cast("bigint"))
+
+
+def _lines_of_splits(text: DataFrame) -> DataFrame:
+    """Each split of a file numbers its own lines and adds the line counts of the splits before it.
+
+    Splits depend on the size of the cluster at the time, so they are pinned first.
     """
     lines = materialize(
-        read_text(spark, path, partitions).select(
+        text.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("line_no"),
@@ -42,19 +65,8 @@ def read_lines(spark: SparkSession, path: str, partitions: str | None = None) ->
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("line_no").alias("first"))
     before = F.sum("size").over(Window.partitionBy("file_name").orderBy("_split")) - F.col("size")
     shifts = sizes.select(*split, (before - F.col("first")).alias("_shift"))
-    shifted = join_per_key(lines, shifts, split)
-    return shifted.withColumn("line_no", F.col("line_no") + F.col("_shift")).drop("_split", "_shift")
-
-
-def read_small_files(spark: SparkSession, path: str, partitions: str | None = None) -> DataFrame:
-    """Model-sized text files as a line table, in a single stage that reads each file whole."""
-    schema = f"text string, {partitions}" if partitions else "text string"
-    files = spark.read.schema(schema).text(path, wholetext=True).where(F.col("text") != "")
-    lines = F.split(F.regexp_replace("text", r"\n\z", ""), "\n")
-    numbered = files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.posexplode(lines).alias("line_no", "line"), "*"
-    )
-    return numbered.withColumn("line_no", F.col("line_no").cast("bigint")).drop("text")
+    number = F.col("line_no") + F.col("_shift")
+    return join_per_key(lines, shifts, split).withColumn("line_no", number).drop("_split", "_shift")
 
 
 def number_lines(lines: DataFrame, name: str = "point_id") -> DataFrame:
@@ -64,12 +76,11 @@ def number_lines(lines: DataFrame, name: str = "point_id") -> DataFrame:
     missing from the table, all are sorted instead.
     """
     file = file_column(lines)
-    files = materialize(
-        lines.groupBy(file).agg(
-            F.count("*").alias("size"), F.min("line_no").alias("first"), F.max("line_no").alias("last")
-        )
+    files = lines.groupBy(file).agg(
+        F.count("*").alias("size"), F.min("line_no").alias("first"), F.max("line_no").alias("last")
     )
-    if not files.where(F.col("last") - F.col("first") >= F.col("size")).isEmpty():
+    files, missing = measure(files, F.col("last") - F.col("first") >= F.col("size"))
+    if missing:
         return number_rows(lines, [file, "line_no"], name)
     offsets = running_total(files, [file], "size", "before")
     shifts = offsets.select(file, (F.col("before") - F.col("first")).alias(name))

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from kentro.model import Centroid
 from kentro.operators.assign import collect_centroids
 from kentro.sources.layouts import read_points, read_start_list
-from kentro.sources.lines import read_small_files, read_text
+from kentro.sources.lines import read_lines, read_text
 
 
 def read_model(spark: SparkSession, path: str) -> list[Centroid]:
     """A saved list of ``cx,cy`` lines. Any invalid line is an error."""
-    return collect_centroids(read_start_list(read_small_files(spark, path)).strictly())
+    return collect_centroids(read_start_list(read_lines(spark, path)).strictly())
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every list saved in an ``iteration=N`` folder: ``iteration``, ``ord``, ``cx``, ``cy``."""
-    saved = read_points(read_small_files(spark, folder, "iteration bigint")).strictly()
+    saved = read_points(read_lines(spark, folder, "iteration bigint")).strictly()
     return saved.select("iteration", "line_no", "x", "y").toDF("iteration", "ord", "cx", "cy")
 
 

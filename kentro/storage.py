@@ -7,7 +7,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from kentro.errors import KentroError
 
@@ -41,6 +42,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def measure(table: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Materialize a table, and add up a number or count a condition over its rows on the way."""
+    seen = Observation()
+    total = F.coalesce(F.sum(amount.cast("bigint")), F.lit(0)).alias("total")
+    return materialize(table.observe(seen, total)), seen.get["total"]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -52,6 +60,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def is_smaller(spark: SparkSession, pattern: str, limit: int) -> bool:
+    """Whether the files at or below a pattern have fewer than ``limit`` bytes together."""
+    file_system, location = _resolve(spark, pattern)
+    for found in file_system.globStatus(location) or ():
+        limit -= file_system.getContentSummary(found.getPath()).getLength()
+        if limit <= 0:
+            return False
+    return True
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a model-sized file."""
     file_system, location = _resolve(spark, path)

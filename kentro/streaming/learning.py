@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 
 from kentro.arrow import small_table
 from kentro.errors import EmptyModelError
-from kentro.functions.geometry import distance
-from kentro.model import Centroid, Fit, Step, StopRule, locations, truncated_quotient
+from kentro.functions.geometry import distance, squared_distance
+from kentro.model import Centroid, StopRule, truncated_quotient
 from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
-from kentro.operators.kmeans import PointSet
+from kentro.operators.kmeans import fit_kmeans
 from kentro.operators.update import point_sums
 from kentro.sinks.tables import KeyedTable, VersionedTable
 from kentro.streaming.events import EventLog
@@ -95,13 +94,13 @@ def refit_on_drift(
     job: StreamJob,
     feed: DataFrame,
     start: Centroids,
-    max_drift: float = 150,
+    max_drift: float = 0.02,
     rule: StopRule = StopRule(max_steps=10, threshold=10),
 ) -> Result:
     """Label a stream into ``labels``, and switch to a refitted model whenever the data drifts.
 
-    A day is checked once, when the first event of a later day arrives. Its drift is the distance
-    from each centroid to the mean of its events, averaged over the events. Above ``max_drift`` the
+    A day is checked once, when the first event of a later day arrives. Its drift is the share of
+    its squared error that is due to centroids lying off their means. Above ``max_drift`` the
     model is refitted on that day and saved in ``models`` as a new version, which labels from the
     next day on. Clusters keep their ids across versions, and no label is ever rewritten.
     """
@@ -115,8 +114,9 @@ def refit_on_drift(
         versions = [first, *sorted(ModelVersion(*row) for row in saved)]
         open_day = events.last_day_before(number)
         for day in events.days()[:-1]:
-            if day >= open_day:
-                versions += _refit(events.read([day]), day, versions[-1], max_drift, rule)
+            if day >= open_day and (drift := _drift(events.read([day]), versions[-1])) > max_drift:
+                centroids = _refitted(events.read([day]), versions[-1], rule)
+                versions.append(ModelVersion(len(versions), day + timedelta(1), drift, centroids))
         if new := versions[1 + len(saved) :]:
             models.write(small_table(job.spark, new, MODEL_VERSION_SCHEMA).coalesce(1), number)
 
@@ -152,25 +152,24 @@ def _labels(events: DataFrame, version: ModelVersion) -> DataFrame:
     )
 
 
-def _refit(
-    events: DataFrame, day: date, current: ModelVersion, max_drift: float, rule: StopRule
-) -> list[ModelVersion]:
-    """The version that follows a day, in a list that is empty if the day did not drift."""
-    centroids = collect_centroids(current.centroids)
-    fit = Fit(locations(centroids), rule)
-    with PointSet(events) as point_set:
-        drift = _drift(*point_set.steps_from([fit.start]))
-        if drift <= max_drift:
-            return []
-        point_set.finish([fit])
-    positions = range(len(centroids))
+def _drift(events: DataFrame, version: ModelVersion) -> float:
+    """The share of the squared error that moving each centroid to its mean would remove.
+
+    Fitting k means to n events removes about k / n by chance alone, which is taken off.
+    """
+    n, dx, dy = F.count("*"), F.avg(F.col("x") - F.col("cx")), F.avg(F.col("y") - F.col("cy"))
+    clusters = assign_nearest(events, version.centroids).groupBy("cluster_id")
+    rows = clusters.agg(n, n * (dx * dx + dy * dy), F.sum(squared_distance())).collect()
+    _, count, removable, error = map(sum, zip(*sorted(rows)))
+    return removable / error - len(rows) / count if error else 0.0
+
+
+def _refitted(events: DataFrame, version: ModelVersion, rule: StopRule) -> list[Centroid]:
+    """The centroids after a fit from a version. Each keeps its id, and an idle one its place."""
+    centroids = collect_centroids(version.centroids)
+    fit, positions = fit_kmeans(events, centroids, rule), range(len(centroids))
     for step in fit.steps:
         positions = [positions[cluster.source] for cluster in step.clusters]
     for position, (cx, cy) in zip(positions, fit.centroids):
         centroids[position] = centroids[position]._replace(cx=cx, cy=cy)
-    return [ModelVersion(current.model_version + 1, day + timedelta(days=1), drift, centroids)]
-
-
-def _drift(step: Step) -> float:
-    moved = sum(c.n * math.dist(c.mean, step.start[c.source]) for c in step.clusters)
-    return moved / sum(cluster.n for cluster in step.clusters)
+    return centroids

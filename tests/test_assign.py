@@ -18,7 +18,7 @@ FORMS = {
     "expression": {},
     "search": {"INLINE_CENTROIDS": 0},
     "join": {"MODEL_CENTROIDS": 2},
-    "join by squares": {"MODEL_CENTROIDS": 2, "TILE_ROWS": 8},
+    "join by squares": {"MODEL_CENTROIDS": 2, "JOIN_CENTROIDS": 4, "TILE_ROWS": 8},
 }
 
 

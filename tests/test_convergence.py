@@ -29,6 +29,6 @@ def test_verdict(table, previous, current, threshold, verdict):
 
 
 def test_long_lists_give_the_same_reports(spark, odd_dir, lower_limits):
-    lower_limits(TILE_ROWS=6, TASK_ROWS=5)
+    lower_limits(JOIN_CENTROIDS=6, TASK_ROWS=5)
     assert_matches_sql(history.centroid_shift(spark, odd_dir), history_sql.CENTROID_SHIFT, odd_dir)
     assert_matches_sql(history.run_diagnostics(spark, odd_dir), history_sql.RUN_DIAGNOSTICS, odd_dir)

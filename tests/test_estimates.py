@@ -14,8 +14,10 @@ from tests.odd_tables import HIGHEST, write_folder
 def _hard_points() -> dict[str, np.ndarray]:
     random = np.random.default_rng(7)
     tight = random.integers(-(10**9), 10**9, (9, 2)).repeat(350, axis=0)
+    strays = random.integers(-HIGHEST, HIGHEST, (6, 2))
     return {
         "tight groups far apart": tight + random.normal(0, 40, tight.shape).astype(int),
+        "a cloud with far strays": np.vstack([strays, random.normal(3000, 900, (2000, 2)).astype(int)]),
         "three locations": np.array([(0, 0)] * 50 + [(HIGHEST, 5), (HIGHEST - 1, 5)]),
     }
 

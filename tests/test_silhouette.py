@@ -57,6 +57,11 @@ def test_small_tiles_change_no_result(spark, odd_dir, lower_limits, name):
     assert_matches_sql(result, getattr(scoring_sql, name.upper()), odd_dir)
 
 
+def test_the_gaps_of_large_clusterings_are_found_by_joins(spark, odd_dir, lower_limits):
+    lower_limits(TILED_GAP_ROWS=3)
+    assert_matches_sql(scoring.cluster_gaps(spark, odd_dir), scoring_sql.CLUSTER_GAPS, odd_dir)
+
+
 def test_vectors_are_scored_without_any_broadcast(spark, odd_dir, lower_limits):
     lower_limits(TILE_ROWS=16, BROADCAST_BYTES=0, TASK_ROWS=3)
     result = vectors.vector_silhouette(spark, odd_dir)

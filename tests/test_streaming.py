@@ -120,4 +120,5 @@ def test_a_running_stream_switches_models_when_a_cluster_drifts(spark, tmp_path,
     moving = [(row.model_version, row.cluster_id, row.cx) for row in rows if row.x in places]
     assert moving == [(0, 4, 9000)] * 3 + [(1, 4, 8000)] * 2
     (saved,) = spark.read.parquet(f"{tmp_path}/out/models").collect()
-    assert (saved.drift, saved.centroids) == (500, [(4, 8000, 0), *start[1:]])
+    assert saved.centroids == [(4, 8000, 0), *start[1:]]
+    assert saved.drift == pytest.approx(3_000_000 / 3_000_004 - 2 / 6)

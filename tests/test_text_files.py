@@ -13,7 +13,7 @@ from kentro.operators.vectors import Centres
 from kentro.plans.scoring import score_cluster_files, score_table
 from kentro.sinks import text
 from kentro.sources import layouts
-from kentro.sources.lines import number_lines, read_lines, read_small_files
+from kentro.sources.lines import number_lines, read_lines
 from kentro.sources.results import read_history, read_model
 
 LINES = "file_id bigint, line_no bigint, line string"
@@ -22,7 +22,7 @@ VERDICTS = {
     "points": {
         None: ["1,2", "+1,-2", "007,3", "1,2,z", "1,2\r", "-2147483648,2147483647"],
         "field_count": ["", "1", "1,", "1,,", "1;2"],
-        "not_integer": ["1, 2", "x,y", "1.5,2", ",2", "1,,3", "﻿1,2", "1,2\r\r", "1,2\n"],
+        "not_integer": ["1, 2", "x,y", "1.5,2", ",2", "1,,3", "\ufeff1,2", "1,2\r\r", "1,2\n"],
         "out_of_range": ["2147483648,0", "0,-2147483649"],
     },
     "clusters": {
@@ -52,9 +52,11 @@ def test_each_bad_line_gets_its_reason(table, layout):
     assert dict(checked.select("line", "reason").collect()) == expected
 
 
-def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
+def test_lines_keep_their_numbers_across_splits(spark, tmp_path, lower_limits):
     (tmp_path / "a.csv").write_text("".join(f"{i},0\r\n" for i in range(20_000)), newline="")
-    (tmp_path / "b c.csv").write_text("20000,0\n\n20002,0")
+    (tmp_path / "b c.csv").write_text("\ufeff20000,0\n\n20002,0")
+    read_whole = read_lines(spark, str(tmp_path))
+    lower_limits(WHOLE_FILE_BYTES=1000)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
         lines = read_lines(spark, str(tmp_path))
@@ -64,7 +66,7 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     assert lines.rdd.getNumPartitions() > 5
     assert points.where("point_id = x AND line_no = x % 20000").count() == 20_002
     assert rejected.select("line_no", "reason").collect() == [(1, "field_count")]
-    assert read_small_files(spark, str(tmp_path)).exceptAll(lines).isEmpty()
+    assert sorted(read_whole.collect()) == sorted(lines.collect())
 
 
 def test_strict_reading_names_the_first_bad_line(table):
@@ -114,7 +116,7 @@ def test_a_history_replaces_only_the_iterations_written(spark, table, tmp_path):
 def test_centres_read_back_to_the_same_doubles(spark, tmp_path):
     centres = Centres([-1, 4], np.array([[0.1 + 0.2, 1e-300], [-2e22, 1 / 3]]))
     text.write_centres(spark, centres, f"{tmp_path}/centres")
-    saved = layouts.read_centres(read_small_files(spark, f"{tmp_path}/centres"), width=2)
+    saved = layouts.read_centres(read_lines(spark, f"{tmp_path}/centres"), width=2)
     assert (saved.ids, saved.values.tolist()) == (centres.ids, centres.values.tolist())
 
 
