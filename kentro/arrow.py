@@ -34,6 +34,11 @@ def vector_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(len(vectors), -1).T)
 
 
+def stack(records: Records, fields: Sequence[str], dtype: type) -> np.ndarray:
+    """Numeric fields, or one field of vectors, as a matrix with one column per record."""
+    return np.vstack([records[field] for field in fields], dtype=dtype)
+
+
 def in_groups(batches: Iterable, rows: int) -> Iterator[list]:
     """Gather consecutive batches until they hold at least ``rows`` rows."""
     group, size = [], 0
@@ -62,23 +67,56 @@ def map_lists(
     """
     fields = arrow_schema(schema)
 
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, arguments in enumerate(zip(*(decode_lists(batch[name]) for name in inputs))):
-                for part in kernel(*arguments):
-                    values = [pa.array(v, field.type) for v, field in zip(part, fields, strict=True)]
-                    repeated = [pa.repeat(batch[key][row], len(values[0])) for key in keys]
-                    yield pa.record_batch([*repeated, *values], names=[*keys, *fields.names])
+    def results(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row, arguments in enumerate(zip(*(_decode(batch[name]) for name in inputs))):
+            for part in kernel(*arguments):
+                yield _beside(batch.select(keys), np.full(len(part[0]), row), part, fields)
+
+    kept = [table.schema[key] for key in keys]
+    return _map_batches(table.select(*keys, *inputs), results, kept, schema)
 
+
+def extend_rows(
+    table: DataFrame,
+    inputs: Sequence[str],
+    reads: Sequence[str],
+    kernel: Callable[..., Iterator[Sequence]],
+    schema: str,
+) -> DataFrame:
+    """Unpack blocks of whole rows, adding the columns that a NumPy kernel computes for them.
+
+    The first of ``inputs`` holds the rows, of which the kernel sees the fields ``reads``. Each
+    part that it yields starts with positions in that block, followed by the arrays of ``schema``.
+    """
+    fields, (packed, *others) = arrow_schema(schema), inputs
+
+    def results(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        decoded = zip(_decode(batch[packed], reads), *(_decode(batch[name]) for name in others))
+        for block, arguments in zip(batch[packed], decoded):
+            rows = pa.RecordBatch.from_struct_array(block.values)
+            for positions, *part in kernel(*arguments):
+                yield _beside(rows, positions, part, fields)
+
+    kept = table.schema[packed].dataType.elementType.fields
+    return _map_batches(table.select(*inputs), results, kept, schema)
+
+
+def _map_batches(table: DataFrame, results: Callable, kept: list, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(pa.concat_batches, in_groups(results(batches), _OUTPUT_ROWS))
+        parts = (part for batch in batches for part in results(batch))
+        return map(pa.concat_batches, in_groups(parts, _OUTPUT_ROWS))
+
+    return table.mapInArrow(run, StructType([*kept, *StructType.fromDDL(schema)]).toNullable())
+
 
-    output = StructType([*(table.schema[key] for key in keys), *StructType.fromDDL(schema)])
-    return table.select(*keys, *inputs).mapInArrow(run, output.toNullable())
+def _beside(
+    rows: pa.RecordBatch, positions: np.ndarray, part: Sequence, fields: pa.Schema
+) -> pa.RecordBatch:
+    added = [pa.array(values, field.type) for values, field in zip(part, fields, strict=True)]
+    return pa.record_batch(rows.take(positions).columns + added, rows.schema.names + fields.names)
 
 
-def decode_lists(column: pa.Array) -> Iterator[Records | pa.Buffer]:
-    """Each array of structs in a column as ``Records``, or each binary value as a buffer."""
+def _decode(column: pa.Array, names: Sequence[str] | None = None) -> Iterator[Records | pa.Buffer]:
     if not pa.types.is_list(column.type):
         yield from (value.as_buffer() for value in column)
         return
@@ -86,7 +124,7 @@ def decode_lists(column: pa.Array) -> Iterator[Records | pa.Buffer]:
     fields = {
         field.name: vector_matrix(values) if pa.types.is_list(field.type) else values.to_numpy()
         for field, values in zip(records.type, records.flatten())
-        if len(values)
+        if len(values) and (names is None or field.name in names)
     }
     start = 0
     for length in column.value_lengths().fill_null(0).to_pylist():

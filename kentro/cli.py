@@ -53,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, rule in PROGRAMS.items():
         limit = "up to" if rule.stop_early else "exactly"
         extra = ", then label every point" if name == "label" else ""
-        command = commands.add_parser(name, help=f"k-means, {limit} {rule.max_steps} step(s){extra}")
+        summary = f"k-means, {limit} {rule.max_steps} step(s){extra}"
+        command = commands.add_parser(name, help=summary)
         command.add_argument("--points", required=True, help="files of x,y lines")
         command.add_argument("--start", required=True, help="one file of cx,cy lines")
         command.add_argument("--output", required=True, help="folder for all results")

@@ -5,7 +5,7 @@ A set of points is a matrix with one row per axis and one column per point.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -91,7 +91,7 @@ def nearest_positions(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     from all of the run's bounding box than another one is from any of it (Kanungo et al., 2002).
     Any order of points gives the same answer, and Z order gives it quickly.
     """
-    real_points, real_centroids = points.astype(float), centroids.astype(float)
+    real_points, real_centroids = points.astype(float, copy=False), centroids.astype(float)
     positions = np.empty(points.shape[1], dtype=np.int64)
     pending = [(0, points.shape[1], np.arange(centroids.shape[1]))]
     while pending:
@@ -150,15 +150,22 @@ def weighted(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return values * weights
 
 
-def cluster_totals(points: np.ndarray, weights: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The exact ``(n, sum_x, sum_y)`` of the weighted integer points nearest to each centroid."""
-    positions = nearest_positions(points, centroids)
-    starts = run_starts(positions)
-    measures = np.vstack([weights, weighted(points, weights)])
-    totals = np.zeros((3, centroids.shape[1]), dtype=measures.dtype)
-    for total, measure in zip(totals, np.add.reduceat(measures, starts, axis=1)):
-        np.add.at(total, positions[starts], measure)
-    return totals.T.astype(object)
+def cluster_totals(block: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """For a block of integer x, y and weights: a function from centroids to their exact totals.
+
+    It gives one ``(n, sum_x, sum_y)`` per centroid, over the points that are nearest to it.
+    """
+    points, weights = block[:2].astype(float), block[2]
+    measures = np.vstack([weights, weighted(block[:2], weights)])
+
+    def totals(centroids: np.ndarray) -> np.ndarray:
+        positions = nearest_positions(points, centroids)
+        starts = run_starts(positions)
+        sums = np.zeros((centroids.shape[1], 3), dtype=measures.dtype)
+        np.add.at(sums, positions[starts], np.add.reduceat(measures, starts, axis=1).T)
+        return sums.astype(object)
+
+    return totals
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,17 +26,20 @@ TASK_ROWS = 1_000_000
 # Most keys that one join salts. The rest hold too small a share of the rows to matter.
 SALTED_KEYS = 10_000
 
+# Most steps that are taken by scanning the points each time. Caching costs about four scans.
+UNCACHED_STEPS = 3
+
 # Most numbers in one cached block of points or vectors.
 BLOCK_VALUES = 1 << 20
 
 # Most partial sums that are fetched unmerged. More are added up by a Spark aggregate first.
 FETCHED_VALUES = 200_000
 
-# Most distinct locations of one group that a single task fits on its own.
-GROUP_FIT_LOCATIONS = 200_000
+# Most points of one group that a single task fits on its own.
+GROUP_FIT_POINTS = 200_000
 
 # Most rows on each side of a tile, in which one task compares two blocks of locations.
-TILE_ROWS = 4096
+TILE_ROWS = 8192
 
 # Most distinct locations of a clustering whose gaps are found in tiles. Joins serve larger ones.
 TILED_GAP_ROWS = 250_000

@@ -6,6 +6,7 @@ These objects hold one entry per centroid. The sums that they are built from com
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -104,8 +105,14 @@ class Step:
         return tuple(cluster.mean for cluster in self.clusters)
 
     def converged(self, threshold: float) -> bool:
-        moved = set(self.centroids) - set(self.start)
-        return all(any(math.dist(new, old) <= threshold for old in self.start) for new in moved)
+        old = sorted(self.start)
+
+        def settled(new: Location) -> bool:
+            first = bisect_left(old, (new[0] - threshold,))
+            last = bisect_left(old, (new[0] + threshold, math.inf))
+            return any(math.dist(new, near) <= threshold for near in old[first:last])
+
+        return all(map(settled, self.centroids))
 
 
 @dataclass

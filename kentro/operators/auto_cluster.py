@@ -1,4 +1,4 @@
-"""K-means on vectors without start centres, seeded in the manner of k-means|| (Bahmani et al., 2012).
+"""K-means on vectors without start centres, seeded like k-means|| (Bahmani et al., 2012).
 
 Every random draw is a hash of a vector's own values, so the result does not depend on how the
 input is partitioned or on which tasks had to be run again.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kentro.arrow import small_table
 from kentro.functions.kernels import weighted
-from kentro.operators.kmeans import PointSet
+from kentro.operators.steps import PointSet
 
 ROOT = "r"
 _MAX_STEPS = 100
@@ -79,7 +79,8 @@ class Tree(NamedTuple):
             for path, node in self.nodes.items()
         ]
         cut = "cut struct<x:double,y:double,dx:double,dy:double>"
-        return small_table(spark, rows, f"path string, cx double, cy double, n bigint, sse double, {cut}")
+        node = "path string, cx double, cy double, n bigint, sse double"
+        return small_table(spark, rows, f"{node}, {cut}")
 
 
 def bisect(points: DataFrame, clusters: int, tolerance: float = 0.005) -> Tree:
@@ -118,7 +119,7 @@ def _split(point_set: PointSet, tree: Tree, path: str, tolerance: float) -> tupl
 def _measure(
     point_set: PointSet, tree: Tree, path: str, cut: Cut, earlier: Cut
 ) -> tuple[list[Node], int]:
-    """One pass: the halves that ``cut`` makes of a leaf, and the points ``earlier`` put otherwise."""
+    """The halves that ``cut`` makes of a leaf, and how many points ``earlier`` put in the other."""
     route = [(tree.cuts[path[:depth]], path[depth] == "1") for depth in range(1, len(path))]
 
     def kernel(block: np.ndarray) -> np.ndarray:
@@ -127,8 +128,9 @@ def _measure(
         totals, beyond = np.zeros((2, 7), dtype=object), cut.beyond(block[0], block[1])
         for half in np.unique(beyond):
             x, y, weights = block[:, beyond == half]
-            powers = np.array([np.ones_like(x), x, y, x * x, x * y, y * y, earlier.beyond(x, y) != half])
-            totals[int(half)] = weighted(powers, weights).sum(axis=1).tolist()
+            moved = earlier.beyond(x, y) != half
+            terms = np.array([np.ones_like(x), x, y, x * x, x * y, y * y, moved])
+            totals[int(half)] = weighted(terms, weights).sum(axis=1).tolist()
         return totals
 
     totals = point_set.total(kernel, (2, 7), exact=True)

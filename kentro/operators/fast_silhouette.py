@@ -12,7 +12,8 @@ from kentro.functions.geometry import coordinate_sum, distance, squared_distance
 from kentro.functions.kernels import chunks, squared_distances
 from kentro.functions.nearest import two_nearest_centroids
 from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
-from kentro.operators.silhouette import TIE_TOLERANCE, score
+from kentro.operators.mean_distances import TIE_TOLERANCE
+from kentro.operators.silhouette import score
 from kentro.operators.summary import summarise
 
 
@@ -54,7 +55,7 @@ def squared_silhouette(points: DataFrame, centroids: Centroids) -> DataFrame:
 
 
 def _squared_scorer(moments: Sequence[tuple]):
-    """Each row has a cluster's id, centroid, size, and mean offset and square about the centroid."""
+    """Takes each cluster's id, centroid, size, and mean offset and square about the centroid."""
     ids = np.array([row[0] for row in moments])
     table = np.array([row[1:] for row in moments], dtype=float).reshape(-1, 6)
     cx, cy, n, offset_x, offset_y, square = table.T[:, :, None]
@@ -73,7 +74,8 @@ def _squared_scorer(moments: Sequence[tuple]):
         if len(ids) < 2:
             return pa.nulls(len(x), pa.float64())
         own, x, y = np.searchsorted(ids, cluster_id.to_numpy()), x.to_numpy(), y.to_numpy()
-        return pa.array(np.concatenate([scores(x[p], y[p], own[p]) for p in chunks(len(x), len(ids))]))
+        parts = chunks(len(x), len(ids))
+        return pa.array(np.concatenate([scores(x[part], y[part], own[part]) for part in parts]))
 
     return score_squared
 
@@ -93,8 +95,8 @@ def estimated_silhouette(points: DataFrame, centroids: Centroids, detail: int =
 
 def _estimator(cells: Sequence[tuple]):
     ids, starts = np.unique([cell[0] for cell in cells], return_index=True)
-    table = np.array([cell[1:] for cell in cells], dtype=float).reshape(-1, 3).T
-    summaries = [(part[:2], part[2] / part[2].sum()) for part in np.split(table, starts[1:], axis=1)]
+    table = np.array([cell[1:] for cell in cells], dtype=float).reshape(-1, 3).T.copy()
+    summaries = [(part[:2], part[2] / part[2].sum()) for part in np.hsplit(table, starts[1:])]
     centres = np.array([locations @ shares for locations, shares in summaries]).T
 
     def mean_distances(points: np.ndarray, clusters: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Changes to points that arrive at least once and in any order.
 
 A change has ``fix_id``, ``point_id``, ``deleted``, ``x``, ``y`` and ``changed_at``. For each point
-the change with the greatest ``changed_at``, and then the greatest ``fix_id``, is the one that counts.
+the change with the greatest ``changed_at``, and then the greatest ``fix_id``, counts.
 """
 
 from __future__ import annotations

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro import limits
-from kentro.arrow import Records
+from kentro.arrow import Records, stack
 from kentro.functions.geometry import bit_length, bounding_box, distance, distance_order
 from kentro.functions.kernels import BOUND_SLACK, distance_chunks, search_nearest
-from kentro.operators.members import CLUSTERING, PLANE, location
+from kentro.operators.members import CLUSTERING, PLANE
 from kentro.operators.nearest_join import nearest_join
-from kentro.operators.skew import join_on, join_per_key, number_within
+from kentro.operators.skew import by_size, join_on, join_per_key, number_within, with_group_totals
 from kentro.operators.tiles import reduce_tiles
-from kentro.storage import materialize, measure
+from kentro.storage import materialize
 
+_SITE = ("cluster_id", *PLANE)
 # A site of the cluster ``own`` and a near site of another cluster.
 _NEIGHBOURS = "own bigint, x bigint, y bigint, cluster_id bigint, cx bigint, cy bigint"
 
@@ -37,9 +38,9 @@ def cluster_gaps(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFram
         .agg(closest["gap"].alias("gap"), closest["cluster_id"].alias("nearest_cluster"))
         .withColumnRenamed("own", "cluster_id")
     )
-    clusters = materialize(join_on(_diameters(sites, cluster), gaps, cluster, "left"))
-    dunn = F.try_divide(F.min("gap"), F.max("diameter")).alias("dunn")
-    return join_per_key(clusters, clusters.groupBy(*by).agg(dunn), by)
+    clusters = join_on(_diameters(sites, cluster), gaps, cluster, "left")
+    dunn = F.try_divide(F.min("gap"), F.max("diameter"))
+    return with_group_totals(clusters, by, dunn.alias("dunn"))
 
 
 def _diameters(sites: DataFrame, cluster: Sequence[str]) -> DataFrame:
@@ -48,29 +49,24 @@ def _diameters(sites: DataFrame, cluster: Sequence[str]) -> DataFrame:
     sides = [F.col(f"max_{a}") - F.col(f"min_{a}") for a in PLANE]
     reach = [F.greatest(F.col(f"max_{a}") - F.col(a), F.col(a) - F.col(f"min_{a}")) for a in PLANE]
     outer = boxed.where(F.hypot(*reach) >= F.greatest(*sides)).select(*sites.columns)
-    widths = reduce_tiles(outer, cluster, PLANE, [location(outer)], _widest, "diameter double")
+    widths = reduce_tiles(outer, cluster, PLANE, PLANE, _widest, "diameter double")
     return widths.groupBy(*cluster).agg(F.max("diameter").alias("diameter"))
 
 
 def _widest(sites: Records, others: Records) -> Iterator[Sequence]:
-    parts = distance_chunks(sites["location"], others["location"])
+    parts = distance_chunks(stack(sites, PLANE, float), stack(others, PLANE, float))
     yield ([max(distances.max() for _, distances in parts)],)
 
 
 def _neighbours(sites: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pairs of near sites, among them the closest between each cluster and any other."""
-    sizes = sites.groupBy(*by).count()
-    large, count = measure(sizes.where(F.col("count") > limits.TILED_GAP_ROWS), F.lit(1))
-    small = join_per_key(sites, large, by, "anti") if count else sites
-    fields = ["cluster_id", *PLANE]
-    pairs = reduce_tiles(small, by, fields, fields, _closest_in_tile, _NEIGHBOURS)
-    if count:
-        pairs = pairs.unionByName(_nearest_foreign(join_per_key(sites, large, by, "semi"), by))
-    return pairs
+    small, large = by_size(sites, by, limits.TILED_GAP_ROWS)
+    pairs = reduce_tiles(small, by, _SITE, _SITE, _closest_in_tile, _NEIGHBOURS)
+    return pairs if large is None else pairs.unionByName(_nearest_foreign(large, by))
 
 
 def _closest_in_tile(sites: Records, others: Records) -> Iterator[Sequence]:
-    sites, others = (np.array(list(block.values()), dtype=np.int64) for block in (sites, others))
+    sites, others = stack(sites, _SITE, np.int64), stack(others, _SITE, np.int64)
     others, pairs = others[:, others[0].argsort()], []
     for cluster in np.unique(sites[0]):
         own, foreign = sites[:, sites[0] == cluster], others[:, others[0] != cluster]
@@ -89,7 +85,8 @@ def _nearest_foreign(sites: DataFrame, by: Sequence[str]) -> DataFrame:
     and each side looks up its nearest sites on the other.
     """
     cluster = [*by, "cluster_id"]
-    ranks = materialize(number_within(sites.select(*cluster).distinct(), by, ["cluster_id"], "rank"))
+    clusters = sites.select(*cluster).distinct()
+    ranks = materialize(number_within(clusters, by, ["cluster_id"], "rank"))
     widths = ranks.groupBy(*by).agg(bit_length(F.max("rank")).alias("bits"))
     ranked = join_per_key(sites, join_per_key(ranks, widths, by), cluster)
     sides = ranked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("bits") - 1)))

@@ -1,8 +1,8 @@
 """One k-means model per group, for very many groups of very different sizes.
 
-The models stay in a table, so their number is not limited. A group whose distinct locations fit
-in one block is fitted from start to end by the task that holds it. The larger groups are spread
-over many blocks and take their steps together, one Spark pass per step.
+The models stay in a table, so their number is not limited. A group that fits in one block is fitted
+from start to end by the task that holds it. The larger groups are spread over many blocks and take
+their steps together, one Spark pass per step.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro import limits
-from kentro.arrow import Records, map_lists
-from kentro.errors import EmptyModelError
+from kentro.arrow import Records, map_lists, stack
+from kentro.errors import EmptyModelError, ModelTooLargeError
 from kentro.functions.geometry import as_long, distance, pair_text
 from kentro.functions.kernels import cluster_totals, z_order
 from kentro.functions.nearest import centroid_array
 from kentro.model import Fit, Step, StopRule
 from kentro.operators.assign import Centroids, collect_centroids, located
 from kentro.operators.blocks import decode, encode
-from kentro.operators.kmeans import MODEL_COLUMNS, centroid_matrix
-from kentro.operators.skew import join_per_key, split_groups, task_count
+from kentro.operators.kmeans import MODEL_COLUMNS
+from kentro.operators.skew import by_size, gather, join_per_key, split_groups
+from kentro.operators.steps import centroid_matrix
 from kentro.operators.update import with_mean
 from kentro.storage import materialize, measure
 
@@ -42,23 +43,24 @@ def fit_groups(
     ``start`` is one list for all groups, or a table that has the ``by`` columns and a short list
     for each group. A group without points or without a list gives no rows.
     """
-    distinct = materialize(located(points).groupBy(*by, "x", "y").agg(F.count("*").alias("n")))
-    blocks = (
-        split_groups(distinct, by, ["x", "y"], limits.GROUP_FIT_LOCATIONS)
-        .repartition(task_count(points.sparkSession), *by, "block")
-        .groupBy(*by, "block", "blocks")
-        .agg(F.collect_list(F.struct("x", "y", "n")).alias("locations"))
-    )
+    small, large = by_size(located(points).select(*by, "x", "y"), by, limits.GROUP_FIT_POINTS)
     with_start = _start_lists(start, by)
-    small = with_start(blocks.where(F.col("blocks") == 1))
-    fitted = map_lists(small, by, ["locations", "centroids"], _whole_fit(rule), _MODEL)
-    large = _fit_in_passes(blocks.where(F.col("blocks") > 1), with_start, by, rule)
-    return reduce(DataFrame.unionByName, large, fitted)
+    whole = with_start(gather(small, by, "x", "y", F.lit(1).alias("n")))
+    fitted = map_lists(whole, by, ["rows", "centroids"], _whole_fit(rule), _MODEL)
+    if large is None:
+        return fitted
+    distinct = materialize(large.groupBy(*by, "x", "y").agg(F.count("*").alias("n")))
+    blocks = split_groups(distinct, by, ["x", "y"], limits.GROUP_FIT_POINTS)
+    blocks = gather(blocks, [*by, "block"], "x", "y", "n")
+    return reduce(DataFrame.unionByName, _fit_in_passes(blocks, with_start, by, rule), fitted)
 
 
 def _start_lists(start: Centroids, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that adds each group's start list to a table, as the array ``centroids``."""
     if isinstance(start, DataFrame) and set(by) <= set(start.columns):
+        start, too_long = by_size(materialize(start), by, limits.JOIN_CENTROIDS)
+        if too_long is not None:
+            raise ModelTooLargeError(f"a group has more than {limits.JOIN_CENTROIDS} centroids")
         entry = F.struct(*(as_long(name).alias(name) for name in ("ord", "cx", "cy")))
         lists = start.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("centroids"))
         return lambda table: join_per_key(table, lists, by)
@@ -69,18 +71,17 @@ def _start_lists(start: Centroids, by: Sequence[str]) -> Callable[[DataFrame], D
 
 
 def _block(locations: Records) -> np.ndarray:
-    block = np.array([locations["x"], locations["y"], locations["n"]])
-    return block[:, z_order(block[:2])]
+    block = stack(locations, ["x", "y", "n"], np.int64)
+    return block.take(z_order(block[:2]), axis=1)
 
 
 def _whole_fit(rule: StopRule) -> Callable:
     def kernel(locations: Records, start: Records) -> Iterator[Sequence]:
-        block = _block(locations)
+        totals = cluster_totals(_block(locations))
         fit = Fit(zip(start["cx"].tolist(), start["cy"].tolist()), rule)
         while not fit.finished:
             centroids = fit.centroids
-            totals = cluster_totals(block[:2], block[2], centroid_matrix(centroids))
-            fit.steps.append(Step.from_totals(centroids, totals))
+            fit.steps.append(Step.from_totals(centroids, totals(centroid_matrix(centroids))))
         outcome = (fit.iterations, fit.converged)
         clusters = enumerate(fit.steps[-1].clusters)
         yield list(zip(*((position, *c.mean, c.n, *outcome) for position, c in clusters)))
@@ -93,16 +94,15 @@ def _pack(locations: Records) -> Iterator[Sequence]:
 
 
 def _block_totals(packed: pa.Buffer, model: Records) -> Iterator[Sequence]:
-    block = decode(packed)
-    centroids = np.array([model["cx"], model["cy"]])
-    yield (*centroids, *cluster_totals(block[:2], block[2], centroids).T.tolist())
+    centroids = stack(model, ["cx", "cy"], np.int64)
+    yield (*centroids, *cluster_totals(decode(packed))(centroids).T.tolist())
 
 
 def _fit_in_passes(
     blocks: DataFrame, with_start: Callable, by: Sequence[str], rule: StopRule
 ) -> list[DataFrame]:
     """Step all groups that are still running. Returns the models in the batches they ended in."""
-    blocks = map_lists(blocks, by, ["locations"], _pack, "packed binary").persist()
+    blocks = map_lists(blocks, by, ["rows"], _pack, "packed binary").persist()
     try:
         running = with_start(blocks.select(*by).distinct())
         remaining, ended = running.count(), []
@@ -110,7 +110,7 @@ def _fit_in_passes(
             if not remaining:
                 return ended
             lists = running.select(*by, "centroids")
-            paired = join_per_key(blocks, lists, by, row_weight=limits.GROUP_FIT_LOCATIONS)
+            paired = join_per_key(blocks, lists, by, row_weight=limits.GROUP_FIT_POINTS)
             totals = map_lists(paired, by, ["packed", "centroids"], _block_totals, _TOTALS)
             done = F.when(F.col("converged"), rule.stops(steps, True))
             done = done.otherwise(rule.stops(steps, False))
@@ -135,10 +135,11 @@ def _next_models(totals: DataFrame, by: Sequence[str], threshold: float) -> Data
     )
 
     def entry(new: Column, position: Column) -> Column:
-        return F.struct(as_long(position).alias("ord"), *(new[f].alias(f) for f in ("cx", "cy", "n")))
+        return new.withField("ord", as_long(position)).dropFields("text")
 
     def settled(new: Column) -> Column:
-        return F.exists("old", lambda c: distance(new["cx"], new["cy"], c["cx"], c["cy"]) <= threshold)
+        shifts = F.transform("old", lambda c: distance(new["cx"], new["cy"], c["cx"], c["cy"]))
+        return F.array_min(shifts) <= threshold
 
     return lists.select(
         *by,

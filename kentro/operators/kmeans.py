@@ -1,121 +1,25 @@
-"""Exact k-means on integer points: Lloyd's steps with means truncated toward zero.
-
-The input is scanned once. Spark merges the points at each location into one weighted row and
-caches these rows. Every step is then one Spark job that returns three sums per centroid.
-"""
+"""Exact k-means on integer points: Lloyd's steps with means truncated toward zero."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
-from functools import cached_property
-from itertools import accumulate, count
+from collections.abc import Hashable, Mapping
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.arrow import small_table
 from kentro.errors import ModelTooLargeError
-from kentro.functions.kernels import cluster_totals, nearest_positions, weighted, z_order
-from kentro.model import CentroidList, Fit, Step, StopRule, locations
+from kentro.model import CentroidList, Fit, StopRule, locations
 from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
-from kentro.operators.blocks import Blocks
 from kentro.operators.convergence import has_converged
+from kentro.operators.steps import PointSet, stepper_for
 from kentro.operators.update import update_centroids
 from kentro.storage import materialize
 
 MODEL_COLUMNS = ("ord", "cx", "cy", "n", "iterations", "converged")
 
 
-def centroid_matrix(centroids: CentroidList) -> np.ndarray:
-    return np.array(centroids, dtype=np.int64).T
-
-
-class PointSet(Blocks):
-    """The distinct locations of a point table, cached for many passes.
-
-    Each block has the rows x, y and weight, in Z order. With ``id_column`` a fourth row holds the
-    lowest id at each location. Rows with a null coordinate are left out.
-    """
-
-    def __init__(self, points: DataFrame, id_column: str | None = None) -> None:
-        def to_matrix(batch: pa.RecordBatch) -> np.ndarray:
-            matrix = np.array([column.to_numpy() for column in batch.columns], dtype=np.int64)
-            return matrix[:, z_order(matrix[:2])]
-
-        measures = [F.count("*"), *([F.min(id_column)] if id_column else [])]
-        axes = (F.col(axis).cast("int").alias(axis) for axis in ("x", "y"))
-        distinct = located(points).groupBy(*axes).agg(*measures)
-        super().__init__(distinct, to_matrix, height=2 + len(measures))
-        self._known_steps: dict[CentroidList, Step] = {}
-
-    @cached_property
-    def moments(self) -> tuple[int, ...]:
-        """The number of points and their exact sums of x, y, x squared and y squared."""
-
-        def kernel(block: np.ndarray) -> np.ndarray:
-            points, weights = block[:2], block[2]
-            powers = np.vstack([np.ones_like(weights), points, points * points])
-            return weighted(powers, weights).sum(axis=1).astype(object)
-
-        return tuple(self.total(kernel, (5,), exact=True))
-
-    def steps_from(self, starts: Sequence[CentroidList]) -> list[Step]:
-        """One step from each list, all in a single pass.
-
-        A step depends only on its ordered start list, so a list seen before costs no pass. That
-        covers fixed points, cycles and fits that share a path.
-        """
-        new = [start for start in dict.fromkeys(starts) if start not in self._known_steps]
-        if new:
-            matrices = [centroid_matrix(start) for start in new]
-            ends = list(accumulate(map(len, new)))
-
-            def kernel(block: np.ndarray) -> np.ndarray:
-                return np.vstack([cluster_totals(block[:2], block[2], m) for m in matrices])
-
-            totals = self.total(kernel, (ends[-1], 3), exact=True)
-            for start, rows in zip(new, np.split(totals, ends[:-1])):
-                self._known_steps[start] = Step.from_totals(start, rows)
-        return [self._known_steps[start] for start in starts]
-
-    def finish(self, fits: Sequence[Fit], on_step: Callable[[Fit], None] | None = None) -> None:
-        """Advance the fits together until each has ended, calling ``on_step`` after each step."""
-        while running := [fit for fit in fits if not fit.finished]:
-            for fit, step in zip(running, self.steps_from([fit.centroids for fit in running])):
-                fit.steps.append(step)
-                if on_step:
-                    on_step(fit)
-
-    def squared_errors(self, lists: Sequence[CentroidList]) -> list[int]:
-        """For each list, the exact sum of squared distances to the nearest of its centroids."""
-
-        def error(step: Step) -> int:
-            total = sum(self.moments[3:])
-            for source, n, sum_x, sum_y in step.clusters:
-                cx, cy = step.start[source]
-                total += n * (cx * cx + cy * cy) - 2 * (cx * sum_x + cy * sum_y)
-            return total
-
-        return [error(step) for step in self.steps_from(lists)]
-
-    def switches(self, steps: Sequence[Step]) -> list[int]:
-        """For each step but the first, the points that left the cluster they were averaged into."""
-        starts = [centroid_matrix(step.start) for step in steps]
-        sources = [np.array([cluster.source for cluster in step.clusters]) for step in steps]
-
-        def kernel(block: np.ndarray) -> np.ndarray:
-            counts, before = [], nearest_positions(block[:2], starts[0])
-            for source, start in zip(sources, starts[1:]):
-                now = nearest_positions(block[:2], start)
-                counts.append(int(block[2][source[now] != before].sum()))
-                before = now
-            return np.array(counts, dtype=object)
-
-        return list(self.total(kernel, (len(steps) - 1,), exact=True))
-
-
 def new_fit(start: Centroids, rule: StopRule = StopRule()) -> Fit:
     """A fit that has taken no step yet. An empty start list is an error."""
     return Fit(locations(collect_centroids(start)), rule)
@@ -124,17 +28,18 @@ def new_fit(start: Centroids, rule: StopRule = StopRule()) -> Fit:
 def fit_kmeans(points: DataFrame, start: Centroids, rule: StopRule = StopRule()) -> Fit:
     """Fit from a start list that fits in memory, keeping every step."""
     fit = new_fit(start, rule)
-    with PointSet(points) as point_set:
-        point_set.finish([fit])
+    with stepper_for(points, [fit]) as stepper:
+        stepper.finish([fit])
     return fit
 
 
 def fit_centroids(points: DataFrame, start: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
-    """The last step of a fit from a list of any length: ``ord, cx, cy, n, iterations, converged``."""
+    """Fit from a list of any length. Gives ``ord, cx, cy, n, iterations, converged`` at the end."""
     try:
-        return model_table(points.sparkSession, fit_kmeans(points, start, rule)).select(*MODEL_COLUMNS)
+        fit = fit_kmeans(points, start, rule)
     except ModelTooLargeError:
         return _fit_with_joins(points, start, rule)
+    return model_table(points.sparkSession, fit).select(*MODEL_COLUMNS)
 
 
 def _fit_with_joins(points: DataFrame, centroids: DataFrame, rule: StopRule) -> DataFrame:

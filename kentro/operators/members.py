@@ -1,4 +1,4 @@
-"""Labelled points in their three shapes: one row each, one list per cluster, or one row per site.
+"""Labelled points in their two shapes: one row each, or one list per cluster.
 
 A member is a row with a ``cluster_id`` and a location. The ``by`` columns name the clustering that
 it belongs to, and each clustering stands alone.
@@ -8,15 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from kentro import limits
 from kentro.functions.geometry import as_long, pair_text
 from kentro.operators.assign import located
 from kentro.operators.skew import split_groups
-from kentro.storage import materialize
 
 CLUSTERING = ("clustering_id",)
 PLANE = ("x", "y")
@@ -27,30 +25,11 @@ def labelled(rows: DataFrame) -> DataFrame:
     return located(rows).where(F.col("cluster_id").isNotNull())
 
 
-def to_sites(
-    members: DataFrame, by: Sequence[str], coordinates: Sequence[str] = PLANE, *measures: Column
-) -> DataFrame:
-    """Merge the members of a cluster that share a location into a site with a ``weight``.
-
-    Distances are computed per site, so a pile of copies costs no more than one member. Each site
-    also gets a unique ``site`` number. ``coordinates`` are numeric columns or one array column.
-    """
-    sites = members.groupBy(*by, "cluster_id", *coordinates)
-    sites = sites.agg(F.count("*").alias("weight"), *measures)
-    return materialize(sites.withColumn("site", F.monotonically_increasing_id()))
-
-
-def location(sites: DataFrame, coordinates: Sequence[str] = PLANE) -> Column:
-    """The coordinates as one ``array<double>`` column named ``location``."""
-    is_vector = isinstance(sites.schema[coordinates[0]].dataType, ArrayType)
-    vector = F.col(coordinates[0]) if is_vector else F.array(*coordinates)
-    return vector.cast("array<double>").alias("location")
-
-
 def explode_members(cluster_lists: DataFrame) -> DataFrame:
     """One row per entry of ``members``, with its position ``pos`` from 0, ``x`` and ``y``."""
     entries = cluster_lists.select("*", F.posexplode("members").alias("pos", "member"))
-    return entries.withColumn("pos", as_long("pos")).select("*", "member.*").drop("members", "member")
+    entries = entries.withColumn("pos", as_long("pos"))
+    return entries.select("*", "member.*").drop("members", "member")
 
 
 def group_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:

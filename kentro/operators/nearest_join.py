@@ -6,13 +6,11 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from kentro import limits
-from kentro.arrow import decode_lists
+from kentro.arrow import Records, extend_rows, stack
 from kentro.functions.geometry import (
     PLANE_LEVEL,
     as_long,
@@ -22,11 +20,12 @@ from kentro.functions.geometry import (
     z_value,
 )
 from kentro.functions.kernels import BOUND_SLACK, search_nearest
-from kentro.operators.skew import join_per_key, split_groups, task_count
+from kentro.model import Centroid
+from kentro.operators.skew import by_size, join_per_key, split_groups, task_count
 from kentro.storage import materialize, measure
 
 _LEVELS_PER_CUT = 3
-_LABELS = ("cluster_id", "cx", "cy")
+_SIDES = ("point", "centroid")
 
 
 def nearest_join(points: DataFrame, centroids: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -35,36 +34,33 @@ def nearest_join(points: DataFrame, centroids: DataFrame, by: Sequence[str] = ()
     The points must have both coordinates. The labels are null where a group has no centroids.
     Bounded blocks of points meet bounded lists of centroids, so no row is made per pair.
     """
-    keys, spark = [*by, "_square"], points.sparkSession
-    placed, candidates = (
+    keys, tasks = [*by, "_square"], task_count(points.sparkSession)
+    placed, listed = (
         reduce(DataFrame.unionByName, parts) for parts in zip(*_in_squares(points, centroids, by))
     )
-    lists = candidates.groupBy(*keys).agg(F.collect_list(F.struct("ord", "cx", "cy")).alias("list"))
-    blocks = (
-        split_groups(placed.withColumn("_z", z_value()), keys, ["_z"], limits.TILE_ROWS)
-        .repartition(task_count(spark), *keys, "block")
-        .groupBy(*keys, "block")
-        .agg(F.collect_list(F.struct(*points.columns)).alias("points"))
-    )
-    tiles = join_per_key(blocks, lists, keys, "left", row_weight=limits.TILE_ROWS)
-    schema = StructType([*points.schema, *(StructField(name, LongType()) for name in _LABELS)])
-    return tiles.select("points", "list").mapInArrow(_label, schema.toNullable())
-
-
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.RecordBatch.from_struct_array(batch["points"].flatten())
-        points = np.array([rows["x"].to_numpy(), rows["y"].to_numpy()], dtype=np.int64)
-        labels, missing = np.zeros((3, len(rows)), np.int64), np.ones(len(rows), bool)
-        sizes = batch["points"].value_lengths().to_numpy()
-        for end, size, listed in zip(sizes.cumsum(), sizes, decode_lists(batch["list"])):
-            if listed:
-                table = np.array(list(listed.values())).take(listed["ord"].argsort(), axis=1)
-                block = slice(end - size, end)
-                labels[:, block] = table.take(search_nearest(points[:, block], table[1:]), axis=1)
-                missing[block] = False
-        columns = [*rows.columns, *(pa.array(label, mask=missing) for label in labels)]
-        yield pa.record_batch(columns, [*rows.schema.names, *_LABELS])
+    placed = placed.select(*keys, z_value().alias("z"), F.struct(*points.columns).alias("point"))
+    listed = listed.select(*keys, F.struct(*Centroid._fields).alias("centroid"))
+    small, large = by_size(placed, keys, limits.TILE_ROWS)
+    gathered = [F.collect_list(side).alias(side) for side in _SIDES]
+
+    both = small.drop("z").unionByName(listed, allowMissingColumns=True)
+    tiles = both.repartition(tasks, *keys).groupBy(*keys).agg(*gathered)
+    if large is not None:
+        blocks = split_groups(large, keys, ["z"], limits.TILE_ROWS)
+        blocks = blocks.repartition(tasks, *keys, "block").groupBy(*keys, "block").agg(gathered[0])
+        lists = listed.groupBy(*keys).agg(gathered[1])
+        blocks = join_per_key(blocks, lists, keys, "left", row_weight=limits.TILE_ROWS)
+        tiles = tiles.unionByName(blocks.drop("block"))
+    return extend_rows(tiles, _SIDES, ["x", "y"], _label, "cluster_id bigint, cx bigint, cy bigint")
+
+
+def _label(points: Records, centroids: Records) -> Iterator[Sequence]:
+    if points and centroids:
+        table = stack(centroids, Centroid._fields, np.int64).take(centroids["ord"].argsort(), 1)
+        winners = search_nearest(stack(points, ["x", "y"], np.int64), table[1:])
+        yield np.arange(len(winners)), *table.take(winners, axis=1)
+    elif points:
+        yield np.arange(len(points["x"])), *[[None] * len(points["x"])] * 3
 
 
 def _in_squares(
@@ -77,7 +73,7 @@ def _in_squares(
     is left out for any other reason, so the join stays exact.
     """
     keys, plane = [*by, "_square"], square_around(F.lit(PLANE_LEVEL), F.lit(0), F.lit(0))
-    entry = (as_long(name).alias(name) for name in ("ord", "cx", "cy"))
+    entry = (as_long(name).alias(name) for name in Centroid._fields)
     points = points.withColumn("_square", plane)
     centroids = centroids.select(*by, *entry, plane.alias("_square"))
     too_many = (F.col("count") > limits.JOIN_CENTROIDS) & (F.col("_square.level") > 0)
@@ -109,8 +105,10 @@ def _hand_down(centroids: DataFrame, points: DataFrame, by: Sequence[str]) -> Da
 
     nearest = farthest = F.lit(0.0)
     for axis in "xy":
-        outside = (F.col(f"min_{axis}") - F.col(f"c{axis}"), F.col(f"c{axis}") - F.col(f"max_{axis}"))
+        centre = F.col(f"c{axis}")
+        outside = (F.col(f"min_{axis}") - centre, centre - F.col(f"max_{axis}"))
         nearest += F.greatest(*outside, F.lit(0)) ** 2
         farthest += F.least(*outside) ** 2
     reach = handed.groupBy(*keys).agg((F.min(farthest) * BOUND_SLACK).alias("reach"))
-    return join_per_key(handed, reach, keys).where(nearest <= F.col("reach")).select(*centroids.columns)
+    possible = join_per_key(handed, reach, keys).where(nearest <= F.col("reach"))
+    return possible.select(*centroids.columns)

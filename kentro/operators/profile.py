@@ -42,7 +42,7 @@ def cluster_profile(points: DataFrame, centroids: Centroids, source: str) -> Dat
 
 
 def cluster_outliers(assigned: DataFrame, count: int, id_column: str = "point_id") -> DataFrame:
-    """The ``count`` points farthest from their centroid in each cluster; the lowest id wins ties."""
+    """Each cluster's ``count`` points farthest from its centroid; the lowest id wins ties."""
     order = [*(key.desc() for key in distance_order()), id_column]
     return top_per_group(assigned, ["cluster_id"], order, count).withColumn("distance", distance())
 
@@ -50,7 +50,7 @@ def cluster_outliers(assigned: DataFrame, count: int, id_column: str = "point_id
 def radius_quantiles(
     assigned: DataFrame, radii: Mapping[str, float] = RADII, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Per cluster: ``n`` and the radii that hold the given shares of it, from mergeable sketches."""
+    """Per cluster: ``n`` and the radii that hold given shares of it, from mergeable sketches."""
     sketch = F.percentile_approx(distance(), list(radii.values()), int(1 / rank_error))
     return assigned.groupBy("cluster_id").agg(
         F.count("*").alias("n"), *(sketch[index].alias(name) for index, name in enumerate(radii))
@@ -58,14 +58,14 @@ def radius_quantiles(
 
 
 def compare_models(points: DataFrame, first: Centroids, second: Centroids) -> DataFrame:
-    """How two models divide the same points: ``cluster_a, cluster_b, n, jaccard, adjusted_rand``."""
+    """How two models divide the points: ``cluster_a, cluster_b, n, jaccard, adjusted_rand``."""
     once = assign_nearest(points, first).select("x", "y", F.col("cluster_id").alias("cluster_a"))
     twice = assign_nearest(once, second).withColumnRenamed("cluster_id", "cluster_b")
     return compare_labels(twice, "cluster_a", "cluster_b")
 
 
 def compare_labels(rows: DataFrame, first: str, second: str) -> DataFrame:
-    """The overlap of two label columns, with their adjusted Rand index (Hubert and Arabie, 1985)."""
+    """The overlap of two label columns, and their adjusted Rand index in exact arithmetic."""
     overlaps = materialize(rows.groupBy(first, second).agg(F.count("*").alias("n")))
     sized = overlaps
     for label, size in ((first, "first_size"), (second, "second_size")):

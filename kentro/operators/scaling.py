@@ -26,10 +26,6 @@ class ColumnRange(NamedTuple):
             return F.lit(0.0)
         return (F.col(self.name).cast("double") - self.low) / (self.high - self.low)
 
-    def restore(self, value: float) -> float:
-        """A scaled value in the column's own units."""
-        return self.low + value * (self.high - self.low)
-
 
 def finite_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all the columns are non-null and finite."""
@@ -38,11 +34,15 @@ def finite_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_ranges(rows: DataFrame, columns: Sequence[str]) -> list[ColumnRange]:
     """The range of each column, in one pass. Without rows it is 0 to 0."""
-    ends = rows.agg(*(F.array(F.min(name), F.max(name)).cast("array<double>") for name in columns))
-    return [
-        ColumnRange(name, low or 0.0, high or 0.0) for name, (low, high) in zip(columns, ends.first())
-    ]
+    ends = (F.array(F.min(name), F.max(name)).cast("array<double>") for name in columns)
+    found = zip(columns, rows.agg(*ends).first())
+    return [ColumnRange(name, low or 0.0, high or 0.0) for name, (low, high) in found]
 
 
 def scaled_vector(ranges: Sequence[ColumnRange]) -> Column:
     return F.array(*(column.scaled() for column in ranges))
+
+
+def restore(ranges: Sequence[ColumnRange], vector: Sequence[float]) -> list[float]:
+    """A scaled vector in the columns' own units."""
+    return [low + value * (high - low) for (_, low, high), value in zip(ranges, vector)]

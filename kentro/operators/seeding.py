@@ -14,8 +14,8 @@ from kentro.functions.geometry import as_long, distance_order
 from kentro.functions.kernels import BOUND_SLACK, nearest_centres, nearest_positions, run_starts
 from kentro.functions.seeds import best_centres
 from kentro.operators.assign import located
-from kentro.operators.kmeans import PointSet
 from kentro.operators.skew import top_per_group
+from kentro.operators.steps import PointSet
 from kentro.operators.summary import collect_summary
 
 PICK_SCHEMA = "ord bigint, point_id bigint, cx bigint, cy bigint"
@@ -98,6 +98,7 @@ def _farthest_point(point_set: PointSet, picks: Sequence[Pick]) -> Pick | None:
         best = np.flatnonzero(gaps * BOUND_SLACK > gaps.max())
         return block[3, best], *block[:2, best], *nearest[:, best]
 
-    nominees = point_set.map(farthest_in_block, "id bigint, x bigint, y bigint, cx bigint, cy bigint")
+    schema = "id bigint, x bigint, y bigint, cx bigint, cy bigint"
+    nominees = point_set.map(farthest_in_block, schema)
     farthest = nominees.orderBy(*(key.desc() for key in distance_order()), "id").first()
     return Pick(*farthest[:3]) if farthest else None

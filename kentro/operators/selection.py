@@ -12,7 +12,7 @@ from kentro.functions.geometry import literal
 from kentro.model import CentroidList, StopRule, locations
 from kentro.operators.assign import Centroids, collect_centroids
 from kentro.operators.kmeans import fit_all
-from kentro.operators.silhouette import site_scores
+from kentro.operators.silhouette import silhouette
 from kentro.operators.summary import summarise
 from kentro.storage import materialize
 
@@ -69,10 +69,10 @@ def choose_k(
         {
             "clusters": F.size("centroids").cast("bigint"),
             "cluster_id": F.array_position(gaps, F.array_min(gaps)),
-            "site": F.monotonically_increasing_id(),
         }
     )
-    scored = site_scores(materialize(sites.drop("centroids")), ["k"]).groupBy("k", "clusters")
+    sites = materialize(sites.drop("centroids"))
+    scored = silhouette(sites, ["k"], weight="weight").groupBy("k", "clusters")
     mean = F.sum(F.col("weight") * F.col("silhouette")) / F.sum("weight")
     # Nine digits hide the order of the additions, so equal models get equal estimates.
     rated = sorted(scored.agg(F.bround(mean, 9).alias("mean")).collect())

@@ -4,30 +4,20 @@ A member's score compares ``a``, its mean distance to its own cluster, with ``b`
 distance to another cluster. The default variant counts the member itself in ``a``, skips clusters
 whose mean equals ``a``, and scores 1 if no cluster is left. ``textbook_silhouette`` is the variant
 that other tools report.
+
+Members need a ``cluster_id`` and all their ``coordinates``. The ``by`` columns name the clustering.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kentro.arrow import Records
-from kentro.functions.kernels import chunks, distance_chunks, run_starts
-from kentro.operators.members import CLUSTERING, PLANE, location, to_sites
-from kentro.operators.skew import join_per_key
-from kentro.operators.tiles import reduce_tiles
-from kentro.storage import materialize
-
-# Means this close, relative to their size, differ only by the order in which they were added up.
-TIE_TOLERANCE = 1e-12
-
-
-def nearly_equal(first: Column, second: Column) -> Column:
-    return F.abs(first - second) <= TIE_TOLERANCE * F.greatest(first, second)
+from kentro.operators.mean_distances import from_mean_distances, nearly_equal, own_mean
+from kentro.operators.members import CLUSTERING, PLANE
+from kentro.operators.skew import with_group_totals
 
 
 def score() -> Column:
@@ -39,150 +29,86 @@ def mean_cluster_distances(
     members: DataFrame, by: Sequence[str] = CLUSTERING, coordinates: Sequence[str] = PLANE
 ) -> DataFrame:
     """One row per member and ``other_cluster``, its own included, with the ``mean_distance``."""
-    sites = to_sites(members, by, coordinates)
-    means = site_means(sites, by, coordinates, every=True)
-    return _per_member(members, sites, means.select("site", "other_cluster", "mean_distance"))
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.inline("means")).drop("own", "size")
+
+    return from_mean_distances(members, by, coordinates, entries, every_cluster=True)
 
 
 def cohesion_separation(
-    members: DataFrame, by: Sequence[str] = CLUSTERING, coordinates: Sequence[str] = PLANE
+    members: DataFrame,
+    by: Sequence[str] = CLUSTERING,
+    coordinates: Sequence[str] = PLANE,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Add ``a`` and ``b`` to each member. ``b`` is null if no other cluster qualifies."""
-    sites = to_sites(members, by, coordinates)
-    return _per_member(members, sites, _site_separation(sites, by, coordinates))
+    """Add ``a`` and ``b`` to each member. ``b`` is null if no other cluster qualifies.
+
+    A row counts as often as its ``weight`` column says, if one is named.
+    """
+
+    def separation(rows: DataFrame) -> DataFrame:
+        b = _least("mean_distance", lambda mean: ~nearly_equal(mean["mean_distance"], F.col("a")))
+        return rows.withColumn("a", own_mean()["mean_distance"]).withColumn("b", b)
+
+    return from_mean_distances(members, by, coordinates, separation, weight=weight)
 
 
 def silhouette(
-    members: DataFrame, by: Sequence[str] = CLUSTERING, coordinates: Sequence[str] = PLANE
+    members: DataFrame,
+    by: Sequence[str] = CLUSTERING,
+    coordinates: Sequence[str] = PLANE,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add each member's ``silhouette``, between -1 and 1. Singletons and lone clusters score 1."""
-    separated = cohesion_separation(members, by, coordinates)
+    separated = cohesion_separation(members, by, coordinates, weight)
     return separated.withColumn("silhouette", score()).drop("a", "b")
 
 
 def textbook_silhouette(
     members: DataFrame, by: Sequence[str] = CLUSTERING, coordinates: Sequence[str] = PLANE
 ) -> DataFrame:
-    """Add the standard ``silhouette`` and the ``neighbour_cluster`` that gives ``b``.
+    """Add the ``neighbour_cluster`` that gives ``b``, and the standard ``silhouette``.
 
     A member does not count toward its own ``a``, no cluster is skipped, and a singleton scores 0.
     Both columns are null in a clustering with one cluster.
     """
-    sites = to_sites(members, by, coordinates)
-    mean, size = F.col("mean_distance"), F.col("size")
-    foreign = F.when(~F.col("own"), mean)
-    is_neighbour = nearly_equal(foreign, F.col("b"))
-    per_site = (
-        site_means(sites, by, coordinates)
-        .withColumn("b", F.min(foreign).over(Window.partitionBy("site")))
-        .groupBy("site", "b")
-        .agg(
-            F.max(F.when(F.col("own") & (size > 1), mean * size / (size - 1))).alias("a"),
-            F.min(F.when(is_neighbour, F.col("other_cluster"))).alias("neighbour_cluster"),
-        )
-    )
-    undecided = F.col("a").isNull() | nearly_equal(F.col("a"), F.col("b"))
-    scores = F.when(F.col("b").isNotNull(), F.when(undecided, 0.0).otherwise(score()))
-    return _per_member(members, sites, per_site.withColumn("silhouette", scores).drop("a", "b"))
+    a, b, own = F.col("a"), F.col("b"), own_mean()
+    distances = {
+        "a": F.try_divide(own["mean_distance"] * own["size"], own["size"] - 1),
+        "b": _least("mean_distance", lambda mean: ~mean["own"]),
+    }
+    undecided = a.isNull() | nearly_equal(a, b)
+    neighbour = _least("other_cluster", lambda m: ~m["own"] & nearly_equal(m["mean_distance"], b))
+    results = {
+        "neighbour_cluster": neighbour,
+        "silhouette": F.when(b.isNotNull(), F.when(undecided, 0.0).otherwise(score())),
+    }
+
+    def scores(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(distances).withColumns(results).drop(*distances)
+
+    return from_mean_distances(members, by, coordinates, scores)
 
 
 def silhouette_summary(
     members: DataFrame, by: Sequence[str] = CLUSTERING, coordinates: Sequence[str] = PLANE
 ) -> DataFrame:
     """Per cluster: ``n``, ``mean_score``, ``min_score``, ``n_negative`` and ``clustering_mean``."""
-    weight, scores = F.col("weight"), F.col("silhouette")
-    clusters = site_scores(to_sites(members, by, coordinates), by, coordinates)
-    clusters = materialize(
-        clusters.groupBy(*by, "cluster_id").agg(
-            F.sum(weight).alias("n"),
-            (F.sum(weight * scores) / F.sum(weight)).alias("mean_score"),
-            F.min(scores).alias("min_score"),
-            F.sum(F.when(scores < 0, weight).otherwise(0)).alias("n_negative"),
-        )
+    scores = silhouette(members.select(*by, "cluster_id", *coordinates), by, coordinates)
+    clusters = scores.groupBy(*by, "cluster_id").agg(
+        F.count("*").alias("n"),
+        F.avg("silhouette").alias("mean_score"),
+        F.min("silhouette").alias("min_score"),
+        F.count_if(F.col("silhouette") < 0).alias("n_negative"),
     )
-    overall = (F.sum(F.col("n") * F.col("mean_score")) / F.sum("n")).alias("clustering_mean")
-    return join_per_key(clusters, clusters.groupBy(*by).agg(overall), by)
-
-
-def site_scores(sites: DataFrame, by: Sequence[str], coordinates: Sequence[str] = PLANE) -> DataFrame:
-    """Add the ``silhouette`` to weighted sites."""
-    scores = _site_separation(sites, by, coordinates).select("site", score().alias("silhouette"))
-    return sites.join(scores, "site")
+    return with_group_totals(clusters, by, overall_score().alias("clustering_mean"))
 
 
-def site_means(
-    sites: DataFrame, by: Sequence[str], coordinates: Sequence[str] = PLANE, every: bool = False
-) -> DataFrame:
-    """Per ``site`` and ``other_cluster``: ``mean_distance``, that cluster's ``size`` and ``own``.
-
-    Unless ``every`` cluster is asked for, a tile leaves out those that cannot give ``a`` or ``b``.
-    It then returns a few rows per site, however many clusters it holds.
-    """
-    sums = reduce_tiles(
-        sites,
-        by,
-        order=["cluster_id", "site"],
-        fields=["site", "cluster_id", "weight", "blocks", location(sites, coordinates)],
-        kernel=partial(_distance_sums, every=every),
-        schema="site bigint, other_cluster bigint, own boolean, total double, size bigint",
-    )
-    return (
-        sums.repartition("site")
-        .groupBy("site", "other_cluster", "own")
-        .agg((F.sum("total") / F.sum("size")).alias("mean_distance"), F.sum("size").alias("size"))
-    )
-
-
-def _distance_sums(sites: Records, others: Records, every: bool) -> Iterator[Sequence]:
-    order = np.lexsort((*others["location"], others["cluster_id"]))
-    locations, weights = others["location"].take(order, axis=1), others["weight"][order]
-    starts = run_starts(others["cluster_id"][order])
-    clusters, sizes = others["cluster_id"][order][starts], np.add.reduceat(weights, starts)
-    # Blocks follow the clusters, so only the first and the last can continue in another block.
-    continued = np.isin(clusters, clusters[[0, -1]]) & (others["blocks"][0] > 1)
-    weights = weights.astype(float)
-
-    for batch in chunks(len(sites["site"]), len(clusters)):
-        own = sites["cluster_id"][batch, None] == clusters
-        totals = np.empty(own.shape)
-        for part, distances in distance_chunks(sites["location"][:, batch], locations):
-            distances *= weights
-            totals[part] = np.add.reduceat(distances, starts, axis=1)
-        kept = own | continued | every
-        row, column = np.nonzero(kept | _contenders(np.where(kept, np.inf, totals / sizes)))
-        yield (
-            sites["site"][batch][row],
-            clusters[column],
-            own[row, column],
-            totals[row, column],
-            sizes[column],
-        )
-
-
-def _contenders(means: np.ndarray) -> np.ndarray:
-    """Marks the means in each row that can be ``b`` for some ``a``.
-
-    These are the least one, those that nearly equal it, and the next, should all be skipped.
-    """
-    rows, least = np.arange(len(means)), means.min(axis=1, keepdims=True)
-    near = means <= least * (1 + 4 * TIE_TOLERANCE)
-    marks = near & (means > least)
-    marks[rows, means.argmin(axis=1)] = True
-    marks[rows, np.where(near, np.inf, means).argmin(axis=1)] = True
-    return marks
-
-
-def _site_separation(sites: DataFrame, by: Sequence[str], coordinates: Sequence[str]) -> DataFrame:
-    mean = F.col("mean_distance")
-    return (
-        site_means(sites, by, coordinates)
-        .withColumn("a", F.max(F.when(F.col("own"), mean)).over(Window.partitionBy("site")))
-        .groupBy("site", "a")
-        .agg(F.min(F.when(~nearly_equal(mean, F.col("a")), mean)).alias("b"))
-    )
+def overall_score() -> Column:
+    """An aggregate over clusters with ``n`` and ``mean_score``: the mean over their members."""
+    return F.sum(F.col("n") * F.col("mean_score")) / F.sum("n")
 
 
-def _per_member(members: DataFrame, sites: DataFrame, per_site: DataFrame) -> DataFrame:
-    """Give each member the results of its site."""
-    keys = sites.drop("site", "weight").columns
-    return join_per_key(members, sites.join(per_site, "site").drop("site", "weight"), keys)
+def _least(field: str, qualifies: Callable[[Column], Column]) -> Column:
+    return F.array_min(F.transform("means", lambda mean: F.when(qualifies(mean), mean[field])))

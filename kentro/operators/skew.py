@@ -25,13 +25,24 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def gather(rows: DataFrame, keys: Sequence[str], *fields: ColumnOrName) -> DataFrame:
+    """One row per key, with the ``fields`` of its rows in the array of structs ``rows``.
+
+    The groups must be bounded, as ``by_size`` and ``split_groups`` leave them.
+    """
+    spread = rows.repartition(task_count(rows.sparkSession), *keys)
+    return spread.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("rows"))
+
+
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input of a few small files. One that already fills the cluster is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
     aliases = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -82,11 +93,37 @@ def _salted_join(
         marked = join_on(table, F.broadcast(frequent), keys, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    spread = salted(rows, F.pmod(_scatter(rows), salts))
     copies = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(spread, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A hash that spreads even equal rows. Unlike a random number it is the same on a retry."""
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+
+
+def with_group_totals(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of its group to each row. A window would send each group to one task."""
+    rows = materialize(rows)
+    totals = rows.groupBy(*by).agg(*aggregates)
+    if by:
+        return join_per_key(rows, totals, by)
+    values = zip(totals.schema, totals.first())
+    return rows.withColumns({field.name: F.lit(v).cast(field.dataType) for field, v in values})
+
+
+def by_size(
+    rows: DataFrame, by: Sequence[str], max_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``max_rows``, and those of larger ones, if any."""
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
+    large, count = measure(sizes.where(F.col("_size") > max_rows), F.lit(1))
+    if not count:
+        return rows, None
+    return join_per_key(rows, large, by, "anti"), join_per_key(rows, large, by, "semi")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort a table and add each row's position from 0, with one shuffle and no global window."""
     ranges = _in_ranges(rows, order)
@@ -105,7 +142,7 @@ def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str)
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range bounds come from a sample, so they are pinned before anything is counted."""
     # With the hash as a last key, a bound can fall inside a pile of rows that sort alike.
-    ranges = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order, _scatter(rows)).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     return materialize(ranges.withColumns(marks))
 
@@ -171,5 +208,5 @@ def top_per_group(
 
     spark = rows.sparkSession
     if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = ranked(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(spark))))
+        rows = ranked(rows, F.pmod(_scatter(rows), F.lit(task_count(spark))))
     return ranked(rows).withColumn("place", F.col("place").cast("bigint"))

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro import limits
 from kentro.arrow import Records, map_lists
 from kentro.functions.geometry import ColumnOrName
-from kentro.operators.skew import split_groups, task_count
+from kentro.operators.skew import gather, split_groups, task_count
 
 TileKernel = Callable[[Records, Records], Iterator[Sequence]]
 
@@ -35,12 +35,9 @@ def reduce_tiles(
     Blocks follow ``order`` and hold the given ``fields``; the rows inside one are in no order.
     Every block of a group meets every block of that group once, itself included.
     """
-    blocks = (
-        split_groups(rows, by, order, limits.TILE_ROWS)
-        .groupBy(*by, "block", "blocks")
-        .agg(F.collect_list(F.struct(*fields)).alias("own"))
-    )
-    alone = blocks.where(F.col("blocks") == 1)
+    blocks = split_groups(rows, by, order, limits.TILE_ROWS)
+    blocks = gather(blocks, [*by, "block", "blocks"], *fields)
+    alone = blocks.where(F.col("blocks") == 1).select(*by, F.col("rows").alias("own"))
 
     # Each block of a larger group is sent to its row and to its column of the grid of tiles.
     sides = F.array(
@@ -50,10 +47,14 @@ def reduce_tiles(
     paired = (
         blocks.where(F.col("blocks") > 1)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(*by, "own", F.inline(sides))
+        .select(*by, "rows", F.inline(sides))
         .repartition(task_count(rows.sparkSession), *by, "tile")
         .groupBy(*by, "tile")
-        .agg(*(F.first(F.when(F.col("side") == s, F.col("own")), True).alias(s) for s in _SIDES))
+        .agg(*(_rows_of(side) for side in _SIDES))
     )
     tiles = paired.unionByName(alone, allowMissingColumns=True)
     return map_lists(tiles, by, _SIDES, lambda own, other: kernel(own, other or own), schema)
+
+
+def _rows_of(side: str) -> Column:
+    return F.first(F.when(F.col("side") == side, F.col("rows")), ignorenulls=True).alias(side)

@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kentro.arrow import Records
+from kentro.arrow import Records, stack
 from kentro.functions.geometry import coordinate_sum, quotient
 from kentro.functions.kernels import chunks, distance_chunks
-from kentro.operators.members import CLUSTERING, PLANE, location, to_sites
-from kentro.operators.silhouette import nearly_equal, site_means
-from kentro.operators.skew import join_on, join_per_key
+from kentro.operators.mean_distances import from_mean_distances, nearly_equal, own_mean
+from kentro.operators.members import CLUSTERING, PLANE
+from kentro.operators.skew import join_on, join_per_key, with_group_totals
 from kentro.operators.tiles import reduce_tiles
 from kentro.storage import materialize
 
@@ -29,15 +29,16 @@ def cluster_medoids(
     Of members with equal means the lowest id wins.
     """
     cluster = [*by, "cluster_id"]
-    sites = to_sites(members, by, PLANE, F.min(id_column).alias(id_column))
-    means = materialize(sites.join(site_means(sites, cluster), "site"))
-    least = means.groupBy(*cluster).agg(F.min("mean_distance").alias("least"))
-    central = join_per_key(means, least, cluster)
+
+    def centrality(rows: DataFrame) -> DataFrame:
+        own = own_mean()
+        return rows.withColumns({"mean_distance": own["mean_distance"], "n": own["size"]})
+
+    means = from_mean_distances(members, cluster, PLANE, centrality)
+    central = with_group_totals(means, cluster, F.min("mean_distance").alias("least"))
     central = central.where(nearly_equal(F.col("mean_distance"), F.col("least")))
-    return central.groupBy(*cluster).agg(
-        *(F.min_by(name, id_column).alias(name) for name in (id_column, *PLANE, "mean_distance")),
-        F.max("size").alias("n"),
-    )
+    medoid = F.min(F.struct(id_column, *PLANE, "mean_distance", "n")).alias("medoid")
+    return central.groupBy(*cluster).agg(medoid).select(*cluster, "medoid.*")
 
 
 def distance_histogram(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
@@ -47,12 +48,12 @@ def distance_histogram(members: DataFrame, by: Sequence[str] = CLUSTERING) -> Da
     ``pairs_within`` a cluster and ``pairs_between`` clusters. Self-pairs count, so the pairs of n
     members add up to n squared. Where the two counts overlap, the clusters are not separated.
     """
-    sites = to_sites(members, by)
+    sites = members.groupBy(*by, "cluster_id", *PLANE).agg(F.count("*").alias("weight"))
     counts = reduce_tiles(
         sites,
         by,
-        order=["site"],
-        fields=["cluster_id", "weight", location(sites)],
+        order=PLANE,
+        fields=["cluster_id", "weight", *PLANE],
         kernel=_band_counts,
         schema="band int, pairs_within bigint, pairs_between bigint",
     )
@@ -64,7 +65,7 @@ def distance_histogram(members: DataFrame, by: Sequence[str] = CLUSTERING) -> Da
 
 def _band_counts(sites: Records, others: Records) -> Iterator[Sequence]:
     counts = np.zeros(2 * _DISTANCE_BANDS, dtype=np.int64)
-    for part, distances in distance_chunks(sites["location"], others["location"]):
+    for part, distances in distance_chunks(stack(sites, PLANE, float), stack(others, PLANE, float)):
         _, band = np.frexp(distances)
         between = sites["cluster_id"][part, None] != others["cluster_id"]
         pairs = sites["weight"][part, None] * others["weight"]

@@ -34,6 +34,10 @@ class Centres(NamedTuple):
     def numbered(cls, values: Sequence[Sequence[float]]) -> Centres:
         return cls(list(range(len(values))), np.array(values, dtype=float))
 
+    @property
+    def width(self) -> int:
+        return self.values.shape[-1]
+
 
 class Totals:
     """What one pass measures for each centre: its vectors' number, squared error and sum."""
@@ -70,14 +74,9 @@ class VectorSet(Blocks):
 
     def totals(self, centres: Centres) -> Totals:
         """Give each vector to its nearest centre, in one pass."""
-        columns = np.ascontiguousarray(centres.values.T)
-        shape = (len(centres.ids), len(columns) + 2)
-        return Totals(centres, self.total(partial(centre_totals, centres=columns), shape, exact=False))
-
-
-def check_vectors(rows: DataFrame, column: str, width: int) -> DataFrame:
-    """Add ``reason``: why a row's array is no vector of ``width`` finite values, or null."""
-    return rows.withColumn("reason", vector_defect(F.col(column), width))
+        kernel = partial(centre_totals, centres=np.ascontiguousarray(centres.values.T))
+        shape = (len(centres.ids), centres.width + 2)
+        return Totals(centres, self.total(kernel, shape, exact=False))
 
 
 def valid_vectors(rows: DataFrame, column: str, width: int) -> DataFrame:
@@ -112,7 +111,7 @@ def assign_vectors(rows: DataFrame, column: str, centres: Centres) -> DataFrame:
     if not centres.ids and not rows.isEmpty():
         raise EmptyModelError("there are vectors but no centres")
     vector = F.col(column).cast("array<double>")
-    usable = F.when(vector_defect(vector, centres.values.shape[-1]).isNull(), vector)
+    usable = F.when(vector_defect(vector, centres.width).isNull(), vector)
     named = any(isinstance(name, str) for name in centres.ids)
     ids = literal(centres.ids, "array<string>" if named else "array<bigint>")
     labels = {"cluster_id": ids[F.col("_nearest.position")], "distance": F.col("_nearest.distance")}
@@ -123,10 +122,10 @@ def assign_vectors(rows: DataFrame, column: str, centres: Centres) -> DataFrame:
 def fit_vectors(
     rows: DataFrame, column: str, start: Centres, rule: StopRule = VECTOR_RULE
 ) -> VectorFit:
-    """Lloyd's steps from the given centres. Rows that are no vectors of their width are left out."""
+    """Lloyd's steps from the given centres, over the rows that hold vectors of their width."""
     if not start.ids:
         raise EmptyModelError("there are no start centres")
-    width, centres = start.values.shape[1], start
+    width, centres = start.width, start
     with VectorSet(valid_vectors(rows, column, width), column, width) as vectors:
         for steps in count(1):
             totals = vectors.totals(centres)

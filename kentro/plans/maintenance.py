@@ -70,7 +70,8 @@ class LabelStore:
         Returns these as ``point_id``, ``old_cluster`` and ``new_cluster``.
         """
         model = collect_centroids(centroids)
-        relabelled = assign_nearest(self._live().withColumnRenamed("cluster_id", "old_cluster"), model)
+        stored = self._live().withColumnRenamed("cluster_id", "old_cluster")
+        relabelled = assign_nearest(stored, model)
         moved = materialize(relabelled.where(F.col("cluster_id") != F.col("old_cluster")))
         self._commit(moved, model)
         return moved.select("point_id", "old_cluster", F.col("cluster_id").alias("new_cluster"))
@@ -86,7 +87,7 @@ class LabelStore:
 
 
 class SumStore:
-    """The sums of each cluster of a point table, with the changes that have been applied to them."""
+    """The sums of each cluster of a point table, with the changes applied to them so far."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder

@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from kentro import storage
 from kentro.model import Fit, StopRule, numbered
 from kentro.operators.assign import Centroids, assign_nearest
-from kentro.operators.kmeans import PointSet, new_fit
-from kentro.sinks.files import quarantine, replacing
+from kentro.operators.kmeans import new_fit
+from kentro.operators.steps import Stepper, stepper_for
+from kentro.plans.labelling import screened
+from kentro.sinks.files import replacing
 from kentro.sinks.step_log import StepLog
 from kentro.sinks.text import write_assignments, write_model
-from kentro.sources.layouts import Parsed, read_points, read_start_list
+from kentro.sources.layouts import read_points, read_start_list
 from kentro.sources.lines import file_column
 
 log = logging.getLogger(__name__)
@@ -99,27 +101,21 @@ def run_on_lines(
 
     Invalid lines are quarantined. With ``strict`` the first one fails the job instead.
     """
-    began = time.monotonic()
-
-    def screened(parsed: Parsed, name: str) -> DataFrame:
-        if strict:
-            return parsed.strictly()
-        quarantine(parsed.rejected, f"{run.output}/quarantine/{name}")
-        return parsed.rows
-
-    fit = new_fit(screened(read_start_list(start_lines), "centroids"), run.rule())
-    points = screened(read_points(point_lines), "points")
-    with PointSet(points) as point_set:
-        return _execute(run, fit, points, point_set, began)
+    began, quarantine = time.monotonic(), f"{run.output}/quarantine"
+    start = screened(read_start_list(start_lines), f"{quarantine}/centroids", strict)
+    fit = new_fit(start, run.rule())
+    points = screened(read_points(point_lines), f"{quarantine}/points", strict)
+    with stepper_for(points, [fit]) as stepper:
+        return _execute(run, fit, points, stepper, began)
 
 
 def run_programs(points: DataFrame, runs: Sequence[tuple[Run, Centroids]]) -> list[Outcome]:
     """Run programs, each from its start list, on a point table that is scanned once for all."""
     began, outcomes = time.monotonic(), []
     fits = [new_fit(start, run.rule()) for run, start in runs]
-    with PointSet(points) as point_set:
+    with stepper_for(points, fits) as stepper:
         for (run, _), fit in zip(runs, fits):
-            outcomes.append(_execute(run, fit, points, point_set, began))
+            outcomes.append(_execute(run, fit, points, stepper, began))
             began = time.monotonic()
     return outcomes
 
@@ -129,9 +125,10 @@ def run_program(run: Run, points: DataFrame, start: Centroids) -> Outcome:
     return run_programs(points, [(run, start)])[0]
 
 
-def _execute(run: Run, fit: Fit, points: DataFrame, point_set: PointSet, began: float) -> Outcome:
+def _execute(run: Run, fit: Fit, points: DataFrame, stepper: Stepper, began: float) -> Outcome:
     spark, report = points.sparkSession, f"{run.output}/report.json"
-    steps, input_id = StepLog(spark, run.steps_folder), point_set.moments
+    # The exact totals of the first step serve as the fingerprint of the input.
+    steps, input_id = StepLog(spark, run.steps_folder), stepper.steps_from([fit.start])[0].clusters
 
     def outcome() -> Outcome:
         return Outcome(run.program, points, fit, time.monotonic() - began)
@@ -141,7 +138,7 @@ def _execute(run: Run, fit: Fit, points: DataFrame, point_set: PointSet, began:
         return outcome()
 
     storage.write_json(spark, report, {"program": run.program})
-    point_set.finish([fit], lambda fit: steps.save(fit, input_id, attempt))
+    stepper.finish([fit], lambda fit: steps.save(fit, input_id, attempt))
     write_model(spark, fit.centroids, f"{run.output}/centroids")
     if run.program == "label":
         _write_labels(outcome().labels(), f"{run.output}/labels")

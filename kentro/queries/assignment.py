@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kentro.functions.geometry import distance, has_location
+from kentro.functions.geometry import distance
 from kentro.operators import assign, profile, update
 from kentro.operators.seeding import first_points
-from kentro.sinks.files import quarantine
+from kentro.plans.labelling import label_table
 from kentro.sources.tables import read_table, start_list
 from kentro.storage import new_folder
 
@@ -34,11 +34,10 @@ def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_nearest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every point with its other columns and its centroid. Rows without a location are set aside."""
-    unplaced = read_table(spark, data_dir, "points").where(~has_location())
-    quarantine(unplaced, output or new_folder(spark, "quarantine"))
-    columns = ("point_id", "dataset_id", "x", "y", "extra", "cluster_id", "cx", "cy")
-    return _assigned(spark, data_dir, "rough").select(*columns)
+    """Every point with its other columns and its centroid. Rows with no location are set aside."""
+    rows, centroids = read_table(spark, data_dir, "points"), start_list(spark, data_dir, "rough")
+    labels = label_table(rows, centroids, output or new_folder(spark, "quarantine"))
+    return labels.select("point_id", "dataset_id", "x", "y", "extra", "cluster_id", "cx", "cy")
 
 
 def assign_many_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partial_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sums per data set, day and cluster, from which any slice's centroids follow without a scan."""
+    """Sums per data set, day and cluster, which give any slice's centroids without a scan."""
     day = F.coalesce(F.col("day").cast("string"), F.lit("unknown"))
     slices = ["dataset_id", F.to_date("observed_at").alias("day")]
     return update.partial_stats(_assigned(spark, data_dir, "k5"), slices).withColumn("day", day)
@@ -73,7 +72,7 @@ def order_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, extent and error of each cluster of a rough list, showing centroids that win nothing."""
+    """Size, extent and error of each cluster of a rough list, idle centroids included."""
     points, centroids = read_table(spark, data_dir, "points"), start_list(spark, data_dir, "rough")
     described = profile.cluster_profile(points, centroids, source="dataset_id")
     return described.withColumnRenamed("sources", "datasets")

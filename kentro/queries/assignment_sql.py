@@ -42,8 +42,8 @@ SELECT row_number() OVER (ORDER BY old_cx || ',' || old_cy) - 1 AS ord, * FROM (
 """
 
 PARTIAL_STATS = f"""
-SELECT dataset_id, coalesce(strftime(observed_at, '%Y-%m-%d'), 'unknown') AS day, cluster_id, cx, cy,
-       sum(x)::BIGINT AS sum_x, sum(y)::BIGINT AS sum_y, count(*) AS n
+SELECT dataset_id, coalesce(strftime(observed_at, '%Y-%m-%d'), 'unknown') AS day,
+       cluster_id, cx, cy, sum(x)::BIGINT AS sum_x, sum(y)::BIGINT AS sum_y, count(*) AS n
 FROM ({_labels("k5")}) GROUP BY ALL
 """
 
@@ -94,7 +94,8 @@ WITH labels AS (
     FROM cells
 )
 SELECT cluster_a, cluster_b, n,
-       n / (sum(n) OVER (PARTITION BY cluster_a) + sum(n) OVER (PARTITION BY cluster_b) - n) AS jaccard,
+       n / (sum(n) OVER (PARTITION BY cluster_a) + sum(n) OVER (PARTITION BY cluster_b) - n)
+           AS jaccard,
        coalesce((in_both - chance) / nullif((in_a + in_b) / 2 - chance, 0), 1) AS adjusted_rand
 FROM cells, agreement WHERE margin = 0
 """

@@ -50,7 +50,9 @@ def checked_lines(table: str) -> str:
     """
 
 
-LINE_POINTS = f"SELECT file_id, line_no, raw, x, y FROM ({checked_lines('point_lines')}) WHERE valid"
+LINE_POINTS = f"""
+SELECT file_id, line_no, raw, x, y FROM ({checked_lines("point_lines")}) WHERE valid
+"""
 
 CLUSTER_RECORDS = f"""
 SELECT file_id, line_no, list_transform(

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from kentro.model import StopRule
 from kentro.operators import members
-from kentro.operators.assign import assign_nearest
-from kentro.operators.kmeans import PointSet, history_table, new_fit
+from kentro.operators.kmeans import history_table, new_fit
+from kentro.operators.steps import stepper_for
+from kentro.plans.labelling import label_files, screened
 from kentro.plans.point_store import PointStore
 from kentro.sinks import text
-from kentro.sinks.files import quarantine
 from kentro.sources import layouts
 from kentro.sources.lines import number_lines, read_lines
 from kentro.sources.results import read_assignments, read_history
@@ -49,7 +49,8 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def verdicts(table: str, layout: str) -> DataFrame:
         checked = layouts.validate_records(read_table(spark, data_dir, table), layout)
-        return checked.select(F.lit(layout).alias("layout"), "file_id", "line_no", "is_valid", "reason")
+        name = F.lit(layout).alias("layout")
+        return checked.select(name, "file_id", "line_no", "is_valid", "reason")
 
     return verdicts("point_lines", "points").unionByName(verdicts("cluster_lines", "clusters"))
 
@@ -93,8 +94,8 @@ def write_history(spark: SparkSession, data_dir: str, output: str | None = None)
         new_fit(start_list(spark, data_dir, "k10"), StopRule.exactly(5)),
         new_fit(start_list(spark, data_dir, "k5"), StopRule.exactly(3)),
     ]
-    with PointSet(read_table(spark, data_dir, "points")) as point_set:
-        point_set.finish(fits)
+    with stepper_for(read_table(spark, data_dir, "points"), fits) as stepper:
+        stepper.finish(fits)
     for fit in fits:
         text.write_history(history_table(spark, fit), output)
     return read_history(spark, output)
@@ -103,17 +104,10 @@ def write_history(spark: SparkSession, data_dir: str, output: str | None = None)
 def write_assignments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The point files labelled with a centroid file and written cluster by cluster, read back."""
     output = output or new_folder(spark, "assignments")
-    start = layouts.read_start_list(file_lines(spark, data_dir, "centroid_lines", "k5.csv"))
-    points = layouts.read_points(read_table(spark, data_dir, "point_lines"))
-    assigned = assign_nearest(
-        _accepted(points, f"{output}/quarantine/points"),
-        _accepted(start, f"{output}/quarantine/centroids"),
-    )
-    text.write_assignments(assigned, f"{output}/labels", ["file_id", "line_no"])
+    centroid_lines = file_lines(spark, data_dir, "centroid_lines", "k5.csv")
+    label_files(read_table(spark, data_dir, "point_lines"), centroid_lines, output)
     return read_assignments(spark, f"{output}/labels")
 
 
 def _accepted(parsed: layouts.Parsed, folder: str | None) -> DataFrame:
-    """The good rows, once the rejected ones have been set aside in a folder."""
-    quarantine(parsed.rejected, folder or new_folder(parsed.rows.sparkSession, "quarantine"))
-    return parsed.rows
+    return screened(parsed, folder or new_folder(parsed.rows.sparkSession, "quarantine"))

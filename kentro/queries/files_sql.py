@@ -48,7 +48,8 @@ QUALIFY min(len(fields)) OVER file = max(len(fields)) OVER file AND bool_and(
 
 VALIDATE_RECORDS = f"""
 WITH lines AS (
-    SELECT 'points' AS layout, file_id, line_no, [string_split(rtrim({RAW}, ','), ',')[:2]] AS records
+    SELECT 'points' AS layout, file_id, line_no,
+           [string_split(rtrim({RAW}, ','), ',')[:2]] AS records
     FROM point_lines
     UNION ALL
     SELECT 'clusters', * FROM ({CLUSTER_RECORDS})

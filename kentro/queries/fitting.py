@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 
 from kentro.arrow import small_table
 from kentro.functions.geometry import squared_distance
-from kentro.model import StopRule, numbered
+from kentro.model import Fit, StopRule, numbered
 from kentro.operators import seeding, selection, summary
 from kentro.operators.approximate import approximate_kmeans
-from kentro.operators.assign import Centroids, assign_nearest, located
+from kentro.operators.assign import assign_nearest, located
 from kentro.operators.bisecting import bisect
 from kentro.operators.grouped_kmeans import fit_groups
-from kentro.operators.kmeans import (
-    MODEL_COLUMNS,
-    error_trace,
-    fit_centroids,
-    fit_kmeans,
-    model_table,
-)
+from kentro.operators.kmeans import MODEL_COLUMNS, error_trace, fit_centroids, model_table
+from kentro.plans.model_store import ModelStore
 from kentro.sinks.files import replacing
 from kentro.sinks.text import write_model
-from kentro.sources.results import read_model
 from kentro.sources.tables import read_table, start_list
 from kentro.storage import new_folder
 
@@ -68,21 +62,19 @@ def kmeans_many_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A model of the point table, and its refit from the saved copy once the feed is added."""
-    output = output or new_folder(spark, "models")
+    store = ModelStore(spark, output or new_folder(spark, "models"))
     points = read_table(spark, data_dir, "points").select("x", "y")
     arrivals = read_table(spark, data_dir, "point_feed").select("event_id", "x", "y").distinct()
 
-    def phase(number: int, rows: DataFrame, start: Centroids) -> DataFrame:
-        fit = fit_kmeans(rows, start)
-        write_model(spark, fit.centroids, f"{output}/version={number}")
+    def phase(number: int, fit: Fit) -> DataFrame:
         label = F.lit(number).cast("bigint").alias("phase")
         return model_table(spark, fit).select(label, *MODEL_COLUMNS)
 
-    first = phase(1, points, start_list(spark, data_dir, "k5"))
-    saved = read_model(spark, f"{output}/version=1")
-    if not saved:
-        return first
-    return first.unionByName(phase(2, points.unionByName(arrivals.drop("event_id")), saved))
+    first = store.fit(points, start_list(spark, data_dir, "k5"))
+    if not first.centroids:
+        return phase(1, first)
+    second = store.refit(points.unionByName(arrivals.drop("event_id")))
+    return phase(1, first).unionByName(phase(2, second))
 
 
 def farthest_first_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +98,7 @@ def start_from_data(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def point_coreset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most 5,000 weighted locations on which a model has nearly the error it has on all points."""
+    """At most 5,000 weighted locations that give a model nearly its error on all points."""
     return summary.point_coreset(read_table(spark, data_dir, "points"))
 
 

@@ -32,8 +32,8 @@ WITH lists AS (
     SELECT run_id, iteration, count(*) AS k, list([cx, cy] ORDER BY ord) AS centroids
     FROM centroid_history GROUP BY run_id, iteration
 ), repeats AS (
-    SELECT *, iteration - lag(iteration) OVER (PARTITION BY run_id, centroids ORDER BY iteration) AS gap
-    FROM lists
+    SELECT *, iteration - lag(iteration) OVER alike AS gap
+    FROM lists WINDOW alike AS (PARTITION BY run_id, centroids ORDER BY iteration)
 )
 SELECT run_id, arg_min(k, iteration) - arg_max(k, iteration) AS lost_clusters,
        max(iteration) - count(*) AS missing_iterations,

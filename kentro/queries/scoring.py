@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from kentro.operators import fast_silhouette, gaps, validity
 from kentro.operators import silhouette as exact
 from kentro.operators.members import CLUSTERING, labelled
+from kentro.operators.skew import with_group_totals
 from kentro.plans import scoring
 from kentro.sources.results import read_scores
 from kentro.sources.tables import read_table, start_list
-from kentro.storage import materialize, new_folder
+from kentro.storage import new_folder
 
 
 def silhouette(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def fit_label_score(spark: SparkSession, data_dir: str, output: str | None = Non
 def mean_cluster_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's mean distance to every cluster of its clustering, its own included."""
     means = exact.mean_cluster_distances(_members(spark, data_dir))
-    return means.select("clustering_id", "member_id", "cluster_id", "other_cluster", "mean_distance")
+    return means.select(*CLUSTERING, "member_id", "cluster_id", "other_cluster", "mean_distance")
 
 
 def cohesion_separation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +84,12 @@ def silhouette_by_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact mean silhouette on squared distances, per cluster and over the whole point table."""
+    """The exact mean silhouette on squared distances, per cluster and over all points."""
     scores = fast_silhouette.squared_silhouette(*_points_and_model(spark, data_dir))
-    clusters = scores.groupBy("cluster_id")
-    clusters = materialize(clusters.agg(F.count("*").alias("n"), F.avg("silhouette").alias("mean_score")))
-    overall = clusters.agg(F.sum(F.col("n") * F.col("mean_score")) / F.sum("n")).first()[0]
-    return clusters.withColumn("overall_score", F.lit(overall).cast("double"))
+    clusters = scores.groupBy("cluster_id").agg(
+        F.count("*").alias("n"), F.avg("silhouette").alias("mean_score")
+    )
+    return with_group_totals(clusters, [], exact.overall_score().alias("overall_score"))
 
 
 def silhouette_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,13 +96,14 @@ def _between_means(first: str, second: str) -> str:
 
 VALIDITY_INDICES = f"""
 WITH centred AS (
-    SELECT clustering_id, cluster_id, struct_pack(x := x::HUGEINT, y := y::HUGEINT, n := 1) AS point,
-           struct_pack(x := sum(x) OVER own, y := sum(y) OVER own, n := count(*) OVER own) AS centre,
-           struct_pack(x := sum(x) OVER whole, y := sum(y) OVER whole, n := count(*) OVER whole) AS middle
+    SELECT clustering_id, cluster_id, {{x: x::HUGEINT, y: y::HUGEINT, n: 1}} AS point,
+           {{x: sum(x) OVER own, y: sum(y) OVER own, n: count(*) OVER own}} AS centre,
+           {{x: sum(x) OVER whole, y: sum(y) OVER whole, n: count(*) OVER whole}} AS middle
     FROM ({MEMBERS})
     WINDOW own AS (PARTITION BY clustering_id, cluster_id), whole AS (PARTITION BY clustering_id)
 ), clusters AS (
-    SELECT clustering_id, cluster_id, centre, avg(sqrt({_between_means("point", "centre")})) AS scatter
+    SELECT clustering_id, cluster_id, centre,
+           avg(sqrt({_between_means("point", "centre")})) AS scatter
     FROM centred GROUP BY ALL
 ), worst AS (
     SELECT clustering_id, bool_or({_between_means("c.centre", "o.centre")} = 0) AS coincide,

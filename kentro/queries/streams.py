@@ -29,21 +29,27 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str, output: str | None =
     return _run(labelling.ingest_lines, stream_table(spark, data_dir, "point_lines"), model, output)
 
 
-def stream_latest_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_labels(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each changed point's current cluster, from a stream of changes in any order."""
     fixes, model = stream_table(spark, data_dir, "point_fixes"), start_list(spark, data_dir, "k10")
     labels = _run(labelling.latest_labels, fixes, model, output)
     return labels.select("point_id", "fix_id", "deleted", "cluster_id")
 
 
-def stream_running_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_running_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Running sums and means of the feed per data set and cluster."""
     per_dataset = partial(statistics.running_stats, by=["dataset_id"])
     sums = _on_feed(per_dataset, spark, data_dir, "k5", output)
     return sums.select("dataset_id", "cluster_id", "n", "sum_x", "sum_y", "cx", "cy")
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The feed's events per cluster and hour of event time, less those over a day late."""
     return _on_feed(statistics.hourly_counts, spark, data_dir, "k10", output)
 
@@ -58,7 +64,9 @@ def stream_kmeans(spark: SparkSession, data_dir: str, output: str | None = None)
     return _on_feed(learning.online_kmeans, spark, data_dir, "k10", output)
 
 
-def stream_refit_on_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_refit_on_drift(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every event with its label and the model version that gave it, refitting upon drift."""
     return _on_feed(learning.refit_on_drift, spark, data_dir, "k10", output)
 

@@ -72,7 +72,8 @@ VECTOR_CLUSTER_PURITY = f"""
     SELECT cluster_id, class_name, count(*) / sum(count(*)) OVER (PARTITION BY cluster_id) AS share
     FROM won WHERE class_name IS NOT NULL GROUP BY cluster_id, class_name
 )
-SELECT * FROM (SELECT cluster_id, count(*) AS n, count(class_name) AS n_labelled FROM won GROUP BY ALL)
+SELECT *
+FROM (SELECT cluster_id, count(*) AS n, count(class_name) AS n_labelled FROM won GROUP BY ALL)
 LEFT JOIN (
     SELECT cluster_id, first(class_name ORDER BY share DESC, class_name) AS top_class,
            max(share) AS purity, sum(share * log2(1 / share)) AS entropy

@@ -29,7 +29,7 @@ class StepLog:
     def step_folder(self, iteration: int) -> str:
         return f"{self.folder}/iteration={iteration}"
 
-    def save(self, fit: Fit, input_id: Sequence[int], attempt: int) -> None:
+    def save(self, fit: Fit, input_id: Sequence, attempt: int) -> None:
         """Save the latest step of a fit, replacing whatever its folder held."""
         step, folder = fit.steps[-1], self.step_folder(fit.iterations)
         write_model(self.spark, step.centroids, folder)
@@ -40,7 +40,7 @@ class StepLog:
         }
         storage.write_json(self.spark, f"{folder}/{RECEIPT}", receipt)
 
-    def restore(self, fit: Fit, input_id: Sequence[int]) -> int:
+    def restore(self, fit: Fit, input_id: Sequence) -> int:
         """Give a fit the complete steps saved for it. Returns the last one's attempt, or 0."""
         attempt = 0
         while not fit.finished:
@@ -60,5 +60,5 @@ class StepLog:
         return storage.read_json(self.spark, f"{self.step_folder(iteration)}/{RECEIPT}")
 
 
-def _origin(input_id: Sequence[int], start: CentroidList) -> str:
+def _origin(input_id: Sequence, start: CentroidList) -> str:
     return hashlib.sha256(json.dumps([input_id, start]).encode()).hexdigest()

@@ -40,7 +40,7 @@ def write_centroids(centroids: DataFrame, folder: str, by: Sequence[str] = ()) -
 
 
 def write_history(history: DataFrame, folder: str) -> None:
-    """Write each iteration's list to its ``iteration=N`` folder. Other iterations stay as they are."""
+    """Write each iteration's list to its ``iteration=N`` folder, leaving other iterations be."""
     writer = replacing(_list_lines(history, ["iteration"]), folder, ["iteration"])
     writer.option("partitionOverwriteMode", "dynamic").text(folder)
 
@@ -70,7 +70,7 @@ def write_silhouette(scores: DataFrame, folder: str) -> None:
 
 
 def write_indexed_silhouette(scores: DataFrame, folder: str, source: str, index: str) -> None:
-    """Write score lines as ``write_silhouette`` does, and an index that traces them to their source.
+    """Write score lines as ``write_silhouette`` does, and an index back to their source.
 
     For each value of the column ``source``, the Parquet table ``index`` has the ``part`` number of
     each file that holds its scores, with the ``first_line`` and the number of ``lines`` there.

@@ -62,7 +62,7 @@ def read_start_list(lines: DataFrame) -> Parsed:
 
 
 def read_centroids(lines: DataFrame) -> Parsed:
-    """Each file as an ordered list: file, ``ord``, ``cx``, ``cy``. One bad line refuses its file."""
+    """Each file as an ordered list of ``ord``, ``cx``, ``cy``. One bad line refuses its file."""
     file = file_column(lines)
     points, bad_lines = read_points(lines)
     centroids = points.select(file, "line_no", F.col("x").alias("cx"), F.col("y").alias("cy"))

@@ -19,6 +19,8 @@ from kentro.streaming.job import Result, StreamJob
 
 INVALID_CLUSTER = -1
 
+_Outputs = Callable[[DataFrame], dict[str, DataFrame]]
+
 
 def label_events(job: StreamJob, feed: DataFrame, centroids: Centroids) -> Result:
     """Append each event once to ``labels``, with its ``cluster_id`` and ``distance``.
@@ -48,9 +50,10 @@ def ingest_lines(job: StreamJob, lines: DataFrame, centroids: Centroids) -> Resu
     labelled = labelled.fillna(INVALID_CLUSTER, ["cluster_id"]).drop("line")
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
+        valid, invalid = batch.where("is_valid"), batch.where("not is_valid")
         return {
-            "labels": batch.where("is_valid").select(file, "line_no", "raw", "x", "y", "cluster_id"),
-            "quarantine": batch.where("not is_valid").select(file, "line_no", "reason", "raw"),
+            "labels": valid.select(file, "line_no", "raw", "x", "y", "cluster_id"),
+            "quarantine": invalid.select(file, "line_no", "reason", "raw"),
             "counts": batch.groupBy(file, "cluster_id").agg(F.count("*").alias("n")),
         }
 
@@ -80,9 +83,7 @@ def latest_labels(job: StreamJob, fixes: DataFrame, centroids: Centroids) -> Res
 class _Appender(dict[str, VersionedTable]):
     """The append-only tables of a job, each filled with what ``outputs`` makes of a batch."""
 
-    def __init__(
-        self, job: StreamJob, stream: DataFrame, outputs: Callable[[DataFrame], dict[str, DataFrame]]
-    ) -> None:
+    def __init__(self, job: StreamJob, stream: DataFrame, outputs: _Outputs) -> None:
         self._outputs = outputs
         for name, rows in outputs(stream).items():
             self[name] = VersionedTable(job.spark, job.folder(name), rows.schema)

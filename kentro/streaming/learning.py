@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -50,7 +50,7 @@ def online_kmeans(job: StreamJob, feed: DataFrame, start: Centroids) -> Result:
     events = EventLog(job, located(feed))
     first_model = [RunningCentroid(*centroid) for centroid in _start_list(start)]
     schema = ", ".join(["day date", *(f"{name} bigint" for name in RunningCentroid._fields)])
-    models = KeyedTable(job.spark, f"{job.output}/models", schema, ["day", "ord"])
+    models = KeyedTable(job.spark, job.folder("models"), schema, ["day", "ord"])
 
     def saved_model(days: Sequence[date], as_of: int) -> list[RunningCentroid]:
         """The model at the end of the last of the days, if one was saved."""
@@ -66,7 +66,8 @@ def online_kmeans(job: StreamJob, feed: DataFrame, start: Centroids) -> Result:
         for day in days[position:]:
             unseen = events.read([day], number if day == touched[0] else None)
             assigned = assign_nearest(unseen, [centroid[:3] for centroid in morning])
-            sums = {row[0]: row[1:] for row in assigned.groupBy("cluster_id").agg(*point_sums()).collect()}
+            won = assigned.groupBy("cluster_id").agg(*point_sums()).collect()
+            sums = {cluster: totals for cluster, *totals in won}
             morning = so_far = [c.plus(*sums[c.ord]) if c.ord in sums else c for c in so_far]
             rows += [(day, *centroid) for centroid in so_far]
         models.upsert(small_table(job.spark, rows, schema).coalesce(1), number)
@@ -76,7 +77,7 @@ def online_kmeans(job: StreamJob, feed: DataFrame, start: Centroids) -> Result:
 
 
 class ModelVersion(NamedTuple):
-    """A model that labels the events logged from ``valid_from`` on, and the drift that led to it."""
+    """A model for the events logged from ``valid_from`` on, and the drift that led to it."""
 
     model_version: int
     valid_from: date
@@ -106,8 +107,8 @@ def refit_on_drift(
     """
     events = EventLog(job, located(feed))
     first = ModelVersion(0, date.min, None, _start_list(start))
-    models = VersionedTable(job.spark, f"{job.output}/models", MODEL_VERSION_SCHEMA)
-    labels = VersionedTable(job.spark, f"{job.output}/labels", _labels(feed, first).schema)
+    models = VersionedTable(job.spark, job.folder("models"), MODEL_VERSION_SCHEMA)
+    labels = VersionedTable(job.spark, job.folder("labels"), _labels(feed, first).schema)
 
     def process(_: DataFrame, number: int) -> None:
         saved = models.read(models.versions(number - 1)).collect()
@@ -123,7 +124,7 @@ def refit_on_drift(
         starts = [version.valid_from for version in versions]
         parts = [
             _labels(events.read(list(days), number), versions[position - 1])
-            for position, days in groupby(events.days(number), lambda day: bisect_right(starts, day))
+            for position, days in groupby(events.days(number), partial(bisect_right, starts))
         ]
         labels.write(reduce(DataFrame.unionByName, parts), number)
 

@@ -30,7 +30,8 @@ def running_stats(
         return assign_nearest(events, model).groupBy(*keys).agg(*point_sums())
 
     table = KeyedTable(job.spark, job.folder("sums"), sums(feed).schema, keys)
-    EventLog(job, located(feed)).start(lambda events, number: table.accumulate(sums(events), number))
+    log = EventLog(job, located(feed))
+    log.start(lambda events, number: table.accumulate(sums(events), number))
     return lambda: with_mean(table.read())
 
 
@@ -54,7 +55,8 @@ def hourly_counts(
     def sums(events: DataFrame) -> DataFrame:
         timely = assign_nearest(events.where(F.col("reason").isNull()), model)
         hours = timely.withColumns({"day": F.to_date(observed), "hour": as_long(F.hour(observed))})
-        return hours.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(distance()).alias("distances"))
+        amounts = F.count("*").alias("n"), F.sum(distance()).alias("distances")
+        return hours.groupBy(*keys).agg(*amounts)
 
     hours = KeyedTable(job.spark, job.folder("hours"), sums(feed).schema, keys)
     set_aside = VersionedTable(job.spark, job.folder("set_aside"), feed.schema)

@@ -35,6 +35,7 @@ BAD_CLUSTER_LINES = (
     "h||1,2", "h|1", "h|1,2,3", "h|1.5,2", "h|,", "h|,2", "h|1,,2", "h|2147483648,0|x,1", "h|1,2| ",
     "h|1,99999999999", "h|x,1|3",
 )
+BAD_CENTRE_LINES = ("1,NaN", "1,1e999", "1,", "1", "1, 2", "1,2d", "1.0,2", "")
 
 
 def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
@@ -51,7 +52,7 @@ def write_folder(folder: Path, tables: Mapping[str, Sequence]) -> str:
 
 
 def odd_tables(seed: int = 0) -> dict[str, list]:
-    """Rows for every table, in no order: ties, piles, gaps, nulls and the ends of the 32-bit range."""
+    """Shuffled rows for every table: ties, piles, gaps, nulls and the ends of the 32-bit range."""
     maker = _Maker(seed)
     tables = {table: list(getattr(maker, table)()) for table in ALL_SCHEMAS}
     for rows in tables.values():
@@ -101,12 +102,13 @@ class _Maker(Random):
             yield from ((name, *line) for line in zip(self.numbers_with_gaps(len(lines)), lines))
 
     def cluster_lines(self):
+        def cluster() -> str:
+            members = ("|{},{}".format(*self.location()) for _ in range(self.randint(1, 9)))
+            return "head" + "".join(members)
+
         for file, bad in enumerate((*[()] * 6, *zip(BAD_CLUSTER_LINES))):
-            clusters = [
-                "head" + "".join("|{},{}".format(*self.location()) for _ in range(self.randint(1, 9)))
-                for _ in range(self.randint(1, 4))
-            ]
-            lines = [*clusters, *clusters[: file % 2], *GOOD_CLUSTER_LINES[:file + 1], *bad]
+            clusters = [cluster() for _ in range(self.randint(1, 4))]
+            lines = [*clusters, *clusters[: file % 2], *GOOD_CLUSTER_LINES[: file + 1], *bad]
             yield from ((file, *line) for line in zip(self.numbers_with_gaps(len(lines)), lines))
 
     def vector_centroid_lines(self):
@@ -118,7 +120,7 @@ class _Maker(Random):
             "forms.csv": ["1,1e-3,+2.5E+2", "1,-0,7\r"],
             "widths.csv": [line(0, 2), line(1, 3)],
         }
-        for position, bad in enumerate(("1,NaN", "1,1e999", "1,", "1", "1, 2", "1,2d", "1.0,2", "")):
+        for position, bad in enumerate(BAD_CENTRE_LINES):
             files[f"bad{position}.csv"] = ["0,1", bad]
         for name, lines in files.items():
             yield from ((name, *line) for line in enumerate(lines))
@@ -139,7 +141,8 @@ class _Maker(Random):
         def event(number: int) -> tuple:
             observed = self.moment()
             delay = timedelta(hours=self.choice((0, 1, 24)), microseconds=self.choice((0, 1)))
-            return number, number % 3, *self.nullable_location(), self.maybe(observed), observed + delay
+            x, y = self.nullable_location()
+            return number, number % 3, x, y, self.maybe(observed), observed + delay
 
         return self.with_copies([event(number) for number in range(200)])
 
@@ -164,12 +167,18 @@ class _Maker(Random):
         def report(number: int) -> tuple:
             n = self.choice((-1, 0, 1, 3, 2**33))
             sums = (self.maybe(self.choice((self.randint(-99, 99), n * 2**29))) for _ in "xy")
-            return number, number % 3, self.choice((-5, 3, 10)), self.randrange(2), *sums, self.maybe(n)
+            centroid = self.choice((-5, 3, 10)), self.randrange(2)
+            return number, number % 3, *centroid, *sums, self.maybe(n)
 
         return self.with_copies([report(number) for number in range(300)])
 
     def labelled_points(self):
-        lines = {-1: [[0, 4], [2], [10]], -2: [[0, 2]], -3: [[5], [5]], -4: [[HIGHEST - 3, HIGHEST], [HIGHEST - 1]]}
+        lines = {
+            -1: [[0, 4], [2], [10]],
+            -2: [[0, 2]],
+            -3: [[5], [5]],
+            -4: [[HIGHEST - 3, HIGHEST], [HIGHEST - 1]],
+        }
         rows = [
             (clustering, cluster, x, 0)
             for clustering, clusters in lines.items()
@@ -182,13 +191,15 @@ class _Maker(Random):
         return [(member, *row) for member, row in zip(self.sample(range(999), len(rows)), rows)]
 
     def feature_rows(self):
+        names = (None, None, "a", "A", "a ", "é", "")
         for row in range(160):
-            yield row, row % 7 // 3, self.vector(14), self.choice((None, None, "a", "A", "a ", "é", ""))
+            yield row, row % 7 // 3, self.vector(14), self.choice(names)
 
     def orders(self):
+        unusable, first_day = (None, math.nan, math.inf, 2e11, 1e300), datetime(1994, 12, 30, 23)
         for order in range(80):
-            price = self.choice((*[self.uniform(-900, 900)] * 9, None, math.nan, math.inf, 2e11, 1e300))
-            yield order, price, self.maybe(datetime(1994, 12, 30, 23) + timedelta(self.randrange(6)))
+            price = self.choice((*[self.uniform(-900, 900)] * 9, *unusable))
+            yield order, price, self.maybe(first_day + timedelta(self.randrange(6)))
 
     def lineitem(self):
         def value(scale: float) -> float | None:

@@ -24,7 +24,7 @@ FORMS = {
 
 def _grid(count: int, spacing: int) -> list[tuple[int, int]]:
     random = Random(count)
-    return [(spacing * random.randint(-6, 6), spacing * random.randint(-6, 6)) for _ in range(count)]
+    return [tuple(spacing * random.randint(-6, 6) for _ in "xy") for _ in range(count)]
 
 
 @pytest.mark.parametrize("far", [[(2**23 - 1, 1 - 2**23)], CORNERS[:2]], ids=["near", "far"])

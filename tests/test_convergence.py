@@ -28,7 +28,8 @@ def test_verdict(table, previous, current, threshold, verdict):
     assert step.converged(threshold) is verdict
 
 
-def test_long_lists_give_the_same_reports(spark, odd_dir, lower_limits):
+@pytest.mark.parametrize("name", ["centroid_shift", "run_diagnostics"])
+def test_long_lists_give_the_same_reports(spark, odd_dir, lower_limits, name):
     lower_limits(JOIN_CENTROIDS=6, TASK_ROWS=5)
-    assert_matches_sql(history.centroid_shift(spark, odd_dir), history_sql.CENTROID_SHIFT, odd_dir)
-    assert_matches_sql(history.run_diagnostics(spark, odd_dir), history_sql.RUN_DIAGNOSTICS, odd_dir)
+    result = getattr(history, name)(spark, odd_dir)
+    assert_matches_sql(result, getattr(history_sql, name.upper()), odd_dir)

@@ -15,9 +15,11 @@ def _hard_points() -> dict[str, np.ndarray]:
     random = np.random.default_rng(7)
     tight = random.integers(-(10**9), 10**9, (9, 2)).repeat(350, axis=0)
     strays = random.integers(-HIGHEST, HIGHEST, (6, 2))
+    tight += random.normal(0, 40, tight.shape).astype(int)
+    cloud = random.normal(3000, 900, (2000, 2)).astype(int)
     return {
-        "tight groups far apart": tight + random.normal(0, 40, tight.shape).astype(int),
-        "a cloud with far strays": np.vstack([strays, random.normal(3000, 900, (2000, 2)).astype(int)]),
+        "tight groups far apart": tight,
+        "a cloud with far strays": np.vstack([strays, cloud]),
         "three locations": np.array([(0, 0)] * 50 + [(HIGHEST, 5), (HIGHEST - 1, 5)]),
     }
 
@@ -65,7 +67,7 @@ def test_a_coreset_has_the_error_of_all_points(spark, data):
 
 def test_a_summary_does_not_depend_on_partitions(spark, medium_dir):
     points = spark.read.parquet(f"{medium_dir}/points.parquet")
-    first, second = (sorted(summarise(rows, 300).collect()) for rows in (points, points.repartition(5)))
+    first, second = (sorted(summarise(points.repartition(n), 300).collect()) for n in (1, 5))
     assert first == second and 200 < len(first) <= 300
 
 
@@ -132,7 +134,8 @@ def test_the_number_of_clusters_is_rated_accurately(spark, data):
         for _ in range(10):
             centroids = brute_force.step(data.points.tolist(), centroids)
         exact = brute_force.silhouettes(data.points, data.labels(centroids)).mean()
-        assert (row.clusters, row.mean_silhouette) == (len(centroids), pytest.approx(exact, abs=0.01))
+        assert row.clusters == len(centroids)
+        assert row.mean_silhouette == pytest.approx(exact, abs=0.01)
 
 
 def test_radii_hold_their_share_of_each_cluster(spark, data):
@@ -145,7 +148,8 @@ def test_radii_hold_their_share_of_each_cluster(spark, data):
         assert n == len(own)
         for share, radius in zip((0.5, 0.9, 0.99), radii):
             assert radius in own
-            assert (own <= radius).mean() >= share - 0.002 and (own < radius).mean() <= share + 0.002
+            assert (own <= radius).mean() >= share - 0.002
+            assert (own < radius).mean() <= share + 0.002
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir", "odd_dir"])
@@ -160,7 +164,8 @@ def test_learned_vector_clusters_rival_the_given_classes(spark, request, folder)
     squares = brute_force.squares(points, brute_force.means(points, labels))
     assert (squares.argmin(axis=1) == labels).mean() >= 0.98
     class_means = brute_force.means(points[named], rows.class_name[named].to_numpy())
-    assert squares[np.arange(len(labels)), labels].sum() <= 1.1 * brute_force.error(points, class_means)
+    error = squares[np.arange(len(labels)), labels].sum()
+    assert error <= 1.1 * brute_force.error(points, class_means)
 
 
 @pytest.mark.parametrize("distinct", [3, 8])

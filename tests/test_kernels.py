@@ -10,7 +10,8 @@ from kentro.operators.blocks import decode, encode
 from tests import brute_force
 from tests.odd_tables import HIGHEST, LOWEST
 
-coordinates = st.integers(-3, 3) | st.integers(LOWEST, LOWEST + 2) | st.integers(HIGHEST - 2, HIGHEST)
+ends = st.integers(LOWEST, LOWEST + 2) | st.integers(HIGHEST - 2, HIGHEST)
+coordinates = st.integers(-3, 3) | ends
 locations = st.lists(st.tuples(coordinates, coordinates), min_size=1, max_size=12)
 
 
@@ -32,8 +33,8 @@ def test_ruling_out_centroids_changes_no_winner(ordered):
 
 
 def test_totals_do_not_wrap_beyond_64_bits():
-    points, weights = np.array([[HIGHEST, HIGHEST], [LOWEST, 0]]), np.array([10**12, 10**12])
-    totals = kernels.cluster_totals(points, weights, np.zeros((2, 1), dtype=np.int64))
+    block = np.array([[HIGHEST, HIGHEST], [LOWEST, 0], [10**12, 10**12]])
+    totals = kernels.cluster_totals(block)(np.zeros((2, 1), dtype=np.int64))
     assert totals.tolist() == [[2 * 10**12, 2 * 10**12 * HIGHEST, 10**12 * LOWEST]]
 
 

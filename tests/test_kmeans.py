@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kentro.errors import EmptyModelError, ModelTooLargeError
-from kentro.model import StopRule, numbered
+from kentro.model import Fit, StopRule, numbered
 from kentro.operators.assign import CENTROID_SCHEMA, assign_nearest
 from kentro.operators.grouped_kmeans import fit_groups
 from kentro.operators.kmeans import fit_centroids, fit_kmeans
+from kentro.operators.steps import PointSet
 from kentro.operators.update import merge_stats, partial_stats, update_centroids
 from kentro.queries import assignment, fitting, fitting_sql, scoring, scoring_sql
 from tests import brute_force
@@ -69,9 +70,9 @@ def test_fit(table, points, start, first, final, steps):
     assert _listed(moved.collect()) == first
 
 
-@pytest.mark.parametrize("locations_per_task", [1, 100])
-def test_grouped_fits_follow_the_same_rules(table, lower_limits, locations_per_task):
-    lower_limits(GROUP_FIT_LOCATIONS=locations_per_task)
+@pytest.mark.parametrize("points_per_task", [1, 100])
+def test_grouped_fits_follow_the_same_rules(table, lower_limits, points_per_task):
+    lower_limits(GROUP_FIT_POINTS=points_per_task)
     cases = {**CASES, None: CASES["two groups"]}
     points = [(name, *point) for name, case in cases.items() for point in case[0]]
     starts = [(name, *centroid) for name, case in cases.items() for centroid in numbered(case[1])]
@@ -84,14 +85,16 @@ def test_grouped_fits_follow_the_same_rules(table, lower_limits, locations_per_t
 
 
 def test_large_and_small_groups_mix(spark, odd_dir, lower_limits):
-    lower_limits(GROUP_FIT_LOCATIONS=40)
+    lower_limits(GROUP_FIT_POINTS=40)
     result = fitting.kmeans_per_dataset(spark, odd_dir)
     assert_matches_sql(result, fitting_sql.KMEANS_PER_DATASET, odd_dir)
-    assert_matches_sql(scoring.fit_label_score(spark, odd_dir), scoring_sql.FIT_LABEL_SCORE, odd_dir)
+    result = scoring.fit_label_score(spark, odd_dir)
+    assert_matches_sql(result, scoring_sql.FIT_LABEL_SCORE, odd_dir)
 
 
-def test_blocks_and_partitions_change_no_step(table, lower_limits):
-    lower_limits(BLOCK_VALUES=30, FETCHED_VALUES=0)
+@pytest.mark.parametrize("uncached_steps", [0, 5])
+def test_blocks_and_partitions_change_no_step(table, lower_limits, uncached_steps):
+    lower_limits(BLOCK_VALUES=30, FETCHED_VALUES=0, UNCACHED_STEPS=uncached_steps)
     points = _scattered(500)
     fit = fit_kmeans(table(points, XY).repartition(5), numbered(points[:7]), StopRule.exactly(5))
     assert fit.iterations == 5
@@ -100,6 +103,16 @@ def test_blocks_and_partitions_change_no_step(table, lower_limits):
         assert sum(cluster.n for cluster in step.clusters) == len(points)
 
 
+def test_a_fit_survives_the_loss_of_its_cache(spark, table):
+    points = _scattered(200)
+    fit = Fit(points[:4], StopRule.exactly(3))
+    with PointSet(table(points, XY)) as point_set:
+        point_set.finish([fit], on_step=lambda _: spark.catalog.clearCache())
+    assert [step.centroids for step in fit.steps] == [
+        brute_force.step(points, step.start) for step in fit.steps
+    ]
+
+
 def test_a_list_too_long_for_memory_is_fitted_as_a_table(table, lower_limits):
     points, start, _, final, steps = CASES["text order decides the next tie"]
     points, start = table(points, XY), table(numbered(start), CENTROID_SCHEMA)

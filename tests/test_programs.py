@@ -29,7 +29,7 @@ def kentro(spark, tmp_path, capsys):
 
 
 def _lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 def _change_times(folder: Path) -> dict[Path, int]:
@@ -62,7 +62,8 @@ def test_one_step_is_compared_with_the_start_list(kentro, tmp_path):
 
 def test_a_table_can_be_the_input(spark, table, kentro, tmp_path):
     table([(0, 0, "a"), (2, 0, "b")], "x int, y int, name string").write.parquet(f"{tmp_path}/in")
-    kentro("label", "--parquet", "--points", f"{tmp_path}/in", "--output", f"{tmp_path}/out", start="5,5")
+    folders = ("--points", f"{tmp_path}/in", "--output", f"{tmp_path}/out")
+    kentro("label", "--parquet", *folders, start="5,5")
     labels = spark.read.parquet(f"{tmp_path}/out/labels").select("name", "cx", "cy")
     assert sorted(labels.collect()) == [("a", 1, 0), ("b", 1, 0)]
 
@@ -109,7 +110,8 @@ class TestResuming:
     @pytest.fixture
     def points(self, table):
         random = Random(5)
-        return table([(random.randrange(999), random.randrange(999)) for _ in range(300)], "x int, y int")
+        rows = [(random.randrange(999), random.randrange(999)) for _ in range(300)]
+        return table(rows, "x int, y int")
 
     @pytest.fixture
     def run(self, tmp_path):
@@ -119,7 +121,9 @@ class TestResuming:
         log = StepLog(spark, run.steps_folder)
         return [log.receipt(iteration)["attempt"] for iteration in range(1, self.STEPS + 1)]
 
-    @pytest.mark.parametrize("torn", [{"part-00000": "12,"}, {"part-00000": "1,2\n", RECEIPT: '{"or'}])
+    @pytest.mark.parametrize(
+        "torn", [{"part-00000": "12,"}, {"part-00000": "1,2\n", RECEIPT: '{"or'}]
+    )
     def test_a_stopped_run_ends_like_an_unbroken_one(self, spark, points, run, tmp_path, torn):
         run_program(Run("fixed", run.output, max_steps=3), points, self.START)
         complete = _change_times(tmp_path / "steps")

@@ -17,7 +17,7 @@ CASES = {
     ),
     "copies": ([[0, 0, 3], [10]], [0.9, 0.9, 5 / 7, 1], [0.85, 0.85, 4 / 7, 0]),
     "equal means": ([[0, 4], [2], [10]], [0.8, 2 / 3, 1, 1], [-0.5, -0.5, 0, 0]),
-    "many equal means": ([[0, 4], *[[2]] * 5, [10]], [0.8, 2 / 3, *[1] * 6], [-0.5, -0.5, *[0] * 6]),
+    "five equal": ([[0, 4], *[[2]] * 5, [10]], [0.8, 2 / 3, *[1] * 6], [-0.5, -0.5, *[0] * 6]),
     "one cluster": ([[0, 2]], [1, 1], [None, None]),
     "singleton": ([[0], [10, 12]], [1, 0.9, 11 / 12], [0, 0.8, 5 / 6]),
     "misplaced": ([[0, 10], [9]], [4 / 9, -0.8, 1], [-0.1, -0.9, 0]),
@@ -70,7 +70,7 @@ def test_vectors_are_scored_without_any_broadcast(spark, odd_dir, lower_limits):
 
 def test_a_pile_of_copies_costs_no_pairs(spark):
     members = spark.range(300_000).selectExpr(
-        "0 AS clustering_id", "id % 2 AS cluster_id", "id % 2 * 10 + id % 4 div 2 * 2 AS x", "0 AS y"
+        "id % 2 AS cluster_id", "id % 2 * 10 + id % 4 div 2 * 2 AS x", "0 AS y"
     )
-    scores = silhouette(members).select("x", "silhouette").distinct().collect()
+    scores = silhouette(members, by=[]).select("x", "silhouette").distinct().collect()
     assert dict(scores) == pytest.approx({0: 10 / 11, 2: 8 / 9, 10: 8 / 9, 12: 10 / 11})

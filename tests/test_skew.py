@@ -50,8 +50,8 @@ def test_numbers_and_totals_run_across_partitions(rows, many_partitions):
 
 def test_groups_are_numbered_in_bounded_blocks(rows, lower_limits, many_partitions):
     lower_limits(TASK_ROWS=7)
-    blocks = skew.split_groups(rows, ["key"], ["value"], 7).groupBy("key", "block", "blocks").count()
-    hot = sorted(blocks.where("key = 'hot'").drop("key").collect())
+    blocks = skew.split_groups(rows, ["key"], ["value"], 7)
+    hot = sorted(blocks.where("key = 'hot'").groupBy("block", "blocks").count().collect())
     assert hot == [(block, 9, 7 if block < 8 else 4) for block in range(9)]
     expected = [(key, value, sum(k == key and v < value for k, v in ROWS)) for key, value in ROWS]
     assert_same_rows(skew.number_within(rows, ["key"], ["value"], "position").collect(), expected)

@@ -10,6 +10,7 @@ from kentro.plans.maintenance import LabelStore, SumStore
 from kentro.plans.point_store import PointStore
 from kentro.sinks.tables import KeyedTable, VersionedTable
 from kentro.sources.tables import SCHEMAS
+from tests.compare import assert_same_rows
 from tests.odd_tables import MONDAY
 
 MODEL = [(0, 0, 0), (1, 10, 0)]
@@ -22,7 +23,7 @@ def points(table):
 
 @pytest.fixture
 def deliveries(table):
-    """Two sets of changes. The second repeats one, brings an older one and changes a point again."""
+    """Two sets of changes. The second has a repeated, an outdated and a follow-up change."""
 
     def fix(number: int, point: int, x: int | None, hour: int) -> tuple:
         return number, point, x is None, x, 0, MONDAY + timedelta(hours=hour)
@@ -44,7 +45,7 @@ def test_upserts_survive_compaction_and_repeats(spark, table, tmp_path):
         rows = {None: version, version % 3: -version}
         stored.upsert(table(rows.items(), schema), version)
         expected |= rows
-        assert sorted(stored.read().collect(), key=str) == sorted(table(expected.items(), schema).collect(), key=str)
+        assert_same_rows(stored.read().collect(), list(expected.items()))
     assert dict(stored.read(as_of=1).collect()) == {None: 1, 0: 0, 1: -1}
     assert (tmp_path / "snapshots/version=2").exists()
 
@@ -99,12 +100,13 @@ def test_sums_count_each_change_once_even_after_a_crash(spark, points, deliverie
 
 
 def test_a_refused_file_can_be_delivered_again_once_fixed(spark, table, tmp_path):
-    store, schema = PointStore(spark, str(tmp_path)), "file_name string, line_no bigint, line string"
+    store, schema = PointStore(spark, str(tmp_path)), SCHEMAS["centroid_lines"]
     delivery = [("a", 0, "1,2"), ("a", 1, "1,2"), ("b", 0, "3,4"), ("b", 1, "3;4")]
     for _ in range(2):
         verdicts = store.load(table(delivery, schema))
         assert sorted(verdicts.collect()) == [("a", 2, 0, None, True), ("b", 2, 1, 1, False)]
         assert sorted(store.points().collect()) == [("a", 0, 1, 2), ("a", 1, 1, 2)]
-        assert sorted(store.refused().collect()) == [("b", 0, "3,4", None), ("b", 1, "3;4", "field_count")]
+        refused = sorted(store.refused().collect())
+        assert refused == [("b", 0, "3,4", None), ("b", 1, "3;4", "field_count")]
     store.load(table([*delivery[:3], ("b", 1, "5,6")], schema))
     assert dict(store.points().groupBy("file_name").count().collect()) == {"a": 2, "b": 2}
