@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kentro import limits
 from kentro.arrow import arrow_schema, in_groups
+from kentro.storage import measure
 
 Kernel = Callable[[np.ndarray], np.ndarray]
 
@@ -44,8 +45,8 @@ class Blocks:
     """A table cached as bounded matrices, each with one column per row of the table.
 
     A block crosses into Python as one binary value, so a pass pays nothing per row for it.
-    The cache keeps its lineage: blocks lost with an executor are computed again. Use it in a
-    ``with`` statement, which releases the cache.
+    The blocks are checkpointed, so those lost with an executor are read again and the input is
+    not. Use it in a ``with`` statement, which releases the cache.
     """
 
     def __init__(
@@ -60,19 +61,17 @@ class Blocks:
                     block = matrix[:, start : start + block_rows]
                     yield pa.record_batch({"block": [encode(block)], "size": [block.size]})
 
-        self.spark = rows.sparkSession
-        self._cached = rows.mapInArrow(pack, "block binary, size bigint").persist()
-        size = self._cached.agg(F.sum("size")).collect()[0][0] or 0
+        packed, size = measure(rows.mapInArrow(pack, "block binary, size bigint"), F.col("size"))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         self.is_empty = size == 0
-        spread = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_VALUES)
-        self._tasks = max(spread, math.ceil(size / _MOST_TASK_VALUES), 1)
-        self._blocks = self._cached.select("block").coalesce(self._tasks)
+        self._tasks = max(min(cores, size // _LEAST_TASK_VALUES), size // _MOST_TASK_VALUES, 1)
+        self._blocks = packed.select("block").coalesce(self._tasks).persist()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._cached.unpersist()
+        self._blocks.unpersist()
 
     def map(self, kernel: Callable[[np.ndarray], Sequence], schema: str) -> DataFrame:
         """The rows that ``kernel`` returns for each block, given as one array per column."""

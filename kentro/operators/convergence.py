@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from kentro.functions.geometry import as_long, distance
 from kentro.operators.nearest_join import nearest_join
-from kentro.operators.skew import join_on, number_within, top_per_group
-from kentro.storage import materialize
+from kentro.operators.skew import join_on, join_per_key, number_within, top_per_group
+from kentro.storage import materialize, measure
 
 RUN = ("run_id",)
 
@@ -24,10 +24,14 @@ def centroid_shift(previous: DataFrame, current: DataFrame, by: Sequence[str] =
 
     Lists with the same ``by`` values are compared. Without a previous list the shift is null.
     """
+    return _with_parent(previous, current, by).drop("parent")
+
+
+def _with_parent(previous: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
     points = current.withColumns({"cx": as_long("cx"), "cy": as_long("cy")})
     points = points.withColumnsRenamed({"cx": "x", "cy": "y"})
-    shifted = nearest_join(points, previous, by).withColumn("shift", distance())
-    return shifted.drop("cluster_id", "cx", "cy").withColumnsRenamed({"x": "cx", "y": "cy"})
+    shifted = nearest_join(points, previous, by).withColumn("shift", distance()).drop("cx", "cy")
+    return shifted.withColumnsRenamed({"x": "cx", "y": "cy", "cluster_id": "parent"})
 
 
 def has_converged(previous: DataFrame, current: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -69,6 +73,34 @@ def run_summary(history: DataFrame, threshold: float = 0.5, run: Sequence[str] =
     )
 
 
+def centroid_lineage(history: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
+    """Follow each centroid back through its nearest predecessors, for an id that lasts a run.
+
+    Adds ``origin_iteration`` and ``origin_ord``, where the trail starts, and the distance
+    ``travelled`` along it. A trail starts anew after a missing iteration. Every centroid jumps to
+    its ancestor's ancestor in each pass, so a run of n steps takes about log2(n) passes.
+    """
+    previous = history.withColumn("iteration", F.col("iteration") + 1)
+    is_origin = F.col("parent").isNull()
+    trail = {
+        "origin_iteration": F.when(is_origin, F.col("iteration")).otherwise(F.col("iteration") - 1),
+        "origin_ord": F.coalesce("parent", "ord"),
+        "travelled": F.coalesce("shift", F.lit(0.0)),
+        "complete": is_origin,
+    }
+    links = _with_parent(previous, history, [*run, "iteration"]).withColumns(trail)
+    links, unfinished = measure(links.drop("parent", "shift"), ~F.col("complete"))
+
+    keys = [*run, "origin_iteration", "origin_ord"]
+    jump = {name: F.col("ancestor")[name] for name in trail}
+    jump["travelled"] += F.col("travelled")
+    while unfinished:
+        ancestors = links.select(*run, "iteration", "ord", F.struct(*trail)).toDF(*keys, "ancestor")
+        jumped = join_per_key(links, ancestors, keys).withColumns(jump).drop("ancestor")
+        links, unfinished = measure(jumped, ~F.col("complete"))
+    return links.drop("complete")
+
+
 def run_diagnostics(history: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     """What the convergence test misses: lost clusters, missing iterations and cycles.
 

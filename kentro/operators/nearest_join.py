@@ -21,7 +21,7 @@ from kentro.functions.geometry import (
 )
 from kentro.functions.kernels import BOUND_SLACK, search_nearest
 from kentro.model import Centroid
-from kentro.operators.skew import by_size, join_per_key, split_groups, task_count
+from kentro.operators.skew import by_size, join_per_key, split_groups
 from kentro.storage import materialize, measure
 
 _LEVELS_PER_CUT = 3
@@ -34,7 +34,7 @@ def nearest_join(points: DataFrame, centroids: DataFrame, by: Sequence[str] = ()
     The points must have both coordinates. The labels are null where a group has no centroids.
     Bounded blocks of points meet bounded lists of centroids, so no row is made per pair.
     """
-    keys, tasks = [*by, "_square"], task_count(points.sparkSession)
+    keys = [*by, "_square"]
     placed, listed = (
         reduce(DataFrame.unionByName, parts) for parts in zip(*_in_squares(points, centroids, by))
     )
@@ -44,10 +44,10 @@ def nearest_join(points: DataFrame, centroids: DataFrame, by: Sequence[str] = ()
     gathered = [F.collect_list(side).alias(side) for side in _SIDES]
 
     both = small.drop("z").unionByName(listed, allowMissingColumns=True)
-    tiles = both.repartition(tasks, *keys).groupBy(*keys).agg(*gathered)
+    tiles = both.repartition(*keys).groupBy(*keys).agg(*gathered)
     if large is not None:
         blocks = split_groups(large, keys, ["z"], limits.TILE_ROWS)
-        blocks = blocks.repartition(tasks, *keys, "block").groupBy(*keys, "block").agg(gathered[0])
+        blocks = blocks.repartition(*keys, "block").groupBy(*keys, "block").agg(gathered[0])
         lists = listed.groupBy(*keys).agg(gathered[1])
         blocks = join_per_key(blocks, lists, keys, "left", row_weight=limits.TILE_ROWS)
         tiles = tiles.unionByName(blocks.drop("block"))

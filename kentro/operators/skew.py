@@ -30,8 +30,8 @@ def gather(rows: DataFrame, keys: Sequence[str], *fields: ColumnOrName) -> DataF
 
     The groups must be bounded, as ``by_size`` and ``split_groups`` leave them.
     """
-    spread = rows.repartition(task_count(rows.sparkSession), *keys)
-    return spread.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("rows"))
+    groups = rows.repartition(*keys).groupBy(*keys)
+    return groups.agg(F.collect_list(F.struct(*fields)).alias("rows"))
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
@@ -207,6 +207,8 @@ def top_per_group(
         return table.withColumn("place", place).where(F.col("place") <= count)
 
     spark = rows.sparkSession
-    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if not by:
+        rows = rows.orderBy(*order).limit(count)
+    elif count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = ranked(rows, F.pmod(_scatter(rows), F.lit(task_count(spark))))
     return ranked(rows).withColumn("place", F.col("place").cast("bigint"))

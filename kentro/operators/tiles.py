@@ -44,11 +44,13 @@ def reduce_tiles(
         F.struct(F.array("block", "partner").alias("tile"), F.lit("own").alias("side")),
         F.struct(F.array("partner", "block").alias("tile"), F.lit("other").alias("side")),
     )
+    tasks = task_count(rows.sparkSession)
     paired = (
         blocks.where(F.col("blocks") > 1)
+        .repartition(tasks, *by, "block")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(*by, "rows", F.inline(sides))
-        .repartition(task_count(rows.sparkSession), *by, "tile")
+        .repartition(tasks, *by, "tile")
         .groupBy(*by, "tile")
         .agg(*(_rows_of(side) for side in _SIDES))
     )

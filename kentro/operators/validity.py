@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro.arrow import Records, stack
-from kentro.functions.geometry import coordinate_sum, quotient
+from kentro.functions.geometry import coordinate_sum, distance, distance_order, quotient
 from kentro.functions.kernels import chunks, distance_chunks
 from kentro.operators.mean_distances import from_mean_distances, nearly_equal, own_mean
 from kentro.operators.members import CLUSTERING, PLANE
+from kentro.operators.nearest_join import nearest_join
 from kentro.operators.skew import join_on, join_per_key, with_group_totals
 from kentro.operators.tiles import reduce_tiles
+from kentro.operators.update import point_sums, with_mean
 from kentro.storage import materialize
 
 # Bands of distances: 0, then one per power of two up to the diagonal of the 32-bit plane.
@@ -41,6 +43,26 @@ def cluster_medoids(
     return central.groupBy(*cluster).agg(medoid).select(*cluster, "medoid.*")
 
 
+def misplaced_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
+    """The members that a k-means step would move: those strictly nearer to another cluster's mean.
+
+    Adds ``own_distance``, the ``nearest_cluster`` and its ``nearest_distance``. Means are truncated
+    as in a fit. Unlike a silhouette, this check is linear in the size of a clustering.
+    """
+    cluster = [*by, "cluster_id"]
+    means = materialize(with_mean(members.groupBy(*cluster).agg(*point_sums())))
+    own = means.select(*cluster, F.struct("cluster_id", "cx", "cy").alias("own"))
+    placed = join_per_key(members, own, cluster).drop("cluster_id")
+    compared = nearest_join(placed, means.withColumnRenamed("cluster_id", "ord"), by)
+    nearer = F.array(*distance_order()) < F.array(*distance_order(cx="own.cx", cy="own.cy"))
+    return compared.where(nearer).select(
+        *(f"own.{name}" if name == "cluster_id" else name for name in members.columns),
+        distance(cx="own.cx", cy="own.cy").alias("own_distance"),
+        F.col("cluster_id").alias("nearest_cluster"),
+        distance().alias("nearest_distance"),
+    )
+
+
 def distance_histogram(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
     """How the distances between the members of each clustering are spread.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.arrow import small_table
-from kentro.functions.geometry import squared_distance
+from kentro.functions.geometry import distance, squared_distance
 from kentro.model import Fit, StopRule, numbered
 from kentro.operators import seeding, selection, summary
 from kentro.operators.approximate import approximate_kmeans
@@ -14,11 +14,12 @@ from kentro.operators.assign import assign_nearest, located
 from kentro.operators.bisecting import bisect
 from kentro.operators.grouped_kmeans import fit_groups
 from kentro.operators.kmeans import MODEL_COLUMNS, error_trace, fit_centroids, model_table
+from kentro.operators.nearest_join import nearest_join
 from kentro.plans.model_store import ModelStore
 from kentro.sinks.files import replacing
 from kentro.sinks.text import write_model
 from kentro.sources.tables import read_table, start_list
-from kentro.storage import new_folder
+from kentro.storage import materialize, new_folder
 
 _SIZES = range(2, 11)
 
@@ -29,6 +30,14 @@ def kmeans_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_groups(points, ["dataset_id"], start_list(spark, data_dir, "k5"))
 
 
+def label_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point labelled by the model that was fitted to its own data set."""
+    points = located(read_table(spark, data_dir, "points"))
+    models = materialize(kmeans_per_dataset(spark, data_dir))
+    labels = nearest_join(points.select("point_id", "dataset_id", "x", "y"), models, ["dataset_id"])
+    return labels.withColumn("distance", distance()).drop("x", "y")
+
+
 def kmeans_best_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The outcome of four start lists. The model with the least squared error is saved."""
     starts = {name: start_list(spark, data_dir, name) for name in ("try1", "try2", "try3", "try4")}

@@ -15,11 +15,20 @@ JOIN (
 
 _PER_DATASET = f"FROM (SELECT DISTINCT dataset_id FROM pts), ({start_list('k5')})"
 
+_DATASET_FITS = fit("run", "pts", _PER_DATASET, 30, model="dataset_id", match="model = dataset_id")
+
 KMEANS_PER_DATASET = f"""
-{_POINTS}, {fit("run", "pts", _PER_DATASET, 30, model="dataset_id", match="model = dataset_id")}
+{_POINTS}, {_DATASET_FITS}
 SELECT model AS dataset_id, ord, cx, cy, n, iterations, converged FROM run_last
 """
 
+LABEL_PER_DATASET = f"""
+{_POINTS}, {_DATASET_FITS}
+SELECT point_id, dataset_id, ord AS cluster_id, cx, cy, sqrt({square()}) AS distance
+FROM pts JOIN run_last ON model = dataset_id
+QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY {square()}, ord) = 1
+"""
+
 _TRIES = "FROM start_centroids WHERE list_name IN ('try1', 'try2', 'try3', 'try4')"
 
 KMEANS_BEST_START = f"""

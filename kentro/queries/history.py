@@ -31,6 +31,11 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return convergence.run_summary(read_table(spark, data_dir, "centroid_history"))
 
 
+def centroid_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each saved centroid set out from and how far it has come, as an id across steps."""
+    return convergence.centroid_lineage(read_table(spark, data_dir, "centroid_history"))
+
+
 def run_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lost clusters, missing iterations and cycles of each saved run."""
     return convergence.run_diagnostics(read_table(spark, data_dir, "centroid_history"))

@@ -27,6 +27,25 @@ SELECT run_id, iteration AS iterations, k, max_shift, converged,
 FROM ({_VERDICTS}) QUALIFY iteration = max(iteration) OVER (PARTITION BY run_id)
 """
 
+CENTROID_LINEAGE = f"""
+WITH RECURSIVE links AS MATERIALIZED (
+    SELECT now.*, old.ord AS parent, {square("now.cx", "now.cy", "old.cx", "old.cy")} AS square
+    FROM centroid_history now
+    LEFT JOIN centroid_history old ON old.run_id = now.run_id AND old.iteration = now.iteration - 1
+    QUALIFY row_number() OVER (
+        PARTITION BY now.run_id, now.iteration, now.ord ORDER BY square, old.ord
+    ) = 1
+), trails AS (
+    SELECT *, iteration AS origin_iteration, ord AS origin_ord, 0::DOUBLE AS travelled
+    FROM links WHERE parent IS NULL
+    UNION ALL
+    SELECT now.*, origin_iteration, origin_ord, travelled + sqrt(now.square)
+    FROM links now JOIN trails old
+    ON old.run_id = now.run_id AND old.iteration = now.iteration - 1 AND old.ord = now.parent
+)
+SELECT * EXCLUDE (parent, square) REPLACE (cx::BIGINT AS cx, cy::BIGINT AS cy) FROM trails
+"""
+
 RUN_DIAGNOSTICS = """
 WITH lists AS (
     SELECT run_id, iteration, count(*) AS k, list([cx, cy] ORDER BY ord) AS centroids

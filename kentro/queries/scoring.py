@@ -57,6 +57,11 @@ def silhouette_textbook(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.textbook_silhouette(_members(spark, data_dir)).drop("x", "y")
 
 
+def misplaced_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that lie nearer to another cluster's mean than to their own."""
+    return validity.misplaced_members(_members(spark, data_dir))
+
+
 def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distances between all members of each clustering, counted in bands."""
     return validity.distance_histogram(_members(spark, data_dir))

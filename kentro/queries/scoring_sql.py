@@ -75,6 +75,20 @@ SELECT member_id, clustering_id, cluster_id, neighbour_cluster,
 FROM own LEFT JOIN nearest USING (member_id)
 """
 
+MISPLACED_MEMBERS = f"""
+WITH means AS (
+    SELECT clustering_id, cluster_id AS other, sum(x) // count(*) AS cx, sum(y) // count(*) AS cy
+    FROM ({MEMBERS}) GROUP BY clustering_id, cluster_id
+), compared AS (
+    SELECT m.*, min({square()}) FILTER (other = cluster_id) AS own, min({square()}) AS least,
+           first(other ORDER BY {square()}, other) AS nearest_cluster
+    FROM ({MEMBERS}) m JOIN means USING (clustering_id) GROUP BY ALL
+)
+SELECT member_id, clustering_id, cluster_id, x, y,
+       sqrt(own) AS own_distance, nearest_cluster, sqrt(least) AS nearest_distance
+FROM compared WHERE least < own
+"""
+
 DISTANCE_HISTOGRAM = f"""
 SELECT clustering_id, below // 2 AS at_least, below,
        count(*) FILTER (cluster_id = other_cluster) AS pairs_within,

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection
+from collections.abc import Iterable
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +14,6 @@ from kentro.sinks.files import replacing
 from kentro.streaming.job import BatchHandler, StreamJob
 
 
-class _Part(NamedTuple):
-    day: date
-    batch: int
-    folder: str
-
-
 class EventLog:
     """The distinct events of a feed, stored in ``events`` by day of ``logged_at`` and by batch.
 
@@ -54,36 +46,39 @@ class EventLog:
 
     def days(self, batch: int | None = None) -> list[date]:
         """The days that have events, in order; by default from any batch."""
-        return sorted({part.day for part in self._parts(batch)})
+        pattern = f"{self._folder}/day=*" + ("" if batch is None else f"/batch={batch}")
+        folders = storage.glob(self._job.spark, pattern)
+        return [date.fromisoformat(_value(folder, "day")) for folder in folders]
 
     def last_day_before(self, batch: int) -> date:
         """The latest day that the earlier batches reached."""
-        return max((part.day for part in self._parts() if part.batch < batch), default=date.min)
+        return next((day for day in reversed(self.days()) if self._before(day, batch)), date.min)
 
-    def read(self, days: Collection[date], batch: int | None = None) -> DataFrame:
+    def read(self, days: Iterable[date], batch: int | None = None) -> DataFrame:
         """The stored events of some days; by default from any batch."""
-        return self._read([part for day in days for part in self._parts(batch, day)])
+        return self._read(self._part(day, "*" if batch is None else batch) for day in days)
 
     def _unseen(self, batch: DataFrame, number: int) -> DataFrame:
         distinct = batch.distinct()
-        earlier = [part for part in self._parts() if part.batch < number]
-        if earlier:
-            days = {day for (day,) in batch.select(F.to_date("logged_at")).distinct().collect()}
-            earlier = [part for part in earlier if part.day in days]
+        days = batch.select(F.to_date("logged_at")).distinct().collect() if number else []
+        earlier = [folder for (day,) in days for folder in self._before(day, number)]
         if not earlier:
             return distinct
         # The batch's ids go to the stored ones, which are far more and are only scanned.
         stored, ids = self._read(earlier).select("event_id"), distinct.select("event_id")
         return distinct.join(join_per_key(stored, ids, ["event_id"], "semi"), "event_id", "anti")
 
-    def _read(self, parts: list[_Part]) -> DataFrame:
-        reader = self._job.spark.read.schema(self._feed.schema)
-        return reader.parquet(*(part.folder for part in parts))
-
-    def _parts(self, batch: int | None = None, day: date | None = None) -> list[_Part]:
-        pattern = f"{self._folder}/day={day or '*'}/batch={'*' if batch is None else batch}"
-        found = (
-            re.search(r"day=([^/]+)/batch=(\d+)$", folder)
-            for folder in storage.glob(self._job.spark, pattern)
-        )
-        return [_Part(date.fromisoformat(match[1]), int(match[2]), match.string) for match in found]
+    def _before(self, day: date, batch: int) -> list[str]:
+        folders = storage.glob(self._job.spark, self._part(day, "*"))
+        return [folder for folder in folders if int(_value(folder, "batch")) < batch]
+
+    def _part(self, day: date, batch: int | str) -> str:
+        return f"{self._folder}/day={day}/batch={batch}"
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self._job.spark.read.schema(self._feed.schema).parquet(*folders)
+
+
+def _value(folder: str, name: str) -> str:
+    """The value in the last ``name=value`` level of a path."""
+    return folder.rpartition(f"/{name}=")[2].partition("/")[0]
