@@ -20,7 +20,9 @@ BOUND_SLACK = 1 + 1e-12
 _WIDE = 6
 # Below this share of the squared lengths, a matrix product has lost digits that could matter.
 _CANCELLATION = 1e-2
+# How many parts a search cuts a run of points into, and how many points are added up at once.
 _MOST_RUNS = 24
+_RUN_LENGTH = 64
 # Shifts and masks that spread 32 bits over the even bits of a 64-bit word.
 _BIT_SPREAD = (
     (16, 0x0000FFFF0000FFFF),
@@ -153,21 +155,40 @@ def weighted(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def cluster_totals(block: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """For a block of integer x, y and weights: a function from centroids to their exact totals.
 
-    It gives one ``(n, sum_x, sum_y)`` per centroid, over the points that are nearest to it.
+    It gives one ``(n, sum_x, sum_y)`` per centroid. A centroid's region is convex, so a run of
+    points whose bounding box has all four corners in it is added at once. In Z order that leaves
+    only the points near a border to be looked at.
     """
-    points, weights = block[:2].astype(float), block[2]
-    measures = np.vstack([weights, weighted(block[:2], weights)])
+    points, weights = block[:2], block[2]
+    measures = np.vstack([weights, weighted(points, weights)])
+    if len(weights) < _RUN_LENGTH**2:
+        return lambda centroids: _add_by(nearest_positions(points, centroids), measures, centroids)
+
+    starts = np.arange(0, len(weights), _RUN_LENGTH)
+    left, bottom = np.minimum.reduceat(points, starts, axis=1)
+    right, top = np.maximum.reduceat(points, starts, axis=1)
+    corners = np.array([[left, left, right, right], [bottom, top, bottom, top]])
+    corners = corners.transpose(0, 2, 1).reshape(2, -1)
+    run_measures = np.add.reduceat(measures, starts, axis=1)
 
     def totals(centroids: np.ndarray) -> np.ndarray:
-        positions = nearest_positions(points, centroids)
-        starts = run_starts(positions)
-        sums = np.zeros((centroids.shape[1], 3), dtype=measures.dtype)
-        np.add.at(sums, positions[starts], np.add.reduceat(measures, starts, axis=1).T)
-        return sums.astype(object)
+        winners = nearest_positions(corners, centroids).reshape(-1, 4)
+        whole = (winners == winners[:, :1]).all(axis=1)
+        rest = np.flatnonzero(np.repeat(~whole, _RUN_LENGTH)[: len(weights)])
+        positions = nearest_positions(points.take(rest, axis=1), centroids)
+        at_once = _add_by(winners[whole, 0], run_measures[:, whole], centroids)
+        return at_once + _add_by(positions, measures.take(rest, axis=1), centroids)
 
     return totals
 
 
+def _add_by(positions: np.ndarray, measures: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    sums = np.zeros((len(measures), centroids.shape[1]), dtype=measures.dtype)
+    for total, measure in zip(sums, measures):
+        np.add.at(total, positions, measure)
+    return sums.T.astype(object)
+
+
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each real vector, the position of the nearest centre and the squared distance to it."""
     positions = np.empty(vectors.shape[1], dtype=np.int64)

@@ -5,6 +5,7 @@
 * real-valued centres: ``id,f1,...,fd``.
 
 Each ``*_defect`` expression names the first thing wrong with a line, or is null for a good one.
+A ``line`` may still end in the CR of a CRLF file; a ``text`` has lost it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ NOT_NUMBER = "not_number"
 # Numbers as they may be written: ASCII digits, an optional sign and no padding.
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?"
+# Numbers of up to nine digits are always in range, so one match clears nearly every good line.
+_SHORT_PAIR = r"[+-]?[0-9]{1,9}+,[+-]?[0-9]{1,9}+"
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -29,20 +32,22 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def point_coordinates(text: Column) -> tuple[Column, Column]:
+def point_coordinates(line: Column) -> tuple[Column, Column]:
     """The first two fields as bigints. They mean something only if the line has no defect."""
-    pair = F.substring_index(text, ",", 2)
+    pair = F.substring_index(line, ",", 2)
     return _int32(F.substring_index(pair, ",", 1)), _int32(F.substring_index(pair, ",", -1))
 
 
-def point_defect(text: Column) -> Column:
+def point_defect(line: Column) -> Column:
     """Trailing empty fields do not count as fields, so ``1,`` has too few."""
-    x, y = point_coordinates(text)
+    text = without_carriage_return(line)
+    x, y = point_coordinates(line)
     out_of_range = F.when(x.isNull() | y.isNull(), OUT_OF_RANGE)
-    return (
-        F.when(F.substring_index(text, ",", 2).rlike(rf"\A{INTEGER},{INTEGER}\z"), out_of_range)
+    return F.when(
+        ~line.rlike(rf"\A{_SHORT_PAIR}(,|\r?\z)"),
+        F.when(text.rlike(rf"\A{INTEGER},{INTEGER}(,|\z)"), out_of_range)
         .when(text.rlike(",[^,]"), NOT_INTEGER)
-        .otherwise(FIELD_COUNT)
+        .otherwise(FIELD_COUNT),
     )
 
 
@@ -57,17 +62,19 @@ def cluster_members(text: Column) -> Column:
     return F.transform(F.filter(tokens, lambda _, position: position > 0), member)
 
 
-def cluster_defect(text: Column) -> Column:
+def cluster_defect(line: Column) -> Column:
     """The head and trailing empty tokens are ignored, so a line without members is good."""
+    text = without_carriage_return(line)
 
     def has_member_unlike(pattern: str) -> Column:
         return _without_trailing_pipes(text).rlike(rf"\|(?!{pattern},*+(\||\z))")
 
     overflows = F.exists(cluster_members(text), lambda m: m["x"].isNull() | m["y"].isNull())
-    return (
+    return F.when(
+        has_member_unlike(_SHORT_PAIR),
         F.when(has_member_unlike("[^,|]*+,[^,|]++"), FIELD_COUNT)
         .when(has_member_unlike(f"{INTEGER},{INTEGER}"), NOT_INTEGER)
-        .when(text.rlike("[0-9]{10}") & overflows, OUT_OF_RANGE)
+        .when(overflows, OUT_OF_RANGE),
     )
 
 
@@ -79,7 +86,8 @@ def centre_values(text: Column) -> Column:
     return F.transform(_centre_fields(text), lambda value: value.try_cast("double"))
 
 
-def centre_defect(text: Column) -> Column:
+def centre_defect(line: Column) -> Column:
+    text = without_carriage_return(line)
     numeric = F.forall(_centre_fields(text), lambda value: value.rlike(rf"\A{DECIMAL}\z"))
     return (
         F.when(~text.contains(","), FIELD_COUNT)

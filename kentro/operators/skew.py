@@ -30,7 +30,7 @@ def gather(rows: DataFrame, keys: Sequence[str], *fields: ColumnOrName) -> DataF
 
     The groups must be bounded, as ``by_size`` and ``split_groups`` leave them.
     """
-    groups = rows.repartition(*keys).groupBy(*keys)
+    groups = rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
     return groups.agg(F.collect_list(F.struct(*fields)).alias("rows"))
 
 

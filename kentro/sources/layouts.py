@@ -42,7 +42,7 @@ def validate_records(lines: DataFrame, layout: str) -> DataFrame:
     """Add ``raw`` (the line less a final CR), ``reason`` (null if it is good) and ``is_valid``."""
     return (
         lines.withColumn("raw", records.without_carriage_return(F.col("line")))
-        .withColumn("reason", DEFECTS[layout](F.col("raw")))
+        .withColumn("reason", DEFECTS[layout](F.col("line")))
         .withColumn("is_valid", F.col("reason").isNull())
     )
 
@@ -50,7 +50,7 @@ def validate_records(lines: DataFrame, layout: str) -> DataFrame:
 def read_points(lines: DataFrame) -> Parsed:
     """Add ``x``, ``y`` and ``raw`` to the good lines of point files. Each bad line is rejected."""
     checked = validate_records(lines, "points")
-    x, y = records.point_coordinates(F.col("raw"))
+    x, y = records.point_coordinates(F.col("line"))
     points = checked.where("is_valid").withColumns({"x": x, "y": y})
     return Parsed(points.drop("line", "reason", "is_valid"), _bad_lines(checked))
 

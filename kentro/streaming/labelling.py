@@ -45,7 +45,7 @@ def ingest_lines(job: StreamJob, lines: DataFrame, centroids: Centroids) -> Resu
     batch stores its own counts, so the job keeps no state however many files pass through it.
     """
     file, checked = file_column(lines), validate_records(lines, "points")
-    x, y = (F.when(F.col("is_valid"), axis) for axis in point_coordinates(F.col("raw")))
+    x, y = (F.when(F.col("is_valid"), axis) for axis in point_coordinates(F.col("line")))
     labelled = with_cluster_id(checked.withColumns({"x": x, "y": y}), centroids)
     labelled = labelled.fillna(INVALID_CLUSTER, ["cluster_id"]).drop("line")
 

@@ -32,8 +32,19 @@ def test_ruling_out_centroids_changes_no_winner(ordered):
     assert (kernels.nearest_positions(points, centroids) == expected).all()
 
 
-def test_totals_do_not_wrap_beyond_64_bits():
-    block = np.array([[HIGHEST, HIGHEST], [LOWEST, 0], [10**12, 10**12]])
+@pytest.mark.parametrize("k", [1, 7, 300])
+def test_adding_whole_runs_changes_no_total(k):
+    random = np.random.default_rng(k)
+    block = np.vstack([random.integers(-80, 80, (2, 20_001)), random.integers(1, 9, 20_001)])
+    block, centroids = block[:, kernels.z_order(block[:2])], random.integers(-20, 20, (2, k)) * 4
+    winners = brute_force.squares(block[:2].T, centroids.T).argmin(axis=1)
+    expected = [np.bincount(winners, block[2] * factor, k) for factor in (1, block[0], block[1])]
+    assert (kernels.cluster_totals(block)(centroids).T == np.array(expected)).all()
+
+
+@pytest.mark.parametrize("copies", [1, 10**4])
+def test_totals_do_not_wrap_beyond_64_bits(copies):
+    block = np.repeat([[HIGHEST, HIGHEST], [LOWEST, 0], [10**12 // copies] * 2], copies, axis=1)
     totals = kernels.cluster_totals(block)(np.zeros((2, 1), dtype=np.int64))
     assert totals.tolist() == [[2 * 10**12, 2 * 10**12 * HIGHEST, 10**12 * LOWEST]]
 

@@ -1,6 +1,7 @@
 """Reading and writing real text files. All malformed lines here are made up for the tests."""
 
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pytest
@@ -11,10 +12,13 @@ from kentro.operators.assign import CENTROID_SCHEMA, assign_nearest
 from kentro.operators.members import explode_members, group_members
 from kentro.operators.vectors import Centres
 from kentro.plans.scoring import score_cluster_files, score_table
+from kentro.queries import files, files_sql
 from kentro.sinks import text
 from kentro.sources import layouts
 from kentro.sources.lines import number_lines, read_lines
 from kentro.sources.results import read_history, read_model
+from tests.compare import assert_matches_sql
+from tests.odd_tables import write_folder
 
 LINES = "file_id bigint, line_no bigint, line string"
 
@@ -52,6 +56,15 @@ def test_each_bad_line_gets_its_reason(table, layout):
     assert dict(checked.select("line", "reason").collect()) == expected
 
 
+def test_random_lines_get_the_verdicts_of_the_sql(spark, tmp_path):
+    random = Random(11)
+    pieces = ["1", "-7", "+", ",", ",", "|", "|3,4", "1,2", "2147483647", "0", " ", "\r", "x", "."]
+    lines = [(1, n, "".join(random.choices(pieces, k=random.randrange(7)))) for n in range(20_000)]
+    folder = write_folder(tmp_path, {"point_lines": lines, "cluster_lines": lines})
+    assert_matches_sql(files.validate_records(spark, folder), files_sql.VALIDATE_RECORDS, folder)
+    assert_matches_sql(files.read_points(spark, folder), files_sql.READ_POINTS, folder)
+
+
 def test_lines_keep_their_numbers_across_splits(spark, tmp_path, lower_limits):
     (tmp_path / "a.csv").write_text("".join(f"{i},0\r\n" for i in range(20_000)), newline="")
     (tmp_path / "b c.csv").write_text("\ufeff20000,0\n\n20002,0")
