@@ -117,11 +117,17 @@ def by_size(
     rows: DataFrame, by: Sequence[str], max_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups with at most ``max_rows``, and those of larger ones, if any."""
+    large = _large_groups(rows, by, max_rows)
+    if large is None:
+        return rows, None
+    sized, is_small = join_per_key(rows, large, by, "left"), F.col("_size").isNull()
+    return sized.where(is_small).drop("_size"), sized.where(~is_small).drop("_size")
+
+
+def _large_groups(rows: DataFrame, by: Sequence[str], max_rows: int) -> DataFrame | None:
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
     large, count = measure(sizes.where(F.col("_size") > max_rows), F.lit(1))
-    if not count:
-        return rows, None
-    return join_per_key(rows, large, by, "anti"), join_per_key(rows, large, by, "semi")
+    return large if count else None
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -163,10 +169,9 @@ def split_groups(
     Adds ``block`` (from 0, following ``order``) and ``blocks`` (how many the group has). Only
     the groups that are too large for one block are sorted.
     """
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
-    large, large_rows = measure(sizes.where(F.col("_size") > max_rows), F.col("_size"))
+    large = _large_groups(rows, by, max_rows)
     one_block = {"block": F.lit(0).cast("bigint"), "blocks": F.lit(1).cast("bigint")}
-    if not large_rows:
+    if large is None:
         return rows.withColumns(one_block)
 
     sized = join_per_key(rows, running_total(large, by, "_size", "_first"), by, "left")

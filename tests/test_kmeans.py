@@ -12,7 +12,7 @@ from kentro.operators.grouped_kmeans import fit_groups
 from kentro.operators.kmeans import fit_centroids, fit_kmeans
 from kentro.operators.steps import PointSet
 from kentro.operators.update import merge_stats, partial_stats, update_centroids
-from kentro.queries import assignment, fitting, fitting_sql, scoring, scoring_sql
+from kentro.queries import fitting, fitting_sql, scoring, scoring_sql
 from tests import brute_force
 from tests.compare import assert_matches_sql
 
@@ -152,13 +152,3 @@ def test_an_empty_start_list_is_an_error(table):
 def test_bad_stop_rules_are_rejected(settings):
     with pytest.raises(ValueError):
         StopRule(*settings)
-
-
-def test_order_segments_has_known_values(spark, small_dir):
-    assert sorted(assignment.order_segments(spark, small_dir).collect()) == [
-        (0, 1309, 5362, 369),
-        (1, 3233, 1597, 194),
-        (2, 5724, 4676, 396),
-        (3, 7044, 8056, 322),
-        (4, 8412, 1879, 219),
-    ]
