@@ -106,6 +106,10 @@ def bisect(points: DataFrame, clusters: int, tolerance: float = 0.005) -> Tree:
 def _split(point_set: PointSet, tree: Tree, path: str, tolerance: float) -> tuple[Cut, list[Node]]:
     cut = tree.nodes[path].principal_cut()
     halves, _ = _measure(point_set, tree, path, cut, cut)
+    if not halves[1].n:
+        # The centre of a huge pile and a few neighbours can equal the pile's location as a double.
+        cut = Cut(cut.x, cut.y, -cut.dx, -cut.dy)
+        halves, _ = _measure(point_set, tree, path, cut, cut)
     for _ in range(_MAX_STEPS):
         (x0, y0), (x1, y1) = (half.centre for half in halves)
         midway = Cut((x0 + x1) / 2, (y0 + y1) / 2, x1 - x0, y1 - y0)

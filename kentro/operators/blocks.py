@@ -115,8 +115,8 @@ def add_up(
         for (sums,) in partials.collect():
             total += np.array(list(map(number, sums)), dtype)
     else:
-        merged = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"))
-        for position, value in merged.collect():
+        entries = partials.select(F.posexplode("sums")).where(F.col("col") != 0)
+        for position, value in entries.groupBy("pos").agg(F.sum("col")).collect():
             total[position] = number(value)
     return total.reshape(shape)
 

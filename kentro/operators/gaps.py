@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro import limits
-from kentro.arrow import Records, stack
-from kentro.functions.geometry import bit_length, bounding_box, distance, distance_order
+from kentro.arrow import Records, map_lists, stack
+from kentro.functions.geometry import bit_length, distance, distance_order
 from kentro.functions.kernels import BOUND_SLACK, distance_chunks, search_nearest
+from kentro.model import Location
 from kentro.operators.members import CLUSTERING, PLANE
 from kentro.operators.nearest_join import nearest_join
-from kentro.operators.skew import by_size, join_on, join_per_key, number_within, with_group_totals
+from kentro.operators.skew import (
+    by_size,
+    gather,
+    join_on,
+    join_per_key,
+    number_within,
+    split_groups,
+    with_group_totals,
+)
 from kentro.operators.tiles import reduce_tiles
 from kentro.storage import materialize
 
@@ -44,15 +53,34 @@ def cluster_gaps(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFram
 
 
 def _diameters(sites: DataFrame, cluster: Sequence[str]) -> DataFrame:
-    """A diameter is at least the longer side of the cluster's box, which rules out inner sites."""
-    boxed = join_per_key(sites, sites.groupBy(*cluster).agg(*bounding_box()), cluster)
-    sides = [F.col(f"max_{a}") - F.col(f"min_{a}") for a in PLANE]
-    reach = [F.greatest(F.col(f"max_{a}") - F.col(a), F.col(a) - F.col(f"min_{a}")) for a in PLANE]
-    outer = boxed.where(F.hypot(*reach) >= F.greatest(*sides)).select(*sites.columns)
-    widths = reduce_tiles(outer, cluster, PLANE, PLANE, _widest, "diameter double")
+    """A diameter ends at corners of the convex hull, so large clusters keep only these."""
+    ends, large = by_size(sites, cluster, limits.TILE_ROWS)
+    if large is not None:
+        blocks = split_groups(large, cluster, PLANE, limits.TILE_ROWS)
+        blocks = gather(blocks, [*cluster, "block"], *PLANE)
+        corners = map_lists(blocks, cluster, ["rows"], _hull, "x bigint, y bigint")
+        ends = ends.unionByName(materialize(corners))
+    widths = reduce_tiles(ends, cluster, PLANE, PLANE, _widest, "diameter double")
     return widths.groupBy(*cluster).agg(F.max("diameter").alias("diameter"))
 
 
+def _hull(sites: Records) -> Iterator[Sequence]:
+    """The corners of the convex hull by Andrew's monotone chain, in exact integers."""
+    points, corners = sorted(zip(sites["x"].tolist(), sites["y"].tolist())), set()
+    for sweep in (points, reversed(points)):
+        chain = []
+        for point in sweep:
+            while len(chain) > 1 and not _turns_left(chain[-2], chain[-1], point):
+                chain.pop()
+            chain.append(point)
+        corners.update(chain)
+    yield list(zip(*corners))
+
+
+def _turns_left(a: Location, b: Location, c: Location) -> bool:
+    return (b[0] - a[0]) * (c[1] - a[1]) > (b[1] - a[1]) * (c[0] - a[0])
+
+
 def _widest(sites: Records, others: Records) -> Iterator[Sequence]:
     parts = distance_chunks(stack(sites, PLANE, float), stack(others, PLANE, float))
     yield ([max(distances.max() for _, distances in parts)],)

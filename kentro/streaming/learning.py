@@ -156,13 +156,14 @@ def _labels(events: DataFrame, version: ModelVersion) -> DataFrame:
 def _drift(events: DataFrame, version: ModelVersion) -> float:
     """The share of the squared error that moving each centroid to its mean would remove.
 
-    Fitting k means to n events removes about k / n by chance alone, which is taken off.
+    With k means of n events, chance alone accounts for about k / n on this day and as much on the
+    day that the model was fitted to. That is taken off.
     """
     n, dx, dy = F.count("*"), F.avg(F.col("x") - F.col("cx")), F.avg(F.col("y") - F.col("cy"))
     clusters = assign_nearest(events, version.centroids).groupBy("cluster_id")
     rows = clusters.agg(n, n * (dx * dx + dy * dy), F.sum(squared_distance())).collect()
     _, count, removable, error = map(sum, zip(*sorted(rows)))
-    return removable / error - len(rows) / count if error else 0.0
+    return removable / error - 2 * len(rows) / count if error else 0.0
 
 
 def _refitted(events: DataFrame, version: ModelVersion, rule: StopRule) -> list[Centroid]:

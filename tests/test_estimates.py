@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kentro.operators.auto_cluster import learn_centres
+from kentro.operators.bisecting import bisect
 from kentro.operators.summary import summarise
 from kentro.queries import assignment, fitting, scoring, vectors
 from tests import brute_force
@@ -117,6 +118,13 @@ def test_bisecting_splits_the_worst_cluster_into_stable_halves(spark, data, tmp_
         assert [node.cx, node.cy] == pytest.approx(under(node.path).mean(axis=0))
 
 
+@pytest.mark.parametrize("side", [-1, 1])
+def test_bisecting_parts_one_point_from_a_huge_pile_beside_it(spark, side):
+    points = spark.range(20_000_000).selectExpr(f"{HIGHEST - 1} + if(id = 0, {side}, 0) x", "0 y")
+    tree = bisect(points, 8)
+    assert sorted(node.n for node in tree.nodes.values()) == [1, 19_999_999, 20_000_000]
+
+
 def test_estimated_silhouettes_are_close_to_exact_ones(spark, data):
     table = np.array(sorted(scoring.silhouette_approx(spark, data.folder).collect()))
     labels = data.labels(data.start)

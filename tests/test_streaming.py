@@ -121,4 +121,4 @@ def test_a_running_stream_switches_models_when_a_cluster_drifts(spark, tmp_path,
     assert moving == [(0, 4, 9000)] * 3 + [(1, 4, 8000)] * 2
     (saved,) = spark.read.parquet(f"{tmp_path}/out/models").collect()
     assert saved.centroids == [(4, 8000, 0), *start[1:]]
-    assert saved.drift == pytest.approx(3_000_000 / 3_000_004 - 2 / 6)
+    assert saved.drift == pytest.approx(3_000_000 / 3_000_004 - 2 * 2 / 6)
