@@ -127,18 +127,18 @@ def run_program(run: Run, points: DataFrame, start: Centroids) -> Outcome:
 
 def _execute(run: Run, fit: Fit, points: DataFrame, stepper: Stepper, began: float) -> Outcome:
     spark, report = points.sparkSession, f"{run.output}/report.json"
-    # The exact totals of the first step serve as the fingerprint of the input.
-    steps, input_id = StepLog(spark, run.steps_folder), stepper.steps_from([fit.start])[0].clusters
+    steps = StepLog(spark, run.steps_folder)
 
     def outcome() -> Outcome:
         return Outcome(run.program, points, fit, time.monotonic() - began)
 
-    attempt = 1 + (steps.restore(fit, input_id) if run.resume else 0)
+    last_attempt = steps.restore(fit, *stepper.steps_from([fit.start])) if run.resume else 0
     if fit.finished and _is_reported(spark, report, outcome()):
         return outcome()
 
     storage.write_json(spark, report, {"program": run.program})
-    stepper.finish([fit], lambda fit: steps.save(fit, input_id, attempt))
+    with steps.saving(last_attempt + 1) as save:
+        stepper.finish([fit], on_step=save)
     write_model(spark, fit.centroids, f"{run.output}/centroids")
     if run.program == "label":
         _write_labels(outcome().labels(), f"{run.output}/labels")

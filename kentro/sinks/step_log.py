@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +21,9 @@ RECEIPT = "_step.json"
 class StepLog:
     """One ``iteration=N`` folder per step, with its list as ``cx,cy`` lines and then a receipt.
 
-    The receipt is written last and ties the step to the input and to the list that it started
-    from. A half-written step, or one left by a run on other data, is thus never continued from.
+    The receipt is written last. It ties the step to the list that it started from, and to the
+    input by the exact totals of the run's first step. A half-written step, or one left by a run on
+    other data, is thus never continued from.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -29,23 +32,16 @@ class StepLog:
     def step_folder(self, iteration: int) -> str:
         return f"{self.folder}/iteration={iteration}"
 
-    def save(self, fit: Fit, input_id: Sequence, attempt: int) -> None:
-        """Save the latest step of a fit, replacing whatever its folder held."""
-        step, folder = fit.steps[-1], self.step_folder(fit.iterations)
-        write_model(self.spark, step.centroids, folder)
-        receipt = {
-            "origin": _origin(input_id, step.start),
-            "attempt": attempt,
-            "clusters": step.clusters,
-        }
-        storage.write_json(self.spark, f"{folder}/{RECEIPT}", receipt)
+    def receipt(self, iteration: int) -> dict | None:
+        """A step's receipt, or None if it is missing or was cut off."""
+        return storage.read_json(self.spark, f"{self.step_folder(iteration)}/{RECEIPT}")
 
-    def restore(self, fit: Fit, input_id: Sequence) -> int:
+    def restore(self, fit: Fit, first: Step) -> int:
         """Give a fit the complete steps saved for it. Returns the last one's attempt, or 0."""
         attempt = 0
         while not fit.finished:
             receipt = self.receipt(fit.iterations + 1)
-            if receipt is None or receipt["origin"] != _origin(input_id, fit.centroids):
+            if receipt is None or receipt["origin"] != _origin(first, fit.centroids):
                 break
             step = Step(fit.centroids, tuple(Cluster(*totals) for totals in receipt["clusters"]))
             saved = read_small_text(self.spark, self.step_folder(fit.iterations + 1))
@@ -55,10 +51,33 @@ class StepLog:
             attempt = receipt["attempt"]
         return attempt
 
-    def receipt(self, iteration: int) -> dict | None:
-        """A step's receipt, or None if it is missing or was cut off."""
-        return storage.read_json(self.spark, f"{self.step_folder(iteration)}/{RECEIPT}")
+    @contextmanager
+    def saving(self, attempt: int) -> Iterator[Callable[[Fit], None]]:
+        """Gives a function that saves a fit's latest step, replacing whatever its folder held.
+
+        Each step is written while the next is computed. A failed write raises one step later.
+        """
+        writing: list[Future] = []
+
+        def wait() -> None:
+            while writing:
+                writing.pop().result()
+
+        def save(fit: Fit) -> None:
+            wait()
+            writing.append(writer.submit(self._write, tuple(fit.steps), attempt))
+
+        with ThreadPoolExecutor(max_workers=1) as writer:
+            yield save
+            wait()
+
+    def _write(self, steps: tuple[Step, ...], attempt: int) -> None:
+        step, folder = steps[-1], self.step_folder(len(steps))
+        write_model(self.spark, step.centroids, folder)
+        origin = _origin(steps[0], step.start)
+        receipt = {"origin": origin, "attempt": attempt, "clusters": step.clusters}
+        storage.write_json(self.spark, f"{folder}/{RECEIPT}", receipt)
 
 
-def _origin(input_id: Sequence, start: CentroidList) -> str:
-    return hashlib.sha256(json.dumps([input_id, start]).encode()).hexdigest()
+def _origin(first: Step, start: CentroidList) -> str:
+    return hashlib.sha256(json.dumps([first.clusters, start]).encode()).hexdigest()

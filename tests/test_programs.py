@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from kentro.cli import main
+from kentro.errors import OutputExistsError
 from kentro.model import StopRule, numbered
 from kentro.operators.kmeans import fit_kmeans
 from kentro.plans.programs import Run, run_program
@@ -141,6 +142,14 @@ class TestResuming:
             for centroid in numbered(step.centroids)
         ]
 
+    @pytest.mark.parametrize("blocked", [2, STEPS])
+    def test_a_step_that_cannot_be_saved_fails_the_run(self, points, run, tmp_path, blocked):
+        (tmp_path / f"steps/iteration={blocked}/notes").mkdir(parents=True)
+        with pytest.raises(OutputExistsError):
+            run_program(run, points, self.START)
+        assert len(list((tmp_path / "steps").iterdir())) == blocked
+        assert not (tmp_path / "centroids").exists()
+
     def test_restarting_a_finished_run_changes_nothing(self, points, run, tmp_path):
         first = run_program(run, points, self.START)
         before = _change_times(tmp_path)
