@@ -88,15 +88,16 @@ def _tiled_means(
             yield own["site"][rows], *measures
 
     schema = "site bigint, other_cluster bigint, own boolean, total double, size bigint"
-    return (
+    means = (
         reduce_tiles(sites, by, ["cluster_id"], ["site", *fields], kernel, schema)
         .repartition("site")
         .groupBy("site", "other_cluster", "own")
         .agg((F.sum("total") / F.sum("size")).alias("mean_distance"), F.sum("size").alias("size"))
-        .groupBy("site", *(["other_cluster"] if every_cluster else []))
-        .agg(F.collect_list(F.struct(*_MEAN_FIELDS)).alias("means"))
-        .select("site", "means")
     )
+    entry = F.struct(*_MEAN_FIELDS)
+    if every_cluster:
+        return means.select("site", F.array(entry).alias("means"))
+    return means.groupBy("site").agg(F.collect_list(entry).alias("means"))
 
 
 def _distance_sums(

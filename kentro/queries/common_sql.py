@@ -116,21 +116,25 @@ def fit(
     """
     return f"""
     {name}(model, iteration, ord, cx, cy, n, sum_x, sum_y, old_ord, converged) AS (
-        SELECT {model}, 0::BIGINT, ord, cx::BIGINT, cy::BIGINT,
-               0::BIGINT, 0::BIGINT, 0::BIGINT, ord, false
-        FROM ({start})
+        SELECT model, 0::BIGINT, row_number() OVER (PARTITION BY model ORDER BY ord) - 1,
+               cx::BIGINT, cy::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, NULL::BIGINT, false
+        FROM (SELECT {model} AS model, ord, cx, cy FROM ({start}))
         UNION ALL (
             WITH old AS (
                 SELECT * FROM {name} WHERE iteration < {max_steps}
                 AND NOT ({stop_early} AND iteration >= 2 AND converged)
             ), won AS (
-                SELECT old.*, x, y FROM {points} JOIN old ON {match}
-                QUALIFY rank() OVER (PARTITION BY model, x, y ORDER BY {square()}, ord) = 1
+                SELECT model, p.*, arg_min(ord, ({square()} << 32) + ord) AS ord
+                FROM (SELECT *, count(*) AS copies FROM {points} GROUP BY ALL) p
+                JOIN old ON {match} GROUP BY ALL
+            ), summed AS (
+                SELECT model, ord, sum(copies) AS n,
+                       sum(x * copies) AS sum_x, sum(y * copies) AS sum_y
+                FROM won GROUP BY model, ord
             ), moved AS (
-                SELECT model, iteration, ord AS old_ord, cx || ',' || cy AS old_text, count(*) AS n,
-                       sum(x) AS sum_x, sum(y) AS sum_y,
-                       sum(x) // count(*) AS x, sum(y) // count(*) AS y
-                FROM won GROUP BY model, iteration, ord, cx, cy
+                SELECT s.* RENAME (ord AS old_ord), iteration, cx || ',' || cy AS old_text,
+                       s.sum_x // s.n AS x, s.sum_y // s.n AS y
+                FROM summed s JOIN old USING (model, ord)
             ), tested AS (
                 SELECT moved.*, min(sqrt({square()})) AS shift
                 FROM moved JOIN old USING (model) GROUP BY ALL
