@@ -13,7 +13,7 @@ from kentro.arrow import Records, map_lists, stack
 from kentro.functions.geometry import bit_length, distance, distance_order
 from kentro.functions.kernels import BOUND_SLACK, distance_chunks, search_nearest
 from kentro.model import Location
-from kentro.operators.members import CLUSTERING, PLANE
+from kentro.operators.members import CLUSTERING, PLANE, per_clustering
 from kentro.operators.nearest_join import nearest_join
 from kentro.operators.skew import (
     by_size,
@@ -32,6 +32,7 @@ _SITE = ("cluster_id", *PLANE)
 _NEIGHBOURS = "own bigint, x bigint, y bigint, cluster_id bigint, cx bigint, cy bigint"
 
 
+@per_clustering
 def cluster_gaps(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
     """Per cluster: ``diameter``, the ``gap`` to its ``nearest_cluster``, and the ``dunn`` index.
 

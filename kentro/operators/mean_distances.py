@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kentro import limits
 from kentro.arrow import Records, extend_rows, stack
 from kentro.functions.kernels import chunks, distance_chunks, run_starts
+from kentro.operators.members import per_clustering
 from kentro.operators.skew import by_size, gather, join_per_key
 from kentro.operators.tiles import reduce_tiles
 from kentro.storage import materialize
@@ -38,6 +39,7 @@ def own_mean() -> Column:
     return F.filter("means", lambda mean: mean["own"])[0]
 
 
+@per_clustering
 def from_mean_distances(
     members: DataFrame,
     by: Sequence[str],
@@ -51,26 +53,25 @@ def from_mean_distances(
     Each entry has an ``other_cluster``, whether it is the member's ``own``, the ``mean_distance``
     to it and its ``size``. The array holds the own cluster and the few that can be the nearest
     other one. With ``every_cluster`` none is left out, but they may come in several arrays.
-    ``coordinates`` are numeric columns or one array column. No ``by`` means one clustering.
+    ``coordinates`` are numeric columns or one array column.
     """
-    keys = list(by) or ["_clustering"]
-    extra = {"_weight": F.col(weight) if weight else F.lit(1), "_clustering": F.lit(True)}
-    small, large = by_size(members.withColumns(extra), keys, limits.TILE_ROWS)
+    weighted = members.withColumn("_weight", F.col(weight) if weight else F.lit(1))
+    small, large = by_size(weighted, by, limits.TILE_ROWS)
     sums = partial(_distance_sums, coordinates=coordinates, every_cluster=every_cluster)
     fields = ["cluster_id", "_weight", *coordinates]
 
-    blocks = gather(small, keys, "*")
+    blocks = gather(small, by, "*")
     measured = extend_rows(blocks, ["rows"], fields, partial(_whole_means, sums), _MEANS)
     result = derive(measured).drop("means")
 
     if large is not None:
-        place = list(dict.fromkeys([*keys, "cluster_id", *coordinates]))
+        place = list(dict.fromkeys([*by, "cluster_id", *coordinates]))
         sites = large.groupBy(*place).agg(F.sum("_weight").alias("_weight"))
         sites = materialize(sites.withColumn("site", F.monotonically_increasing_id()))
-        per_site = derive(_tiled_means(sites, keys, fields, sums, every_cluster)).drop("means")
+        per_site = derive(_tiled_means(sites, by, fields, sums, every_cluster)).drop("means")
         per_place = sites.join(per_site, "site").drop("site", "_weight")
         result = result.unionByName(join_per_key(large, per_place, place))
-    return result.drop(*extra)
+    return result.drop("_weight")
 
 
 def _whole_means(sums: Callable, members: Records) -> Iterator[Sequence]:

@@ -1,12 +1,13 @@
 """Labelled points in their two shapes: one row each, or one list per cluster.
 
-A member is a row with a ``cluster_id`` and a location. The ``by`` columns name the clustering that
-it belongs to, and each clustering stands alone.
+A member is a row with an integer ``cluster_id`` and a location, none of them null. The ``by``
+columns name the clustering that it belongs to, and each clustering stands alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,19 @@ def labelled(rows: DataFrame) -> DataFrame:
     return located(rows).where(F.col("cluster_id").isNotNull())
 
 
+def per_clustering(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets an operator of ``(members, by, ...)`` take an empty ``by`` for a single clustering."""
+
+    @wraps(operator)
+    def run(members: DataFrame, by: Sequence[str] = CLUSTERING, *args, **kwargs) -> DataFrame:
+        if by:
+            return operator(members, by, *args, **kwargs)
+        keyed = members.withColumn("_clustering", F.lit(0))
+        return operator(keyed, ["_clustering"], *args, **kwargs).drop("_clustering")
+
+    return run
+
+
 def explode_members(cluster_lists: DataFrame) -> DataFrame:
     """One row per entry of ``members``, with its position ``pos`` from 0, ``x`` and ``y``."""
     entries = cluster_lists.select("*", F.posexplode("members").alias("pos", "member"))

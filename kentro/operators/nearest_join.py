@@ -35,6 +35,7 @@ def nearest_join(points: DataFrame, centroids: DataFrame, by: Sequence[str] = ()
     Bounded blocks of points meet bounded lists of centroids, so no row is made per pair.
     """
     keys, tasks = [*by, "_square"], task_count(points.sparkSession)
+    points = points.drop("cluster_id", "cx", "cy")
     placed, listed = (
         reduce(DataFrame.unionByName, parts) for parts in zip(*_in_squares(points, centroids, by))
     )

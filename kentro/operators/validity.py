@@ -12,7 +12,7 @@ from kentro.arrow import Records, stack
 from kentro.functions.geometry import coordinate_sum, distance, distance_order, quotient
 from kentro.functions.kernels import chunks, distance_chunks
 from kentro.operators.mean_distances import from_mean_distances, nearly_equal, own_mean
-from kentro.operators.members import CLUSTERING, PLANE
+from kentro.operators.members import CLUSTERING, PLANE, per_clustering
 from kentro.operators.nearest_join import nearest_join
 from kentro.operators.skew import join_on, join_per_key, with_group_totals
 from kentro.operators.tiles import reduce_tiles
@@ -43,6 +43,7 @@ def cluster_medoids(
     return central.groupBy(*cluster).agg(medoid).select(*cluster, "medoid.*")
 
 
+@per_clustering
 def misplaced_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
     """The members that a k-means step would move: those strictly nearer to another cluster's mean.
 
@@ -63,6 +64,7 @@ def misplaced_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> Dat
     )
 
 
+@per_clustering
 def distance_histogram(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
     """How the distances between the members of each clustering are spread.
 
@@ -97,6 +99,7 @@ def _band_counts(sites: Records, others: Records) -> Iterator[Sequence]:
     yield (bands, *counts[bands].T)
 
 
+@per_clustering
 def validity_indices(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
     """Per clustering: ``n``, ``k``, ``wss``, ``calinski_harabasz`` and ``davies_bouldin``.
 

@@ -47,6 +47,14 @@ def test_a_join_keeps_groups_apart_and_other_columns_intact(table):
     assert {row[0]: row for row in joined.collect()} == {r[0]: r + c for r, c in zip(rows, labels)}
 
 
+@pytest.mark.parametrize("form", ["expression", "join"])
+def test_earlier_labels_are_replaced(table, lower_limits, form):
+    lower_limits(**FORMS[form])
+    labelled = assign_nearest(table([(8, 8)], "x int, y int"), [(0, 0, 0)])
+    centroids = table(numbered(((0, 0), (9, 9), (20, 20))), CENTROID_SCHEMA)
+    assert assign_nearest(labelled, centroids).collect() == [(8, 8, 1, 9, 9)]
+
+
 def test_rows_without_a_location_can_be_kept(table, lower_limits):
     lower_limits(INLINE_CENTROIDS=0)
     labels = with_cluster_id(table([(None, 1), (8, 8)], "x int, y int"), [(3, 0, 0), (5, 9, 9)])

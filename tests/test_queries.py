@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,23 +21,37 @@ def _jobs():
 
 
 JOBS = list(_jobs())
-EXACT_JOBS = [job for job in JOBS if job.values[1]]
 
+# The jobs without SQL are checked elsewhere; here they only have to cope with empty tables.
+CASES = [
+    pytest.param((*job.values, folder), id=f"{job.id}-{folder}")
+    for folder in ("small_dir", "odd_dir", "empty_dir")
+    for job in JOBS
+    if job.values[1] or folder == "empty_dir"
+]
 
-@pytest.mark.parametrize(("job", "sql"), EXACT_JOBS)
-def test_matches_sql_on_ordinary_data(spark, small_dir, job, sql):
-    assert_matches_sql(job(spark, small_dir), sql, small_dir)
 
-
-@pytest.mark.parametrize(("job", "sql"), EXACT_JOBS)
-def test_matches_sql_on_awkward_data(spark, odd_dir, job, sql):
-    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
-
-
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_runs_on_empty_tables(spark, empty_dir, job, sql):
-    result = job(spark, empty_dir)
+def _check(spark, job, sql: str | None, data_dir: str) -> None:
+    result = job(spark, data_dir)
     if sql:
-        assert_matches_sql(result, sql, empty_dir)
+        assert_matches_sql(result, sql, data_dir)
     else:
         assert result.isEmpty()
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Starts the selected cases a few at a time, as each spends most of its time waiting."""
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
+    cases = [item.callspec.params["case"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        case: pool.submit(_check, spark, *case[:2], request.getfixturevalue(case[2]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_job_matches_its_sql(checks, case):
+    checks[case].result()

@@ -2,9 +2,11 @@
 
 import pytest
 
-from kentro.operators.silhouette import silhouette, textbook_silhouette
+from kentro.operators.gaps import cluster_gaps
+from kentro.operators.silhouette import silhouette, silhouette_summary, textbook_silhouette
+from kentro.operators.validity import misplaced_members, validity_indices
 from kentro.queries import scoring, scoring_sql, vectors, vectors_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 MEMBERS = "member_id bigint, clustering_id string, cluster_id bigint, x int, y int"
 
@@ -68,6 +70,15 @@ def test_vectors_are_scored_without_any_broadcast(spark, odd_dir, lower_limits):
     assert_matches_sql(result, vectors_sql.VECTOR_SILHOUETTE, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "measure", [silhouette_summary, cluster_gaps, misplaced_members, validity_indices]
+)
+def test_a_single_clustering_needs_no_key(table, measure):
+    members = table([(1, "a", 0, 0, 0), (2, "a", 0, 10, 0), (3, "a", 1, 9, 0)], MEMBERS)
+    expected = measure(members).drop("clustering_id").collect()
+    assert_same_rows(measure(members.drop("clustering_id"), by=[]).collect(), expected)
+
+
 def test_a_pile_of_copies_costs_no_pairs(spark):
     members = spark.range(300_000).selectExpr(
         "id % 2 AS cluster_id", "id % 2 * 10 + id % 4 div 2 * 2 AS x", "0 AS y"
