@@ -95,7 +95,7 @@ def refit_on_drift(
     job: StreamJob,
     feed: DataFrame,
     start: Centroids,
-    max_drift: float = 0.02,
+    max_drift: float = 0.01,
     rule: StopRule = StopRule(max_steps=10, threshold=10),
 ) -> Result:
     """Label a stream into ``labels``, and switch to a refitted model whenever the data drifts.
