@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from kentro.functions.geometry import has_location
 from kentro.operators.assign import Centroids, assign_nearest
+from kentro.overlap import meanwhile
 from kentro.sinks.files import quarantine
 from kentro.sinks.text import write_assignments
 from kentro.sources.layouts import Parsed, read_points, read_start_list
@@ -20,6 +24,16 @@ def screened(parsed: Parsed, folder: str, strict: bool = False) -> DataFrame:
     return parsed.rows
 
 
+@contextmanager
+def screening(parsed: Parsed, folder: str, strict: bool = False) -> Iterator[DataFrame]:
+    """``screened`` for a ``with`` statement, whose body runs while the quarantine is written."""
+    if strict:
+        yield parsed.strictly()
+    else:
+        with meanwhile(parsed.rows.sparkSession, lambda: quarantine(parsed.rejected, folder)):
+            yield parsed.rows
+
+
 def label_table(rows: DataFrame, centroids: Centroids, quarantine_folder: str) -> DataFrame:
     """Label the rows that have a location. The others are counted and set aside."""
     quarantine(rows.where(~has_location()), quarantine_folder)
@@ -30,7 +44,9 @@ def label_files(
     point_lines: DataFrame, centroid_lines: DataFrame, output: str, strict: bool = False
 ) -> None:
     """Write each valid line with its centroid to ``labels``, and the others to ``quarantine``."""
-    centroids = screened(read_start_list(centroid_lines), f"{output}/quarantine/centroids", strict)
-    points = screened(read_points(point_lines), f"{output}/quarantine/points", strict)
-    order = [file_column(points), "line_no"]
-    write_assignments(assign_nearest(points, centroids), f"{output}/labels", order)
+    aside, order = f"{output}/quarantine", [file_column(point_lines), "line_no"]
+    with (
+        screening(read_start_list(centroid_lines), f"{aside}/centroids", strict) as centroids,
+        screening(read_points(point_lines), f"{aside}/points", strict) as points,
+    ):
+        write_assignments(assign_nearest(points, centroids), f"{output}/labels", order)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.operators.skew import join_per_key
+from kentro.overlap import meanwhile
 from kentro.sinks.tables import VersionedTable
 from kentro.sources.layouts import read_points, validate_records
 from kentro.sources.lines import file_column
@@ -51,8 +52,9 @@ class PointStore:
         if not new.isEmpty():
             version = max(loads, default=-1) + 1
             fresh = join_per_key(lines, new.select(file, "accepted"), [file])
-            self._points.write(read_points(fresh.where("accepted")).rows, version)
-            self._refused.write(validate_records(fresh.where("not accepted"), "points"), version)
+            refused = validate_records(fresh.where("not accepted"), "points")
+            with meanwhile(lines.sparkSession, lambda: self._refused.write(refused, version)):
+                self._points.write(read_points(fresh.where("accepted")).rows, version)
             self._ledger.write(new, version)
         return verdicts.drop("checksum")
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from kentro.model import Fit, StopRule, numbered
 from kentro.operators.assign import Centroids, assign_nearest
 from kentro.operators.kmeans import new_fit
 from kentro.operators.steps import Stepper, stepper_for
-from kentro.plans.labelling import screened
+from kentro.plans.labelling import screening
 from kentro.sinks.files import replacing
 from kentro.sinks.step_log import StepLog
 from kentro.sinks.text import write_assignments, write_model
@@ -99,13 +100,16 @@ def run_on_lines(
 ) -> Outcome:
     """Run a program on point files and a centroid file, given as line tables.
 
-    Invalid lines are quarantined. With ``strict`` the first one fails the job instead.
+    Invalid lines are quarantined while the first step is computed, and before any step is saved.
+    With ``strict`` the first one fails the job instead.
     """
-    began, quarantine = time.monotonic(), f"{run.output}/quarantine"
-    start = screened(read_start_list(start_lines), f"{quarantine}/centroids", strict)
-    fit = new_fit(start, run.rule())
-    points = screened(read_points(point_lines), f"{quarantine}/points", strict)
-    with stepper_for(points, [fit]) as stepper:
+    began, aside = time.monotonic(), f"{run.output}/quarantine"
+    with ExitStack() as caches:
+        with screening(read_start_list(start_lines), f"{aside}/centroids", strict) as start:
+            fit = new_fit(start, run.rule())
+            with screening(read_points(point_lines), f"{aside}/points", strict) as points:
+                stepper = caches.enter_context(stepper_for(points, [fit]))
+                stepper.steps_from([fit.start])
         return _execute(run, fit, points, stepper, began)
 
 

@@ -17,7 +17,6 @@ from kentro.sinks.files import quarantine, require_unused
 from kentro.sinks.text import write_indexed_silhouette, write_silhouette
 from kentro.sources.layouts import read_cluster_lists
 from kentro.sources.lines import file_column
-from kentro.storage import materialize
 
 
 def score_cluster_files(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -29,10 +28,10 @@ def score_cluster_files(lines: DataFrame, output: str, strict: bool = False) ->
     require_unused(lines.sparkSession, output)
     file, parsed = file_column(lines), read_cluster_lists(lines)
     members = explode_members((parsed.strictly() if strict else parsed.rows).drop("n"))
-    scores = materialize(silhouette(members, [file]))
+    scores = silhouette(members, [file])
+    written = write_indexed_silhouette(scores, f"{output}/scores", file, f"{output}/index")
     quarantine(parsed.rejected, f"{output}/refused")
-    write_indexed_silhouette(scores, f"{output}/scores", file, f"{output}/index")
-    return scores
+    return written
 
 
 def score_table(rows: DataFrame, output: str, by: Sequence[str] = CLUSTERING) -> None:

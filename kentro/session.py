@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from kentro.storage import is_single_machine
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,6 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Unix sockets shorten every task that calls Python. Their paths have a length limit that the
+# temporary folders of a cluster can pass, so they are the default only on one Linux machine.
+SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,4 +33,6 @@ def build_session(
     builder = SparkSession.builder.appName("kentro")
     if master:
         builder = builder.master(master)
+        if is_single_machine(master) and sys.platform == "linux":
+            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

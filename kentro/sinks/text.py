@@ -11,6 +11,7 @@ from kentro.functions.geometry import pair_text
 from kentro.model import CentroidList, location_text
 from kentro.operators.skew import task_count
 from kentro.operators.vectors import Centres
+from kentro.overlap import meanwhile
 from kentro.sinks.files import replacing, require_unused, write_small_text
 from kentro.storage import materialize
 
@@ -69,26 +70,26 @@ def write_silhouette(scores: DataFrame, folder: str) -> None:
     scores.select(_score_line()).write.text(folder)
 
 
-def write_indexed_silhouette(scores: DataFrame, folder: str, source: str, index: str) -> None:
+def write_indexed_silhouette(scores: DataFrame, folder: str, source: str, index: str) -> DataFrame:
     """Write score lines as ``write_silhouette`` does, and an index back to their source.
 
     For each value of the column ``source``, the Parquet table ``index`` has the ``part`` number of
     each file that holds its scores, with the ``first_line`` and the number of ``lines`` there.
     A file per source would serve as well, but would make millions of small ones.
+
+    Returns the scores as they were written, which can be read without being computed again.
     """
     require_unused(scores.sparkSession, folder)
-    placed = materialize(
-        scores.sortWithinPartitions(source, "cluster_id").select(
-            source,
-            _score_line().alias("line"),
-            F.spark_partition_id().alias("part"),
-            F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION).alias("line_no"),
-        )
-    )
-    placed.select("line").write.option("maxRecordsPerFile", 0).text(folder)
-    runs = placed.groupBy(source, "part")
-    runs = runs.agg(F.min("line_no").alias("first_line"), F.count("*").alias("lines"))
-    runs.write.parquet(index)
+    place = {
+        "_part": F.spark_partition_id(),
+        "_line": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION),
+    }
+    placed = materialize(scores.sortWithinPartitions(source, "cluster_id").withColumns(place))
+    runs = placed.groupBy(source, F.col("_part").alias("part"))
+    runs = runs.agg(F.min("_line").alias("first_line"), F.count("*").alias("lines"))
+    with meanwhile(scores.sparkSession, lambda: runs.write.parquet(index)):
+        placed.select(_score_line()).write.option("maxRecordsPerFile", 0).text(folder)
+    return placed.drop(*place)
 
 
 def _score_line() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from kentro.functions.geometry import distance, has_location
 from kentro.functions.records import point_coordinates
 from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, with_cluster_id
 from kentro.operators.fixes import latest_fixes
+from kentro.overlap import meanwhile
 from kentro.sinks.tables import KeyedTable, VersionedTable
 from kentro.sources.layouts import validate_records
 from kentro.sources.lines import file_column
@@ -89,5 +91,7 @@ class _Appender(dict[str, VersionedTable]):
             self[name] = VersionedTable(job.spark, job.folder(name), rows.schema)
 
     def append(self, batch: DataFrame, number: int) -> None:
-        for name, rows in self._outputs(batch).items():
-            self[name].write(rows, number)
+        outputs = self._outputs(batch).items()
+        write, *others = (partial(self[name].write, rows, number) for name, rows in outputs)
+        with meanwhile(batch.sparkSession, *others):
+            write()

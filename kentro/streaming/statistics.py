@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kentro.functions.geometry import as_long, distance
 from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
 from kentro.operators.update import point_sums, with_mean
+from kentro.overlap import meanwhile
 from kentro.sinks.tables import KeyedTable, VersionedTable
 from kentro.streaming.events import EventLog
 from kentro.streaming.job import Result, StreamJob
@@ -62,8 +63,9 @@ def hourly_counts(
     set_aside = VersionedTable(job.spark, job.folder("set_aside"), feed.schema)
 
     def store(events: DataFrame, number: int) -> None:
-        set_aside.write(events.where(F.col("reason").isNotNull()), number)
-        hours.accumulate(sums(events), number)
+        untimely = events.where(F.col("reason").isNotNull())
+        with meanwhile(job.spark, lambda: set_aside.write(untimely, number)):
+            hours.accumulate(sums(events), number)
 
     EventLog(job, feed).start(store)
     mean = (F.col("distances") / F.col("n")).alias("mean_distance")
