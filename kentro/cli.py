@@ -1,4 +1,4 @@
-"""The command line: the five k-means programs, the convergence test and the scoring job.
+"""The command line: fitting, labelling, the convergence test, scoring and the ready-made jobs.
 
 Each command prints one line of JSON. The exit status is 0 whenever the job ran, converged or not,
 1 if it failed, and 2 for bad arguments, which are rejected before Spark is started.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import posixpath
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -17,15 +18,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kentro import catalog
 from kentro.errors import KentroError
 from kentro.model import StopRule
 from kentro.operators.convergence import has_converged
+from kentro.operators.vectors import VECTOR_RULE, assign_vectors
+from kentro.plans.labelling import label_files, label_table
 from kentro.plans.programs import PROGRAMS, Run, run_on_lines, run_program
 from kentro.plans.scoring import score_cluster_files
+from kentro.plans.vectors import fit_centre_file
 from kentro.session import build_session
+from kentro.sinks.files import replacing
 from kentro.sources.layouts import read_start_list
 from kentro.sources.lines import read_lines
-from kentro.sources.results import read_model
+from kentro.sources.results import read_model, read_vector_model
 
 Job = Callable[[SparkSession], dict]
 
@@ -65,6 +71,25 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--resume", action="store_true", help="go on from the saved steps")
         command.set_defaults(prepare=_prepare_program)
 
+    command = commands.add_parser("assign", help="label points with a saved model")
+    command.add_argument("--points", required=True, help="files of x,y lines")
+    command.add_argument("--model", required=True, help="one file of cx,cy lines")
+    command.add_argument("--output", required=True, help="folder for all results")
+    command.add_argument("--parquet", action="store_true", help="--points is a table with x, y")
+    command.add_argument("--strict", action="store_true", help="fail on any invalid line")
+    command.set_defaults(prepare=_prepare_assignment)
+
+    command = commands.add_parser("vectors", help="k-means on real vectors, then label every row")
+    command.add_argument("--points", required=True, help="a Parquet table with an array column")
+    command.add_argument("--column", default="features", help="default: %(default)s")
+    command.add_argument("--start", required=True, help="one file of id,f1,...,fd lines")
+    command.add_argument("--output", required=True, help="folder for all results")
+    command.add_argument("--max-steps", type=int, help="default: %(default)s")
+    command.add_argument("--threshold", type=float, help="default: %(default)s")
+    command.set_defaults(
+        prepare=_prepare_vectors, max_steps=VECTOR_RULE.max_steps, threshold=VECTOR_RULE.threshold
+    )
+
     command = commands.add_parser("converged", help="compare two centroid files")
     command.add_argument("--previous", required=True, help="the earlier file of cx,cy lines")
     command.add_argument("--current", required=True, help="the later file of cx,cy lines")
@@ -76,9 +101,27 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="folder that must not exist yet")
     command.add_argument("--strict", action="store_true", help="fail on any malformed member")
     command.set_defaults(prepare=lambda arguments: partial(_score, arguments))
+
+    jobs = catalog.ready_made_jobs()
+    command = commands.add_parser(
+        "job",
+        help="run a ready-made job on a data folder",
+        epilog="\n".join(f"{name}: {catalog.purpose(job)}" for name, job in jobs.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.add_argument("name", choices=jobs, metavar="name", help="one of the jobs below")
+    command.add_argument("--data", required=True, help="folder of <table>.parquet tables")
+    command.add_argument("--output", required=True, help="folder that must not exist yet")
+    command.set_defaults(prepare=lambda arguments: partial(_publish, arguments))
     return parser
 
 
+def _require_apart(points: str, output: str) -> None:
+    """Results replace what the output folder held, which must not be the points to be read."""
+    if f"{posixpath.abspath(points)}/".startswith(f"{posixpath.abspath(output)}/"):
+        raise ValueError("--points must lie outside the --output folder")
+
+
 def _prepare_program(arguments: argparse.Namespace) -> Job:
     run = Run(
         arguments.command,
@@ -87,6 +130,7 @@ def _prepare_program(arguments: argparse.Namespace) -> Job:
         arguments.threshold,
         arguments.resume,
     )
+    _require_apart(arguments.points, arguments.output)
 
     def job(spark: SparkSession) -> dict:
         if arguments.parquet:
@@ -99,6 +143,38 @@ def _prepare_program(arguments: argparse.Namespace) -> Job:
     return job
 
 
+def _prepare_assignment(arguments: argparse.Namespace) -> Job:
+    _require_apart(arguments.points, arguments.output)
+    folder = f"{arguments.output}/labels"
+
+    def job(spark: SparkSession) -> dict:
+        if arguments.parquet:
+            points, model = spark.read.parquet(arguments.points), read_model(spark, arguments.model)
+            labels = label_table(points, model, f"{arguments.output}/quarantine/points")
+            replacing(labels, folder).parquet(folder)
+        else:
+            points, model = read_lines(spark, arguments.points), read_lines(spark, arguments.model)
+            label_files(points, model, arguments.output, arguments.strict)
+        return {"labels": folder}
+
+    return job
+
+
+def _prepare_vectors(arguments: argparse.Namespace) -> Job:
+    _require_apart(arguments.points, arguments.output)
+    rule, folder = StopRule(arguments.max_steps, arguments.threshold), f"{arguments.output}/labels"
+
+    def job(spark: SparkSession) -> dict:
+        start = read_vector_model(spark, arguments.start)
+        rows = spark.read.parquet(arguments.points)
+        fit = fit_centre_file(rows, arguments.column, start, arguments.output, rule)
+        labels = assign_vectors(rows, arguments.column, fit.centres if fit.sizes else start)
+        replacing(labels, folder).parquet(folder)
+        return {"converged": fit.converged, "iterations": fit.iterations, "k": len(fit.sizes)}
+
+    return job
+
+
 def _prepare_comparison(arguments: argparse.Namespace) -> Job:
     threshold = StopRule(threshold=arguments.threshold).threshold
 
@@ -117,3 +193,9 @@ def _score(arguments: argparse.Namespace, spark: SparkSession) -> dict:
     scores = score_cluster_files(lines, arguments.output, arguments.strict)
     totals = scores.agg(F.count("*").alias("members"), F.avg("silhouette").alias("mean_silhouette"))
     return totals.first().asDict()
+
+
+def _publish(arguments: argparse.Namespace, spark: SparkSession) -> dict:
+    job = catalog.ready_made_jobs()[arguments.name]
+    result = catalog.publish(spark, job, arguments.data, arguments.output)
+    return {"job": arguments.name, "rows": result.count()}

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kentro.errors import EmptyModelError
 from kentro.model import Centroid
 from kentro.operators.assign import collect_centroids
-from kentro.sources.layouts import read_points, read_start_list
+from kentro.operators.vectors import Centres
+from kentro.sources.layouts import read_centres, read_points, read_start_list, read_vector_centroids
 from kentro.sources.lines import read_lines, read_text
 
 
@@ -16,6 +18,15 @@ def read_model(spark: SparkSession, path: str) -> list[Centroid]:
     return collect_centroids(read_start_list(read_lines(spark, path)).strictly())
 
 
+def read_vector_model(spark: SparkSession, path: str) -> Centres:
+    """Saved ``id,f1,...,fd`` lines of any one width. Any invalid line is an error."""
+    lines = read_lines(spark, path)
+    first = read_vector_centroids(lines).strictly().first()
+    if first is None:
+        raise EmptyModelError(f"{path} has no centres")
+    return read_centres(lines, first["width"])
+
+
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every list saved in an ``iteration=N`` folder: ``iteration``, ``ord``, ``cx``, ``cy``."""
     saved = read_points(read_lines(spark, folder, "iteration bigint")).strictly()

@@ -94,6 +94,67 @@ def test_bad_arguments_are_rejected_before_any_work(kentro, tmp_path, arguments)
     assert not (tmp_path / "out").exists()
 
 
+def test_points_inside_the_output_folder_are_refused(table, kentro, tmp_path):
+    table([(0, 0)], "x int, y int").write.parquet(f"{tmp_path}/out/labels")
+    before = _change_times(tmp_path / "out")
+    folders = ("--points", f"{tmp_path}/out/labels", "--output", f"{tmp_path}/out/")
+    with pytest.raises(SystemExit):
+        kentro("label", "--parquet", *folders, start="5,5")
+    assert _change_times(tmp_path / "out") == before
+
+
+def test_a_run_can_start_from_a_step_that_it_replaces(kentro, tmp_path):
+    output, points = ("--output", f"{tmp_path}/out"), "0,0\n6,0\n9,0\n"
+    kentro("step", *output, points=points, start="3,0\n10,0\n")
+    kentro("step", *output, "--start", f"{tmp_path}/out/steps/iteration=1", points=points)
+    assert _lines(tmp_path / "out/steps/iteration=1") == ["0,0", "7,0"]
+
+
+def test_no_step_is_saved_if_the_quarantine_cannot_be_written(kentro, tmp_path):
+    (tmp_path / "out/quarantine/points/notes").mkdir(parents=True)
+    outcome = kentro("fixed", "--output", f"{tmp_path}/out", points="x,y\n1,2\n", start="0,0\n")
+    assert outcome == (1, None)
+    assert not (tmp_path / "out/steps").exists()
+
+
+def test_a_saved_model_labels_files(kentro, tmp_path):
+    files = {"points": "9,0,kept\nx,y\n0,0\n", "model": "3,0\n10,0\n"}
+    assert kentro("assign", "--strict", "--output", f"{tmp_path}/out", **files) == (1, None)
+    assert not (tmp_path / "out").exists()
+    _, report = kentro("assign", "--output", f"{tmp_path}/out", **files)
+    assert _lines(Path(report["labels"])) == ["10,0\t9,0,kept", "3,0\t0,0"]
+
+
+def test_a_saved_model_labels_a_table(spark, table, kentro, tmp_path):
+    table([(9, 0), (None, 1)], "x int, y int").write.parquet(f"{tmp_path}/in")
+    folders = ("--points", f"{tmp_path}/in", "--output", f"{tmp_path}/out")
+    _, report = kentro("assign", "--parquet", *folders, model="3,0\n10,0\n")
+    assert spark.read.parquet(report["labels"]).collect() == [(9, 0, 1, 10, 0)]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine/points").collect() == [(None, 1)]
+
+
+def test_vectors_are_fitted_from_a_centre_file_and_labelled(spark, table, kentro, tmp_path):
+    rows = [(1, [0.0, 0.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [9.0, 9.0, 9.0]), (4, [1.0]), (5, None)]
+    table(rows, "id int, features array<double>").write.parquet(f"{tmp_path}/in")
+    folders = ("--points", f"{tmp_path}/in", "--output", f"{tmp_path}/out")
+    assert kentro("vectors", *folders, start="4,0,0,1\n7,8,8\n") == (1, None)
+
+    outcome = kentro("vectors", *folders, start="4,0,0,1\n7,8,8,8\n")
+    assert outcome == (0, {"converged": True, "iterations": 2, "k": 2})
+    assert _lines(tmp_path / "out/centres") == ["4,0.5,0.0,0.0", "7,9.0,9.0,9.0"]
+    labels = sorted(spark.read.parquet(f"{tmp_path}/out/labels").drop("features").collect())
+    assert labels == [(1, 4, 0.5), (2, 4, 0.5), (3, 7, 0.0), (4, None, None), (5, None, None)]
+
+
+def test_a_ready_made_job_runs_by_name_and_replaces_nothing(spark, kentro, small_dir, tmp_path):
+    command = ("job", "kmeans_step", "--data", small_dir, "--output", f"{tmp_path}/out")
+    status, report = kentro(*command)
+    centroids = sorted(spark.read.parquet(f"{tmp_path}/out/result").collect())
+    assert (status, report) == (0, {"job": "kmeans_step", "rows": len(centroids)})
+    assert _lines(tmp_path / "out/files/centroids") == [f"{c.cx},{c.cy}" for c in centroids] != []
+    assert kentro(*command) == (1, None)
+
+
 def test_two_centroid_files_can_be_compared(kentro):
     outcome = kentro("converged", "--threshold", "5", previous="0,0\n", current="3,4\n")
     assert outcome == (0, {"max_shift": 5.0, "converged": True})

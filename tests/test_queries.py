@@ -1,23 +1,18 @@
 """Every ready-made job against its SQL: on ordinary data, on awkward data and on none."""
 
 import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import kentro.queries
+from kentro.catalog import ready_made_jobs
 from tests.compare import assert_matches_sql
 
 
 def _jobs():
-    for module in pkgutil.iter_modules(kentro.queries.__path__, "kentro.queries."):
-        if not module.name.endswith("_sql"):
-            jobs, sql = map(importlib.import_module, (module.name, f"{module.name}_sql"))
-            for name, job in inspect.getmembers(jobs, inspect.isfunction):
-                if job.__module__ == module.name and not name.startswith("_"):
-                    yield pytest.param(job, getattr(sql, name.upper(), None), id=name)
+    for name, job in ready_made_jobs().items():
+        sql = importlib.import_module(f"{job.__module__}_sql")
+        yield pytest.param(job, getattr(sql, name.upper(), None), id=name)
 
 
 JOBS = list(_jobs())
