@@ -44,6 +44,11 @@ TILE_ROWS = 8192
 # Most distinct locations of a clustering whose gaps are found in tiles. Joins serve larger ones.
 TILED_GAP_ROWS = 250_000
 
+# Sites of a large cluster that one pass of the medoid search measures. Each pass leaves a small
+# fraction of the candidates. A cluster that has any after the last pass is measured in full.
+MEDOID_PROBES = 256
+MEDOID_PASSES = 12
+
 # Most text that is read a whole file at a time. More is read in splits.
 WHOLE_FILE_BYTES = 4 << 20
 

@@ -1,4 +1,4 @@
-"""Measures of given clusterings other than the silhouette: medoids, spread and validity indices."""
+"""Measures of given clusterings other than the silhouette: misplaced members, spread, indices."""
 
 from __future__ import annotations
 
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from kentro.arrow import Records, stack
 from kentro.functions.geometry import coordinate_sum, distance, distance_order, quotient
 from kentro.functions.kernels import chunks, distance_chunks
-from kentro.operators.mean_distances import from_mean_distances, nearly_equal, own_mean
 from kentro.operators.members import CLUSTERING, PLANE, per_clustering
 from kentro.operators.nearest_join import nearest_join
-from kentro.operators.skew import join_on, join_per_key, with_group_totals
+from kentro.operators.skew import join_on, join_per_key
 from kentro.operators.tiles import reduce_tiles
 from kentro.operators.update import point_sums, with_mean
 from kentro.storage import materialize
@@ -23,26 +22,6 @@ from kentro.storage import materialize
 _DISTANCE_BANDS = 34
 
 
-def cluster_medoids(
-    members: DataFrame, by: Sequence[str] = CLUSTERING, id_column: str = "member_id"
-) -> DataFrame:
-    """Each cluster's most central member, with its ``mean_distance`` and the cluster's size ``n``.
-
-    Of members with equal means the lowest id wins.
-    """
-    cluster = [*by, "cluster_id"]
-
-    def centrality(rows: DataFrame) -> DataFrame:
-        own = own_mean()
-        return rows.withColumns({"mean_distance": own["mean_distance"], "n": own["size"]})
-
-    means = from_mean_distances(members, cluster, PLANE, centrality)
-    central = with_group_totals(means, cluster, F.min("mean_distance").alias("least"))
-    central = central.where(nearly_equal(F.col("mean_distance"), F.col("least")))
-    medoid = F.min(F.struct(id_column, *PLANE, "mean_distance", "n")).alias("medoid")
-    return central.groupBy(*cluster).agg(medoid).select(*cluster, "medoid.*")
-
-
 @per_clustering
 def misplaced_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
     """The members that a k-means step would move: those strictly nearer to another cluster's mean.

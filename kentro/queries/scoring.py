@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kentro.operators import fast_silhouette, gaps, validity
+from kentro.operators import fast_silhouette, gaps, medoids, validity
 from kentro.operators import silhouette as exact
 from kentro.operators.members import CLUSTERING, labelled
 from kentro.operators.skew import with_group_totals
@@ -79,7 +79,7 @@ def cluster_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_medoids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most central real member of every cluster."""
-    return validity.cluster_medoids(_members(spark, data_dir))
+    return medoids.cluster_medoids(_members(spark, data_dir))
 
 
 def silhouette_by_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
