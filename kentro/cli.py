@@ -145,7 +145,7 @@ def _prepare_program(arguments: argparse.Namespace) -> Job:
 
 def _prepare_assignment(arguments: argparse.Namespace) -> Job:
     _require_apart(arguments.points, arguments.output)
-    folder = f"{arguments.output}/labels"
+    folder = posixpath.join(arguments.output, "labels")
 
     def job(spark: SparkSession) -> dict:
         if arguments.parquet:
