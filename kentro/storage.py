@@ -53,6 +53,22 @@ def measure(table: DataFrame, amount: Column) -> tuple[DataFrame, int]:
     return materialize(table.observe(seen, total)), seen.get["total"]
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder as Parquet and read it back.
+
+    Unlike a checkpoint it is compressed by column, can be read in part, and has a known size.
+    """
+    folder = new_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark takes it to have."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
