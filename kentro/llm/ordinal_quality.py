@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from kentro.llm.corpus import map_rows, one_row_per_id, text_bytes
 from kentro.storage import materialize
 
+_STEM_BYTES = (5, 7)
+_STIR = np.uint64(0x9E3779B97F4A7C15)
 _HISTORY = 8
 
 
@@ -26,14 +28,16 @@ _HISTORY = 8
 class Training:
     """A fit sees a random sample of at most ``max_rows`` rated texts and ``max_values`` features.
 
-    It minimises their summed log loss plus ``penalty`` times half the squared weights, until a
-    step gains under ``tolerance`` of that sum.
+    It minimises their summed log loss plus ``penalty`` times half the squared weights, until no
+    recent step gains ``tolerance`` of that sum. A feature is penalised less the more its presence
+    alone says about the grade, and gets no weight if fewer than ``min_texts`` have it.
     """
 
     buckets: int = 1 << 20
     max_rows: int = 20_000
     max_values: int = 8_000_000
-    penalty: float = 0.01
+    min_texts: int = 5
+    penalty: float = 1.0
     tolerance: float = 1e-3
     seed: int = 0
 
@@ -48,13 +52,20 @@ class OrdinalModel:
 
 
 def hashed_words(text: bytes, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of a text's words, and the root of each one's share: a vector of length one.
+    """The buckets of a text's features, and the root of the share of its words that have each.
 
-    Commas and full stops are dropped. Case and other marks stay, since they give junk away.
+    A word's features are the word, its stems, and roughly how much of the text it makes up. Commas
+    and full stops are dropped. Case and other marks stay, since they give junk away.
     """
     words = text.translate(None, b".,").split()
-    hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
-    found, counts = np.unique(hashes % buckets, return_counts=True)
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    heads = np.array(words, "S8").view("<u8")
+    stems = (heads[heads >= 256 ** (size - 1)] % 256**size for size in _STEM_BYTES)
+    _, repeats = np.unique(hashes, return_counts=True)
+    dominance = np.frexp(len(words) // repeats)[1] * 4 + np.minimum(np.frexp(repeats)[1], 3)
+
+    features = np.concatenate([hashes, *stems, np.repeat(dominance.astype(np.uint64), repeats)])
+    found, counts = np.unique((features * _STIR >> 32) % buckets, return_counts=True)
     return found.astype(np.int32), np.sqrt(counts / max(len(words), 1), dtype=np.float32)
 
 
@@ -121,20 +132,21 @@ def fit_sample(
     if cuts < 1:
         return OrdinalModel(tuple(grades.tolist()), (), weights)
 
-    # A word of a single text could only memorise that text's grade.
-    is_used = np.bincount(buckets, minlength=training.buckets) > 1
-    is_shared = is_used[buckets]
-    rows = np.repeat(np.arange(len(lengths)), lengths)[is_shared]
-    columns, values = (np.cumsum(is_used) - 1)[buckets[is_shared]], values[is_shared]
-    # Frequent and rare words are brought to one scale, which saves most of the steps.
-    scales = (np.bincount(columns, values**2, is_used.sum()) + 1) ** -0.5
+    is_used = np.bincount(buckets, minlength=training.buckets) >= training.min_texts
+    is_kept = is_used[buckets]
+    rows = np.repeat(np.arange(len(lengths)), lengths)[is_kept]
+    columns, values = (np.cumsum(is_used) - 1)[buckets[is_kept]], values[is_kept]
+    texts = np.bincount(columns * len(grades) + levels[rows], minlength=is_used.sum() * len(grades))
+    penalties = training.penalty / (1 + _evidence(texts.reshape(-1, len(grades))) / 2)
+    # Frequent and rare features are brought to one curvature, which saves most of the steps.
+    scales = (np.bincount(columns, values**2, len(penalties)) / 20 + penalties) ** -0.5
     values = values * scales[columns]
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         gaps, slopes = parameters[:cuts], parameters[cuts:]
         scores = np.bincount(rows, slopes[columns] * values, len(levels))
         loss, by_score, by_gap = ordinal_loss(scores, gaps, levels)
-        shrinkage = training.penalty * scales**2 * slopes
+        shrinkage = penalties * scales**2 * slopes
         by_slope = np.bincount(columns, by_score[rows] * values, len(slopes)) + shrinkage
         return loss + slopes @ shrinkage / 2, np.concatenate([by_gap, by_slope])
 
@@ -143,6 +155,13 @@ def fit_sample(
     return OrdinalModel(tuple(grades.tolist()), tuple(_thresholds(best[:cuts]).tolist()), weights)
 
 
+def _evidence(texts: np.ndarray) -> np.ndarray:
+    """From counts by feature and grade, the log likelihood ratio against their independence."""
+    expected = texts.sum(axis=1, keepdims=True) * texts.sum(axis=0) / max(texts.sum(), 1)
+    ratios = np.divide(texts, expected, out=np.ones(texts.shape), where=texts > 0)
+    return (texts * np.log(ratios)).sum(axis=1)
+
+
 def _thresholds(gaps: np.ndarray) -> np.ndarray:
     """The first threshold is free. The others follow by exponentials, so they stay in order."""
     return np.cumsum([gaps[0], *np.exp(gaps[1:])])

@@ -31,8 +31,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
 MAX_EPOCHS = 2
 
-# The grades of a text: not prose at all, prose that is abusive, and prose that is fit to train on.
-JUNK, TOXIC, CLEAN = 0, 1, 2
+# The grades of a text: it would harm a model, teach it nothing, or is fit to train on.
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 # Spark gives a task no smaller share of a file than this.
 _LEAST_SPLIT_BYTES = 4 << 20
@@ -47,8 +47,8 @@ def corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -
 
 def ratings(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``grade`` from the flags ``quality`` and ``toxic``; null if they leave it open."""
-    of_prose = F.when(F.col("toxic") > 0, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") > 0, of_prose)
+    is_clean = (F.col("quality") > 0) & (F.col("toxic") == 0)
+    grade = F.when(F.col("toxic") > 0, TOXIC).when(F.col("quality") == 0, JUNK).when(is_clean, CLEAN)
     return labels.select("doc_id", grade.alias("grade"))
 
 
