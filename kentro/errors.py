@@ -17,5 +17,9 @@ class ModelTooLargeError(KentroError):
     """A centroid list is too long for an operation that keeps it in memory."""
 
 
+class NotSettledError(KentroError):
+    """Steps that should have come to rest are still moving after very many."""
+
+
 class OutputExistsError(KentroError):
     """A job that never replaces earlier results found its output folder in use."""

@@ -5,15 +5,15 @@ from __future__ import annotations
 import numpy as np
 
 from kentro.functions.kernels import nearest_centres, squared_distances
+from kentro.model import until_settled
 
-_MAX_STEPS = 200
 _DRAWS_PER_PICK = 4
 
 
 def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Lloyd's steps until no point changes centre. A centre without points stays where it is."""
     centres, k, before = centres.astype(float), centres.shape[1], None
-    for _ in range(_MAX_STEPS):
+    for _ in until_settled("the fit of a summary"):
         positions, _ = nearest_centres(points, centres)
         if np.array_equal(positions, before):
             break

@@ -7,16 +7,19 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
-from kentro.errors import EmptyModelError
+from kentro.errors import EmptyModelError, NotSettledError
 
 Location = tuple[int, int]
 CentroidList = tuple[Location, ...]
 
+# Steps with real means always come to rest. Only rounding could keep them going this long.
+_ENDLESS_STEPS = 10_000
+
 
 class Centroid(NamedTuple):
     """A centroid with its id. Of equally near centroids, the lowest ``ord`` wins a point."""
@@ -56,6 +59,12 @@ def numbered(centroids: CentroidList) -> list[Centroid]:
     return [Centroid(position, cx, cy) for position, (cx, cy) in enumerate(centroids)]
 
 
+def until_settled(what: str) -> Iterator[int]:
+    """Step numbers for a loop that leaves once its own test holds. Running out is an error."""
+    yield from range(_ENDLESS_STEPS)
+    raise NotSettledError(f"{what} did not settle in {_ENDLESS_STEPS} steps")
+
+
 @dataclass(frozen=True)
 class StopRule:
     """When a fit ends. Reaching ``max_steps`` is a normal result.

@@ -9,14 +9,13 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from kentro import limits
 from kentro.functions.kernels import nearest_centres
 from kentro.functions.seeds import best_centres
+from kentro.model import until_settled
 from kentro.operators.vectors import Centres, VectorSet, valid_vectors
 
 _DRAW_PASSES = 3
 _DRAWS_PER_CLUSTER = 12
-_MAX_STEPS = 100
 
 
 def learn_centres(
@@ -28,7 +27,7 @@ def learn_centres(
     wins, and k-means++ on the candidates gives the start. Steps over all vectors follow until the
     squared error falls by less than the share ``tolerance``.
     """
-    draws = max(min(_DRAWS_PER_CLUSTER * k, limits.MODEL_VALUES // (width * _DRAW_PASSES)), k)
+    draws = _DRAWS_PER_CLUSTER * k
     with VectorSet(valid_vectors(rows, column, width), column, width) as vectors:
         candidates = np.empty((0, width))
         if vectors.is_empty:
@@ -39,7 +38,7 @@ def learn_centres(
         centres = best_centres(summary.means.values.T, np.array(summary.sizes), k).T
 
         error = np.inf
-        for _ in range(_MAX_STEPS):
+        for _ in until_settled("the centres"):
             totals = vectors.totals(Centres.numbered(centres))
             idle = len(centres) - len(totals.sizes)
             if not idle and totals.errors.sum() >= (1 - tolerance) * error:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from kentro.arrow import small_table
 from kentro.functions.kernels import weighted
+from kentro.model import until_settled
 from kentro.operators.steps import PointSet
 
 ROOT = "r"
-_MAX_STEPS = 100
 
 
 class Cut(NamedTuple):
@@ -110,7 +110,7 @@ def _split(point_set: PointSet, tree: Tree, path: str, tolerance: float) -> tupl
         # The centre of a huge pile and a few neighbours can equal the pile's location as a double.
         cut = Cut(cut.x, cut.y, -cut.dx, -cut.dy)
         halves, _ = _measure(point_set, tree, path, cut, cut)
-    for _ in range(_MAX_STEPS):
+    for _ in until_settled(f"the split of cluster {path}"):
         (x0, y0), (x1, y1) = (half.centre for half in halves)
         midway = Cut((x0 + x1) / 2, (y0 + y1) / 2, x1 - x0, y1 - y0)
         next_halves, misplaced = _measure(point_set, tree, path, midway, cut)

@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kentro import limits
 from kentro.functions.geometry import (
     PLANE_LEVEL,
     bounding_box,
@@ -50,8 +49,8 @@ def summarise(points: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame
 
 
 def collect_summary(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A summary no larger than a model, as a matrix of locations and their weights."""
-    rows = sorted(summarise(points, min(size, limits.MODEL_CENTROIDS)).collect())
+    """A summary of at most ``size`` rows, as a matrix of locations and their weights."""
+    rows = sorted(summarise(points, size).collect())
     table = np.array(rows, dtype=float).reshape(-1, 3).T.copy()
     return table[:2], table[2]
 
