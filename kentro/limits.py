@@ -1,7 +1,8 @@
 """Every size bound that the library relies on, in one place.
 
 No bound drops data or changes a result. Each one chooses between a plan for small inputs and a
-plan that keeps working when the input grows.
+plan that keeps working when the input grows. A job that has only the first kind of plan for its
+model raises ``ModelTooLargeError``.
 """
 
 # Longest centroid list that is held in memory and sent to every task.
@@ -52,5 +53,11 @@ MEDOID_PASSES = 12
 # Most text that is read a whole file at a time. More is read in splits.
 WHOLE_FILE_BYTES = 4 << 20
 
-# Most members on one line of a cluster list (about 100 MB of text at worst).
-LINE_MEMBERS = 4_000_000
+# Most members of a cluster that one task sorts and turns into text.
+LINE_MEMBERS = 250_000
+
+# Most centroids of two lists together that are compared inside one row, each with each.
+COMPARED_CENTROIDS = 1024
+
+# Keys of each cluster that one pass of a search for its n-th point fetches.
+SELECTION_KEYS = 4096

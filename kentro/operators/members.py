@@ -46,16 +46,27 @@ def explode_members(cluster_lists: DataFrame) -> DataFrame:
     return entries.select("*", "member.*").drop("members", "member")
 
 
-def group_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
-    """One ``line`` per cluster, ``id|x,y|x,y`` in numeric order, with its ``n`` members.
+def member_parts(members: DataFrame, by: Sequence[str], part_members: int) -> DataFrame:
+    """Each cluster in numeric order, cut into consecutive parts of at most ``part_members``.
 
-    A line has to fit in a row. A cluster with more members than one line may hold continues on
-    further rows under the same id; ``part`` numbers them from 0.
+    A row has the cluster, its ``part`` from 0, and the part's ``n`` ``members`` as ``x,y|x,y``.
+    A cluster of any size is sorted by all tasks together.
     """
     cluster = [*by, "cluster_id"]
-    parts = split_groups(members, cluster, PLANE, limits.LINE_MEMBERS)
+    parts = split_groups(members.select(*cluster, *PLANE), cluster, PLANE, part_members)
     ordered = F.sort_array(F.collect_list(F.struct(*PLANE)))
     texts = F.transform(ordered, lambda member: pair_text(member["x"], member["y"]))
     return parts.groupBy(*cluster, F.col("block").alias("part")).agg(
-        F.count("*").alias("n"), F.concat_ws("|", "cluster_id", texts).alias("line")
+        F.count("*").alias("n"), F.array_join(texts, "|").alias("members")
     )
+
+
+def group_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
+    """Exactly one ``line`` per cluster, ``id|x,y|x,y`` in numeric order, with its ``n`` members.
+
+    Only finished text meets in one task, but a line has to fit in a row, and Spark fails on one
+    that does not. ``member_parts`` serves clusters of any size.
+    """
+    parts = member_parts(members, by, limits.LINE_MEMBERS).groupBy(*by, "cluster_id")
+    texts = F.sort_array(F.collect_list(F.struct("part", "members")))["members"]
+    return parts.agg(F.sum("n").alias("n"), F.concat_ws("|", "cluster_id", texts).alias("line"))

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from kentro.model import StopRule
 from kentro.operators import members
+from kentro.operators.assign import assign_nearest
 from kentro.operators.kmeans import history_table, new_fit
+from kentro.operators.skew import join_per_key
 from kentro.operators.steps import stepper_for
 from kentro.plans.labelling import label_files, screened
 from kentro.plans.point_store import PointStore
 from kentro.sinks import text
 from kentro.sources import layouts
 from kentro.sources.lines import number_lines, read_lines
-from kentro.sources.results import read_assignments, read_history
+from kentro.sources.results import (
+    read_assignments,
+    read_cluster_parts,
+    read_history,
+    read_part_members,
+)
 from kentro.sources.tables import file_lines, read_table, start_list
 from kentro.storage import new_folder
 
@@ -74,7 +81,19 @@ def explode_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster of the labelled points as a line in the layout that the scoring job reads."""
     labelled = members.labelled(read_table(spark, data_dir, "labelled_points"))
-    return members.group_members(labelled).drop("part")
+    return members.group_members(labelled)
+
+
+def export_cluster_parts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The point table's clusters exported in parts of 1,000 members, and read back as wholes."""
+    output = output or new_folder(spark, "cluster-parts")
+    points, centroids = read_table(spark, data_dir, "points"), start_list(spark, data_dir, "k10")
+    text.write_cluster_parts(assign_nearest(points, centroids), output, part_members=1000)
+    sizes = read_part_members(spark, output).groupBy("cluster_id").count()
+    parts = join_per_key(read_cluster_parts(spark, output), sizes, ["cluster_id"])
+    return parts.select("cluster_id", "part", "n", F.col("count").alias("cluster_n"), "line")
 
 
 def write_centroids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

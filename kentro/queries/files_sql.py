@@ -78,6 +78,17 @@ SELECT clustering_id, cluster_id, count(*) AS n,
 FROM ({MEMBERS}) GROUP BY clustering_id, cluster_id
 """
 
+EXPORT_CLUSTER_PARTS = f"""
+SELECT cluster_id, part, count(*) AS n, cluster_n,
+       cluster_id || ',' || part || '|' || string_agg(x || ',' || y, '|' ORDER BY x, y) AS line
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY cluster_id ORDER BY x, y) - 1) // 1000 AS part,
+           count(*) OVER (PARTITION BY cluster_id) AS cluster_n
+    FROM ({assigned(POINTS, start_list("k10"))})
+)
+GROUP BY cluster_id, part, cluster_n
+"""
+
 WRITE_CENTROIDS = """
 SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY ord) - 1 AS line_no,
        cx || ',' || cy AS line

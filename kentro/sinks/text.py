@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kentro.functions.geometry import pair_text
 from kentro.model import CentroidList, location_text
+from kentro.operators.members import member_parts
 from kentro.operators.skew import task_count
 from kentro.operators.vectors import Centres
 from kentro.overlap import meanwhile
@@ -64,6 +65,13 @@ def write_assignments(assigned: DataFrame, folder: str, within: Sequence[str]) -
     replacing(ordered.select(F.concat_ws("\t", "centroid", "raw")), folder).text(folder)
 
 
+def write_cluster_parts(members: DataFrame, folder: str, part_members: int) -> None:
+    """Write clusters of any size as ``cluster_id,part|x,y|x,y`` lines, replacing old output."""
+    parts = member_parts(members, (), part_members)
+    lines = parts.select(F.concat_ws("|", pair_text("cluster_id", "part"), "members"))
+    replacing(lines, folder).text(folder)
+
+
 def write_silhouette(scores: DataFrame, folder: str) -> None:
     """Write ``x,y<TAB>cluster,score`` lines to a folder that must not exist yet."""
     require_unused(scores.sparkSession, folder)

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.errors import EmptyModelError
+from kentro.functions.geometry import as_long
+from kentro.functions.records import cluster_members
 from kentro.model import Centroid
 from kentro.operators.assign import collect_centroids
+from kentro.operators.members import explode_members
 from kentro.operators.vectors import Centres
 from kentro.sources.layouts import read_centres, read_points, read_start_list, read_vector_centroids
 from kentro.sources.lines import read_lines, read_text
@@ -39,6 +42,20 @@ def read_assignments(spark: SparkSession, folder: str) -> DataFrame:
     return read_text(spark, folder).select(halves[0].alias("centroid"), halves[1].alias("raw"))
 
 
+def read_cluster_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of clusters in parts, with its ``cluster_id``, ``part`` and ``n`` members."""
+    head = F.split(F.substring_index("line", "|", 1), ",")
+    numbers = {"cluster_id": head[0], "part": head[1], "n": F.regexp_count("line", F.lit(r"\|"))}
+    columns = (as_long(number).alias(name) for name, number in numbers.items())
+    return read_text(spark, folder).select(*columns, "line")
+
+
+def read_part_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters in parts as labelled points, ready to be scored. ``part`` and ``pos`` order them."""
+    members = cluster_members(F.col("line")).alias("members")
+    return explode_members(read_cluster_parts(spark, folder).select("cluster_id", "part", members))
+
+
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score lines as ``x``, ``y``, ``cluster_id`` and ``silhouette``."""
     fields = F.split("line", "[,\t]")

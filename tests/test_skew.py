@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kentro.operators import skew
-from kentro.operators.members import group_members
+from kentro.sinks.text import write_cluster_parts
+from kentro.sources.results import read_cluster_parts, read_part_members
 from tests.compare import assert_same_rows
 
 KEYS = ["hot"] * 60 + [None] * 25 + ["a", "a", "b", "unknown"]
@@ -64,12 +65,15 @@ def test_top_rows_per_group(spark, count):
     assert sorted(top.collect()) == [(number, number // 2 + 1) for number in range(2 * count)]
 
 
-def test_a_cluster_too_long_for_one_line_continues_on_the_next(table, lower_limits):
-    lower_limits(LINE_MEMBERS=2)
-    members = [(1, 7, x, 1) for x in (10, 3, -2, 3, 4)]
-    lines = group_members(table(members, "clustering_id int, cluster_id int, x int, y int"))
-    assert sorted(lines.select("part", "n", "line").collect()) == [
-        (0, 2, "7|-2,1|3,1"),
-        (1, 2, "7|3,1|4,1"),
-        (2, 1, "7|10,1"),
+def test_clusters_written_in_parts_come_back_whole(spark, table, tmp_path):
+    members = [(7, x, 1) for x in (10, 3, -2, 3, 4)] + [(-1, 0, 0)]
+    for _ in range(2):
+        write_cluster_parts(table(members, "cluster_id int, x int, y int"), f"{tmp_path}/parts", 2)
+    assert sorted(read_cluster_parts(spark, f"{tmp_path}/parts").collect()) == [
+        (-1, 0, 1, "-1,0|0,0"),
+        (7, 0, 2, "7,0|-2,1|3,1"),
+        (7, 1, 2, "7,1|3,1|4,1"),
+        (7, 2, 1, "7,2|10,1"),
     ]
+    found = read_part_members(spark, f"{tmp_path}/parts").orderBy("cluster_id", "part", "pos")
+    assert found.select("cluster_id", "x", "y").collect() == sorted(members)
