@@ -100,6 +100,13 @@ def coordinate_sum(coordinate: ColumnOrName) -> Column:
     return upper.cast("decimal(20,0)") * 0x10000 + lower
 
 
+def square_sum(coordinate: ColumnOrName) -> Column:
+    """An aggregate: the exact sum of a coordinate's squares as a decimal, added up in halves."""
+    square = as_long(coordinate) * as_long(coordinate)
+    upper = coordinate_sum(F.shiftright(square, 31)).cast("decimal(26,0)")
+    return upper * F.lit(1 << 31).cast("decimal(10,0)") + coordinate_sum(square % (1 << 31))
+
+
 def quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Exact division that truncates toward zero, as a bigint. Integer means are defined by it."""
     return F.call_function("div", dividend, divisor)

@@ -1,20 +1,26 @@
 """Silhouettes in time linear in the points, for one clustering of a very large table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro import limits
-from kentro.functions.geometry import coordinate_sum, distance, squared_distance
+from kentro.functions.geometry import coordinate_sum, distance, least, literal, square_sum
 from kentro.functions.kernels import chunks, squared_distances
 from kentro.functions.nearest import two_nearest_centroids
 from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
-from kentro.operators.mean_distances import TIE_TOLERANCE
+from kentro.operators.mean_distances import TIE_TOLERANCE, nearly_equal
 from kentro.operators.silhouette import score
+from kentro.operators.skew import join_per_key
 from kentro.operators.summary import summarise
+from kentro.storage import materialize, measure
+
+# Widens the bounds of a mean distance, as a share of it and in units, by more than their rounding.
+_BOUND_MARGIN = 1e-5
 
 
 def silhouette_by_centroids(points: DataFrame, centroids: Centroids) -> DataFrame:
@@ -37,33 +43,64 @@ def silhouette_by_centroids(points: DataFrame, centroids: Centroids) -> DataFram
     return measured.withColumn("silhouette", scores).drop("_first", "_second")
 
 
+class _Moments(NamedTuple):
+    """A cluster's size, its mean in whole parts and fractions, and its variance about that mean.
+
+    In this form they are as precise far from zero as near it. The fields may be numbers, NumPy
+    arrays or Spark columns.
+    """
+
+    n: float
+    x: float
+    y: float
+    x_fraction: float
+    y_fraction: float
+    variance: float
+
+    @classmethod
+    def from_sums(cls, n: int, sum_x: int, sum_y: int, squares: int) -> "_Moments":
+        variance = (n * squares - sum_x**2 - sum_y**2) / n**2
+        return cls(n, sum_x // n, sum_y // n, sum_x % n / n, sum_y % n / n, variance)
+
+    def mean_square(self, x, y):
+        """The mean squared distance from a point to those of the cluster."""
+        dx, dy = (x - self.x) - self.x_fraction, (y - self.y) - self.y_fraction
+        return dx * dx + dy * dy + self.variance
+
+
 def squared_silhouette(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Label the points and add the exact textbook ``silhouette`` on squared distances.
 
     The mean squared distance to a cluster is the squared distance to its mean plus its variance,
-    so a first pass for these moments replaces all pairs. A lone cluster has null scores.
+    so a first pass for exact sums replaces all pairs. A lone cluster has null scores.
     """
     assigned = assign_nearest(points, collect_centroids(centroids))
-    n = F.count("*")
-    offsets = (
-        ((coordinate_sum(axis) - n.cast("decimal(18,0)") * F.col(f"c{axis}")).cast("double") / n)
-        for axis in "xy"
+    sums = assigned.groupBy("cluster_id").agg(
+        F.count("*"), coordinate_sum("x"), coordinate_sum("y"), square_sum("x") + square_sum("y")
     )
-    moments = assigned.groupBy("cluster_id", "cx", "cy").agg(n, *offsets, F.avg(squared_distance()))
-    scorer = _squared_scorer(sorted(moments.collect()))
-    return assigned.withColumn("silhouette", scorer("cluster_id", "x", "y"))
+    clusters = {name: _Moments.from_sums(*map(int, row)) for name, *row in sorted(sums.collect())}
+    if len(clusters) < 2:
+        return assigned.withColumn("silhouette", F.lit(None).cast("double"))
+    scores = _inline_scores if len(clusters) <= limits.INLINE_CENTROIDS else _batched_scores
+    return assigned.withColumn("silhouette", scores(clusters))
+
 
+def _inline_scores(clusters: dict[int, _Moments]) -> Column:
+    x, y, own_id = F.col("x").cast("double"), F.col("y").cast("double"), F.col("cluster_id")
+    ids, table = literal([*clusters], "array<bigint>"), [*clusters.values()]
+    row = F.map_from_arrays(ids, literal(table, "array<array<double>>"))[own_id]
+    own = _Moments(*(row[field] for field in range(len(_Moments._fields))))
+    a = own.mean_square(x, y) * own.n / F.greatest(own.n - 1, F.lit(1))
+    b = least([F.when(own_id != name, other.mean_square(x, y)) for name, other in clusters.items()])
+    return F.when(own.n > 1, (b - a) / F.greatest(a, b)).otherwise(0.0)
 
-def _squared_scorer(moments: Sequence[tuple]):
-    """Takes each cluster's id, centroid, size, and mean offset and square about the centroid."""
-    ids = np.array([row[0] for row in moments])
-    table = np.array([row[1:] for row in moments], dtype=float).reshape(-1, 6)
-    cx, cy, n, offset_x, offset_y, square = table.T[:, :, None]
+
+def _batched_scores(clusters: dict[int, _Moments]) -> Column:
+    ids = np.array([*clusters])
+    moments = _Moments(*np.array([*clusters.values()], dtype=float).T[:, :, None])
 
     def scores(x: np.ndarray, y: np.ndarray, own: np.ndarray) -> np.ndarray:
-        dx, dy, columns = x - cx, y - cy, np.arange(len(own))
-        means = dx * (dx - 2 * offset_x) + dy * (dy - 2 * offset_y) + square
-        size = n[own, 0]
+        means, columns, size = moments.mean_square(x, y), np.arange(len(own)), moments.n[own, 0]
         a = means[own, columns] * size / np.maximum(size - 1, 1)
         means[own, columns] = np.inf
         b = means.min(axis=0)
@@ -71,26 +108,75 @@ def _squared_scorer(moments: Sequence[tuple]):
 
     @F.arrow_udf("double")
     def score_squared(cluster_id: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
-        if len(ids) < 2:
-            return pa.nulls(len(x), pa.float64())
         own, x, y = np.searchsorted(ids, cluster_id.to_numpy()), x.to_numpy(), y.to_numpy()
         parts = chunks(len(x), len(ids))
         return pa.array(np.concatenate([scores(x[part], y[part], own[part]) for part in parts]))
 
-    return score_squared
+    return score_squared("cluster_id", "x", "y")
 
 
 def estimated_silhouette(points: DataFrame, centroids: Centroids, detail: int = 160) -> DataFrame:
     """Label the points and add an estimate of the default ``silhouette`` over the whole table.
 
     Each cluster is replaced by a summary of at most ``detail`` weighted locations, and every point
-    is measured against these. The summaries together stay within the size of a model.
+    is measured against these. Summaries that together outgrow a model stay a table and are joined.
+    """
+    assigned = assign_nearest(points, collect_centroids(centroids))
+    cells, count = measure(summarise(assigned, detail, ["cluster_id"]), F.lit(1))
+    if count > limits.MODEL_CENTROIDS:
+        return _estimates_by_joins(assigned, cells)
+    estimate = _estimator(sorted(cells.collect()))
+    return assigned.withColumn("silhouette", estimate("cluster_id", "x", "y"))
+
+
+def _estimates_by_joins(assigned: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each distinct location meets its own summary, and then those that can be the next nearest."""
+    cell = F.struct(F.col("x").alias("cx"), F.col("y").alias("cy"), "weight")
+    summaries = materialize(
+        cells.groupBy("cluster_id").agg(
+            F.sort_array(F.collect_list(cell)).alias("cells"), F.sum("weight").alias("n")
+        )
+    )
+
+    def mean(value) -> Column:
+        total = F.aggregate("cells", F.lit(0.0), lambda so_far, c: so_far + value(c) * c["weight"])
+        return total / F.col("n")
+
+    mean_distance = mean(lambda c: F.hypot(F.col("x") - c["cx"], F.col("y") - c["cy"]))
+    centres = summaries.withColumns({"x": mean(lambda c: c["cx"]), "y": mean(lambda c: c["cy"])})
+    rivals = _rivals(centres.select("cluster_id", "x", "y", mean_distance).toArrow())
+
+    sites = assigned.select("cluster_id", "x", "y").distinct()
+    own = join_per_key(sites, summaries, ["cluster_id"]).select("x", "y", mean_distance.alias("a"))
+    paired = own.mapInArrow(rivals, "x bigint, y bigint, a double, cluster_id bigint")
+    means = join_per_key(paired, summaries, ["cluster_id"]).withColumn("b", mean_distance)
+    b = F.min(F.when(~nearly_equal(F.col("a"), F.col("b")), F.col("b"))).alias("b")
+    scores = means.groupBy("x", "y", "a").agg(b).select("x", "y", score().alias("silhouette"))
+    return join_per_key(assigned.drop("silhouette"), scores, ["x", "y"], "left").fillna(
+        1.0, ["silhouette"]
+    )
+
+
+def _rivals(clusters: pa.Table):
+    """Pairs locations with every cluster that can give their ``b``, from its centre and radius.
+
+    The mean distance to a cluster is at least that to its centre, and at most its radius more.
     """
-    listed = collect_centroids(centroids)
-    assigned = assign_nearest(points, listed)
-    size = min(detail, limits.MODEL_CENTROIDS // max(len(listed), 1))
-    cells = summarise(assigned, size, ["cluster_id"]).collect()
-    return assigned.withColumn("silhouette", _estimator(sorted(cells))("cluster_id", "x", "y"))
+    ids, *centres, radii = (column.to_numpy() for column in clusters.columns)
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(len(batch), max(len(ids) // 16, 1)):
+                *points, a = (column.to_numpy() for column in batch[part].columns)
+                distances = np.sqrt(squared_distances(points, centres))
+                lowest = distances * (1 - _BOUND_MARGIN) - _BOUND_MARGIN
+                highest = (distances + radii) * (1 + _BOUND_MARGIN) + _BOUND_MARGIN
+                # A mean that may equal a may be skipped, so it rules out no other.
+                highest[(lowest <= a[:, None]) & (a[:, None] <= highest)] = np.inf
+                rows, others = np.nonzero(lowest <= highest.min(axis=1, keepdims=True))
+                yield batch[part].take(rows).append_column("cluster_id", pa.array(ids[others]))
+
+    return pair
 
 
 def _estimator(cells: Sequence[tuple]):
