@@ -17,6 +17,11 @@ def point_sums() -> list[Column]:
     return [F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"), F.count("*").alias("n")]
 
 
+def wide_sums() -> list[Column]:
+    """``point_sums`` with the sums as decimals, which no number of points can overflow."""
+    return [*(coordinate_sum(axis).alias(f"sum_{axis}") for axis in "xy"), F.count("*").alias("n")]
+
+
 def with_mean(sums: DataFrame) -> DataFrame:
     """Set ``cx`` and ``cy`` to the sums over ``n``, truncated toward zero; null if ``n`` is 0."""
     n = F.nullif(F.col("n"), F.lit(0))
@@ -28,12 +33,13 @@ def update_centroids(assigned: DataFrame) -> DataFrame:
 
     Centroids without points vanish. The rest are numbered in byte order of their old text.
     """
-    sums = assigned.groupBy(F.col("cluster_id").alias("old_ord"), "cx", "cy").agg(
-        coordinate_sum("x").alias("sum_x"),
-        coordinate_sum("y").alias("sum_y"),
-        F.count("*").alias("n"),
-    )
-    return _move(sums, by=()).select("ord", "cx", "cy", "n", "old_ord", "old_cx", "old_cy")
+    return moved_clusters(assigned).select("ord", "cx", "cy", "n", "old_ord", "old_cx", "old_cy")
+
+
+def moved_clusters(assigned: DataFrame) -> DataFrame:
+    """The rows of ``update_centroids`` with the exact ``sum_x`` and ``sum_y`` behind them."""
+    clusters = assigned.groupBy(F.col("cluster_id").alias("old_ord"), "cx", "cy")
+    return _move(clusters.agg(*wide_sums()), by=())
 
 
 def partial_stats(assigned: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from kentro.operators.assign import (
     with_cluster_id,
 )
 from kentro.operators.fixes import unapplied_fixes
-from kentro.operators.update import point_sums, with_mean
+from kentro.operators.update import wide_sums, with_mean
 from kentro.sinks.files import require_unused
 from kentro.sinks.tables import KeyedTable, VersionedTable
 from kentro.storage import materialize
@@ -61,7 +61,7 @@ class LabelStore:
 
     def cluster_means(self) -> DataFrame:
         """Each centroid moved to the mean of its stored points. It keeps its ``ord``."""
-        sums = self._live().groupBy(F.col("cluster_id").alias("ord")).agg(*point_sums())
+        sums = self._live().groupBy(F.col("cluster_id").alias("ord")).agg(*wide_sums())
         return with_mean(sums).select("ord", "cx", "cy")
 
     def roll_out(self, centroids: Centroids) -> DataFrame:
@@ -104,7 +104,7 @@ class SumStore:
 
     def sums(self, version: int | None = None) -> DataFrame:
         """``ord, cx, cy, n, sum_x, sum_y`` of each centroid; by default in the latest version."""
-        return self._sums.read(self._sums.versions()[-1:] if version is None else [version])
+        return self._sums.read(self._sums.latest() if version is None else [version])
 
     def apply(self, points: DataFrame, fixes: DataFrame) -> None:
         """Take each changed point out at its old location and add it at its new one.
@@ -112,7 +112,7 @@ class SumStore:
         ``points`` is the table that the store was created from. It is only used to look up the
         old location of points that change for the first time.
         """
-        version = self._sums.versions()[-1]
+        (version,) = self._sums.latest()
         applied = self._applied.read(as_of=version)
         changes = materialize(unapplied_fixes(fixes, applied))
         if changes.isEmpty():

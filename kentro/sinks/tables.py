@@ -1,15 +1,16 @@
 """Parquet tables that are changed in numbered versions.
 
-A version counts once Spark has marked its folder with ``_SUCCESS``. A failed write therefore
-leaves the table as it was, and writing a version again repeats it instead of doubling it. Each
-table expects one writer at a time.
+A version counts once its folder is marked with ``_SUCCESS``, by Spark or else by this module. A
+failed write therefore leaves the table as it was, and writing a version again repeats it instead of
+doubling it. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from kentro.sinks.files import replacing
 
 Schema = StructType | str
 
+# How many of its latest versions a table names in a small file, so that they need no listing.
+_RECENT_VERSIONS = 32
+
 
 class VersionedTable:
     """A folder of ``version=N`` parts. Reading them together gives an append-only table."""
@@ -29,16 +33,28 @@ class VersionedTable:
         self.spark, self.folder = spark, folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def versions(self, up_to: float = math.inf) -> list[int]:
-        """The complete versions, oldest first."""
-        marks = storage.glob(self.spark, f"{self.folder}/version=*/_SUCCESS")
-        numbers = (int(re.search(r"=(\d+)/_SUCCESS$", mark)[1]) for mark in marks)
-        return sorted(number for number in numbers if number <= up_to)
+    def versions(self, up_to: float = math.inf, after: int = -1) -> list[int]:
+        """The complete versions in a range, oldest first."""
+        return list(self._newest_first(up_to, after))[::-1]
+
+    def latest(self, up_to: float = math.inf) -> list[int]:
+        """The newest complete version, or an empty list."""
+        return list(islice(self._newest_first(up_to, -1), 1))
 
     def write(self, rows: DataFrame, version: int) -> None:
+        begun, listed_below = self._recent() or (self._listed(), 0)
+        begun = sorted({*begun, version})
+        if len(begun) > _RECENT_VERSIONS:
+            begun = begun[-_RECENT_VERSIONS:]
+            listed_below = max(listed_below, begun[0])
+        recent = {"begun": begun, "listed_below": listed_below}
+        storage.write_json(self.spark, f"{self.folder}/_recent.json", recent)
+
         folder = self._version_folder(version)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         replacing(typed, folder).parquet(folder)
+        if not self._is_complete(version):
+            storage.write_small_file(self.spark, f"{folder}/_SUCCESS", "")
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions; by default, of all complete ones."""
@@ -48,6 +64,27 @@ class VersionedTable:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self._version_folder, versions))
 
+    def _newest_first(self, up_to: float, after: int) -> Iterator[int]:
+        """The folder is listed only if the range reaches back beyond the recent versions."""
+        begun, listed_below = self._recent() or ([], math.inf)
+        in_range = (v for v in reversed(begun) if max(after + 1, listed_below) <= v <= up_to)
+        yield from filter(self._is_complete, in_range)
+        if after + 1 < listed_below:
+            older = (version for version in reversed(self._listed()) if version < listed_below)
+            yield from (version for version in older if after < version <= up_to)
+
+    def _recent(self) -> tuple[list[int], int] | None:
+        """All versions from some number on whose writing was begun, and that number."""
+        recent = storage.read_json(self.spark, f"{self.folder}/_recent.json")
+        return recent and (recent["begun"], recent["listed_below"])
+
+    def _listed(self) -> list[int]:
+        marks = storage.glob(self.spark, f"{self.folder}/version=*/_SUCCESS")
+        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", mark)[1]) for mark in marks)
+
+    def _is_complete(self, version: int) -> bool:
+        return storage.exists(self.spark, f"{self._version_folder(version)}/_SUCCESS")
+
     def _version_folder(self, version: int) -> str:
         return f"{self.folder}/version={version}"
 
@@ -73,7 +110,7 @@ class KeyedTable:
 
     def version(self) -> int:
         """The latest complete version; -1 if nothing has been written."""
-        return max([-1, *self._snapshots.versions(), *self._changes.versions()])
+        return max([-1, *self._snapshots.latest(), *self._changes.latest()])
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows, at most one per key, as the given version."""
@@ -103,5 +140,5 @@ class KeyedTable:
 
     def _parts(self, as_of: float) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the sets of changes after it."""
-        snapshot = self._snapshots.versions(as_of)[-1:]
-        return snapshot, [v for v in self._changes.versions(as_of) if v > max(snapshot, default=-1)]
+        snapshot = self._snapshots.latest(as_of)
+        return snapshot, self._changes.versions(as_of, after=max(snapshot, default=-1))

@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from kentro import storage
 from kentro.plans.maintenance import LabelStore, SumStore
 from kentro.plans.point_store import PointStore
+from kentro.queries import maintenance, streams
+from kentro.sinks import tables
 from kentro.sinks.tables import KeyedTable, VersionedTable
 from kentro.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
@@ -110,3 +113,21 @@ def test_a_refused_file_can_be_delivered_again_once_fixed(spark, table, tmp_path
         assert refused == [("b", 0, "3,4", None), ("b", 1, "3;4", "field_count")]
     store.load(table([*delivery[:3], ("b", 1, "5,6")], schema))
     assert dict(store.points().groupBy("file_name").count().collect()) == {"a": 2, "b": 2}
+
+
+@pytest.mark.parametrize("job", [streams.stream_label_points, maintenance.upsert_labels])
+def test_stores_need_no_success_marker_from_spark(spark, odd_dir, job):
+    unmarked = spark.newSession()
+    unmarked.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    assert sorted(job(unmarked, odd_dir).collect()) == sorted(job(spark, odd_dir).collect()) != []
+
+
+def test_recent_versions_are_found_without_a_listing(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_RECENT_VERSIONS", 4)
+    listed, glob = [], storage.glob
+    monkeypatch.setattr(storage, "glob", lambda *given: listed.extend(glob(*given)) or glob(*given))
+    counts = KeyedTable(spark, str(tmp_path), "key int, n bigint", ["key"], max_changes=2)
+    for version in range(0, 24, 2):
+        counts.accumulate(table([(1, 1)], "key int, n bigint"), version)
+    assert counts.read().collect() == [(1, 12)] and listed == []
+    assert counts.read(as_of=3).collect() == [(1, 2)]
