@@ -27,6 +27,7 @@ from kentro.operators.skew import (
 from kentro.operators.tiles import reduce_tiles
 from kentro.storage import materialize
 
+_HULL_DIRECTIONS = 16
 _SITE = ("cluster_id", *PLANE)
 # A site of the cluster ``own`` and a near site of another cluster.
 _NEIGHBOURS = "own bigint, x bigint, y bigint, cluster_id bigint, cx bigint, cy bigint"
@@ -67,7 +68,8 @@ def _diameters(sites: DataFrame, cluster: Sequence[str]) -> DataFrame:
 
 def _hull(sites: Records) -> Iterator[Sequence]:
     """The corners of the convex hull by Andrew's monotone chain, in exact integers."""
-    points, corners = sorted(zip(sites["x"].tolist(), sites["y"].tolist())), set()
+    outer = ~_is_inner(stack(sites, PLANE, float))
+    points, corners = sorted(zip(sites["x"][outer].tolist(), sites["y"][outer].tolist())), set()
     for sweep in (points, reversed(points)):
         chain = []
         for point in sweep:
@@ -78,6 +80,18 @@ def _hull(sites: Records) -> Iterator[Sequence]:
     yield list(zip(*corners))
 
 
+def _is_inner(points: np.ndarray) -> np.ndarray:
+    """Marks points well inside the polygon of the extreme ones (Akl and Toussaint, 1978)."""
+    angles = np.linspace(0, 2 * np.pi, _HULL_DIRECTIONS, endpoint=False)
+    extremes = points.T[(np.c_[np.cos(angles), np.sin(angles)] @ points).argmax(axis=1)]
+    is_inner = np.full(points.shape[1], (extremes != extremes[0]).any())
+    for (x, y), (dx, dy) in zip(extremes, np.roll(extremes, -1, axis=0) - extremes):
+        if dx or dy:
+            left, right = dx * (points[1] - y), dy * (points[0] - x)
+            is_inner &= left - right > (BOUND_SLACK - 1) * (np.abs(left) + np.abs(right))
+    return is_inner
+
+
 def _turns_left(a: Location, b: Location, c: Location) -> bool:
     return (b[0] - a[0]) * (c[1] - a[1]) > (b[1] - a[1]) * (c[0] - a[0])
 

@@ -91,7 +91,6 @@ def _tiled_means(
     schema = "site bigint, other_cluster bigint, own boolean, total double, size bigint"
     means = (
         reduce_tiles(sites, by, ["cluster_id"], ["site", *fields], kernel, schema)
-        .repartition("site")
         .groupBy("site", "other_cluster", "own")
         .agg((F.sum("total") / F.sum("size")).alias("mean_distance"), F.sum("size").alias("size"))
     )

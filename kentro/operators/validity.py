@@ -8,19 +8,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kentro.arrow import Records, stack
-from kentro.functions.geometry import coordinate_sum, distance, distance_order, quotient
-from kentro.functions.kernels import chunks, distance_chunks
+from kentro.arrow import Records
+from kentro.functions.geometry import (
+    bit_length,
+    coordinate_sum,
+    distance,
+    distance_order,
+    quotient,
+)
+from kentro.functions.kernels import chunks
 from kentro.operators.members import CLUSTERING, PLANE, per_clustering
 from kentro.operators.nearest_join import nearest_join
 from kentro.operators.skew import join_on, join_per_key
 from kentro.operators.tiles import reduce_tiles
-from kentro.operators.update import point_sums, with_mean
+from kentro.operators.update import wide_sums, with_mean
 from kentro.storage import materialize
 
-# Bands of distances: 0, then one per power of two up to the diagonal of the 32-bit plane.
-_DISTANCE_BANDS = 34
-
 
 @per_clustering
 def misplaced_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
@@ -29,13 +32,8 @@ def misplaced_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> Dat
     Adds ``own_distance``, the ``nearest_cluster`` and its ``nearest_distance``. Means are truncated
     as in a fit. Unlike a silhouette, this check is linear in the size of a clustering.
     """
-    cluster = [*by, "cluster_id"]
-    means = materialize(with_mean(members.groupBy(*cluster).agg(*point_sums())))
-    own = means.select(*cluster, F.struct("cluster_id", "cx", "cy").alias("own"))
-    placed = join_per_key(members, own, cluster).drop("cluster_id")
-    compared = nearest_join(placed, means.withColumnRenamed("cluster_id", "ord"), by)
-    nearer = F.array(*distance_order()) < F.array(*distance_order(cx="own.cx", cy="own.cy"))
-    return compared.where(nearer).select(
+    misplaced = _beside_means(members, by).where("_is_misplaced")
+    return misplaced.select(
         *(f"own.{name}" if name == "cluster_id" else name for name in members.columns),
         distance(cx="own.cx", cy="own.cy").alias("own_distance"),
         F.col("cluster_id").alias("nearest_cluster"),
@@ -45,37 +43,31 @@ def misplaced_members(members: DataFrame, by: Sequence[str] = CLUSTERING) -> Dat
 
 @per_clustering
 def distance_histogram(members: DataFrame, by: Sequence[str] = CLUSTERING) -> DataFrame:
-    """How the distances between the members of each clustering are spread.
+    """How far the members of each clustering lie from the truncated mean of their own cluster.
 
-    One row per band from ``at_least`` to ``below``, which doubles each time, with the ordered
-    ``pairs_within`` a cluster and ``pairs_between`` clusters. Self-pairs count, so the pairs of n
-    members add up to n squared. Where the two counts overlap, the clusters are not separated.
+    One row per band from ``at_least`` to ``below``, which doubles each time, with its ``members``
+    and how many of them are ``misplaced``. That shows from which distance on clusters overlap, in
+    time linear in the members.
     """
-    sites = members.groupBy(*by, "cluster_id", *PLANE).agg(F.count("*").alias("weight"))
-    counts = reduce_tiles(
-        sites,
-        by,
-        order=PLANE,
-        fields=["cluster_id", "weight", *PLANE],
-        kernel=_band_counts,
-        schema="band int, pairs_within bigint, pairs_between bigint",
-    )
-    below = F.call_function("shiftleft", F.lit(1).cast("bigint"), "band")
-    return counts.groupBy(*by, F.shiftright(below, 1).alias("at_least"), below.alias("below")).agg(
-        *(F.sum(name).alias(name) for name in ("pairs_within", "pairs_between"))
+    whole = F.floor(distance(cx="own.cx", cy="own.cy"))
+    band = F.when(whole > 0, bit_length(whole)).otherwise(0)
+    below = F.call_function("shiftleft", F.lit(1).cast("bigint"), band)
+    return (
+        _beside_means(members.select(*by, "cluster_id", *PLANE), by)
+        .groupBy(*by, F.shiftright(below, 1).alias("at_least"), below.alias("below"))
+        .agg(F.count("*").alias("members"), F.count_if("_is_misplaced").alias("misplaced"))
     )
 
 
-def _band_counts(sites: Records, others: Records) -> Iterator[Sequence]:
-    counts = np.zeros(2 * _DISTANCE_BANDS, dtype=np.int64)
-    for part, distances in distance_chunks(stack(sites, PLANE, float), stack(others, PLANE, float)):
-        _, band = np.frexp(distances)
-        between = sites["cluster_id"][part, None] != others["cluster_id"]
-        pairs = sites["weight"][part, None] * others["weight"]
-        np.add.at(counts, (2 * band + between).ravel(), pairs.ravel())
-    counts = counts.reshape(-1, 2)
-    bands = np.flatnonzero(counts.any(axis=1))
-    yield (bands, *counts[bands].T)
+def _beside_means(members: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Labels each member with the nearest cluster mean, and moves its own label into ``own``."""
+    cluster = [*by, "cluster_id"]
+    means = materialize(with_mean(members.groupBy(*cluster).agg(*wide_sums())))
+    own = means.select(*cluster, F.struct("cluster_id", "cx", "cy").alias("own"))
+    placed = join_per_key(members, own, cluster).drop("cluster_id")
+    compared = nearest_join(placed, means.withColumnRenamed("cluster_id", "ord"), by)
+    nearer = F.array(*distance_order()) < F.array(*distance_order(cx="own.cx", cy="own.cy"))
+    return compared.withColumn("_is_misplaced", nearer)
 
 
 @per_clustering

@@ -75,7 +75,7 @@ SELECT member_id, clustering_id, cluster_id, neighbour_cluster,
 FROM own LEFT JOIN nearest USING (member_id)
 """
 
-MISPLACED_MEMBERS = f"""
+_BESIDE_MEANS = f"""
 WITH means AS (
     SELECT clustering_id, cluster_id AS other, sum(x) // count(*) AS cx, sum(y) // count(*) AS cy
     FROM ({MEMBERS}) GROUP BY clustering_id, cluster_id
@@ -84,17 +84,21 @@ WITH means AS (
            first(other ORDER BY {square()}, other) AS nearest_cluster
     FROM ({MEMBERS}) m JOIN means USING (clustering_id) GROUP BY ALL
 )
+"""
+
+MISPLACED_MEMBERS = f"""
+{_BESIDE_MEANS}
 SELECT member_id, clustering_id, cluster_id, x, y,
        sqrt(own) AS own_distance, nearest_cluster, sqrt(least) AS nearest_distance
 FROM compared WHERE least < own
 """
 
 DISTANCE_HISTOGRAM = f"""
+{_BESIDE_MEANS}
 SELECT clustering_id, below // 2 AS at_least, below,
-       count(*) FILTER (cluster_id = other_cluster) AS pairs_within,
-       count(*) FILTER (cluster_id <> other_cluster) AS pairs_between
-FROM ({_PAIRS}) JOIN (SELECT 1::BIGINT << band AS below FROM range(34) bands(band))
-ON sqrt(square) >= below // 2 AND sqrt(square) < below
+       count(*) AS members, count(*) FILTER (least < own) AS misplaced
+FROM compared JOIN (SELECT 1::BIGINT << band AS below FROM range(34) bands(band))
+ON sqrt(own) >= below // 2 AND sqrt(own) < below
 GROUP BY clustering_id, below
 """
 
