@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kentro.functions.geometry import as_long, distance
+from kentro import limits
+from kentro.functions.geometry import as_long, distance, distance_order
 from kentro.operators.nearest_join import nearest_join
-from kentro.operators.skew import join_on, join_per_key, number_within, top_per_group
+from kentro.operators.skew import by_size, join_on, join_per_key, number_within, top_per_group
 from kentro.storage import materialize, measure
 
 RUN = ("run_id",)
@@ -24,14 +25,64 @@ def centroid_shift(previous: DataFrame, current: DataFrame, by: Sequence[str] =
 
     Lists with the same ``by`` values are compared. Without a previous list the shift is null.
     """
-    return _with_parent(previous, current, by).drop("parent")
+    keys = [*by, F.lit(0).alias("_list")]
+    old, new = previous.select(*keys, _old_entry()), current.select(*keys, _new_entry(current))
+    sides = old.unionByName(new, allowMissingColumns=True)
+    return _with_parent(sides, [*by, "_list"]).drop("parent")
 
 
-def _with_parent(previous: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
-    points = current.withColumns({"cx": as_long("cx"), "cy": as_long("cy")})
-    points = points.withColumnsRenamed({"cx": "x", "cy": "y"})
-    shifted = nearest_join(points, previous, by).withColumn("shift", distance()).drop("cx", "cy")
-    return shifted.withColumnsRenamed({"x": "cx", "y": "cy", "cluster_id": "parent"})
+def _old_entry() -> Column:
+    return F.struct(*(as_long(name).alias(name) for name in ("ord", "cx", "cy"))).alias("_old")
+
+
+def _new_entry(current: DataFrame) -> Column:
+    fields = (as_long(name).alias(name) if name in ("cx", "cy") else name for name in current.columns)
+    return F.struct(*fields).alias("_new")
+
+
+def _history_parents(history: DataFrame, run: Sequence[str]) -> DataFrame:
+    """In one scan, a centroid joins its own iteration as new and the next one as old."""
+    later = F.col("_later")
+    sides = history.withColumn("_later", F.explode(F.lit([0, 1]))).select(
+        *run,
+        (F.col("iteration") + later).alias("iteration"),
+        F.when(later == 1, _old_entry()).alias("_old"),
+        F.when(later == 0, _new_entry(history)).alias("_new"),
+    )
+    return _with_parent(sides, [*run, "iteration"])
+
+
+def _with_parent(sides: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each ``_new`` row with the ``ord`` of its nearest ``_old`` one as ``parent``, and ``shift``.
+
+    Short lists meet in one row and are compared in the JVM. Long ones are joined by location.
+    """
+    short, long = by_size(sides, by, limits.COMPARED_CENTROIDS)
+    lists = short.repartition(*by).groupBy(*by)
+    lists = lists.agg(*(F.collect_list(side).alias(side) for side in ("_old", "_new")))
+    rows = lists.withColumn("_new", F.explode("_new"))
+    x, y = F.col("_new.cx"), F.col("_new.cy")
+
+    def square(old: Column) -> Column:
+        return (x - old["cx"]) ** 2 + (y - old["cy"]) ** 2
+
+    def rank(old: Column) -> Column:
+        return F.array(*distance_order(x, y, old["cx"], old["cy"]), old["ord"])
+
+    columns = sides.schema["_new"].dataType.names
+    compared = rows.select(
+        *(name if name in by else F.col("_new")[name].alias(name) for name in columns),
+        F.array_min(F.transform("_old", rank))[2].alias("parent"),
+        F.sqrt(F.array_min(F.transform("_old", square))).alias("shift"),
+    )
+    return compared if long is None else compared.unionByName(_joined_parents(long, by))
+
+
+def _joined_parents(sides: DataFrame, by: Sequence[str]) -> DataFrame:
+    old = sides.where(F.col("_old").isNotNull()).select(*by, "_old.*")
+    new = sides.where(F.col("_new").isNotNull()).select(*by, "_new")
+    joined = nearest_join(new.withColumns({"x": F.col("_new.cx"), "y": F.col("_new.cy")}), old, by)
+    return joined.select("_new.*", F.col("cluster_id").alias("parent"), distance().alias("shift"))
 
 
 def has_converged(previous: DataFrame, current: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -47,14 +98,12 @@ def has_converged(previous: DataFrame, current: DataFrame, threshold: float = 0.
 
 def history_shifts(history: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     """Every centroid from iteration 2 on, with its ``shift`` from the iteration one lower."""
-    previous = history.withColumn("iteration", F.col("iteration") + 1)
-    return centroid_shift(previous, history.where(F.col("iteration") >= 2), [*run, "iteration"])
+    return _history_parents(history, run).where(F.col("iteration") >= 2).drop("parent")
 
 
 def iteration_shifts(history: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     """``k`` and ``max_shift`` of each saved iteration; the shift is null if the last is missing."""
-    previous = history.withColumn("iteration", F.col("iteration") + 1)
-    shifts = centroid_shift(previous, history, [*run, "iteration"]).groupBy(*run, "iteration")
+    shifts = _history_parents(history, run).groupBy(*run, "iteration")
     return shifts.agg(F.count("*").alias("k"), F.max("shift").alias("max_shift"))
 
 
@@ -80,7 +129,6 @@ def centroid_lineage(history: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     ``travelled`` along it. A trail starts anew after a missing iteration. Every centroid jumps to
     its ancestor's ancestor in each pass, so a run of n steps takes about log2(n) passes.
     """
-    previous = history.withColumn("iteration", F.col("iteration") + 1)
     is_origin = F.col("parent").isNull()
     trail = {
         "origin_iteration": F.when(is_origin, F.col("iteration")).otherwise(F.col("iteration") - 1),
@@ -88,7 +136,7 @@ def centroid_lineage(history: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
         "travelled": F.coalesce("shift", F.lit(0.0)),
         "complete": is_origin,
     }
-    links = _with_parent(previous, history, [*run, "iteration"]).withColumns(trail)
+    links = _history_parents(history, run).withColumns(trail)
     links, unfinished = measure(links.drop("parent", "shift"), ~F.col("complete"))
 
     keys = [*run, "origin_iteration", "origin_ord"]

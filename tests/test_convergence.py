@@ -28,8 +28,8 @@ def test_verdict(table, previous, current, threshold, verdict):
     assert step.converged(threshold) is verdict
 
 
-@pytest.mark.parametrize("name", ["centroid_shift", "run_diagnostics"])
+@pytest.mark.parametrize("name", ["centroid_shift", "centroid_lineage", "run_diagnostics"])
 def test_long_lists_give_the_same_reports(spark, odd_dir, lower_limits, name):
-    lower_limits(JOIN_CENTROIDS=6, TASK_ROWS=5)
+    lower_limits(COMPARED_CENTROIDS=4, JOIN_CENTROIDS=6, TASK_ROWS=5)
     result = getattr(history, name)(spark, odd_dir)
     assert_matches_sql(result, getattr(history_sql, name.upper()), odd_dir)
