@@ -47,6 +47,6 @@ def label_files(
     aside, order = f"{output}/quarantine", [file_column(point_lines), "line_no"]
     with (
         screening(read_start_list(centroid_lines), f"{aside}/centroids", strict) as centroids,
-        screening(read_points(point_lines), f"{aside}/points", strict) as points,
+        screening(read_points(point_lines, reused=True), f"{aside}/points", strict) as points,
     ):
         write_assignments(assign_nearest(points, centroids), f"{output}/labels", order)

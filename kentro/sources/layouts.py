@@ -13,7 +13,7 @@ from kentro.functions.geometry import as_long
 from kentro.operators.skew import join_per_key, number_within
 from kentro.operators.vectors import Centres, collect_centres
 from kentro.sources.lines import file_column
-from kentro.storage import materialize
+from kentro.storage import materialize, stored
 
 DEFECTS = {
     "points": records.point_defect,
@@ -47,12 +47,16 @@ def validate_records(lines: DataFrame, layout: str) -> DataFrame:
     )
 
 
-def read_points(lines: DataFrame) -> Parsed:
-    """Add ``x``, ``y`` and ``raw`` to the good lines of point files. Each bad line is rejected."""
-    checked = validate_records(lines, "points")
+def read_points(lines: DataFrame, reused: bool = False) -> Parsed:
+    """Add ``x``, ``y`` and ``raw`` to the good lines of point files. Each bad line is rejected.
+
+    With ``reused``, the lines are parsed once into a typed table, from which both parts are read.
+    """
     x, y = records.point_coordinates(F.col("line"))
-    points = checked.where("is_valid").withColumns({"x": x, "y": y})
-    return Parsed(points.drop("line", "reason", "is_valid"), _bad_lines(checked))
+    checked = validate_records(lines, "points").withColumns({"x": x, "y": y}).drop("line")
+    if reused:
+        checked = stored(checked, "parsed-points")
+    return Parsed(checked.where("is_valid").drop("reason", "is_valid"), _bad_lines(checked))
 
 
 def read_start_list(lines: DataFrame) -> Parsed:

@@ -13,6 +13,10 @@ from kentro import limits, storage
 from kentro.operators.skew import join_per_key, number_rows, running_total
 from kentro.storage import materialize, measure
 
+_BYTE_ORDER_MARK = "\ufeff"
+# The endings by which Spark knows a compressed file.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 
 def file_column(lines: DataFrame) -> str:
     """The column that tells a line table's files apart."""
@@ -25,7 +29,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, partition: str | None = None) -> DataFrame:
-    """Text files as a line table. A byte order mark at the start of a file is dropped.
+    """Text files as a line table. A byte order mark stays part of the line that it starts.
 
     ``partition``, such as ``"iteration bigint"``, declares a level of ``name=value`` folders.
     """
@@ -39,7 +43,7 @@ def read_lines(spark: SparkSession, path: str, partition: str | None = None) ->
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    lines = F.split(F.regexp_replace("line", r"\A\uFEFF|\n\z", ""), "\n")
+    lines = F.split(F.regexp_replace("line", r"\n\z", ""), "\n")
     numbered = files.where(F.col("line") != "").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.posexplode(lines).alias("line_no", "line"),
@@ -51,22 +55,36 @@ def _lines_of_whole_files(files: DataFrame) -> DataFrame:
 def _lines_of_splits(text: DataFrame) -> DataFrame:
     """Each split of a file numbers its own lines and adds the line counts of the splits before it.
 
-    Splits depend on the size of the cluster at the time, so they are pinned first.
+    Splits depend on the size of the cluster at the time, so they are pinned first. Spark drops a
+    file's leading byte order mark here. It is put back where the lines of an uncompressed file fall
+    short of its size by just that much.
     """
     lines = materialize(
         text.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split"),
+            F.col("_metadata.file_size").alias("_file_bytes"),
             F.monotonically_increasing_id().alias("line_no"),
             "*",
         )
     )
-    split = ["file_name", "_split"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("line_no").alias("first"))
-    before = F.sum("size").over(Window.partitionBy("file_name").orderBy("_split")) - F.col("size")
-    shifts = sizes.select(*split, (before - F.col("first")).alias("_shift"))
+    split, file = ["file_name", "_split"], Window.partitionBy("file_name")
+    sizes = lines.groupBy(*split, "_file_bytes").agg(
+        F.count("*").alias("size"),
+        F.min("line_no").alias("first"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+    )
+    shift = F.sum("size").over(file.orderBy("_split")) - F.col("size") - F.col("first")
+    # The mark has three bytes, and the last line may lack the line end that was counted for it.
+    is_short = (F.col("_file_bytes") - F.sum("bytes").over(file)).isin(2, 3)
+    is_marked = is_short & ~F.col("file_name").rlike(_COMPRESSED)
+    facts = sizes.select(*split, shift.alias("_shift"), is_marked.alias("_is_marked"))
+
     number = F.col("line_no") + F.col("_shift")
-    return join_per_key(lines, shifts, split).withColumn("line_no", number).drop("_split", "_shift")
+    mark = F.when(F.col("_is_marked") & (number == 0), _BYTE_ORDER_MARK)
+    restored = {"line_no": number, "line": F.coalesce(F.concat(mark, "line"), "line")}
+    numbered = join_per_key(lines, facts, split).withColumns(restored)
+    return numbered.drop("_split", "_file_bytes", "_shift", "_is_marked")
 
 
 def number_lines(lines: DataFrame, name: str = "point_id") -> DataFrame:

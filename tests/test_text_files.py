@@ -18,7 +18,7 @@ from kentro.sources import layouts
 from kentro.sources.lines import number_lines, read_lines
 from kentro.sources.results import read_history, read_model
 from tests.compare import assert_matches_sql
-from tests.odd_tables import write_folder
+from tests.odd_tables import POINT_LINES, write_folder
 
 LINES = "file_id bigint, line_no bigint, line string"
 
@@ -77,11 +77,24 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, lower_limits):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     points, rejected = layouts.read_points(number_lines(lines))
     assert lines.rdd.getNumPartitions() > 5
-    assert points.where("point_id = x AND line_no = x % 20000").count() == 20_002
-    assert rejected.select("line_no", "reason").collect() == [(1, "field_count")]
+    assert points.where("point_id = x AND line_no = x % 20000").count() == 20_001
+    reasons = sorted(rejected.select("line_no", "reason").collect())
+    assert reasons == [(0, "not_integer"), (1, "field_count")]
     assert sorted(read_whole.collect()) == sorted(lines.collect())
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
+def test_real_files_give_the_lines_of_the_table(spark, tmp_path, lower_limits, whole_file_bytes):
+    lower_limits(WHOLE_FILE_BYTES=whole_file_bytes)
+    expected = []
+    for number, line in enumerate(POINT_LINES):
+        for name, end in ((f"{number}-open", ""), (f"{number}-ended", "\n")):
+            (tmp_path / name).write_bytes(f"{line}\n5,6{end}".encode())
+            expected += [(name, 0, line), (name, 1, "5,6")]
+    lines = read_lines(spark, str(tmp_path)).collect()
+    assert sorted((path.rpartition("/")[2], *rest) for path, *rest in lines) == sorted(expected)
+
+
 def test_strict_reading_names_the_first_bad_line(table):
     parsed = layouts.read_points(table([(1, 0, "1,2"), (1, 5, "oops"), (1, 3, "x,y")], LINES))
     with pytest.raises(MalformedInputError, match="file 1, line 3: not_integer"):
