@@ -2,14 +2,15 @@
 
 The models stay in a table, so their number is not limited. A group that fits in one block is fitted
 from start to end by the task that holds it. The larger groups are spread over many blocks and take
-their steps together, one Spark pass per step.
+their steps together. While their lists are no longer than one model, these travel with the tasks
+and a step is a single Spark job. Longer ones are joined to the blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro import limits
-from kentro.arrow import Records, map_lists, stack
+from kentro.arrow import Records, map_lists, small_table, stack
 from kentro.errors import EmptyModelError, ModelTooLargeError
 from kentro.functions.geometry import as_long, distance, pair_text
-from kentro.functions.kernels import cluster_totals, z_order
+from kentro.functions.kernels import cluster_totals, run_starts, z_order
 from kentro.functions.nearest import centroid_array
 from kentro.model import Fit, Step, StopRule
 from kentro.operators.assign import Centroids, collect_centroids, located
-from kentro.operators.blocks import decode, encode
+from kentro.operators.blocks import Blocks, decode, encode
 from kentro.operators.kmeans import MODEL_COLUMNS
-from kentro.operators.skew import by_size, gather, join_per_key, split_groups
+from kentro.operators.skew import (
+    by_size,
+    gather,
+    join_measured,
+    join_on,
+    join_per_key,
+    row_bytes,
+    split_groups,
+)
 from kentro.operators.steps import centroid_matrix
 from kentro.operators.update import with_mean
 from kentro.storage import materialize, measure
@@ -49,10 +58,14 @@ def fit_groups(
     fitted = map_lists(whole, by, ["rows", "centroids"], _whole_fit(rule), _MODEL)
     if large is None:
         return fitted
+    groups = large.select(*by).distinct().withColumn("_group", F.monotonically_increasing_id())
+    lists, length = measure(with_start(groups), F.size("centroids"))
+    if length <= limits.MODEL_CENTROIDS:
+        return fitted.unionByName(_fit_together(large, lists, by, rule))
     distinct = materialize(large.groupBy(*by, "x", "y").agg(F.count("*").alias("n")))
     blocks = split_groups(distinct, by, ["x", "y"], limits.GROUP_FIT_POINTS)
     blocks = gather(blocks, [*by, "block"], "x", "y", "n")
-    return reduce(DataFrame.unionByName, _fit_in_passes(blocks, with_start, by, rule), fitted)
+    return reduce(DataFrame.unionByName, _fit_in_passes(blocks, lists, by, rule), fitted)
 
 
 def _start_lists(start: Centroids, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -82,13 +95,56 @@ def _whole_fit(rule: StopRule) -> Callable:
         while not fit.finished:
             centroids = fit.centroids
             fit.steps.append(Step.from_totals(centroids, totals(centroid_matrix(centroids))))
-        outcome = (fit.iterations, fit.converged)
-        clusters = enumerate(fit.steps[-1].clusters)
-        yield list(zip(*((position, *c.mean, c.n, *outcome) for position, c in clusters)))
+        yield list(zip(*_model_rows(fit)))
 
     return kernel
 
 
+def _model_rows(fit: Fit) -> Iterator[tuple]:
+    for position, cluster in enumerate(fit.steps[-1].clusters):
+        yield position, *cluster.mean, cluster.n, fit.iterations, fit.converged
+
+
+def _fit_together(
+    points: DataFrame, lists: DataFrame, by: Sequence[str], rule: StopRule
+) -> DataFrame:
+    """Fit the numbered groups of ``lists``, whose centroids together are no more than a model's."""
+    starts = lists.select("_group", "centroids.cx", "centroids.cy").collect()
+    fits = {group: Fit(zip(cx, cy), rule) for group, cx, cy in starts}
+    groups = lists.select(*by, "_group")
+    sites = join_on(points, F.broadcast(groups), by).groupBy("x", "y", "_group").count()
+
+    def to_matrix(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = np.array([column.to_numpy() for column in batch.columns], dtype=np.int64)
+        order = z_order(matrix[:2])
+        return matrix.take(order[matrix[3, order].argsort(kind="stable")], axis=1)
+
+    with Blocks(sites.select("x", "y", "count", "_group"), to_matrix, height=4) as blocks:
+        while running := {group: fit for group, fit in fits.items() if not fit.finished}:
+            _step_together(blocks, running)
+    rows = ((group, *row) for group, fit in fits.items() for row in _model_rows(fit))
+    models = small_table(points.sparkSession, rows, f"_group bigint, {_MODEL}")
+    return groups.join(F.broadcast(models), "_group").drop("_group")
+
+
+def _step_together(blocks: Blocks, fits: dict[int, Fit]) -> None:
+    ends = list(accumulate(len(fit.centroids) for fit in fits.values()))
+    models = {group: (centroid_matrix(fits[group].centroids), end) for group, end in zip(fits, ends)}
+    shape = (ends[-1], 3)
+
+    def kernel(block: np.ndarray) -> np.ndarray:
+        totals = np.zeros(shape, dtype=object)
+        for part in np.hsplit(block, run_starts(block[3])[1:]):
+            if model := models.get(part[3, 0]):
+                centroids, end = model
+                totals[end - centroids.shape[1] : end] += cluster_totals(part)(centroids)
+        return totals
+
+    totals = np.split(blocks.total(kernel, shape, exact=True), ends[:-1])
+    for fit, own in zip(fits.values(), totals):
+        fit.steps.append(Step.from_totals(fit.centroids, own))
+
+
 def _pack(locations: Records) -> Iterator[Sequence]:
     yield ([encode(_block(locations))],)
 
@@ -99,25 +155,24 @@ def _block_totals(packed: pa.Buffer, model: Records) -> Iterator[Sequence]:
 
 
 def _fit_in_passes(
-    blocks: DataFrame, with_start: Callable, by: Sequence[str], rule: StopRule
+    blocks: DataFrame, lists: DataFrame, by: Sequence[str], rule: StopRule
 ) -> list[DataFrame]:
     """Step all groups that are still running. Returns the models in the batches they ended in."""
     blocks = map_lists(blocks, by, ["rows"], _pack, "packed binary").persist()
     try:
-        running = with_start(blocks.select(*by).distinct())
-        remaining, ended = running.count(), []
+        (running, remaining), ended = measure(lists, row_bytes(lists)), []
         for steps in count(1):
             if not remaining:
                 return ended
             lists = running.select(*by, "centroids")
-            paired = join_per_key(blocks, lists, by, row_weight=limits.GROUP_FIT_POINTS)
+            paired = join_measured(blocks, lists, remaining, by, "inner", limits.GROUP_FIT_POINTS)
             totals = map_lists(paired, by, ["packed", "centroids"], _block_totals, _TOTALS)
             done = F.when(F.col("converged"), rule.stops(steps, True))
             done = done.otherwise(rule.stops(steps, False))
-            before = remaining
-            models, remaining = measure(_next_models(totals, by, rule.threshold), ~done)
+            models = _next_models(totals, by, rule.threshold)
+            models, remaining = measure(models, F.when(~done, row_bytes(models)))
             running = models.where(~done)
-            if remaining < before:
+            if rule.stops(steps, True):
                 last = models.where(done).withColumn("iterations", F.lit(steps).cast("bigint"))
                 ended.append(last.select("*", F.inline("centroids")).select(*by, *MODEL_COLUMNS))
     finally:

@@ -58,12 +58,24 @@ def join_per_key(
     where they are. Otherwise the rows of each frequent key are spread over several tasks.
     Where each row is a block of many, ``row_weight`` says how many.
     """
-    facts, size = measure(facts, reduce(operator.add, map(_field_bytes, facts.schema)))
+    facts, size = measure(facts, row_bytes(facts))
+    return join_measured(rows, facts, size, keys, how, row_weight)
+
+
+def join_measured(
+    rows: DataFrame, facts: DataFrame, size: int, keys: Sequence[str], how: str, row_weight: int
+) -> DataFrame:
+    """``join_per_key`` for ``facts`` that are stored already and have at most ``size`` bytes."""
     if size <= limits.BROADCAST_BYTES:
         return join_on(rows, F.broadcast(facts), keys, how)
     return _salted_join(rows, facts, keys, how, max(limits.TASK_ROWS // row_weight, 1))
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory each row takes."""
+    return reduce(operator.add, map(_field_bytes, table.schema))
+
+
 def _field_bytes(field: StructField) -> Column:
     kind = field.dataType
     if isinstance(kind, (StringType, BinaryType)):
