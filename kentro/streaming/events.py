@@ -2,83 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro import storage
-from kentro.operators.skew import join_per_key
 from kentro.sinks.files import replacing
-from kentro.streaming.job import BatchHandler, StreamJob
+from kentro.streaming.job import StreamJob, cached
 
+# Takes a batch's new events with their ``day``, the batch's number, and these days in order.
+DayHandler = Callable[[DataFrame, int, Sequence[date]], None]
 
-class EventLog:
-    """The distinct events of a feed, stored in ``events`` by day of ``logged_at`` and by batch.
 
-    A copy may come any time later, so a state store would have to keep every id for ever. Copies
-    are exact, though, and so fall on the day of their original: a batch is checked against the
-    stored ids of its own days only. With a ``replay_horizon`` on the job, Spark's state store does
-    the check instead, under a watermark that bounds it. That is cheaper for frequent small batches.
+def distinct_events(feed: DataFrame, *columns: str) -> DataFrame:
+    """The first delivery of each ``event_id``, however late it or its copies come.
+
+    The state store keeps only the ids, sorted and compacted on disk, and a batch looks up its own.
+    Its cost thus does not grow with the history. If ``columns`` are named, no others are shuffled.
+    """
+    narrow = feed.select(*dict.fromkeys(["event_id", *columns])) if columns else feed
+    return narrow.dropDuplicates(["event_id"])
+
+
+class DayLog:
+    """The locations of a feed's distinct events, for jobs that have to go over a day again.
+
+    They are stored in ``events``, by day of ``logged_at`` and by batch.
     """
 
     def __init__(self, job: StreamJob, feed: DataFrame) -> None:
         self._job, self._feed, self._folder = job, feed, job.folder("events")
 
-    def start(self, handle: BatchHandler) -> None:
-        """Start the job. ``handle`` gets the new events of each batch that has any."""
+    def start(self, handle: DayHandler) -> None:
+        """Start the job. ``handle`` gets each batch that has new events, once they are stored."""
 
-        def process(batch: DataFrame, number: int) -> None:
-            new = batch if self._job.replay_horizon else self._unseen(batch, number)
-            new = new.withColumns({"day": F.to_date("logged_at"), "batch": F.lit(number)})
-            writer = replacing(new, self._folder, ["day", "batch"])
+        def process(events: DataFrame, number: int) -> None:
+            days = sorted(day for (day,) in events.select("day").distinct().collect())
+            if not days:
+                return
+            rows = events.select("x", "y", "day", F.lit(number).alias("batch"))
+            writer = replacing(rows.hint("rebalance", "day"), self._folder, ["day", "batch"])
             writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder)
-            if days := self.days(number):
-                handle(self.read(days, number), number)
-
-        feed = self._feed
-        if self._job.replay_horizon:
-            feed = feed.withColumn("_logged", F.col("logged_at").cast("timestamp"))
-            feed = feed.withWatermark("_logged", self._job.replay_horizon)
-            feed = feed.dropDuplicates(["event_id", "_logged"]).drop("_logged")
-        self._job.start(feed, process)
-
-    def days(self, batch: int | None = None) -> list[date]:
-        """The days that have events, in order; by default from any batch."""
-        pattern = f"{self._folder}/day=*" + ("" if batch is None else f"/batch={batch}")
-        folders = storage.glob(self._job.spark, pattern)
-        return [date.fromisoformat(_value(folder, "day")) for folder in folders]
-
-    def last_day_before(self, batch: int) -> date:
-        """The latest day that the earlier batches reached."""
-        return next((day for day in reversed(self.days()) if self._before(day, batch)), date.min)
-
-    def read(self, days: Iterable[date], batch: int | None = None) -> DataFrame:
-        """The stored events of some days; by default from any batch."""
-        return self._read(self._part(day, "*" if batch is None else batch) for day in days)
-
-    def _unseen(self, batch: DataFrame, number: int) -> DataFrame:
-        distinct = batch.distinct()
-        days = batch.select(F.to_date("logged_at")).distinct().collect() if number else []
-        earlier = [folder for (day,) in days for folder in self._before(day, number)]
-        if not earlier:
-            return distinct
-        # The batch's ids go to the stored ones, which are far more and are only scanned.
-        stored, ids = self._read(earlier).select("event_id"), distinct.select("event_id")
-        return distinct.join(join_per_key(stored, ids, ["event_id"], "semi"), "event_id", "anti")
-
-    def _before(self, day: date, batch: int) -> list[str]:
-        folders = storage.glob(self._job.spark, self._part(day, "*"))
-        return [folder for folder in folders if int(_value(folder, "batch")) < batch]
-
-    def _part(self, day: date, batch: int | str) -> str:
-        return f"{self._folder}/day={day}/batch={batch}"
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        return self._job.spark.read.schema(self._feed.schema).parquet(*folders)
-
-
-def _value(folder: str, name: str) -> str:
-    """The value in the last ``name=value`` level of a path."""
-    return folder.rpartition(f"/{name}=")[2].partition("/")[0]
+            if self.newest_since(days[-1]) is None:
+                storage.write_json(self._job.spark, self._mark(days[-1]), {"batch": number})
+            handle(events, number, days)
+
+        dated = self._feed.withColumn("day", F.to_date("logged_at"))
+        self._job.start(distinct_events(dated, "day", "x", "y"), cached(process))
+
+    def days(self) -> list[date]:
+        """The days that have events, in order."""
+        folders = storage.glob(self._job.spark, f"{self._folder}/day=*")
+        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+
+    def newest_since(self, day: date) -> int | None:
+        """The first batch whose newest day this was, if there is one."""
+        return (storage.read_json(self._job.spark, self._mark(day)) or {}).get("batch")
+
+    def read(self, day: date, batch: int | None = None) -> DataFrame:
+        """``x`` and ``y`` of a day's events; by default from any batch."""
+        folder = f"{self._folder}/day={day}/batch={'*' if batch is None else batch}"
+        return self._job.spark.read.schema("x bigint, y bigint").parquet(folder)
+
+    def _mark(self, day: date) -> str:
+        return f"{self._folder}/day={day}/_newest.json"

@@ -3,35 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kentro.storage import preferring
+
 # Reads what a job has stored so far.
 Result = Callable[[], DataFrame]
 # Takes a batch and its number. After a failure the same batch comes again under the same number.
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk, a batch uploads only its own changes, and no lookup is spent on statistics.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+# A query copies the settings as it starts, so another must not take them back meanwhile.
+_STARTING = Lock()
+
+
+def cached(handle: BatchHandler) -> BatchHandler:
+    """For a handler that reads its batch more than once, which Spark would compute each time."""
+
+    def handle_cached(batch: DataFrame, number: int) -> None:
+        try:
+            handle(batch.persist(), number)
+        finally:
+            batch.unpersist()
+
+    return handle_cached
 
 
 class StreamJob:
     """Where a streaming job keeps its tables and its checkpoint, and how it runs.
 
     Without ``every`` the job works off what has arrived and ends; with an interval such as
-    ``"1 minute"`` it keeps running. ``replay_horizon``, such as ``"7 days"``, is a promise that
-    the feed delivers nothing later than that after logging it; see ``EventLog``.
+    ``"1 minute"`` it keeps running.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        every: str | None = None,
-        replay_horizon: str | None = None,
-    ) -> None:
-        self.spark, self.output, self.replay_horizon = spark, output, replay_horizon
+    def __init__(self, spark: SparkSession, output: str, every: str | None = None) -> None:
+        self.spark, self.output = spark, output
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self.query: StreamingQuery | None = None
 
@@ -42,15 +59,8 @@ class StreamJob:
         """Unless the session chose a state store, any state goes to RocksDB and not on the heap."""
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         writer = writer.option("checkpointLocation", self.folder("_checkpoint"))
-        settings = self.spark.conf
-        unset = settings.get(_STATE_STORE_SETTING, None) is None
-        if unset:
-            settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
+        with _STARTING, preferring(self.spark, _STATE_SETTINGS):
             self.query = writer.trigger(**self._trigger).start()
-        finally:
-            if unset:
-                settings.unset(_STATE_STORE_SETTING)
 
     def wait(self) -> None:
         """Block until the query has ended, and raise its error if it failed."""

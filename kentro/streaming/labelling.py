@@ -16,8 +16,8 @@ from kentro.overlap import meanwhile
 from kentro.sinks.tables import KeyedTable, VersionedTable
 from kentro.sources.layouts import validate_records
 from kentro.sources.lines import file_column
-from kentro.streaming.events import EventLog
-from kentro.streaming.job import Result, StreamJob
+from kentro.streaming.events import distinct_events
+from kentro.streaming.job import Result, StreamJob, cached
 
 INVALID_CLUSTER = -1
 
@@ -36,7 +36,7 @@ def label_events(job: StreamJob, feed: DataFrame, centroids: Centroids) -> Resul
         return {"quarantine": events.where(~has_location()), "labels": labels}
 
     tables = _Appender(job, feed, outputs)
-    EventLog(job, feed).start(tables.append)
+    job.start(distinct_events(feed), cached(tables.append))
     return tables["labels"].read
 
 
@@ -60,14 +60,7 @@ def ingest_lines(job: StreamJob, lines: DataFrame, centroids: Centroids) -> Resu
         }
 
     tables = _Appender(job, labelled, outputs)
-
-    def store(batch: DataFrame, number: int) -> None:
-        try:
-            tables.append(batch.persist(), number)
-        finally:
-            batch.unpersist()
-
-    job.start(labelled, store)
+    job.start(labelled, cached(tables.append))
     return lambda: tables["counts"].read().groupBy(file, "cluster_id").agg(F.sum("n").alias("n"))
 
 

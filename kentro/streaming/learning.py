@@ -1,8 +1,7 @@
-"""Models that change as a stream goes on. They change by day of arrival, never by batch."""
+"""Models that change as a stream goes on. They change from one day of arrival to the next."""
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -18,9 +17,9 @@ from kentro.functions.geometry import distance, squared_distance
 from kentro.model import Centroid, StopRule, truncated_quotient
 from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
 from kentro.operators.kmeans import fit_kmeans
-from kentro.operators.update import point_sums
+from kentro.operators.update import wide_sums
 from kentro.sinks.tables import KeyedTable, VersionedTable
-from kentro.streaming.events import EventLog
+from kentro.streaming.events import DayLog
 from kentro.streaming.job import Result, StreamJob
 
 
@@ -47,7 +46,7 @@ def online_kmeans(job: StreamJob, feed: DataFrame, start: Centroids) -> Result:
     on. At the day's end each centroid moves to the mean of all events it has ever won. A batch in
     order costs only its own events; one that reaches into an earlier day replays the days after.
     """
-    events = EventLog(job, located(feed))
+    events = DayLog(job, located(feed))
     first_model = [RunningCentroid(*centroid) for centroid in _start_list(start)]
     schema = ", ".join(["day date", *(f"{name} bigint" for name in RunningCentroid._fields)])
     models = KeyedTable(job.spark, job.folder("models"), schema, ["day", "ord"])
@@ -57,17 +56,17 @@ def online_kmeans(job: StreamJob, feed: DataFrame, start: Centroids) -> Result:
         rows = models.read(as_of).where(F.col("day").isin(days[-1:])).drop("day").collect()
         return sorted(RunningCentroid(*row) for row in rows)
 
-    def learn(_: DataFrame, number: int) -> None:
-        touched, days = events.days(number), events.days()
+    def learn(_: DataFrame, number: int, touched: Sequence[date]) -> None:
+        days = events.days()
         position = days.index(touched[0])
         morning = saved_model(days[:position], number - 1) or first_model
         so_far = saved_model(touched[:1], number - 1) or morning
         rows = []
         for day in days[position:]:
-            unseen = events.read([day], number if day == touched[0] else None)
+            unseen = events.read(day, number if day == touched[0] else None)
             assigned = assign_nearest(unseen, [centroid[:3] for centroid in morning])
-            won = assigned.groupBy("cluster_id").agg(*point_sums()).collect()
-            sums = {cluster: totals for cluster, *totals in won}
+            won = assigned.groupBy("cluster_id").agg(*wide_sums()).collect()
+            sums = {cluster: map(int, totals) for cluster, *totals in won}
             morning = so_far = [c.plus(*sums[c.ord]) if c.ord in sums else c for c in so_far]
             rows += [(day, *centroid) for centroid in so_far]
         models.upsert(small_table(job.spark, rows, schema).coalesce(1), number)
@@ -100,38 +99,59 @@ def refit_on_drift(
 ) -> Result:
     """Label a stream into ``labels``, and switch to a refitted model whenever the data drifts.
 
-    A day is checked once, when the first event of a later day arrives. Its drift is the share of
-    its squared error that is due to centroids lying off their means. Above ``max_drift`` the
-    model is refitted on that day and saved in ``models`` as a new version, which labels from the
-    next day on. Clusters keep their ids across versions, and no label is ever rewritten.
+    A day is checked when an event of a later day has arrived, and again whenever a batch adds to it.
+    Its drift is the share of its squared error that is due to centroids lying off their means,
+    under the model that is to label the next day. Above ``max_drift`` that model is refitted on the
+    day and saved in ``models`` as a new version, which labels from the next day on. Clusters keep
+    their ids across versions. No label is ever rewritten, so an event that overtakes the day that
+    causes a refit keeps the older version.
     """
-    events = EventLog(job, located(feed))
+    log = DayLog(job, located(feed))
     first = ModelVersion(0, date.min, None, _start_list(start))
-    models = VersionedTable(job.spark, job.folder("models"), MODEL_VERSION_SCHEMA)
-    labels = VersionedTable(job.spark, job.folder("labels"), _labels(feed, first).schema)
-
-    def process(_: DataFrame, number: int) -> None:
-        saved = models.read(models.versions(number - 1)).collect()
-        versions = [first, *sorted(ModelVersion(*row) for row in saved)]
-        open_day = events.last_day_before(number)
-        for day in events.days()[:-1]:
-            if day >= open_day and (drift := _drift(events.read([day]), versions[-1])) > max_drift:
-                centroids = _refitted(events.read([day]), versions[-1], rule)
-                versions.append(ModelVersion(len(versions), day + timedelta(1), drift, centroids))
-        if new := versions[1 + len(saved) :]:
-            models.write(small_table(job.spark, new, MODEL_VERSION_SCHEMA).coalesce(1), number)
-
-        starts = [version.valid_from for version in versions]
+    models = KeyedTable(job.spark, job.folder("models"), MODEL_VERSION_SCHEMA, ["model_version"])
+    label_schema = _labels(feed.withColumn("day", F.to_date("logged_at")), first).schema
+    labels = VersionedTable(job.spark, job.folder("labels"), label_schema)
+
+    def process(events: DataFrame, number: int, touched: Sequence[date]) -> None:
+        *closed, newest = log.days()
+        untouched = [day for day in closed if day not in touched]
+        just_closed = untouched[-1:] if log.newest_since(newest) == number else []
+        due = sorted({*touched, *just_closed} - {newest})
+
+        versions = [first, *_versions_from(models.read(number - 1), min([*due, newest]))]
+        known = len(versions)
+        for day in due:
+            current = _in_force(versions, day + timedelta(1))
+            if (drift := _drift(log.read(day), current)) > max_drift:
+                centroids = _refitted(log.read(day), current, rule)
+                latest = max(version.model_version for version in versions)
+                versions.append(ModelVersion(latest + 1, day + timedelta(1), drift, centroids))
+        if new := versions[known:]:
+            models.upsert(small_table(job.spark, new, MODEL_VERSION_SCHEMA).coalesce(1), number)
+
         parts = [
-            _labels(events.read(list(days), number), versions[position - 1])
-            for position, days in groupby(events.days(number), partial(bisect_right, starts))
+            _labels(events.where(F.col("day").isin(list(days))), version)
+            for version, days in groupby(touched, partial(_in_force, versions))
         ]
         labels.write(reduce(DataFrame.unionByName, parts), number)
 
-    events.start(process)
+    log.start(process)
     return labels.read
 
 
+def _versions_from(saved: DataFrame, day: date) -> list[ModelVersion]:
+    """The saved versions that can label a day or a later one, and the newest. No others are read."""
+    earlier = F.when(F.col("valid_from") <= day, F.struct("valid_from", "model_version"))
+    needed = saved.agg(F.max(earlier)["model_version"], F.max("model_version")).first()
+    rows = saved.where((F.col("valid_from") > day) | F.col("model_version").isin(*needed))
+    return [ModelVersion(*row) for row in rows.collect()]
+
+
+def _in_force(versions: Sequence[ModelVersion], day: date) -> ModelVersion:
+    valid = (version for version in versions if version.valid_from <= day)
+    return max(valid, key=lambda version: (version.valid_from, version.model_version))
+
+
 def _start_list(start: Centroids) -> list[Centroid]:
     listed = collect_centroids(start)
     if not listed:
@@ -142,7 +162,7 @@ def _start_list(start: Centroids) -> list[Centroid]:
 def _labels(events: DataFrame, version: ModelVersion) -> DataFrame:
     return assign_nearest(events, version.centroids).select(
         "event_id",
-        F.to_date("logged_at").alias("day"),
+        "day",
         "x",
         "y",
         F.lit(version.model_version).cast("bigint").alias("model_version"),

@@ -17,8 +17,8 @@ from kentro.operators.assign import Centroids, assign_nearest, collect_centroids
 from kentro.operators.update import point_sums, with_mean
 from kentro.overlap import meanwhile
 from kentro.sinks.tables import KeyedTable, VersionedTable
-from kentro.streaming.events import EventLog
-from kentro.streaming.job import Result, StreamJob
+from kentro.streaming.events import distinct_events
+from kentro.streaming.job import Result, StreamJob, cached
 
 
 def running_stats(
@@ -31,8 +31,8 @@ def running_stats(
         return assign_nearest(events, model).groupBy(*keys).agg(*point_sums())
 
     table = KeyedTable(job.spark, job.folder("sums"), sums(feed).schema, keys)
-    log = EventLog(job, located(feed))
-    log.start(lambda events, number: table.accumulate(sums(events), number))
+    new = distinct_events(located(feed), *by, "x", "y")
+    job.start(new, lambda events, number: table.accumulate(sums(events), number))
     return lambda: with_mean(table.read())
 
 
@@ -67,7 +67,7 @@ def hourly_counts(
         with meanwhile(job.spark, lambda: set_aside.write(untimely, number)):
             hours.accumulate(sums(events), number)
 
-    EventLog(job, feed).start(store)
+    job.start(distinct_events(feed), cached(store))
     mean = (F.col("distances") / F.col("n")).alias("mean_distance")
     return lambda: hours.read().select(*keys, "n", mean)
 

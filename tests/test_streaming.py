@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
+from kentro import storage
 from kentro.queries import streams, streams_sql
 from kentro.sources.tables import stream_table
 from kentro.streaming.job import StreamJob
@@ -88,15 +90,50 @@ def _day_of_events(day: int, *groups: int) -> list[tuple]:
     return [(100 * day + number, 1, x, 0, when, when) for number, x in enumerate(xs)]
 
 
-def test_a_replay_horizon_bounds_the_state(spark, tmp_path):
-    days = [_day_of_events(day, 0) for day in (0, 10, 11)]
-    for number, rows in enumerate((days[0] * 2 + days[1], days[1] + days[2])):
-        _deliver(tmp_path, "point_feed", number, rows)
-        job = StreamJob(spark, f"{tmp_path}/out", replay_horizon="3 days")
+def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path, monkeypatch):
+    days, touched = [_day_of_events(day, 0) for day in reversed(range(20))], []
+    _deliver(tmp_path, "point_feed", 0, days[0])
+    glob, read = storage.glob, DataFrameReader.parquet
+
+    def noting(paths):
+        touched.extend(paths)
+        return paths
+
+    job = StreamJob(spark, f"{tmp_path}/out", every="50 milliseconds")
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "glob", lambda *arguments: noting(glob(*arguments)))
+        patch.setattr(DataFrameReader, "parquet", lambda self, *paths: read(self, *noting(paths)))
         labels = label_events(job, stream_table(spark, str(tmp_path), "point_feed"), [(0, 0, 0)])
+        try:
+            for number in range(1, 20):
+                job.query.processAllAvailable()
+                _deliver(tmp_path, "point_feed", number, days[number] + days[0] + days[number // 2])
+            job.query.processAllAvailable()
+        finally:
+            job.query.stop()
+
+    assert [p.numInputRows for p in job.query.recentProgress if p.numInputRows] == [3] + [9] * 19
+    assert touched == []
+    assert sorted(row.event_id for row in labels().collect()) == sorted(e[0] for d in days for e in d)
+
+
+@pytest.mark.parametrize("order", ["last event first", "days reversed"])
+def test_drift_is_noticed_on_days_that_arrive_late(spark, tmp_path, order):
+    days = [_day_of_events(day, 0, x) for day, x in enumerate([9000, 9000, 8000, 8000, 8000, 8000])]
+    events = [event for day in days[:5] for event in day]
+    pieces = [events[-1:], events] if order == "last event first" else days[4::-1]
+    for number, rows in enumerate([*pieces, days[5]]):
+        _deliver(tmp_path, "point_feed", number, rows)
+        job = StreamJob(spark, f"{tmp_path}/out")
+        feed = stream_table(spark, str(tmp_path), "point_feed")
+        labels = refit_on_drift(job, feed, [(4, 9000, 0), (7, 0, 0)])
         job.wait()
-    assert sorted(row.event_id for row in labels().collect()) == [e[0] for day in days for e in day]
-    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 6
+
+    rows = sorted(labels().collect())
+    refitted = [row.event_id for row in rows if row.model_version]
+    overtaken = events[18:-1] if order == "last event first" else []
+    assert len(rows) == 36 and refitted == [event[0] for event in overtaken + days[5]]
+    assert (rows[-1].model_version, rows[-1].cluster_id, rows[-1].cx) == (1, 4, 8000)
 
 
 @pytest.mark.parametrize("pieces", [1, 3])
@@ -119,6 +156,6 @@ def test_a_running_stream_switches_models_when_a_cluster_drifts(spark, tmp_path,
     assert [row.event_id for row in rows] == [event[0] for event in events]
     moving = [(row.model_version, row.cluster_id, row.cx) for row in rows if row.x in places]
     assert moving == [(0, 4, 9000)] * 3 + [(1, 4, 8000)] * 2
-    (saved,) = spark.read.parquet(f"{tmp_path}/out/models").collect()
+    (saved,) = spark.read.parquet(f"{tmp_path}/out/models", recursiveFileLookup=True).collect()
     assert saved.centroids == [(4, 8000, 0), *start[1:]]
     assert saved.drift == pytest.approx(3_000_000 / 3_000_004 - 2 * 2 / 6)
