@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +12,55 @@ from pyspark.sql import functions as F
 
 from kentro.arrow import small_table
 from kentro.errors import ModelTooLargeError
+from kentro.functions.geometry import as_long
 from kentro.model import CentroidList, Fit, StopRule, locations
 from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
 from kentro.operators.convergence import has_converged
 from kentro.operators.steps import PointSet, stepper_for
-from kentro.operators.update import update_centroids
+from kentro.operators.update import moved_clusters
 from kentro.storage import materialize
 
 MODEL_COLUMNS = ("ord", "cx", "cy", "n", "iterations", "converged")
 
 
+@dataclass
+class TableFit:
+    """A fit whose lists are too long for memory. Each step is a table of ``moved_clusters``."""
+
+    start: DataFrame
+    rule: StopRule
+    steps: list[DataFrame] = field(default_factory=list)
+    converged: bool = False
+    finished: bool = False
+
+    @property
+    def iterations(self) -> int:
+        return len(self.steps)
+
+    @property
+    def centroids(self) -> DataFrame:
+        return self.steps[-1] if self.steps else self.start
+
+    def next_step(self, points: DataFrame) -> DataFrame:
+        return materialize(moved_clusters(assign_nearest(points, self.centroids)))
+
+    def add(self, step: DataFrame) -> None:
+        """Convergence is tested only at a step that could be the last."""
+        previous, is_empty = self.centroids, step.isEmpty()
+        self.steps.append(step)
+        if is_empty or self.rule.stops(self.iterations, converged=True):
+            self.converged = has_converged(previous, step, self.rule.threshold).first()["converged"]
+            self.finished = is_empty or self.rule.stops(self.iterations, self.converged)
+
+
+def fit_of_any_length(start: Centroids, rule: StopRule) -> Fit | TableFit:
+    """A fit that has taken no step yet, in memory if its list fits there."""
+    try:
+        return new_fit(start, rule)
+    except ModelTooLargeError:
+        return TableFit(materialize(start), rule)
+
+
 def new_fit(start: Centroids, rule: StopRule = StopRule()) -> Fit:
     """A fit that has taken no step yet. An empty start list is an error."""
     return Fit(locations(collect_centroids(start)), rule)
@@ -38,25 +79,18 @@ def fit_centroids(points: DataFrame, start: DataFrame, rule: StopRule = StopRule
     try:
         fit = fit_kmeans(points, start, rule)
     except ModelTooLargeError:
-        return _fit_with_joins(points, start, rule)
+        fit, points = TableFit(start, rule), materialize(located(points).select("x", "y"))
+        while not fit.finished:
+            fit.add(fit.next_step(points))
     return model_table(points.sparkSession, fit).select(*MODEL_COLUMNS)
 
 
-def _fit_with_joins(points: DataFrame, centroids: DataFrame, rule: StopRule) -> DataFrame:
-    """The same fit with the list kept as a table. Each update cuts the lineage."""
-    points = materialize(located(points).select("x", "y"))
-    for steps in count(1):
-        previous, centroids = centroids, update_centroids(assign_nearest(points, centroids))
-        if not rule.stops(steps, converged=True):
-            continue
-        converged = has_converged(previous, centroids, rule.threshold).first()["converged"]
-        if rule.stops(steps, converged):
-            outcome = {"iterations": F.lit(steps).cast("bigint"), "converged": F.lit(converged)}
-            return centroids.withColumns(outcome).select(*MODEL_COLUMNS)
-
-
-def model_table(spark: SparkSession, fit: Fit) -> DataFrame:
+def model_table(spark: SparkSession, fit: Fit | TableFit) -> DataFrame:
     """The last step of a fit with its exact totals and how the fit ended."""
+    if isinstance(fit, TableFit):
+        totals = (as_long(name).alias(name) for name in ("ord", "cx", "cy", "sum_x", "sum_y", "n"))
+        ending = {"iterations": as_long(F.lit(fit.iterations)), "converged": F.lit(fit.converged)}
+        return fit.centroids.select(*totals).withColumns(ending)
     outcome = (fit.iterations, fit.converged)
     rows = [
         (position, *cluster.mean, cluster.sum_x, cluster.sum_y, cluster.n, *outcome)
@@ -66,8 +100,14 @@ def model_table(spark: SparkSession, fit: Fit) -> DataFrame:
     return small_table(spark, rows, f"{totals}, iterations bigint, converged boolean")
 
 
-def history_table(spark: SparkSession, fit: Fit) -> DataFrame:
+def history_table(spark: SparkSession, fit: Fit | TableFit) -> DataFrame:
     """Every step of a fit: ``iteration`` (from 1), ``ord``, ``cx``, ``cy`` and ``n``."""
+    if isinstance(fit, TableFit):
+        steps = (
+            step.select(as_long(F.lit(iteration)).alias("iteration"), "ord", "cx", "cy", "n")
+            for iteration, step in enumerate(fit.steps, 1)
+        )
+        return reduce(DataFrame.unionByName, steps)
     rows = [
         (iteration, position, *cluster.mean, cluster.n)
         for iteration, step in enumerate(fit.steps, 1)

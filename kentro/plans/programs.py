@@ -7,6 +7,8 @@ A run fills its output folder with:
 * ``labels``: every point with its final centroid, for the ``label`` program;
 * ``quarantine``: invalid lines, for a run on text;
 * ``report.json``: the verdict, the steps run and the elapsed time.
+
+A start list may have any length. One that is too long for memory stays a table and is joined.
 """
 
 from __future__ import annotations
@@ -21,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kentro import storage
 from kentro.model import Fit, StopRule, numbered
-from kentro.operators.assign import Centroids, assign_nearest
-from kentro.operators.kmeans import new_fit
+from kentro.operators.assign import Centroids, assign_nearest, located
+from kentro.operators.kmeans import TableFit, fit_of_any_length
 from kentro.operators.steps import Stepper, stepper_for
 from kentro.plans.labelling import screening
 from kentro.sinks.files import replacing
-from kentro.sinks.step_log import StepLog
-from kentro.sinks.text import write_assignments, write_model
+from kentro.sinks.step_log import StepLog, TableStepLog
+from kentro.sinks.text import write_assignments, write_centroids, write_model
 from kentro.sources.layouts import read_points, read_start_list
 from kentro.sources.lines import file_column
 
@@ -78,19 +80,25 @@ class Outcome:
 
     program: str
     points: DataFrame
-    fit: Fit
+    fit: Fit | TableFit
     seconds: float
 
+    @property
+    def k(self) -> int:
+        """The length of the last list."""
+        return len(self.fit.centroids) if isinstance(self.fit, Fit) else self.fit.centroids.count()
+
     def labels(self) -> DataFrame:
         """The points labelled afresh with the last list, whether or not the fit converged."""
-        return assign_nearest(self.points, numbered(self.fit.centroids))
+        last = self.fit.centroids
+        return assign_nearest(self.points, numbered(last) if isinstance(self.fit, Fit) else last)
 
     def report(self) -> dict:
         return {
             "program": self.program,
             "converged": self.fit.converged,
             "iterations": self.fit.iterations,
-            "k": len(self.fit.centroids),
+            "k": self.k,
             "seconds": float(f"{self.seconds:.3f}"),
         }
 
@@ -101,23 +109,25 @@ def run_on_lines(
     """Run a program on point files and a centroid file, given as line tables.
 
     Invalid lines are quarantined while the first step is computed, and before any step is saved.
-    With ``strict`` the first one fails the job instead.
+    With ``strict`` the first one fails the job instead. A program that also labels the lines reads
+    them several times, so it parses them once into a typed table.
     """
     began, aside = time.monotonic(), f"{run.output}/quarantine"
     with ExitStack() as caches:
         with screening(read_start_list(start_lines), f"{aside}/centroids", strict) as start:
-            fit = new_fit(start, run.rule())
-            with screening(read_points(point_lines), f"{aside}/points", strict) as points:
-                stepper = caches.enter_context(stepper_for(points, [fit]))
-                stepper.steps_from([fit.start])
+            fit = fit_of_any_length(start, run.rule())
+            parsed = read_points(point_lines, reused=run.program == "label")
+            with screening(parsed, f"{aside}/points", strict) as points:
+                stepper = caches.enter_context(stepper_for(points, _in_memory([fit])))
+                stepper.steps_from([fit.start for fit in _in_memory([fit])])
         return _execute(run, fit, points, stepper, began)
 
 
 def run_programs(points: DataFrame, runs: Sequence[tuple[Run, Centroids]]) -> list[Outcome]:
     """Run programs, each from its start list, on a point table that is scanned once for all."""
     began, outcomes = time.monotonic(), []
-    fits = [new_fit(start, run.rule()) for run, start in runs]
-    with stepper_for(points, fits) as stepper:
+    fits = [fit_of_any_length(start, run.rule()) for run, start in runs]
+    with stepper_for(points, _in_memory(fits)) as stepper:
         for (run, _), fit in zip(runs, fits):
             outcomes.append(_execute(run, fit, points, stepper, began))
             began = time.monotonic()
@@ -129,21 +139,33 @@ def run_program(run: Run, points: DataFrame, start: Centroids) -> Outcome:
     return run_programs(points, [(run, start)])[0]
 
 
-def _execute(run: Run, fit: Fit, points: DataFrame, stepper: Stepper, began: float) -> Outcome:
+def _in_memory(fits: Sequence[Fit | TableFit]) -> list[Fit]:
+    return [fit for fit in fits if isinstance(fit, Fit)]
+
+
+def _execute(
+    run: Run, fit: Fit | TableFit, points: DataFrame, stepper: Stepper, began: float
+) -> Outcome:
     spark, report = points.sparkSession, f"{run.output}/report.json"
-    steps = StepLog(spark, run.steps_folder)
 
     def outcome() -> Outcome:
         return Outcome(run.program, points, fit, time.monotonic() - began)
 
-    last_attempt = steps.restore(fit, *stepper.steps_from([fit.start])) if run.resume else 0
-    if fit.finished and _is_reported(spark, report, outcome()):
-        return outcome()
+    if isinstance(fit, TableFit):
+        storage.write_json(spark, report, {"program": run.program})
+        locations = storage.materialize(located(points).select("x", "y"))
+        TableStepLog(spark, run.steps_folder).finish(fit, locations, run.resume)
+        write_centroids(fit.centroids, f"{run.output}/centroids")
+    else:
+        steps = StepLog(spark, run.steps_folder)
+        last_attempt = steps.restore(fit, *stepper.steps_from([fit.start])) if run.resume else 0
+        if fit.finished and _is_reported(spark, report, outcome()):
+            return outcome()
+        storage.write_json(spark, report, {"program": run.program})
+        with steps.saving(last_attempt + 1) as save:
+            stepper.finish([fit], on_step=save)
+        write_model(spark, fit.centroids, f"{run.output}/centroids")
 
-    storage.write_json(spark, report, {"program": run.program})
-    with steps.saving(last_attempt + 1) as save:
-        stepper.finish([fit], on_step=save)
-    write_model(spark, fit.centroids, f"{run.output}/centroids")
     if run.program == "label":
         _write_labels(outcome().labels(), f"{run.output}/labels")
     ended = outcome()

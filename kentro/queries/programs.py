@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.arrow import small_table
-from kentro.operators.assign import collect_centroids
 from kentro.operators.kmeans import MODEL_COLUMNS, history_table, model_table
 from kentro.plans.programs import PROGRAMS, Outcome, Run, run_on_lines, run_programs
 from kentro.sources.tables import file_lines, read_table, start_list
@@ -45,12 +44,12 @@ def kmeans_label(spark: SparkSession, data_dir: str, output: str | None = None)
 def kmeans_run_programs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How each of the five programs ends on the point table with its default settings."""
     output = output or new_folder(spark, "programs")
-    five, ten = (collect_centroids(start_list(spark, data_dir, name)) for name in ("k5", "k10"))
+    five, ten = (start_list(spark, data_dir, name) for name in ("k5", "k10"))
     runs = [(Run(name, f"{output}/{name}"), five if name == "step" else ten) for name in PROGRAMS]
     rows = [
-        (outcome.program, outcome.fit.iterations, len(outcome.fit.centroids), outcome.fit.converged)
+        (outcome.program, outcome.fit.iterations, outcome.k, outcome.fit.converged)
         for outcome in run_programs(read_table(spark, data_dir, "points"), runs)
-        if outcome.fit.centroids
+        if outcome.k
     ]
     schema = "program string, iterations bigint, k bigint, converged boolean"
     return small_table(spark, rows, schema)

@@ -8,14 +8,19 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kentro import storage
+from kentro.functions.geometry import pair_text
 from kentro.model import CentroidList, Cluster, Fit, Step, location_text
+from kentro.operators.kmeans import TableFit
 from kentro.sinks.files import read_small_text
-from kentro.sinks.text import write_model
+from kentro.sinks.text import write_centroids, write_model
+from kentro.sources.lines import read_lines
 
 RECEIPT = "_step.json"
+_TOTALS = "_step/totals"
 
 
 class StepLog:
@@ -79,5 +84,46 @@ class StepLog:
         storage.write_json(self.spark, f"{folder}/{RECEIPT}", receipt)
 
 
+class TableStepLog(StepLog):
+    """The same folders for a fit whose lists stay tables. Their totals are kept as Parquet."""
+
+    def finish(self, fit: TableFit, points: DataFrame, resume: bool) -> None:
+        """Take and save a fit's steps. With ``resume``, complete saved ones are not taken again."""
+        first, attempt = fit.next_step(points), 1
+        source = _fingerprint(first, "old_ord", "n", "sum_x", "sum_y")
+        while not fit.finished:
+            iteration, origin = fit.iterations + 1, source + _list_fingerprint(fit.centroids)
+            step = self._saved(iteration, origin) if resume else None
+            if step is None:
+                step, resume = fit.next_step(points) if fit.steps else first, False
+                self._save(step, iteration, {"origin": origin, "attempt": attempt})
+            else:
+                attempt = self.receipt(iteration)["attempt"] + 1
+            fit.add(step)
+
+    def _saved(self, iteration: int, origin: list) -> DataFrame | None:
+        folder = self.step_folder(iteration)
+        if (self.receipt(iteration) or {}).get("origin") != origin:
+            return None
+        step = storage.materialize(self.spark.read.parquet(f"{folder}/{_TOTALS}"))
+        lines = _fingerprint(read_lines(self.spark, folder), "line_no", "line")
+        return step if lines == _list_fingerprint(step) else None
+
+    def _save(self, step: DataFrame, iteration: int, receipt: dict) -> None:
+        folder = self.step_folder(iteration)
+        write_centroids(step, folder)
+        step.write.parquet(f"{folder}/{_TOTALS}")
+        storage.write_json(self.spark, f"{folder}/{RECEIPT}", receipt)
+
+
+def _list_fingerprint(centroids: DataFrame) -> list:
+    return _fingerprint(centroids, "ord", pair_text())
+
+
+def _fingerprint(table: DataFrame, *columns) -> list:
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in range(2))
+    return list(table.agg(*halves).first())
+
+
 def _origin(first: Step, start: CentroidList) -> str:
     return hashlib.sha256(json.dumps([first.clusters, start]).encode()).hexdigest()
