@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.functions.geometry import distance
-from kentro.operators import assign, profile, update
+from kentro.operators import assign, balance, profile, update
 from kentro.operators.seeding import first_points
 from kentro.plans.labelling import label_table
 from kentro.sources.tables import read_table, start_list
@@ -46,6 +46,13 @@ def assign_many_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("point_id", "cluster_id", distance().alias("distance"))
 
 
+def equal_size_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All points divided among ten centroids so that none gets more than an equal share."""
+    points, centroids = read_table(spark, data_dir, "points"), start_list(spark, data_dir, "k10")
+    placed = balance.equal_size_clusters(points, centroids)
+    return placed.select("point_id", "cluster_id", "distance", "nearest_cluster")
+
+
 def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """One step from a rough list, showing which old centroid became which new one."""
     return update.update_centroids(_assigned(spark, data_dir, "rough"))

@@ -99,3 +99,32 @@ SELECT cluster_a, cluster_b, n,
        coalesce((in_both - chance) / nullif((in_a + in_b) / 2 - chance, 0), 1) AS adjusted_rand
 FROM cells, agreement WHERE margin = 0
 """
+
+# Deferred acceptance: a centroid with too many claims refuses all worse than the last that fits.
+EQUAL_SIZE_CLUSTERS = f"""
+WITH RECURSIVE pairs AS MATERIALIZED (
+    SELECT point_id, ord, {square()} AS square,
+           row_number() OVER (ORDER BY square, point_id, ord) AS claim
+    FROM ({POINTS}), ({start_list("k10")})
+), room AS (
+    SELECT (count(DISTINCT point_id) - 1) // nullif(count(DISTINCT ord), 0) + 1 AS room FROM pairs
+), cutoffs(turn, ord, cutoff) AS (
+    SELECT 0, ord, max(claim) FROM pairs GROUP BY ord
+    UNION ALL (
+        WITH old AS (FROM cutoffs), claims AS (
+            SELECT arg_min(ord, claim) AS ord, min(claim) AS claim
+            FROM pairs JOIN old USING (ord) WHERE claim <= cutoff GROUP BY point_id
+        ), refused AS (
+            SELECT ord, claim FROM claims, room
+            QUALIFY row_number() OVER (PARTITION BY ord ORDER BY claim) = room + 1
+        )
+        SELECT turn + 1, ord, coalesce(claim - 1, cutoff) FROM old LEFT JOIN refused USING (ord)
+        WHERE EXISTS (FROM refused)
+    )
+)
+SELECT point_id, arg_min(ord, claim) FILTER (claim <= cutoff) AS cluster_id,
+       sqrt(min(square) FILTER (claim <= cutoff)) AS distance,
+       arg_min(ord, claim) AS nearest_cluster
+FROM pairs JOIN (SELECT ord, min(cutoff) AS cutoff FROM cutoffs GROUP BY ord) USING (ord)
+GROUP BY point_id
+"""
