@@ -8,7 +8,7 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro import limits
@@ -38,6 +38,10 @@ class Centres(NamedTuple):
     def width(self) -> int:
         return self.values.shape[-1]
 
+    def id_at(self, position: Column) -> Column:
+        named = any(isinstance(name, str) for name in self.ids)
+        return literal(self.ids, "array<string>" if named else "array<bigint>")[position]
+
 
 class Totals:
     """What one pass measures for each centre: its vectors' number, squared error and sum."""
@@ -112,9 +116,8 @@ def assign_vectors(rows: DataFrame, column: str, centres: Centres) -> DataFrame:
         raise EmptyModelError("there are vectors but no centres")
     vector = F.col(column).cast("array<double>")
     usable = F.when(vector_defect(vector, centres.width).isNull(), vector)
-    named = any(isinstance(name, str) for name in centres.ids)
-    ids = literal(centres.ids, "array<string>" if named else "array<bigint>")
-    labels = {"cluster_id": ids[F.col("_nearest.position")], "distance": F.col("_nearest.distance")}
+    nearest = F.col("_nearest")
+    labels = {"cluster_id": centres.id_at(nearest["position"]), "distance": nearest["distance"]}
     searched = rows.withColumn("_nearest", nearest_centre(usable, centres.values))
     return searched.withColumns(labels).drop("_nearest")
 

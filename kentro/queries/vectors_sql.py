@@ -130,3 +130,37 @@ WITH RECURSIVE usable AS (
 {_fit(_FIRST_TEN, "(FROM common)")}
 SELECT vec_id, cluster_id, distance FROM ({_nearest("vectors", "fitted")})
 """
+
+EXPLAIN_CLUSTERS = f"""
+{_FEATURES}, entries AS (
+    SELECT cluster_id, generate_subscripts(v, 1) AS dim, unnest(v) AS value
+    FROM ({_nearest("vectors", "centres")})
+), dims AS (
+    SELECT dim, favg(value) AS middle, if(min(value) < max(value), var_pop(value), NULL) AS variance
+    FROM entries GROUP BY dim
+)
+SELECT cluster_id, dim, n, mean_value, (mean_value - middle) / sqrt(variance) AS z_score,
+       sum(n * (mean_value - middle) ** 2) OVER own / sum(n) OVER own / variance AS explained
+FROM (SELECT cluster_id, dim, count(*) AS n, favg(value) AS mean_value FROM entries GROUP BY ALL)
+JOIN dims USING (dim)
+WINDOW own AS (PARTITION BY dim)
+"""
+
+FILL_MISSING_FEATURES = f"""
+{_FEATURES}, entries AS (
+    SELECT row_id, dim, if(isfinite(value), value, NULL) AS known FROM (
+        SELECT row_id, generate_subscripts(features, 1) AS dim, unnest(features) AS value
+        FROM feature_rows WHERE len(features) = 14
+    ) QUALIFY count(known) OVER (PARTITION BY row_id) > 0
+), placed AS (
+    SELECT row_id, cluster_id, centre FROM entries, centres GROUP BY row_id, cluster_id, centre
+    QUALIFY row_number() OVER (
+        PARTITION BY row_id ORDER BY sum((known - centre[dim]) ** 2 ORDER BY dim), cluster_id
+    ) = 1
+)
+SELECT row_id, dim, cluster_id, coalesce(favg(known) OVER own, centre[dim]) AS value,
+       count(known) OVER own AS donors
+FROM entries JOIN placed USING (row_id)
+WINDOW own AS (PARTITION BY cluster_id, dim)
+QUALIFY known IS NULL
+"""
