@@ -67,6 +67,12 @@ def large_dir() -> str:
     return _data_folder("sf0.1")
 
 
+@pytest.fixture(scope="session")
+def dirty_dir(medium_dir) -> str:
+    """The medium tables with nulls and repeats mixed in, where the data folders include them."""
+    return _data_folder("odd") if os.path.isdir(_data_folder("odd")) else medium_dir
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("odd"), odd_tables())

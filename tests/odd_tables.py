@@ -26,7 +26,7 @@ MODEL_TABLES = ("start_centroids", "centroid_lines", "vector_centroid_lines")
 
 # Deliberately unusual or corrupted lines.
 POINT_LINES = (
-    "+1,-2", "007,3", "1,2,z", "1,2,", "1,2\r", "1,2,a\tb \"c\" é \r\r", "-0,+0", "3,4,a\rb",
+    "+1,-2", "007,3", "1,2,z", "1,2,", "1,2\r", "1,2,a\tb \"c\" é\u2028\r\r", "-0,+0", "3,4,a\rb",
     "0" * 30 + "5,1", "", "\r", "x,y", "1, 2", "1,", "1,,", "1,,3", ",5", "1.5,2", "1;2", "1,2\r\r",
     "\ufeff1,2", "2147483648,0", "0,-2147483649", "9" * 30 + ",x", "١,٢", "+,-", "1,2 ", "1e3,2",
 )

@@ -20,7 +20,7 @@ JOBS = list(_jobs())
 # The jobs without SQL are checked elsewhere; here they only have to cope with empty tables.
 CASES = [
     pytest.param((*job.values, folder), id=f"{job.id}-{folder}")
-    for folder in ("small_dir", "odd_dir", "empty_dir")
+    for folder in ("small_dir", "odd_dir", "dirty_dir", "empty_dir")
     for job in JOBS
     if job.values[1] or folder == "empty_dir"
 ]
