@@ -139,4 +139,4 @@ def _attributes(inside: str) -> dict[str, str]:
 
 
 def _unescaped(text: str) -> str:
-    return html.unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text
+    return html.unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text

@@ -10,7 +10,7 @@ from kentro.llm import corpus
 from kentro.llm.tokens import text_encoder, vocabulary_file
 from tests.llm.samples import unpacked
 
-FRAGMENTS = [*"aBz' .,!)\"#\n\t\x0b\x1c\x85\xa0̸́İΣß7<|>", "'s", "'LL", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aBz' .,!)\"#\n\t\x0b\x1c\x85\xa0\u0301\u0338İΣß7<|>", "'s", "'LL", "the", "<|endoftext|>"]
 TEXTS = st.text(max_size=30) | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
 
 
