@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -24,7 +26,8 @@ def is_single_machine(master: str) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 
-    A cluster must name it. Only a single-machine session falls back to a temporary folder.
+    A cluster must name it. Only a single-machine session falls back to a temporary folder, which
+    lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -32,6 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(context.master):
             raise KentroError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="kentro-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -44,7 +48,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the body of a ``with`` statement, except where the session chose its own."""
+    """Apply settings for the body of a ``with`` statement, unless the session chose its own."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
