@@ -47,8 +47,8 @@ def equal_size_clusters(
 ) -> DataFrame:
     """Label points so that no centroid gets more than an equal share of them, rounded up.
 
-    A point prefers the nearer centroid, then the lower ``ord``. A centroid prefers the nearer point,
-    then the lower id, which must be unique. No point and centroid would both rather have each other.
+    A point prefers the nearer centroid, then the lower ``ord``. A centroid prefers the nearer
+    point, then the lower id, which must be unique. No two would both rather have each other.
     Adds ``cluster_id``, its ``distance``, and the ``nearest_cluster`` regardless of room.
     """
     listed = collect_centroids(centroids)

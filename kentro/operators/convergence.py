@@ -36,7 +36,7 @@ def _old_entry() -> Column:
 
 
 def _new_entry(current: DataFrame) -> Column:
-    fields = (as_long(name).alias(name) if name in ("cx", "cy") else name for name in current.columns)
+    fields = (as_long(c).alias(c) if c in ("cx", "cy") else c for c in current.columns)
     return F.struct(*fields).alias("_new")
 
 

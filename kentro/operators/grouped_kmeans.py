@@ -129,7 +129,8 @@ def _fit_together(
 
 def _step_together(blocks: Blocks, fits: dict[int, Fit]) -> None:
     ends = list(accumulate(len(fit.centroids) for fit in fits.values()))
-    models = {group: (centroid_matrix(fits[group].centroids), end) for group, end in zip(fits, ends)}
+    matrices = (centroid_matrix(fit.centroids) for fit in fits.values())
+    models = dict(zip(fits, zip(matrices, ends)))
     shape = (ends[-1], 3)
 
     def kernel(block: np.ndarray) -> np.ndarray:

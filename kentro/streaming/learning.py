@@ -99,7 +99,7 @@ def refit_on_drift(
 ) -> Result:
     """Label a stream into ``labels``, and switch to a refitted model whenever the data drifts.
 
-    A day is checked when an event of a later day has arrived, and again whenever a batch adds to it.
+    A day is checked once an event of a later day has arrived, and again when a batch adds to it.
     Its drift is the share of its squared error that is due to centroids lying off their means,
     under the model that is to label the next day. Above ``max_drift`` that model is refitted on the
     day and saved in ``models`` as a new version, which labels from the next day on. Clusters keep
@@ -140,7 +140,7 @@ def refit_on_drift(
 
 
 def _versions_from(saved: DataFrame, day: date) -> list[ModelVersion]:
-    """The saved versions that can label a day or a later one, and the newest. No others are read."""
+    """Only the saved versions that can label a day or a later one, and the newest."""
     earlier = F.when(F.col("valid_from") <= day, F.struct("valid_from", "model_version"))
     needed = saved.agg(F.max(earlier)["model_version"], F.max("model_version")).first()
     rows = saved.where((F.col("valid_from") > day) | F.col("model_version").isin(*needed))

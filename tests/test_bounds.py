@@ -41,7 +41,7 @@ def _counting(table):
         (vectors.vector_auto_cluster, {"MODEL_VALUES": 8 * 14}),
     ],
 )
-def test_an_estimate_keeps_its_detail_under_a_lower_bound(spark, odd_dir, lower_limits, job, bounds):
+def test_estimates_keep_their_detail_under_a_lower_bound(spark, odd_dir, lower_limits, job, bounds):
     expected = job(spark, odd_dir).collect()
     lower_limits(**bounds)
     assert_same_rows(job(spark, odd_dir).collect(), expected)
@@ -60,13 +60,16 @@ def test_steps_that_do_not_settle_are_an_error(table, monkeypatch):
 
 @pytest.mark.parametrize("inline_centroids", [16, 0])
 @pytest.mark.parametrize("height", [0, 10**8, HIGHEST - 3, LOWEST])
-def test_squared_scores_are_exact_far_from_the_centroids(table, lower_limits, height, inline_centroids):
+def test_squared_scores_are_exact_far_from_the_centroids(
+    table, lower_limits, height, inline_centroids
+):
     lower_limits(INLINE_CENTROIDS=inline_centroids)
     points = [(x, height + y) for x, y in ((-7, 0), (-6, 3), (-5, 1), (5, 0), (6, 1), (7, 2))]
     scored = squared_silhouette(table(points, "x int, y int"), [(0, -10, 0), (1, 10, 0)])
     own, other = (15, 15, 10, 10, 4, 10), (514, 448, 367, 375, 439, 515)
     expected = [1 - (a / 2) / (b / 3) for a, b in zip(own, other)]
-    assert [row.silhouette for row in sorted(scored.collect())] == pytest.approx(expected, abs=1e-12)
+    found = [row.silhouette for row in sorted(scored.collect())]
+    assert found == pytest.approx(expected, abs=1e-12)
 
 
 def test_large_groups_take_one_job_per_step(spark, large_dir, lower_limits):
@@ -103,15 +106,20 @@ def test_a_history_of_short_lists_is_read_twice(spark, small_dir):
     assert scans() == 2
 
 
-def test_a_program_saves_the_same_with_a_list_too_long_for_memory(spark, table, tmp_path, lower_limits):
+def test_a_program_saves_the_same_when_its_list_is_joined(spark, table, tmp_path, lower_limits):
     points = table([(x * x % 97, x) for x in range(60)], "x int, y int")
     start = table(numbered([(3, 0), (10, 0), (10, 0), (20, 5)]), CENTROID_SCHEMA)
 
     def saved(name: str, **settings) -> list:
         run = Run("label", f"{tmp_path}/{name}", **settings)
         fit = run_program(run, points, start).fit
-        tables = model_table(spark, fit), history_table(spark, fit), read_history(spark, run.steps_folder)
-        tables += (spark.read.parquet(f"{run.output}/labels"), spark.read.text(f"{run.output}/centroids"))
+        tables = (
+            model_table(spark, fit),
+            history_table(spark, fit),
+            read_history(spark, run.steps_folder),
+            spark.read.parquet(f"{run.output}/labels"),
+            spark.read.text(f"{run.output}/centroids"),
+        )
         return [(result.dtypes, sorted(result.collect())) for result in tables]
 
     expected = saved("memory", max_steps=3)

@@ -59,7 +59,9 @@ def test_distances_within_groups_need_no_cross_join_and_no_single_task(plan, job
     assert not [node for node in ("Cartesian", "NestedLoop", "SinglePartition") if node in text]
 
 
-@pytest.mark.parametrize("job", [history.centroid_shift, history.has_converged, history.run_summary])
+@pytest.mark.parametrize(
+    "job", [history.centroid_shift, history.has_converged, history.run_summary]
+)
 def test_short_saved_lists_are_compared_in_the_jvm(plan, job):
     text = plan(job)
     assert not [node for node in ("Join", "Python", "Arrow") if node in text]

@@ -114,7 +114,8 @@ def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path, monkey
 
     assert [p.numInputRows for p in job.query.recentProgress if p.numInputRows] == [3] + [9] * 19
     assert touched == []
-    assert sorted(row.event_id for row in labels().collect()) == sorted(e[0] for d in days for e in d)
+    sent = sorted(event[0] for day in days for event in day)
+    assert sorted(row.event_id for row in labels().collect()) == sent
 
 
 @pytest.mark.parametrize("order", ["last event first", "days reversed"])
