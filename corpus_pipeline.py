@@ -47,7 +47,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its weight: a document comes out once per use, so up to twice, or not at all.
+    """Give each source its weight: a document comes out once per use, which is at most twice.
 
     Null is a source like any other. Texts without words and rows without an id go, and rows that
     share an id count once.
@@ -77,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each leaves a Parquet table in a new folder for the next."""
+    """Apply the stages to ``documents``. Each leaves the next a Parquet table in a new folder."""
     output = output or storage.new_folder(spark, "corpus")
     require_unused(spark, output)
     docs = recipe.corpus_table(spark, sf_dir)
