@@ -40,7 +40,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def merge_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Inside a task: each element's smallest root, once ``left`` is linked to ``right`` in pairs."""
+    """Inside a task: each element's smallest root, once ``left`` and ``right`` are paired up."""
     while (is_apart := roots[left] != roots[right]).any():
         left, right = roots[left[is_apart]], roots[right[is_apart]]
         roots = roots.copy()

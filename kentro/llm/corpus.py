@@ -77,7 +77,9 @@ def batch_of(rows: Iterable[Sequence], fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
 
 
-def map_rows(table: DataFrame, results: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:
+def map_rows(
+    table: DataFrame, results: Callable[..., Iterable[Sequence]], schema: str
+) -> DataFrame:
     """Turn each row into any number of rows, for work that is heavy per row, such as a text."""
     fields = arrow_schema(schema)
 

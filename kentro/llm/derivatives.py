@@ -1,4 +1,4 @@
-"""The derivatives of a web archive: metadata (WAT) and plain-text (WET) records of its responses."""
+"""A web archive's derivatives: metadata (WAT) and plain-text (WET) records of its responses."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ class _Derived(NamedTuple):
     record: bytes | None = None
 
 
-_SCHEMA = ", ".join(f"{name} {'binary' if name == 'record' else 'string'}" for name in _Derived._fields)
+_SCHEMA = ", ".join([*(f"{name} string" for name in _Derived._fields[:-1]), "record binary"])
 
 
 def build_derivatives(records: DataFrame) -> DataFrame:

@@ -65,14 +65,17 @@ def source_sizes(sizes: DataFrame) -> dict[Source, int]:
 
 
 def capped_targets(
-    available: Mapping[Source, int], weights: Mapping[Source, float], scale: float, max_epochs: float
+    available: Mapping[Source, int],
+    weights: Mapping[Source, float],
+    scale: float,
+    max_epochs: float,
 ) -> dict[Source, Fraction]:
     """Share ``scale`` times all words by weight, giving no source over ``max_epochs`` of its own.
 
     What a source cannot take is shared again among the others. A source without a weight gets
     nothing. If every source is at its limit, the mix is smaller than asked.
     """
-    shares = {source: Fraction(weights[source]) for source in available if weights.get(source, 0) > 0}
+    shares = {s: Fraction(weights[s]) for s in available if weights.get(s, 0) > 0}
     words_left, weight_left = Fraction(scale) * sum(available.values()), sum(shares.values())
     targets = dict.fromkeys(available, Fraction(0))
     for source in sorted(shares, key=lambda source: available[source] / shares[source]):
@@ -88,7 +91,7 @@ def draw_mix(
     targets: Mapping[Source, float],
     sharding: Sharding = Sharding(),
 ) -> DataFrame:
-    """One row per use of a document: ``doc_id``, ``size``, ``epoch``, ``words``, ``shard``, ``turn``.
+    """A row per use of a document: ``doc_id``, ``size``, ``epoch``, ``words``, ``shard``, ``turn``.
 
     A source's ``words`` add up to its target, rounded. They are a document's whole size, except in
     the one use that reaches the target. No document is used again before all of its source were,

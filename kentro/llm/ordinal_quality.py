@@ -69,7 +69,9 @@ def hashed_words(text: bytes, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return found.astype(np.int32), np.sqrt(counts / max(len(words), 1), dtype=np.float32)
 
 
-def fit_ordinal(docs: DataFrame, ratings: DataFrame, training: Training = Training()) -> OrdinalModel:
+def fit_ordinal(
+    docs: DataFrame, ratings: DataFrame, training: Training = Training()
+) -> OrdinalModel:
     """Fit a model to the documents that ``ratings`` gives an integer ``grade`` by ``doc_id``.
 
     Null ids and grades are ignored, a repeated id counts once, and of conflicting grades the lowest
@@ -124,7 +126,11 @@ def grade_documents(
 
 
 def fit_sample(
-    lengths: np.ndarray, buckets: np.ndarray, values: np.ndarray, ratings: np.ndarray, training: Training
+    lengths: np.ndarray,
+    buckets: np.ndarray,
+    values: np.ndarray,
+    ratings: np.ndarray,
+    training: Training,
 ) -> OrdinalModel:
     """Fit rows that each have ``lengths`` of the features ``buckets`` and ``values``."""
     grades, levels = np.unique(ratings, return_inverse=True)
@@ -176,12 +182,13 @@ def ordinal_loss(
     loses no precision in the tails of the logistic function F.
     """
     edges = np.array([-np.inf, *_thresholds(gaps), np.inf])
-    over, under = np.logaddexp(0, scores - edges[levels + 1]), np.logaddexp(0, edges[levels] - scores)
+    over = np.logaddexp(0, scores - edges[levels + 1])
+    under = np.logaddexp(0, edges[levels] - scores)
     widths, inner = np.exp(gaps[1:]), np.bincount(levels, minlength=len(gaps) + 1)[1:-1]
     loss = over.sum() + under.sum() - inner @ np.log(-np.expm1(-widths))
 
     too_high, too_low = -np.expm1(-over), -np.expm1(-under)
-    by_edge = np.bincount(levels, too_low, len(edges)) - np.bincount(levels + 1, too_high, len(edges))
+    by_edge = np.bincount(np.r_[levels, levels + 1], np.r_[too_low, -too_high], len(edges))
     by_gap = np.cumsum(by_edge[-2:0:-1])[::-1]
     by_gap[1:] = (by_gap[1:] + inner * np.exp(-widths) / np.expm1(-widths)) * widths
     return loss, too_high - too_low, by_gap

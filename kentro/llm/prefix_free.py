@@ -239,7 +239,9 @@ def _dictionary_suffix_ranks(dictionary: np.ndarray, shape: Shape) -> Iterator[n
         yield ranks
 
 
-def _spans(parse: Parse, rows: np.ndarray, near: np.ndarray, far: np.ndarray, shape: Shape) -> Spans:
+def _spans(
+    parse: Parse, rows: np.ndarray, near: np.ndarray, far: np.ndarray, shape: Shape
+) -> Spans:
     """The bytes that some windows of some occurrences cover, with touching spans united."""
     doc_ids, documents = np.unique(parse.doc_id[rows], return_inverse=True)
     places = documents << 32 | parse.position[rows]

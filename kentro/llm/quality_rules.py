@@ -114,8 +114,8 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(place)).alias("window"), place.alias("place"))
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(starts, lambda start, i: start - F.get(starts, i - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_WINDOW)))
 
     entries = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), hashed)
     suspects = _with_twins(entries, lambda entry: F.shiftright(entry, _PLACE_BITS))

@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over the tables ``documents``, ``labels`` and ``embeddings`` of a folder."""
+"""Ready-made corpus jobs over a folder's tables ``documents``, ``labels`` and ``embeddings``."""
 
 from __future__ import annotations
 

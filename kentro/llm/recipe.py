@@ -46,10 +46,10 @@ def corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -
 
 
 def ratings(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``grade`` from the flags ``quality`` and ``toxic``; null if they leave it open."""
+    """``doc_id`` and ``grade`` from the flags ``quality`` and ``toxic``, unless left open."""
     is_clean = (F.col("quality") > 0) & (F.col("toxic") == 0)
-    grade = F.when(F.col("toxic") > 0, TOXIC).when(F.col("quality") == 0, JUNK).when(is_clean, CLEAN)
-    return labels.select("doc_id", grade.alias("grade"))
+    grade = F.when(F.col("toxic") > 0, TOXIC).when(F.col("quality") == 0, JUNK)
+    return labels.select("doc_id", grade.when(is_clean, CLEAN).alias("grade"))
 
 
 def mix_targets(available: Mapping[Source, int]) -> dict[Source, Fraction]:

@@ -43,7 +43,9 @@ def near_duplicates(
     return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """The document with the smallest id of each group of ``near_duplicates``, with all columns."""
     docs = one_row_per_id(docs)
     groups = near_duplicates(docs, shingle_words, max_distance)

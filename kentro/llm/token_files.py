@@ -55,7 +55,8 @@ def write_token_files(
     require_unused(spark, folder)
     data_folder = storage.qualified(spark, f"{folder}/data")
     encode = document_encoder(spark, tokenizer_file, end_id)
-    id_type = np.uint16 if max(largest_id(tokenizer_file), end_id, layout.pad_id) < 2**16 else np.uint32
+    is_narrow = max(largest_id(tokenizer_file), end_id, layout.pad_id) < 2**16
+    id_type = np.uint16 if is_narrow else np.uint32
     fields = arrow_schema(_FILES)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

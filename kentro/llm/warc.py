@@ -84,12 +84,13 @@ def digest(data: bytes) -> str:
 
 
 def matches_digest(data: bytes, declared: str | None) -> bool | None:
-    """Whether data has a digest given in base 32 or 16. None if there is none that can be checked."""
+    """Whether data has a digest given in base 32 or 16. None if that cannot be checked."""
     algorithm, _, value = (declared or "").lower().replace("-", "").partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex())
+    spellings = base64.b32encode(actual).decode().lower().rstrip("="), actual.hex()
+    return value.rstrip("=") in spellings
 
 
 def read_warc(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -37,7 +37,7 @@ ODD_ROWS = [
     (6, prose(70, seed=3), "fr", None),
     (7, prose(90, seed=4), "en", "Äpfel"),
     (7, prose(90, seed=4), "en", "Äpfel"),
-    (8, "İstanbul ΟΔΟΣ e\u0301 \u0301 a\u00a0b \x00 \x1c 😀 it's 12,5% <|endoftext|> Word!!", "en", "web"),
+    (8, "İz ΟΔΟΣ e\u0301 \u0301 a\u00a0b \x00 \x1c 😀 it's 2,5% <|endoftext|> Go!!", "en", "web"),
     (2**40, "one", "en", "web"),
     (None, prose(60, seed=5), "en", "web"),
 ]

@@ -28,7 +28,8 @@ def test_the_excess_is_shared_again_until_no_source_is_over_its_limit():
 @pytest.mark.parametrize("shards", [1, 7, 64])
 def test_the_tree_hands_out_exact_quotas_in_even_shards(shards):
     quotas = np.array([400_000_000, 0, 3, 1234])
-    firsts, counts = np.array([shard_quotas(quotas, shards, s, 5) for s in range(shards)]).swapaxes(0, 1)
+    leaves = [shard_quotas(quotas, shards, shard, seed=5) for shard in range(shards)]
+    firsts, counts = np.array(leaves).swapaxes(0, 1)
     assert (counts.sum(axis=0) == quotas).all() and np.ptp(counts.sum(axis=1)) <= 1
     assert (firsts == np.cumsum(counts, axis=0) - counts).all()
 
@@ -68,7 +69,8 @@ def test_a_mix_is_exact_fair_and_independent_of_partitions(spark, table, request
     setting = "spark.sql.shuffle.partitions"
     request.addfinalizer(lambda before=spark.conf.get(setting): spark.conf.set(setting, before))
     spark.conf.set(setting, 33)
-    assert sorted(draw_mix(sizes.repartition(3), available, targets, sharding).collect()) == sorted(uses)
+    again = draw_mix(sizes.repartition(3), available, targets, sharding).collect()
+    assert sorted(again) == sorted(uses)
 
 
 def test_odd_rows(odd_docs):

@@ -38,7 +38,8 @@ def test_the_loss_and_its_gradients_are_those_of_a_cumulative_logit():
 
 
 def test_a_fit_recovers_the_chances_that_made_the_ratings():
-    random, weights, thresholds = np.random.default_rng(1), np.array([-2, 0, 1.5]), np.array([-1, 0, 2])
+    random = np.random.default_rng(1)
+    weights, thresholds = np.array([-2, 0, 1.5]), np.array([-1, 0, 2])
     buckets = random.integers(3, size=30_000)
     ratings = np.searchsorted(thresholds, weights[buckets] + random.logistic(size=len(buckets)))
     ones = np.ones(len(buckets), int)
@@ -61,13 +62,15 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
     docs = read_table(spark, large_dir, "documents")
     ratings = recipe.ratings(read_table(spark, large_dir, "labels"))
     model = fit_ordinal(docs, ratings.where("doc_id % 5 > 0"))
-    graded = grade_documents(docs, model, recipe.CLEAN).join(ratings.where("doc_id % 5 = 0"), "doc_id")
+    held_out = ratings.where("doc_id % 5 = 0")
+    graded = grade_documents(docs, model, recipe.CLEAN).join(held_out, "doc_id")
     kept = dict(graded.selectExpr("grade", "double(kept)").groupBy("grade").avg("kept").collect())
-    assert kept[recipe.CLEAN] > 0.98 and kept[recipe.TOXIC] < 0.15 and kept[recipe.JUNK] < 0.03, kept
+    assert kept[recipe.CLEAN] > 0.98 and kept[recipe.TOXIC] < 0.15 and kept[recipe.JUNK] < 0.03
 
 
 def test_odd_rows(odd_docs, table):
-    ratings = [(-3, 2), (1, 0), (2, 0), (4, 2), (5, 1), (5, 2), (6, None), (7, 2), (None, 1), (99, 7)]
+    ratings = [(-3, 2), (1, 0), (2, 0), (4, 2), (7, 2)]
+    ratings += [(5, 1), (5, 2), (6, None), (None, 1), (99, 7)]
     model = fit_ordinal(odd_docs, table(ratings, RATINGS), Training(min_texts=2, penalty=0.01))
     graded = grade_documents(odd_docs, model, min_grade=2).collect()
     assert model.grades == (0, 1, 2) and model.thresholds[0] < model.thresholds[1]

@@ -50,9 +50,11 @@ def test_odd_rows_come_back_whole_from_their_sequences(odd_docs, tokenizer_file,
     packed = pack_pieces(cut_pieces(odd_docs, tokenizer_file, 96, end_id=1), 96)
     pieces = packed.collect()
     used = sequence_sizes(pieces, 96)
-    sequences = {row.sequence_id: unpacked(row.ids) for row in padded_sequences(packed, 96, 7).collect()}
+    padded = padded_sequences(packed, 96, pad_id=7).collect()
+    sequences = {row.sequence_id: unpacked(row.ids) for row in padded}
     for number, ids in sequences.items():
-        assert ids[used[number] :] == ([] if used[number].bit_count() == 1 else [7] * (96 - used[number]))
+        padding = 0 if used[number].bit_count() == 1 else 96 - used[number]
+        assert ids[used[number] :] == [7] * padding
 
     found = Counter(
         (p.doc_id, p.start, p.doc_tokens, *sequences[p.sequence_id][p.offset : p.offset + p.length])

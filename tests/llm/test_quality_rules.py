@@ -84,7 +84,8 @@ def test_each_stratum_is_judged_by_its_own_cutoffs(spark, table):
 
     rows = [(i, prose(60, i), None) for i in range(40)] + [(50, junk(1), None), (51, junk(2), None)]
     rows += [(60, prose(60, 3), "rare"), (61, junk(4), "rare"), (62, prose(49, 5), "rare")]
-    labels = [(i, 1) for i in range(40)] + [(50, 0), (50, 1), (51, None), (60, 1), (61, 0), (None, 1)]
+    labels = [(i, 1) for i in range(40)]
+    labels += [(50, 0), (50, 1), (51, None), (60, 1), (61, 0), (None, 1)]
     measured = with_signals(documents(spark, rows))
     judged = apply_rules(measured, table(labels, LABELS), guarantee=Guarantee(risk=0.2)).collect()
     rejected = {row.doc_id: row.failed_rules for row in judged if not row.kept}
@@ -109,5 +110,5 @@ def test_the_job_matches_its_sql(spark, medium_dir):
 def test_the_job_drops_junk_and_spares_good_texts(spark, large_dir):
     judged = queries.quality_verdicts(spark, large_dir).where("NOT base_failed")
     labelled = judged.join(read_table(spark, large_dir, "labels"), "doc_id")
-    kept = dict(labelled.selectExpr("quality", "double(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("double"))).collect())
     assert kept[1] > 0.995 and kept[0] < 0.02, kept

@@ -46,7 +46,8 @@ def test_the_combined_order_holds_every_window_once_and_sorted(texts, shape):
         assert windows == sorted(windows)
         assert is_new.tolist() == [a != b for a, b in zip([None, *windows], windows)]
         listed += starts
-    every = [(doc, at) for doc, text in enumerate(texts) for at in range(len(text) - shape.window + 1)]
+    counts = (len(text) - shape.window + 1 for text in texts)
+    every = [(doc, at) for doc, count in enumerate(counts) for at in range(count)]
     assert sorted(listed) == every
 
 
@@ -82,7 +83,9 @@ def test_frequent_passages_and_small_batches_change_nothing(spark, monkeypatch,
     monkeypatch.setattr(repeats, "_PARSED_BYTES", 300)
     monkeypatch.setattr(repeats, "_BATCH_BYTES", 4_000)
     line, passage = prose(12, seed=0), prose(40, seed=1)
-    texts = {i: f"{prose(9, 10 + i)} {line} {prose(9, 500 + i)} {passage * (i % 2)}" for i in range(90)}
+    texts = {
+        i: f"{prose(9, 10 + i)} {line} {prose(9, 500 + i)} {passage * (i % 2)}" for i in range(90)
+    }
     texts |= dict.fromkeys(range(100, 140), prose(50, seed=2))
     docs = documents(spark, texts.items())
     frequent = repeats._frequent_triggers(text_bytes(docs), Shape(100, 16), shard_bytes)
@@ -106,7 +109,8 @@ def test_stripped_text_keeps_whole_characters_and_other_columns(spark):
     stripped = strip_repeats(docs)
     assert stripped.dtypes == docs.dtypes
     found = {row.doc_id: (row.text, row.spans) for row in stripped.collect()}
-    assert found == {1: (rows[0][1], "spans"), 2: ("ĩè", "spans"), 4: (None, "spans"), 5: ("", "spans")}
+    texts = {1: rows[0][1], 2: "ĩè", 4: None, 5: ""}
+    assert found == {doc_id: (text, "spans") for doc_id, text in texts.items()}
 
 
 def test_the_job_accounts_for_every_document(spark, small_dir):
@@ -115,4 +119,5 @@ def test_the_job_accounts_for_every_document(spark, small_dir):
     for doc_id, spans in brute_force.repeated_spans(texts, 100).items():
         size, kept = len(texts[doc_id].encode()), brute_force.without(texts[doc_id], spans)
         expected.add((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
-    assert sorted(map(tuple, queries.repeated_passages(spark, small_dir).collect())) == sorted(expected)
+    found = queries.repeated_passages(spark, small_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)

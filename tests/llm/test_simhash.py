@@ -55,9 +55,11 @@ def test_links_connect_what_all_pairs_do(table, max_distance, bucket_rows):
         flips = draw.sample(range(64), draw.randint(1, 4))
         values.append(draw.choice(values) ^ sum(1 << bit for bit in flips))
     prints = dict(enumerate(set(values)))
-    nodes = table(zip(_signed([*prints.values()]).tolist(), prints), "fingerprint bigint, node bigint")
-    roots = dict(connected_components(fingerprint_links(nodes, max_distance, bucket_rows)).collect())
-    assert {node: roots.get(node, node) for node in prints} == brute_force.components(prints, max_distance)
+    rows = zip(_signed([*prints.values()]).tolist(), prints)
+    nodes = table(rows, "fingerprint bigint, node bigint")
+    links = fingerprint_links(nodes, max_distance, bucket_rows)
+    roots = dict(zip(prints, prints)) | dict(connected_components(links).collect())
+    assert roots == brute_force.components(prints, max_distance)
 
 
 def test_a_long_chain_is_one_component(table):

@@ -24,6 +24,7 @@ PAGE = (
     '<P>One <b>bold</b>er\n line<br>1 < 2 <a title="a>b" href="/x?a=1&amp;copy=2">größer</a>'
 )
 TEXT = "Café list\nOne bolder line\n1 < 2 größer"
+MARKUP_FRAGMENTS = [*"<>/='\" a-!&#9;", "script", "title", "meta", "<a href"]
 
 
 def _response(body=PAGE.encode(), http="Content-Type: text/html", name="1", **changed):
@@ -54,7 +55,8 @@ def test_derivatives_link_to_the_response_and_keep_its_headers():
         headers, block = parse_record(row.record)
         assert headers.get("WARC-Refers-To") == row.refers_to == "<urn:example:1>"
         assert headers.get("WARC-Block-Digest") == row.block_digest == digest(block)
-        assert all(headers.get(name) == source.get(name) for name in ("WARC-Date", "WARC-Target-URI"))
+        for name in ("WARC-Date", "WARC-Target-URI"):
+            assert headers.get(name) == source.get(name)
         assert (row.source_block_digest, row.problem) == (source.get("WARC-Block-Digest"), None)
     headers, block = parse_record(metadata.record)
     assert headers.get("WARC-Concurrent-To") == conversion.record_id != metadata.record_id
@@ -86,7 +88,10 @@ def _chunked(body):
         ("Content-Encoding: deflate", zlib.compress(PAGE.encode())),
         ("Content-Encoding: deflate", zlib.compress(PAGE.encode(), wbits=-15)),
         ("Content-Encoding: zstd", zstandard.compress(PAGE.encode())),
-        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", _chunked(gzip.compress(PAGE.encode()))),
+        (
+            "Content-Encoding: gzip\r\nTransfer-Encoding: chunked",
+            _chunked(gzip.compress(PAGE.encode())),
+        ),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -104,7 +109,7 @@ def test_codings_and_charsets_are_undone(http, body):
         (_response(**{"WARC-Type": "request"}), [], None),
         (_response(b"\x89PNG", "Content-Type: image/png"), ["metadata"], None),
         (_response(b"oops", "Content-Encoding: gzip"), ["metadata"], "damaged gzip body"),
-        (_response().replace(b"bold", b"bald"), ["metadata", "conversion"], "block digest mismatch"),
+        (_response().replace(b"One", b"Two"), ["metadata", "conversion"], "block digest mismatch"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -118,12 +123,14 @@ def test_a_body_that_expands_too_far_is_refused(monkeypatch):
     assert row.problem == "body expands beyond 100 bytes"
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" a-!&#9;", "script", "title", "meta", "<a href"])).map("".join))
+@given(st.lists(st.sampled_from(MARKUP_FRAGMENTS)).map("".join))
 def test_broken_markup_is_still_read(markup):
     assert _text(_response(markup.encode())) == read_html(markup).text
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<a b='", "<!--", "<script>", "<title", "&#1", "<a b "])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", "<a b='", "<!--", "<script>", "<title", "&#1", "<a b "]
+)
 def test_hostile_markup_takes_linear_time(unit):
     began = time.process_time()
     read_html(unit * 100_000)
@@ -133,7 +140,7 @@ def test_hostile_markup_takes_linear_time(unit):
 def test_odd_rows_survive_a_round_trip_through_files(spark, table, tmp_path):
     long_page = _response(b"<p>word " * 200_000, name="long")
     records = [_response(), _response(), _response(b"", name="empty"), long_page, None, b""]
-    source = table([[record] for record in records], "record binary").withColumn("problem", F.lit(1))
+    source = table(zip(records), "record binary").withColumn("problem", F.lit(1))
     derived = build_derivatives(source)
     expected = [row for record in records for row in derive(record)]
     assert Counter(map(tuple, derived.collect())) == Counter(expected)
