@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,16 @@ def ready_made_jobs() -> dict[str, ReadyMadeJob]:
         name: job
         for module in modules
         if not module.endswith("_sql")
-        for name, job in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
-        if job.__module__ == module and not name.startswith("_")
+        for name, job in jobs_of(importlib.import_module(module)).items()
+    }
+
+
+def jobs_of(module: ModuleType) -> dict[str, ReadyMadeJob]:
+    """The public functions that a module defines."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
