@@ -8,6 +8,7 @@ and a step is a single Spark job. Longer ones are joined to the blocks.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import accumulate, count
@@ -19,14 +20,14 @@ from pyspark.sql import functions as F
 
 from kentro import limits
 from kentro.arrow import Records, map_lists, small_table, stack
-from kentro.errors import EmptyModelError, ModelTooLargeError
+from kentro.errors import EmptyModelError
 from kentro.functions.geometry import as_long, distance, pair_text
 from kentro.functions.kernels import cluster_totals, run_starts, z_order
 from kentro.functions.nearest import centroid_array
 from kentro.model import Fit, Step, StopRule
 from kentro.operators.assign import Centroids, collect_centroids, located
 from kentro.operators.blocks import Blocks, decode, encode
-from kentro.operators.kmeans import MODEL_COLUMNS
+from kentro.operators.kmeans import MODEL_COLUMNS, fit_centroids
 from kentro.operators.skew import (
     by_size,
     gather,
@@ -49,11 +50,40 @@ def fit_groups(
 ) -> DataFrame:
     """Fit each group alone: ``by, ord, cx, cy, n, iterations, converged`` of its own last step.
 
-    ``start`` is one list for all groups, or a table that has the ``by`` columns and a short list
-    for each group. A group without points or without a list gives no rows.
+    ``start`` is one list for all groups, or a table that has the ``by`` columns and a list of any
+    length for each group. A group without points or without a list gives no rows.
     """
-    small, large = by_size(located(points).select(*by, "x", "y"), by, limits.GROUP_FIT_POINTS)
-    with_start = _start_lists(start, by)
+    points = located(points).select(*by, "x", "y")
+    if not (isinstance(start, DataFrame) and set(by) <= set(start.columns)):
+        shared = collect_centroids(start)
+        if not shared:
+            raise EmptyModelError("the start list has no centroids")
+        array = centroid_array(shared)
+        return _fit_short(points, by, lambda table: table.withColumn("centroids", array), rule)
+
+    short, long = by_size(materialize(start), by, limits.JOIN_CENTROIDS)
+    entry = F.struct(*(as_long(name).alias(name) for name in ("ord", "cx", "cy")))
+    lists = short.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("centroids"))
+    fitted = _fit_short(points, by, lambda table: join_per_key(table, lists, by), rule)
+    others = () if long is None else _fit_long(points, by, long, rule)
+    return reduce(DataFrame.unionByName, others, fitted)
+
+
+def _fit_long(
+    points: DataFrame, by: Sequence[str], lists: DataFrame, rule: StopRule
+) -> Iterator[DataFrame]:
+    """A list that is too long for a row keeps the whole cluster busy, so each gets its own fit."""
+    for key in lists.select(*by).distinct().toLocalIterator():
+        values = {name: F.lit(key[name]).cast(points.schema[name].dataType) for name in by}
+        is_own = reduce(operator.and_, (F.col(n).eqNullSafe(v) for n, v in values.items()))
+        yield fit_centroids(points.where(is_own), lists.where(is_own), rule).withColumns(values)
+
+
+def _fit_short(
+    points: DataFrame, by: Sequence[str], with_start: Callable, rule: StopRule
+) -> DataFrame:
+    """``with_start`` adds each group's start list to a table, as the array ``centroids``."""
+    small, large = by_size(points, by, limits.GROUP_FIT_POINTS)
     whole = with_start(gather(small, by, "x", "y", F.lit(1).alias("n")))
     fitted = map_lists(whole, by, ["rows", "centroids"], _whole_fit(rule), _MODEL)
     if large is None:
@@ -68,21 +98,6 @@ def fit_groups(
     return reduce(DataFrame.unionByName, _fit_in_passes(blocks, lists, by, rule), fitted)
 
 
-def _start_lists(start: Centroids, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds each group's start list to a table, as the array ``centroids``."""
-    if isinstance(start, DataFrame) and set(by) <= set(start.columns):
-        start, too_long = by_size(materialize(start), by, limits.JOIN_CENTROIDS)
-        if too_long is not None:
-            raise ModelTooLargeError(f"a group has more than {limits.JOIN_CENTROIDS} centroids")
-        entry = F.struct(*(as_long(name).alias(name) for name in ("ord", "cx", "cy")))
-        lists = start.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("centroids"))
-        return lambda table: join_per_key(table, lists, by)
-    shared = collect_centroids(start)
-    if not shared:
-        raise EmptyModelError("the start list has no centroids")
-    return lambda table: table.withColumn("centroids", centroid_array(shared))
-
-
 def _block(locations: Records) -> np.ndarray:
     block = stack(locations, ["x", "y", "n"], np.int64)
     return block.take(z_order(block[:2]), axis=1)

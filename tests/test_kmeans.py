@@ -70,9 +70,17 @@ def test_fit(table, points, start, first, final, steps):
     assert _listed(moved.collect()) == first
 
 
-@pytest.mark.parametrize("points_per_task", [1, 100])
-def test_grouped_fits_follow_the_same_rules(table, lower_limits, points_per_task):
-    lower_limits(GROUP_FIT_POINTS=points_per_task)
+@pytest.mark.parametrize(
+    "bounds",
+    [
+        {},
+        {"GROUP_FIT_POINTS": 1},
+        {"GROUP_FIT_POINTS": 1, "MODEL_CENTROIDS": 1},
+        {"JOIN_CENTROIDS": 1},
+    ],
+)
+def test_grouped_fits_follow_the_same_rules(table, lower_limits, bounds):
+    lower_limits(**bounds)
     cases = {**CASES, None: CASES["two groups"]}
     points = [(name, *point) for name, case in cases.items() for point in case[0]]
     starts = [(name, *centroid) for name, case in cases.items() for centroid in numbered(case[1])]
