@@ -66,18 +66,19 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` (from 0) and the gapless ``offset`` there to the rows of ``cut_pieces``.
 
     Pieces of one length are interchangeable. They take that length's places in the plan by their
-    rank in a fixed random order, which is the only step that shuffles them.
+    rank in a fixed random order, which is the only step that shuffles them. Other columns stay.
     """
-    pieces = materialize(pieces)
+    pieces = materialize(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = small_table(pieces.sparkSession, _slots(plan_packs(histogram, capacity)), _SLOTS)
-    ranked = shuffled_offsets(pieces, "length", ["doc_id", "start"], F.lit(1), "_rank")
+    keyed = pieces.select("doc_id", "start", "length", F.struct("*").alias("piece"))
+    ranked = shuffled_offsets(keyed, "length", ["doc_id", "start"], F.lit(1), "_rank")
     place = F.col("_rank") - F.col("_first_rank")
     return (
         join_per_key(ranked, slots, ["length"])
         .where((place >= 0) & (F.col("_rank") < F.col("_end_rank")))
         .select(
-            *pieces.drop("sequence_id", "offset").columns,
+            "piece.*",
             (F.col("_first_sequence") + quotient(place, F.col("_copies"))).alias("sequence_id"),
             (F.col("_first_offset") + place % F.col("_copies") * F.col("length")).alias("offset"),
         )

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kentro.llm import queries
 from kentro.llm.packing import cut_pieces, pack_pieces, padded_sequences, plan_packs
@@ -47,7 +48,9 @@ def test_a_piece_that_cannot_fit_is_refused():
 
 
 def test_odd_rows_come_back_whole_from_their_sequences(odd_docs, tokenizer_file, library_ids):
-    packed = pack_pieces(cut_pieces(odd_docs, tokenizer_file, 96, end_id=1), 96)
+    clashing = {name: F.lit(name) for name in ("offset", "piece", "_rank", "_lane", "a.b")}
+    cut = cut_pieces(odd_docs, tokenizer_file, 96, end_id=1).withColumns(clashing)
+    packed = pack_pieces(cut, 96)
     pieces = packed.collect()
     used = sequence_sizes(pieces, 96)
     padded = padded_sequences(packed, 96, pad_id=7).collect()
