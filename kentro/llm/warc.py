@@ -14,7 +14,6 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kentro import storage
@@ -118,16 +117,16 @@ def read_warc(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 30) -> DataFrame:
-    """Write the non-null ``record`` values to ``data/`` in a new folder, each as a gzip member.
+    """Write the ``record`` values to ``data/`` in a new folder, each as a gzip member.
 
     Returns the table ``index`` that is stored beside them: the other columns, and each record's
-    ``file``, ``offset`` and ``length`` in place of any such columns. Nothing is shuffled. Only the
-    files in the index count; a failed task may leave others.
+    ``file``, ``offset`` and ``length`` in place of any such columns. A null record is listed with
+    length 0. Nothing is shuffled. Only files in the index count; a failed task may leave others.
     """
     spark = records.sparkSession
     require_unused(spark, folder)
     data_folder = storage.qualified(spark, f"{folder}/data")
-    records = records.where(F.col("record").isNotNull()).drop("file", "offset", "length")
+    records = records.drop("file", "offset", "length")
     added = StructType.fromDDL("file string, offset bigint, length bigint")
     schema = StructType([*records.drop("record").schema, *added])
 
@@ -148,7 +147,7 @@ def _append(batch: pa.RecordBatch, name: str, sink: pa.NativeFile) -> pa.RecordB
     offsets, lengths = [], []
     for record in batch["record"].to_pylist():
         offsets.append(sink.tell())
-        lengths.append(sink.write(gzip.compress(record, compresslevel=1, mtime=0)))
+        lengths.append(sink.write(gzip.compress(record, compresslevel=1, mtime=0)) if record else 0)
     return (
         batch.drop_columns("record")
         .append_column("file", pa.array([name] * len(batch), pa.string()))

@@ -149,7 +149,8 @@ def test_odd_rows_survive_a_round_trip_through_files(spark, table, tmp_path):
     index = write_warc(derived.withColumn("offset", F.lit("mine")), f"{tmp_path}/a b").collect()
     stored = [row.record for row in read_warc(spark, f"{tmp_path}/a b/data").collect()]
     assert Counter(stored) == Counter(row.record for row in expected if row.record)
-    for entry in index:
+    assert [entry.problem for entry in index if not entry.length] == ["not a WARC record"] * 2
+    for entry in (entry for entry in index if entry.length):
         member = (tmp_path / "a b/data" / entry.file).read_bytes()[entry.offset :][: entry.length]
         assert parse_record(gzip.decompress(member))[0].get("WARC-Record-ID") == entry.record_id
 
