@@ -7,6 +7,8 @@ extra ones included. Every stage turns no rows into no rows and reads long texts
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from kentro.llm.packing import pack_pieces
 from kentro.llm.quality_rules import drop_low_quality
 from kentro.llm.repeats import strip_repeats
 from kentro.llm.simhash import drop_near_duplicates
+from kentro.session import build_session
 from kentro.sinks.files import require_unused
 from kentro.sources.tables import read_table
 
@@ -85,3 +88,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
         docs = recipe.corpus_table(spark, output, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--master", help="a Spark master; by default spark-submit decides")
+    parser.add_argument("--data", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(build_session(options.master), options.data, options.output)
