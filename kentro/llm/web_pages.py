@@ -130,10 +130,10 @@ def read_html(markup: str) -> Page:
 
 
 def _attributes(inside: str) -> dict[str, str]:
-    """Of a repeated attribute the first counts. In a value, a reference needs its semicolon."""
+    """Of a repeated attribute the first counts. In a value, an entity needs its semicolon."""
     attributes = {}
     for name, *value in _ATTRIBUTE.findall(inside):
-        text = re.sub(r"&#?\w+;", lambda reference: _unescaped(reference[0]), "".join(value))
+        text = re.sub(r"&#?\w+;", lambda entity: _unescaped(entity[0]), "".join(value))
         attributes.setdefault(name.lower(), text)
     return attributes
 
