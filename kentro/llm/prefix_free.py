@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from kentro.llm.arrays import as_strings, distinct_rows, ranges, run_starts
+from kentro.llm.arrays import as_strings, distinct_rows, run_starts
 
 # The base of the Karp-Rabin hash, and an odd factor that stirs its bits.
 _BASE, _STIR = 0x01000193, 0x9E3779B1
@@ -27,6 +27,8 @@ _BASE, _STIR = 0x01000193, 0x9E3779B1
 # Moduli are the powers of two up to 2**15. One 16-bit key holds that exponent and a distance.
 _LEVELS, _DISTANCE_BITS = 16, 12
 
+# A stretch of text as its doc_id, its offset in the document, and its bytes.
+Piece = tuple[int, int, bytes]
 # Byte ranges of documents, as the arrays doc_id, start and end.
 Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -101,6 +103,12 @@ class Parse:
     def trigger_keys(self, shape: Shape) -> np.ndarray:
         return row_hashes(self.text[:, shape.reach : shape.window])
 
+    def pieces(self, shape: Shape) -> Iterator[Piece]:
+        """For each occurrence, the text that has exactly its windows."""
+        numbers = (column.tolist() for column in self._columns()[:-1])
+        for doc_id, position, near, far, text in zip(*numbers, self.text):
+            yield doc_id, position - far, text[shape.reach - far : shape.width - near].tobytes()
+
 
 def row_hashes(text: np.ndarray) -> np.ndarray:
     """A non-negative hash of each row. Hashes only divide the work; bytes decide what is equal."""
@@ -108,8 +116,8 @@ def row_hashes(text: np.ndarray) -> np.ndarray:
     return (np.einsum("ij,j->i", text, factors) >> np.uint64(1)).astype(np.int64)
 
 
-def parse_texts(pieces: Sequence[tuple[int, int, bytes]], shape: Shape) -> Parse:
-    """Parse ``(doc_id, offset in the document, bytes)`` pieces of at least a window each."""
+def parse_texts(pieces: Sequence[Piece], shape: Shape) -> Parse:
+    """Parse pieces of at least a window each."""
     doc_ids, offsets, texts = zip(*pieces)
     margin = bytes(shape.reach)
     padded = np.frombuffer(b"".join([margin, *texts, margin]), np.uint8)
@@ -157,16 +165,6 @@ def _rolling_hashes(text: np.ndarray, length: int) -> np.ndarray:
     return heads[:-tail] * np.uint32(pow(_BASE, tail, 1 << 32)) + tails[length - tail :]
 
 
-def single_windows(parse: Parse, shape: Shape) -> Parse:
-    """Each window as an occurrence of its own, so that it can go to a task by all of its bytes."""
-    counts = parse.far - parse.near + 1
-    rows, distances = np.repeat(np.arange(len(parse)), counts), ranges(parse.near, counts)
-    text, zeros = np.zeros((len(rows), shape.width), np.uint8), np.zeros(len(rows))
-    windows = sliding_window_view(parse.text, shape.window, axis=1)
-    text[:, shape.reach :] = windows[rows, shape.reach - distances]
-    return Parse.of(parse.doc_id[rows], parse.position[rows] - distances, zeros, zeros, text=text)
-
-
 def merge_copies(parse: Parse, shape: Shape) -> tuple[Parse, Spans]:
     """The earliest of each set of identical occurrences, and the spans of the others."""
     _, texts = distinct_rows(parse.text)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kentro.arrow import arrow_schema
@@ -15,29 +16,28 @@ from kentro.llm.arrays import run_starts
 from kentro.llm.corpus import batch_of, bind, one_row_per_id, rows_of, text_bytes, whole_text
 from kentro.llm.prefix_free import (
     Parse,
+    Piece,
     Shape,
     Spans,
     merge_copies,
     parse_texts,
     repeated_spans,
     row_hashes,
-    single_windows,
 )
 from kentro.operators.skew import task_count
 from kentro.storage import materialize
 
-_TRIGGER_BYTES = 16
+_SHORT_TRIGGER_BYTES = 16
 
-# Text that is parsed at once, and the size of the occurrences that are merged and sent together.
-_PARSED_BYTES = 256 << 10
+# The size of the occurrences that are merged and sent together.
 _BATCH_BYTES = 32 << 20
 
-# Occurrences of a trigger that a sample should hold if it is just frequent enough to be spread, and
+# Occurrences of a trigger that a sample should hold if it is just frequent enough to be split, and
 # the most such triggers. Leaving one out makes its task longer, and changes no result.
 _SAMPLED_PER_TRIGGER = 100
-_SPREAD_TRIGGERS = 1_000_000
+_SPLIT_TRIGGERS = 1_000_000
 
-_PARCELS = "shard int, numbers binary, text binary, spans binary"
+_PARCELS = "shard int, level int, numbers binary, text binary, spans binary"
 _SPANS = "doc_id bigint, start int, end int"
 
 
@@ -47,26 +47,32 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 12 <<
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts earlier: under a
     smaller id, or before it in the same text. Strings may overlap but never cross documents.
     Ids must be unique. Each task sorts the suffixes of about ``shard_bytes`` of text, chosen by
-    their closing trigger. Copies are merged before the shuffle, and a trigger that is frequent in
-    differing surroundings is spread over all tasks.
+    their closing trigger. Copies are merged before the shuffle. Where a trigger is frequent in
+    differing surroundings, the text is parsed again with triggers of half a window, and if need be
+    of a whole one, which cannot differ at all. The spans are stored at once, so that
+    losing an executor later does not repeat the sort.
     """
-    spark, shape = docs.sparkSession, Shape(min_bytes, min(_TRIGGER_BYTES, (min_bytes + 1) // 2))
+    spark, half = docs.sparkSession, (min_bytes + 1) // 2
+    triggers = sorted({min(_SHORT_TRIGGER_BYTES, half), half, min_bytes})
+    shapes = [Shape(min_bytes, trigger) for trigger in triggers]
     texts = text_bytes(docs).where(F.length("text") >= min_bytes)
-    corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    texts = texts.select("doc_id", F.lit(0).alias("offset"), "text")
+
+    corpus_bytes, frequent_keys = _census(texts, shapes, max(shard_bytes // min_bytes, 1))
+    frequent = spark.sparkContext.broadcast(frequent_keys)
     shards = max(task_count(spark), -(-corpus_bytes // shard_bytes))
-    frequent = spark.sparkContext.broadcast(_frequent_triggers(texts, shape, shard_bytes))
     parcel_fields, span_fields = arrow_schema(_PARCELS), arrow_schema(_SPANS)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parse, keys, copies in _merged_batches(_parses(batches, shape), frequent.value, shape):
-            yield batch_of(_parcels(parse, keys % shards, copies, shards), parcel_fields)
+        for level, parse in _in_batches(_refined(_rows(batches), shapes, frequent.value)):
+            yield batch_of(_parcels(parse, level, shapes[level], shards), parcel_fields)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans in _shard_spans((row for batch in batches for row in rows_of(batch)), shape):
+        for spans in _shard_spans(_rows(batches), shapes):
             yield pa.record_batch(list(spans), schema=span_fields)
 
     parcels = texts.mapInArrow(send, _PARCELS).repartitionById(shards, "shard")
-    return _united(parcels.drop("shard").mapInArrow(sort, _SPANS))
+    return materialize(_united(parcels.drop("shard").mapInArrow(sort, _SPANS)))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, **options: int) -> DataFrame:
@@ -98,59 +104,77 @@ def strip_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     text, spans = whole_text().cast("binary"), F.col("spans")
     rest = bind(text, lambda raw: _without(raw, _whole_characters(raw, spans)))
     is_emptied = F.exists(spans, lambda span: span["end"] - span["start"] == F.octet_length("text"))
-    stripped = F.col("row").withField("text", F.when(F.size(spans) > 0, rest).otherwise(F.col("text")))
+    stripped = F.col("row").withField("text", F.when(F.col("text").isNotNull(), rest))
     return joined.where(~is_emptied).select(stripped.alias("row")).select("row.*")
 
 
-def _parses(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[Parse]:
-    pieces, size = [], 0
-    for doc_id, text in (row for batch in batches for row in rows_of(batch)):
-        for offset in range(0, len(text) - shape.window + 1, _PARSED_BYTES):
-            pieces.append((doc_id, offset, text[offset : offset + _PARSED_BYTES + shape.window - 1]))
-            size += len(pieces[-1][2])
-            if size >= _PARSED_BYTES:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in rows_of(batch))
+
+
+def _parses(texts: Iterable[Piece], shape: Shape) -> Iterator[Parse]:
+    """Takes so little text at once that it fits a batch even if every byte starts a phrase."""
+    pieces, size, step = [], 0, max(_BATCH_BYTES // shape.width, shape.window)
+    for doc_id, offset, text in texts:
+        for start in range(0, len(text) - shape.window + 1, step):
+            piece = text[start : start + step + shape.window - 1]
+            pieces.append((doc_id, offset + start, piece))
+            size += len(piece)
+            if size >= step:
                 yield parse_texts(pieces, shape)
                 pieces, size = [], 0
     if pieces:
         yield parse_texts(pieces, shape)
 
 
-def _frequent_triggers(texts: DataFrame, shape: Shape, shard_bytes: int) -> np.ndarray:
-    """The sorted keys of the triggers whose distinct occurrences would fill much of a shard."""
-    most_rows = max(shard_bytes // shape.window, 1)
-    fraction = min(_SAMPLED_PER_TRIGGER / most_rows, 1.0)
+def _refined(
+    texts: Iterable[Piece], shapes: Sequence[Shape], frequent: Sequence[np.ndarray], level: int = 0
+) -> Iterator[tuple[int, Parse]]:
+    """Parses with the level of their shape. A level's ``frequent`` triggers go on to the next."""
+    for parse in _parses(texts, shapes[level]):
+        if level < len(frequent):
+            keys, known = parse.trigger_keys(shapes[level]), frequent[level]
+            is_frequent = known.take(np.searchsorted(known, keys), mode="clip") == keys
+            crowded = parse[is_frequent].pieces(shapes[level])
+            yield from _refined(crowded, shapes, frequent, level + 1)
+            parse = parse[~is_frequent]
+        yield level, parse
+
+
+def _census(texts: DataFrame, shapes: Sequence[Shape], most_rows: int) -> tuple[int, list]:
+    """The bytes of all texts, and per level the sorted keys of the triggers that are too frequent.
+
+    Those have over ``most_rows`` distinct occurrences, going by a sample that only shares out work.
+    """
+    seen, fraction, frequent = Observation(), min(_SAMPLED_PER_TRIGGER / most_rows, 1.0), []
+    measured = texts.observe(seen, F.sum(F.length("text")).alias("bytes"))
+    sample = materialize(measured.sample(fraction, seed=0))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parse in _parses(batches, shape):
-            yield pa.record_batch({"key": parse.trigger_keys(shape), "text": row_hashes(parse.text)})
-
-    sampled = texts.sample(fraction, seed=0).mapInArrow(occurrences, "key bigint, text bigint")
-    counts = sampled.distinct().groupBy("key").count().where(F.col("count") > fraction * most_rows)
-    keys = counts.orderBy(F.desc("count"), "key").limit(_SPREAD_TRIGGERS).select("key")
-    return np.sort(keys.toArrow()["key"].to_numpy())
-
-
-def _merged_batches(
-    parses: Iterable[Parse], frequent: np.ndarray, shape: Shape
-) -> Iterator[tuple[Parse, np.ndarray, Spans]]:
-    """Batches of distinct occurrences, the keys that choose their shards, and their copies' spans."""
-    phrases, windows = [], []
-
-    def merged(least_bytes: int) -> Iterator[tuple[Parse, np.ndarray, Spans]]:
-        for parts, end in ((phrases, shape.window), (windows, shape.width)):
-            if sum(part.text.nbytes for part in parts) >= least_bytes:
-                parse, copies = merge_copies(_drained(parts), shape)
-                yield parse, row_hashes(parse.text[:, shape.reach : end]), copies
-
-    for parse in parses:
-        if len(frequent):
-            keys = parse.trigger_keys(shape)
-            is_frequent = frequent.take(np.searchsorted(frequent, keys), mode="clip") == keys
-            windows.append(single_windows(parse[is_frequent], shape))
-            parse = parse[~is_frequent]
-        phrases.append(parse)
-        yield from merged(_BATCH_BYTES)
-    yield from merged(1)
+        for level, parse in _refined(_rows(batches), shapes, frequent):
+            if level == len(frequent):
+                keys = parse.trigger_keys(shapes[level])
+                yield pa.record_batch({"key": keys, "text": row_hashes(parse.text)})
+
+    for _ in shapes[:-1]:
+        distinct = sample.mapInArrow(occurrences, "key bigint, text bigint").distinct()
+        counts = distinct.groupBy("key").count().where(F.col("count") > fraction * most_rows)
+        keys = counts.orderBy(F.desc("count"), "key").limit(_SPLIT_TRIGGERS).toArrow()["key"]
+        if not len(keys):
+            break
+        frequent.append(np.sort(keys.to_numpy()))
+    return seen.get["bytes"] or 0, frequent
+
+
+def _in_batches(parses: Iterable[tuple[int, Parse]]) -> Iterator[tuple[int, Parse]]:
+    waiting, sizes = defaultdict(list), Counter()
+    for level, parse in parses:
+        waiting[level].append(parse)
+        sizes[level] += parse.text.nbytes
+        if sizes[level] >= _BATCH_BYTES:
+            yield level, _drained(waiting[level])
+            sizes[level] = 0
+    yield from ((level, _drained(parts)) for level, parts in waiting.items() if parts)
 
 
 def _drained(parts: list[Parse]) -> Parse:
@@ -159,14 +183,15 @@ def _drained(parts: list[Parse]) -> Parse:
     return whole
 
 
-def _parcels(parse: Parse, targets: np.ndarray, copies: Spans, shards: int) -> Iterator[tuple]:
-    """Rows for the shuffle. Spans that are known already ride along, spread by their document."""
+def _parcels(parse: Parse, level: int, shape: Shape, shards: int) -> Iterator[tuple]:
+    """Rows for the shuffle: distinct occurrences by trigger, and spans of copies by document."""
+    parse, copies = merge_copies(parse, shape)
     compress = zstandard.ZstdCompressor(level=1).compress
-    for shard, rows in _by_value(targets):
-        yield shard, *map(compress, parse[rows].to_bytes()), None
+    for shard, rows in _by_value(parse.trigger_keys(shape) % shards):
+        yield shard, level, *map(compress, parse[rows].to_bytes()), None
     table = np.stack(copies)
     for shard, rows in _by_value(row_hashes(copies[0][:, None].view(np.uint8)) % shards):
-        yield shard, None, None, table[:, rows].tobytes()
+        yield shard, level, None, None, table[:, rows].tobytes()
 
 
 def _by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -175,23 +200,21 @@ def _by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(values[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
-def _shard_spans(parcels: Iterable[tuple], shape: Shape) -> Iterator[Spans]:
+def _shard_spans(parcels: Iterable[tuple], shapes: Sequence[Shape]) -> Iterator[Spans]:
     """Copies from different senders are merged as they pile up, so they cannot fill the memory."""
     decompress = zstandard.ZstdDecompressor().decompress
-    parts, size, most_bytes = [], 0, 2 * _BATCH_BYTES
-    for numbers, text, spans in parcels:
+    parts, room = defaultdict(list), [2 * _BATCH_BYTES] * len(shapes)
+    for level, numbers, text, spans in parcels:
         if spans is not None:
             yield tuple(np.frombuffer(spans, np.int64).reshape(3, -1))
             continue
-        parts.append(Parse.from_bytes(decompress(numbers), decompress(text), shape))
-        size += parts[-1].text.nbytes
-        if size > most_bytes:
-            distinct, copies = merge_copies(_drained(parts), shape)
-            parts, size = [distinct], distinct.text.nbytes
-            most_bytes = max(most_bytes, 2 * size)
+        parts[level].append(Parse.from_bytes(decompress(numbers), decompress(text), shapes[level]))
+        room[level] -= parts[level][-1].text.nbytes
+        if room[level] < 0:
+            distinct, copies = merge_copies(_drained(parts[level]), shapes[level])
+            parts[level], room[level] = [distinct], max(distinct.text.nbytes, _BATCH_BYTES)
             yield copies
-    if parts:
-        yield repeated_spans(_drained(parts), shape)
+    yield from (repeated_spans(_drained(parts[level]), shapes[level]) for level in parts)
 
 
 def _united(spans: DataFrame) -> DataFrame:
@@ -217,9 +240,7 @@ def _span(start: Column, end: Column) -> Column:
 
 
 def _with_spans(rows: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The spans are stored first, so that losing an executor later does not repeat the sort."""
-    joined = rows.join(materialize(repeats), "doc_id", "left")
-    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+    return rows.join(repeats, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -7,14 +7,7 @@ from hypothesis import strategies as st
 
 from kentro.llm import queries, repeats
 from kentro.llm.corpus import text_bytes
-from kentro.llm.prefix_free import (
-    Shape,
-    corpus_order,
-    merge_copies,
-    parse_texts,
-    repeated_spans,
-    single_windows,
-)
+from kentro.llm.prefix_free import Shape, corpus_order, merge_copies, parse_texts, repeated_spans
 from kentro.llm.repeats import remove_repeats, strip_repeats
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored_texts
@@ -55,7 +48,10 @@ def test_the_combined_order_holds_every_window_once_and_sorted(texts, shape):
 @settings(deadline=None)
 def test_triggers_can_be_sorted_apart(texts, shape, as_windows):
     parse = _parse(texts, shape)
-    parse, copies = merge_copies(single_windows(parse, shape) if as_windows else parse, shape)
+    if as_windows:
+        pieces, shape = list(parse.pieces(shape)), Shape(shape.window, shape.window)
+        parse = parse_texts(pieces, shape)
+    parse, copies = merge_copies(parse, shape)
     shards = parse.trigger_keys(shape) % 3
     spans = [copies, *(repeated_spans(parse[shards == shard], shape) for shard in range(3))]
     found = {(d, at) for d, start, end in np.hstack(spans).T.tolist() for at in range(start, end)}
@@ -80,7 +76,6 @@ def test_hand_worked_cases(spark):
 
 @pytest.mark.parametrize("shard_bytes", [2_000, 1 << 20])
 def test_frequent_passages_and_small_batches_change_nothing(spark, monkeypatch, shard_bytes):
-    monkeypatch.setattr(repeats, "_PARSED_BYTES", 300)
     monkeypatch.setattr(repeats, "_BATCH_BYTES", 4_000)
     line, passage = prose(12, seed=0), prose(40, seed=1)
     texts = {
@@ -88,8 +83,10 @@ def test_frequent_passages_and_small_batches_change_nothing(spark, monkeypatch,
     }
     texts |= dict.fromkeys(range(100, 140), prose(50, seed=2))
     docs = documents(spark, texts.items())
-    frequent = repeats._frequent_triggers(text_bytes(docs), Shape(100, 16), shard_bytes)
-    assert bool(len(frequent)) == (shard_bytes == 2_000)
+    pieces = text_bytes(docs).selectExpr("doc_id", "0", "text")
+    shapes = [Shape(100, trigger) for trigger in (16, 50, 100)]
+    _, frequent = repeats._census(pieces, shapes, shard_bytes // 100)
+    assert len(frequent) == (2 if shard_bytes == 2_000 else 0)
     _assert_exact(remove_repeats(docs, shard_bytes=shard_bytes), texts, 100)
 
 
