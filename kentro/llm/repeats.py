@@ -25,7 +25,7 @@ from kentro.llm.prefix_free import (
     row_hashes,
 )
 from kentro.operators.skew import task_count
-from kentro.storage import materialize
+from kentro.storage import materialize, preferring
 
 _SHORT_TRIGGER_BYTES = 16
 
@@ -37,6 +37,8 @@ _BATCH_BYTES = 32 << 20
 _SAMPLED_PER_TRIGGER = 100
 _SPLIT_TRIGGERS = 1_000_000
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _PARCELS = "shard int, level int, numbers binary, text binary, spans binary"
 _SPANS = "doc_id bigint, start int, end int"
 
@@ -49,8 +51,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 12 <<
     Ids must be unique. Each task sorts the suffixes of about ``shard_bytes`` of text, chosen by
     their closing trigger. Copies are merged before the shuffle. Where a trigger is frequent in
     differing surroundings, the text is parsed again with triggers of half a window, and if need be
-    of a whole one, which cannot differ at all. The spans are stored at once, so that
-    losing an executor later does not repeat the sort.
+    of a whole one, which cannot differ at all. The spans are stored at once, so that the shuffle's
+    disk space is free again and losing an executor later does not repeat the sort.
     """
     spark, half = docs.sparkSession, (min_bytes + 1) // 2
     triggers = sorted({min(_SHORT_TRIGGER_BYTES, half), half, min_bytes})
@@ -72,7 +74,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 12 <<
             yield pa.record_batch(list(spans), schema=span_fields)
 
     parcels = texts.mapInArrow(send, _PARCELS).repartitionById(shards, "shard")
-    return materialize(_united(parcels.drop("shard").mapInArrow(sort, _SPANS)))
+    with preferring(spark, _FREE_SHUFFLES):
+        return materialize(_united(parcels.drop("shard").mapInArrow(sort, _SPANS)))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, **options: int) -> DataFrame:
@@ -186,7 +189,7 @@ def _drained(parts: list[Parse]) -> Parse:
 def _parcels(parse: Parse, level: int, shape: Shape, shards: int) -> Iterator[tuple]:
     """Rows for the shuffle: distinct occurrences by trigger, and spans of copies by document."""
     parse, copies = merge_copies(parse, shape)
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=3).compress
     for shard, rows in _by_value(parse.trigger_keys(shape) % shards):
         yield shard, level, *map(compress, parse[rows].to_bytes()), None
     table = np.stack(copies)
