@@ -29,7 +29,8 @@ def near_duplicates(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and a component is named
     after its smallest id. No link is missed. Equal fingerprints are merged before the search, so
-    a pile of copies costs what one document does.
+    a pile of copies costs what one document does. Its rows meet again only in the last join, whose
+    large partitions Spark's adaptive execution splits.
 
     A text without words, null included, has fingerprint zero and links like any other. A long text
     is read whole. Rows without an id take no part, and rows that share one count once. Other
