@@ -118,7 +118,9 @@ def draw_mix(
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("block", quotient(start, F.lit(block_words)))
     )
-    return uses.join(deal_blocks(spark, quotas, shards, sharding.seed), ["number", "block"]).select(
+    # Spark takes the blocks to be as few as the shards they come from, and would broadcast them.
+    dealt = deal_blocks(spark, quotas, shards, sharding.seed).hint("merge")
+    return uses.join(dealt, ["number", "block"]).select(
         "doc_id",
         "size",
         "epoch",
