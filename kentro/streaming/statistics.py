@@ -31,8 +31,8 @@ def running_stats(
         return assign_nearest(events, model).groupBy(*keys).agg(*point_sums())
 
     table = KeyedTable(job.spark, job.folder("sums"), sums(feed).schema, keys)
-    new = distinct_events(located(feed), *by, "x", "y")
-    job.start(new, lambda events, number: table.accumulate(sums(events), number))
+    new, accumulate = distinct_events(located(feed), *by, "x", "y"), cached(table.accumulate)
+    job.start(new, lambda events, number: accumulate(sums(events), number))
     return lambda: with_mean(table.read())
 
 
