@@ -36,6 +36,11 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+
+# That front end only lower-cases a word of Latin-1 letters, and spells its UTF-8 bytes as
+# characters. Bytes that print as nothing take the code points from 256 on, in order.
+_LATIN_WORD = re.compile(rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+_BYTE_SPELLING = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 _CLOSING_MARKS = b'.,;:!?)"#*$%&'
 
 
@@ -79,8 +84,12 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
 
     def encode_word(word: bytes) -> bytes:
         if word.isalpha():
-            return id_bytes([token.id for token in merge(word.lower().decode())])
-        return _encode(tokenizer, word)
+            piece = word.lower().decode()
+        elif _LATIN_WORD.fullmatch(word):
+            piece = word.decode().lower().encode().decode("latin-1").translate(_BYTE_SPELLING)
+        else:
+            return _encode(tokenizer, word)
+        return id_bytes([token.id for token in merge(piece)])
 
     word_ids = _WordIds(encode_word).__getitem__
     return lambda text: b"".join(map(word_ids, text.split()))
@@ -95,7 +104,7 @@ def _is_word_end_bpe(definition: dict) -> bool:
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
         and not definition["model"].get("dropout")
-        and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in definition["added_tokens"])
+        and all(re.fullmatch(r"<\|\w+\|>", t["content"]) for t in definition["added_tokens"])
     )
 
 

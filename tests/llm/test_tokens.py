@@ -10,7 +10,8 @@ from kentro.llm import corpus
 from kentro.llm.tokens import text_encoder, vocabulary_file
 from tests.llm.samples import unpacked
 
-FRAGMENTS = [*"aBz' .,!)\"#\n\t\x0b\x1c\x85\xa0\u0301\u0338İΣß7<|>", "'s", "'LL", "the", "<|endoftext|>"]
+CHARACTERS = "aBz' .,!)\"#\n\t\x0b\x1c\x85\xa0\u0301\u0338İΣßÉí7<|>"
+FRAGMENTS = [*CHARACTERS, "'s", "'LL", "the", "<|endoftext|>"]
 TEXTS = st.text(max_size=30) | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
 
 
@@ -28,6 +29,12 @@ def test_ids_are_those_of_the_library(name, text):
     assert unpacked(encode(text.encode())) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_latin_character_is_encoded_as_by_the_library():
+    encode, library = _encoders("word_bpe_49k.json")
+    text = " ".join(f"{c} a{c} {c}B. é{c}é" for c in map(chr, range(0x250)))
+    assert unpacked(encode(text.encode())) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_the_word_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr(corpus, "_CACHED_WORDS", 10)
     lengths = corpus.WordCache(len)
