@@ -19,6 +19,7 @@ from kentro.functions.nearest import centroid_array, nearest_centroid
 from kentro.model import Centroid
 from kentro.operators.nearest_join import nearest_join
 from kentro.operators.skew import join_per_key, number_rows
+from kentro.storage import materialize
 
 CENTROID_SCHEMA = "ord bigint, cx bigint, cy bigint"
 
@@ -56,6 +57,14 @@ def collect_centroids(centroids: Centroids) -> list[Centroid]:
     return [Centroid(*row) for row in rows]
 
 
+def fixed_model(centroids: Centroids) -> Centroids:
+    """Centroids as they are now, for repeated use: a list, or a stored table if too many."""
+    try:
+        return collect_centroids(centroids)
+    except ModelTooLargeError:
+        return materialize(centroid_table(centroids.sparkSession, centroids))
+
+
 def centroid_table(spark: SparkSession, centroids: Centroids) -> DataFrame:
     if isinstance(centroids, DataFrame):
         return centroids.select(*(as_long(name).alias(name) for name in Centroid._fields))
@@ -83,7 +92,12 @@ def assign_nearest(points: DataFrame, centroids: Centroids) -> DataFrame:
 
 def with_cluster_id(rows: DataFrame, centroids: Centroids) -> DataFrame:
     """Add ``cluster_id`` to every row. It is null where a coordinate is."""
-    nearest = nearest_centroid(collect_centroids(centroids))
+    try:
+        nearest = nearest_centroid(collect_centroids(centroids))
+    except ModelTooLargeError:
+        labelled = nearest_join(rows.where(has_location()), centroids).drop("cx", "cy")
+        unplaced = rows.where(~has_location()).drop("cluster_id")
+        return labelled.unionByName(unplaced, allowMissingColumns=True)
     return rows.withColumn("cluster_id", F.when(has_location(), nearest["ord"]))
 
 

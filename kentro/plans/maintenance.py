@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kentro.model import Centroid
 from kentro.operators.assign import (
     CENTROID_SCHEMA,
     Centroids,
     assign_nearest,
     centroid_table,
-    collect_centroids,
+    fixed_model,
     with_cluster_id,
 )
 from kentro.operators.fixes import unapplied_fixes
@@ -41,7 +40,7 @@ class LabelStore:
     def create(self, points: DataFrame, centroids: Centroids) -> None:
         """Label a point table into a folder that must not exist yet."""
         require_unused(self.spark, self.folder)
-        model = collect_centroids(centroids)
+        model = fixed_model(centroids)
         unchanged = {"fix_id": F.lit(None), "changed_at": F.lit(None)}
         self._commit(assign_nearest(points, model).withColumns(unchanged), model)
 
@@ -49,8 +48,8 @@ class LabelStore:
         """``point_id, x, y, cluster_id`` and the ``fix_id`` of the change that counted, if any."""
         return self._live().select("point_id", "x", "y", "cluster_id", "fix_id")
 
-    def model(self) -> list[Centroid]:
-        return collect_centroids(self._models.read([self._labels.version()]))
+    def model(self) -> Centroids:
+        return fixed_model(self._models.read([self._labels.version()]))
 
     def merge(self, fixes: DataFrame) -> None:
         """Apply corrections, new points and deletions. Changes that are not new write nothing."""
@@ -69,7 +68,7 @@ class LabelStore:
 
         Returns these as ``point_id``, ``old_cluster`` and ``new_cluster``.
         """
-        model = collect_centroids(centroids)
+        model = fixed_model(centroids)
         stored = self._live().withColumnRenamed("cluster_id", "old_cluster")
         relabelled = assign_nearest(stored, model)
         moved = materialize(relabelled.where(F.col("cluster_id") != F.col("old_cluster")))
@@ -79,10 +78,10 @@ class LabelStore:
     def _live(self) -> DataFrame:
         return self._labels.read().where(F.col("cluster_id").isNotNull())
 
-    def _commit(self, rows: DataFrame, model: list[Centroid]) -> None:
+    def _commit(self, rows: DataFrame, model: Centroids) -> None:
         """The labels are written last, so a version never counts without its model."""
         version = self._labels.version() + 1
-        self._models.write(centroid_table(self.spark, model).coalesce(1), version)
+        self._models.write(centroid_table(self.spark, model).hint("rebalance"), version)
         self._labels.upsert(rows, version)
 
 
@@ -98,7 +97,7 @@ class SumStore:
     def create(self, points: DataFrame, centroids: Centroids) -> None:
         """Store the sums of every centroid, as version 0, in a folder that must not exist yet."""
         require_unused(self.spark, self.folder)
-        model = collect_centroids(centroids)
+        model = fixed_model(centroids)
         nothing = centroid_table(self.spark, model).withColumns(dict.fromkeys(_SUMS, F.lit(0)))
         self._sums.write(_adjusted(nothing, points.withColumn("sign", F.lit(1)), model), 0)
 
@@ -128,10 +127,10 @@ class SumStore:
         # The sums are written last. Until then the changes count as not applied.
         self._applied.upsert(changes, version + 1)
         current = self.sums(version)
-        self._sums.write(_adjusted(current, moves, collect_centroids(current)), version + 1)
+        self._sums.write(_adjusted(current, moves, fixed_model(current)), version + 1)
 
 
-def _adjusted(sums: DataFrame, moves: DataFrame, model: list[Centroid]) -> DataFrame:
+def _adjusted(sums: DataFrame, moves: DataFrame, model: Centroids) -> DataFrame:
     """The sums with each point added or, if its ``sign`` is -1, taken out."""
     sign = F.col("sign")
     amounts = {"n": sign, "sum_x": sign * F.col("x"), "sum_y": sign * F.col("y")}

@@ -15,6 +15,9 @@ Result = Callable[[], DataFrame]
 # Takes a batch and its number. After a failure the same batch comes again under the same number.
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Stands in for the model while a job works out the columns of its tables from the stream.
+ANY_MODEL = ((0, 0, 0),)
+
 # State lives on disk, a batch uploads only its own changes, and no lookup is spent on statistics.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from kentro.functions.geometry import distance, has_location
 from kentro.functions.records import point_coordinates
-from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, with_cluster_id
+from kentro.operators.assign import Centroids, assign_nearest, fixed_model, with_cluster_id
 from kentro.operators.fixes import latest_fixes
 from kentro.overlap import meanwhile
 from kentro.sinks.tables import KeyedTable, VersionedTable
 from kentro.sources.layouts import validate_records
 from kentro.sources.lines import file_column
 from kentro.streaming.events import distinct_events
-from kentro.streaming.job import Result, StreamJob, cached
+from kentro.streaming.job import ANY_MODEL, Result, StreamJob, cached
 
 INVALID_CLUSTER = -1
 
-_Outputs = Callable[[DataFrame], dict[str, DataFrame]]
+_Outputs = Callable[[DataFrame, Centroids], dict[str, DataFrame]]
 
 
 def label_events(job: StreamJob, feed: DataFrame, centroids: Centroids) -> Result:
@@ -29,13 +29,12 @@ def label_events(job: StreamJob, feed: DataFrame, centroids: Centroids) -> Resul
 
     Events with a null coordinate go to ``quarantine``.
     """
-    model = collect_centroids(centroids)
 
-    def outputs(events: DataFrame) -> dict[str, DataFrame]:
+    def outputs(events: DataFrame, model: Centroids) -> dict[str, DataFrame]:
         labels = assign_nearest(events, model).withColumn("distance", distance()).drop("cx", "cy")
         return {"quarantine": events.where(~has_location()), "labels": labels}
 
-    tables = _Appender(job, feed, outputs)
+    tables = _Appender(job, feed, outputs, centroids)
     job.start(distinct_events(feed), cached(tables.append))
     return tables["labels"].read
 
@@ -48,19 +47,19 @@ def ingest_lines(job: StreamJob, lines: DataFrame, centroids: Centroids) -> Resu
     """
     file, checked = file_column(lines), validate_records(lines, "points")
     x, y = (F.when(F.col("is_valid"), axis) for axis in point_coordinates(F.col("line")))
-    labelled = with_cluster_id(checked.withColumns({"x": x, "y": y}), centroids)
-    labelled = labelled.fillna(INVALID_CLUSTER, ["cluster_id"]).drop("line")
+    parsed = checked.withColumns({"x": x, "y": y}).drop("line")
 
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        valid, invalid = batch.where("is_valid"), batch.where("not is_valid")
+    def outputs(batch: DataFrame, model: Centroids) -> dict[str, DataFrame]:
+        labelled = with_cluster_id(batch, model).fillna(INVALID_CLUSTER, ["cluster_id"])
+        valid, invalid = labelled.where("is_valid"), batch.where("not is_valid")
         return {
             "labels": valid.select(file, "line_no", "raw", "x", "y", "cluster_id"),
             "quarantine": invalid.select(file, "line_no", "reason", "raw"),
-            "counts": batch.groupBy(file, "cluster_id").agg(F.count("*").alias("n")),
+            "counts": labelled.groupBy(file, "cluster_id").agg(F.count("*").alias("n")),
         }
 
-    tables = _Appender(job, labelled, outputs)
-    job.start(labelled, cached(tables.append))
+    tables = _Appender(job, parsed, outputs, centroids)
+    job.start(parsed, cached(tables.append))
     return lambda: tables["counts"].read().groupBy(file, "cluster_id").agg(F.sum("n").alias("n"))
 
 
@@ -69,18 +68,25 @@ def latest_labels(job: StreamJob, fixes: DataFrame, centroids: Centroids) -> Res
 
     A deletion stays as a marked row without a cluster, so no older change can undo it.
     """
-    labels = with_cluster_id(latest_fixes(fixes), centroids)
-    table = KeyedTable(job.spark, job.folder("labels"), labels.schema, ["point_id"])
-    job.start(labels, table.upsert, output_mode="update")
+    latest, model = latest_fixes(fixes), fixed_model(centroids)
+    schema = with_cluster_id(latest, ANY_MODEL).schema
+    table = KeyedTable(job.spark, job.folder("labels"), schema, ["point_id"])
+
+    def store(changes: DataFrame, number: int) -> None:
+        table.upsert(with_cluster_id(changes, model), number)
+
+    job.start(latest, store, output_mode="update")
     return table.read
 
 
 class _Appender(dict[str, VersionedTable]):
     """The append-only tables of a job, each filled with what ``outputs`` makes of a batch."""
 
-    def __init__(self, job: StreamJob, stream: DataFrame, outputs: _Outputs) -> None:
-        self._outputs = outputs
-        for name, rows in outputs(stream).items():
+    def __init__(
+        self, job: StreamJob, stream: DataFrame, outputs: _Outputs, centroids: Centroids
+    ) -> None:
+        self._outputs = partial(outputs, model=fixed_model(centroids))
+        for name, rows in outputs(stream, ANY_MODEL).items():
             self[name] = VersionedTable(job.spark, job.folder(name), rows.schema)
 
     def append(self, batch: DataFrame, number: int) -> None:

@@ -13,26 +13,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kentro.functions.geometry import as_long, distance
-from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
+from kentro.operators.assign import Centroids, assign_nearest, fixed_model, located
 from kentro.operators.update import point_sums, with_mean
 from kentro.overlap import meanwhile
 from kentro.sinks.tables import KeyedTable, VersionedTable
 from kentro.streaming.events import distinct_events
-from kentro.streaming.job import Result, StreamJob, cached
+from kentro.streaming.job import ANY_MODEL, Result, StreamJob, cached
 
 
 def running_stats(
     job: StreamJob, feed: DataFrame, centroids: Centroids, by: Sequence[str] = ()
 ) -> Result:
     """Keep ``n`` and the exact sums of each cluster and slice in ``sums``, and give their means."""
-    keys, model = [*by, "cluster_id"], collect_centroids(centroids)
+    keys, model = [*by, "cluster_id"], fixed_model(centroids)
 
-    def sums(events: DataFrame) -> DataFrame:
+    def sums(events: DataFrame, model: Centroids) -> DataFrame:
         return assign_nearest(events, model).groupBy(*keys).agg(*point_sums())
 
-    table = KeyedTable(job.spark, job.folder("sums"), sums(feed).schema, keys)
-    new, accumulate = distinct_events(located(feed), *by, "x", "y"), cached(table.accumulate)
-    job.start(new, lambda events, number: accumulate(sums(events), number))
+    table = KeyedTable(job.spark, job.folder("sums"), sums(feed, ANY_MODEL).schema, keys)
+
+    def store(events: DataFrame, number: int) -> None:
+        table.accumulate(sums(events, model), number)
+
+    job.start(distinct_events(located(feed), *by, "x", "y"), cached(store))
     return lambda: with_mean(table.read())
 
 
@@ -47,25 +50,25 @@ def hourly_counts(
     Events without a time, or logged more than ``max_delay`` after it, go to ``set_aside``. Lateness
     is read off the event itself, so it does not depend on batches or on the order of arrival.
     """
-    keys, model = ["day", "hour", "cluster_id"], collect_centroids(centroids)
+    keys, model = ["day", "hour", "cluster_id"], fixed_model(centroids)
     observed = F.col("observed_at")
     too_late = F.col("logged_at") > observed + F.lit(max_delay)
     reason = F.when(observed.isNull(), "no_event_time").when(too_late, "too_late")
     feed = located(feed).withColumn("reason", reason)
 
-    def sums(events: DataFrame) -> DataFrame:
+    def sums(events: DataFrame, model: Centroids) -> DataFrame:
         timely = assign_nearest(events.where(F.col("reason").isNull()), model)
         hours = timely.withColumns({"day": F.to_date(observed), "hour": as_long(F.hour(observed))})
         amounts = F.count("*").alias("n"), F.sum(distance()).alias("distances")
         return hours.groupBy(*keys).agg(*amounts)
 
-    hours = KeyedTable(job.spark, job.folder("hours"), sums(feed).schema, keys)
+    hours = KeyedTable(job.spark, job.folder("hours"), sums(feed, ANY_MODEL).schema, keys)
     set_aside = VersionedTable(job.spark, job.folder("set_aside"), feed.schema)
 
     def store(events: DataFrame, number: int) -> None:
         untimely = events.where(F.col("reason").isNotNull())
         with meanwhile(job.spark, lambda: set_aside.write(untimely, number)):
-            hours.accumulate(sums(events), number)
+            hours.accumulate(sums(events, model), number)
 
     job.start(distinct_events(feed), cached(store))
     mean = (F.col("distances") / F.col("n")).alias("mean_distance")

@@ -1,11 +1,13 @@
 """Size bounds choose plans and nothing else, and plans do no more work than they should."""
 
+import importlib
 import json
 import uuid
 
 import pytest
 
 from kentro import model, numbered
+from kentro.catalog import ready_made_jobs
 from kentro.errors import NotSettledError
 from kentro.operators.assign import CENTROID_SCHEMA
 from kentro.operators.bisecting import bisect
@@ -91,6 +93,24 @@ def test_the_lists_of_very_many_large_groups_stay_a_table(spark, odd_dir, lower_
     assert_matches_sql(result, fitting_sql.KMEANS_PER_DATASET, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_label_points",
+        "stream_ingest_lines",
+        "stream_latest_labels",
+        "stream_running_stats",
+        "upsert_labels",
+        "refresh_stats",
+    ],
+)
+def test_streams_and_stores_join_a_list_too_long_for_memory(spark, odd_dir, lower_limits, name):
+    lower_limits(MODEL_CENTROIDS=2)
+    job = ready_made_jobs()[name]
+    sql = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper())
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+
+
 def test_labelled_lines_are_read_once(spark, small_dir, tmp_path):
     lines, scans = _counting(read_table(spark, small_dir, "point_lines"))
     start = file_lines(spark, small_dir, "centroid_lines", "k5.csv")
