@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import zlib
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.llm.corpus import map_rows, one_row_per_id, text_bytes
+from kentro.operators.skew import join_per_key, with_group_totals
 from kentro.storage import materialize
 
+_FEATURES = "doc_id bigint, buckets array<int>, values array<float>"
 _STEM_BYTES = (5, 7)
 _STIR = np.uint64(0x9E3779B97F4A7C15)
 _HISTORY = 8
@@ -26,16 +29,17 @@ _HISTORY = 8
 
 @dataclass(frozen=True)
 class Training:
-    """A fit sees a random sample of at most ``max_rows`` rated texts and ``max_values`` features.
+    """A fit sees a random sample of at most ``max_rows`` rated texts, and reads them whole.
 
-    It minimises their summed log loss plus ``penalty`` times half the squared weights, until no
-    recent step gains ``tolerance`` of that sum. A feature is penalised less the more its presence
-    alone says about the grade, and gets no weight if fewer than ``min_texts`` have it.
+    Spark weighs what each feature's presence alone says about the grade. Of those in ``min_texts``
+    or more, the most telling are fetched, up to ``max_values`` occurrences in all. The fit then
+    minimises the summed log loss plus ``penalty`` times half the squared weights, less so for
+    telling features, until no recent step gains ``tolerance`` of that sum.
     """
 
     buckets: int = 1 << 20
     max_rows: int = 20_000
-    max_values: int = 8_000_000
+    max_values: int = 2_000_000
     min_texts: int = 5
     penalty: float = 1.0
     tolerance: float = 1e-3
@@ -84,18 +88,46 @@ def fit_ordinal(
     features = map_rows(
         one_row_per_id(texts.join(chosen, "doc_id", "semi")),
         lambda doc_id, text: [(doc_id, *hashed_words(text, training.buckets))],
-        "doc_id bigint, buckets array<int>, values array<float>",
+        _FEATURES,
     )
-    features = materialize(features.join(chosen, "doc_id").withColumn("draw", draw))
-
-    sizes = sorted(features.select("draw", F.size("buckets")).collect())
-    beyond = np.cumsum([size for _, size in sizes]) > training.max_values
-    if beyond[1:].any():
-        features = features.where(F.col("draw") < sizes[1 + beyond[1:].argmax()][0])
-    sample = features.toArrow().sort_by("doc_id")
+    features = materialize(features.join(chosen, "doc_id"))
+    penalties = _penalties(features, training)
+    is_used = docs.sparkSession.sparkContext.broadcast(np.isfinite(penalties))
+
+    def trimmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids, *lists, row_grades = batch.columns
+            kept = np.flatnonzero(is_used.value[lists[0].flatten().to_numpy()])
+            ends = np.searchsorted(kept, np.r_[0, np.cumsum(lists[0].value_lengths())])
+            lists = (pa.ListArray.from_arrays(ends, each.flatten().take(kept)) for each in lists)
+            yield pa.record_batch([doc_ids, *lists, row_grades], batch.schema.names)
+
+    sample = features.mapInArrow(trimmed, f"{_FEATURES}, grade bigint").toArrow().sort_by("doc_id")
     buckets, values = (sample[name].combine_chunks() for name in ("buckets", "values"))
     columns = buckets.value_lengths(), buckets.flatten(), values.flatten(), sample["grade"]
-    return fit_sample(*(column.to_numpy() for column in columns), training)
+    return fit_sample(*(column.to_numpy() for column in columns), penalties, training.tolerance)
+
+
+def _penalties(features: DataFrame, training: Training) -> np.ndarray:
+    """The penalty of each bucket's weight. It is infinite for a bucket that gets none.
+
+    A bucket's evidence is the log likelihood ratio against its occurring alike in all grades.
+    """
+    sizes = features.groupBy("grade").agg(F.sum(F.size("buckets")).alias("size"))
+    shares = with_group_totals(sizes, [], F.sum("size").alias("total"))
+    counts = features.select("grade", F.explode("buckets").alias("bucket"))
+    counts = join_per_key(counts.groupBy("bucket", "grade").count(), shares, ["grade"])
+    count, texts = F.col("count"), F.sum("count")
+    ratio = F.sum(count * F.log(count * F.col("total") / F.col("size"))) - texts * F.log(texts)
+    found = counts.groupBy("bucket").agg(texts.alias("texts"), F.round(ratio, 6))
+    found = found.where(F.col("texts") >= training.min_texts).toArrow()
+
+    buckets, texts, evidence = (column.to_numpy() for column in found.columns)
+    order = np.lexsort((buckets, -evidence / np.sqrt(texts)))
+    fetched = order[np.cumsum(texts[order]) <= training.max_values]
+    penalties = np.full(training.buckets, np.inf)
+    penalties[buckets[fetched]] = training.penalty / (1 + evidence[fetched] / 2)
+    return penalties
 
 
 def grade_documents(
@@ -130,22 +162,19 @@ def fit_sample(
     buckets: np.ndarray,
     values: np.ndarray,
     ratings: np.ndarray,
-    training: Training,
+    penalties: np.ndarray,
+    tolerance: float,
 ) -> OrdinalModel:
     """Fit rows that each have ``lengths`` of the features ``buckets`` and ``values``."""
     grades, levels = np.unique(ratings, return_inverse=True)
-    weights, cuts = np.zeros(training.buckets), len(grades) - 1
+    weights, cuts = np.zeros(len(penalties)), len(grades) - 1
     if cuts < 1:
         return OrdinalModel(tuple(grades.tolist()), (), weights)
 
-    is_used = np.bincount(buckets, minlength=training.buckets) >= training.min_texts
-    is_kept = is_used[buckets]
-    rows = np.repeat(np.arange(len(lengths)), lengths)[is_kept]
-    columns, values = (np.cumsum(is_used) - 1)[buckets[is_kept]], values[is_kept]
-    texts = np.bincount(columns * len(grades) + levels[rows], minlength=is_used.sum() * len(grades))
-    penalties = training.penalty / (1 + _evidence(texts.reshape(-1, len(grades))) / 2)
+    used, columns = np.unique(buckets, return_inverse=True)
+    rows, penalties = np.repeat(np.arange(len(lengths)), lengths), penalties[used]
     # Frequent and rare features are brought to one curvature, which saves most of the steps.
-    scales = (np.bincount(columns, values**2, len(penalties)) / 20 + penalties) ** -0.5
+    scales = (np.bincount(columns, values**2) / 20 + penalties) ** -0.5
     values = values * scales[columns]
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -156,18 +185,11 @@ def fit_sample(
         by_slope = np.bincount(columns, by_score[rows] * values, len(slopes)) + shrinkage
         return loss + slopes @ shrinkage / 2, np.concatenate([by_gap, by_slope])
 
-    best = _minimise(objective, np.zeros(cuts + len(scales)), training.tolerance)
-    weights[is_used] = best[cuts:] * scales
+    best = _minimise(objective, np.zeros(cuts + len(scales)), tolerance)
+    weights[used] = best[cuts:] * scales
     return OrdinalModel(tuple(grades.tolist()), tuple(_thresholds(best[:cuts]).tolist()), weights)
 
 
-def _evidence(texts: np.ndarray) -> np.ndarray:
-    """From counts by feature and grade, the log likelihood ratio against their independence."""
-    expected = texts.sum(axis=1, keepdims=True) * texts.sum(axis=0) / max(texts.sum(), 1)
-    ratios = np.divide(texts, expected, out=np.ones(texts.shape), where=texts > 0)
-    return (texts * np.log(ratios)).sum(axis=1)
-
-
 def _thresholds(gaps: np.ndarray) -> np.ndarray:
     """The first threshold is free. The others follow by exponentials, so they stay in order."""
     return np.cumsum([gaps[0], *np.exp(gaps[1:])])

@@ -43,7 +43,7 @@ def test_a_fit_recovers_the_chances_that_made_the_ratings():
     buckets = random.integers(3, size=30_000)
     ratings = np.searchsorted(thresholds, weights[buckets] + random.logistic(size=len(buckets)))
     ones = np.ones(len(buckets), int)
-    model = fit_sample(ones, buckets, 1.0 * ones, 10 * ratings, Training(buckets=3, tolerance=1e-8))
+    model = fit_sample(ones, buckets, 1.0 * ones, 10 * ratings, np.full(3, 0.01), tolerance=1e-8)
     assert model.grades == (0, 10, 20, 30)
     margins = model.weights[:, None] - model.thresholds
     assert margins == pytest.approx(weights[:, None] - thresholds, abs=0.1)
@@ -71,17 +71,20 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
 def test_odd_rows(odd_docs, table):
     ratings = [(-3, 2), (1, 0), (2, 0), (4, 2), (7, 2)]
     ratings += [(5, 1), (5, 2), (6, None), (None, 1), (99, 7)]
-    model = fit_ordinal(odd_docs, table(ratings, RATINGS), Training(min_texts=2, penalty=0.01))
+    for_few_texts = Training(min_texts=2, penalty=0.01)
+    model = fit_ordinal(odd_docs, table(ratings, RATINGS), for_few_texts)
     graded = grade_documents(odd_docs, model, min_grade=2).collect()
     assert model.grades == (0, 1, 2) and model.thresholds[0] < model.thresholds[1]
     assert Counter(row.doc_id for row in graded) == Counter(row[0] for row in ODD_ROWS)
     assert {row.doc_id: row.kept for row in graded}.items() >= {1: False, 2: False, 4: True}.items()
 
 
-@pytest.mark.parametrize("training", [Training(max_rows=3), Training(max_values=3 * 4 + 1)])
-def test_the_sample_is_bounded(spark, table, training):
+def test_the_sample_is_bounded(spark, table):
     docs = documents(spark, [(i, "two words") for i in range(10)])
-    assert len(fit_ordinal(docs, table([(i, i) for i in range(10)], RATINGS), training).grades) == 3
+    ratings = table([(i, i) for i in range(10)], RATINGS)
+    # Each of the six sampled texts has the same four features.
+    model = fit_ordinal(docs, ratings, Training(max_rows=6, max_values=2 * 6 + 1))
+    assert (len(model.grades), np.count_nonzero(model.weights)) == (6, 2)
 
 
 def test_without_ratings_everything_is_kept(odd_docs, no_docs, table):
