@@ -5,50 +5,54 @@ place. A query reads only the lists of its own nearest pivots, which gives Spear
 distance to every vector (Amato and Savino, "Approximate Similarity Search in Metric Spaces Using
 Inverted Files", 2008). The closest are then ranked exactly.
 
-Every shard of vectors has inverted files of its own, so a popular pivot burdens no single task.
-Pivots see only directions, so a shard holds vectors of about one length.
+Vectors are grouped into regions by their first pivot, and a query visits only the regions of its
+own first pivots. A region is cut into shards of bounded size with inverted files of their own, so a
+popular pivot burdens no single task. Pivots see only directions, so a shard holds vectors of about
+one length.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kentro import limits
-from kentro.arrow import small_table
-from kentro.llm.arrays import distinct_rows, ranges
+from kentro.functions.geometry import literal
+from kentro.llm.arrays import distinct_rows, ranges, run_starts
 from kentro.llm.corpus import bind, one_row_per_id
-from kentro.operators.skew import task_count, top_per_group
+from kentro.operators.skew import join_per_key, task_count, top_per_group
+from kentro.operators.vectors import common_width
 from kentro.storage import materialize, measure
 
 # The longest vector of a band is at most this many times as long as the shortest.
 _BAND_RATIO = 1.1
 
 _PERMUTED_ROWS = 512
+_PERMUTED = "vec_id bigint, embedding array<double>, band bigint, pivots array<int>"
+_SHARD = ("region", "band", "part")
 _SHARDS = (
-    "shard bigint, ids binary, id_starts binary, vectors binary, "
-    "list_starts binary, list_rows binary, list_places binary"
+    "region bigint, band bigint, part bigint, ids binary, id_starts binary, vectors binary, "
+    "homes binary, list_starts binary, list_rows binary, list_places binary"
 )
-_FOUND = "query_id bigint, vec_id bigint, score double"
+_FOUND = "query_id bigint, vec_id bigint, home bigint, score double"
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``table`` has a row for each of ``shards``, with its vectors and their inverted files."""
+    """``table`` has a row for each of ``shards``, and ``regions`` an entry for each pivot."""
 
     table: DataFrame
     shards: int
     shard_rows: int
     pivots: Broadcast
+    regions: np.ndarray
     prefix: int
 
 
@@ -57,79 +61,141 @@ def build_index(
 ) -> PermutationIndex:
     """Index every row of ``vec_id`` and ``embedding`` by its ``prefix`` nearest pivots.
 
-    The pivots are the distinct directions in a sample of at most twice ``pivots`` rows. A shard
+    The pivots are distinct directions from a sample of at most twice ``pivots`` rows. A shard
     stores equal vectors once. These take no part: vectors that are null, zero, not of the commonest
     width, or hold a null or non-finite value, and rows without an id. Rows that share an id count
     once. Other columns are ignored, and no vectors give an index in which nothing is found.
     """
     spark, usable = vectors.sparkSession, _usable(vectors)
-    census = usable.groupBy(F.size("embedding").alias("width"), "band").count().collect()
-    widths = Counter()
-    for width, _, count in sorted(census):
-        widths[width] += count
-    width = max(widths, key=widths.get, default=1)
+    width = common_width(usable, "embedding") or 1
     usable = usable.where(F.size("embedding") == width)
-
+    chosen = distinct_rows(_directions(_sample(usable, 2 * pivots, width, seed)[1]))[0][:pivots]
+    shared, prefix = spark.sparkContext.broadcast(chosen.copy()), min(prefix, len(chosen))
     shard_rows = max(min(shard_rows, limits.MODEL_VALUES // width), 1)
-    sizes = {band: -(-count // shard_rows) for w, band, count in sorted(census) if w == width}
-    extents = zip(sizes, accumulate(sizes.values(), initial=0), sizes.values())
-    bands = small_table(spark, extents, "band bigint, first bigint, shards bigint")
-    shard = F.col("first") + F.pmod(F.xxhash64("vec_id"), "shards")
-    sharded = usable.join(F.broadcast(bands), "band").select(shard.alias("shard"), "vec_id", "embedding")
-
-    chosen = _sample_pivots(usable, width, max(min(pivots, limits.MODEL_VALUES // width), 1), seed)
-    shared, prefix = spark.sparkContext.broadcast(chosen), min(prefix, len(chosen))
-    shards = sum(sizes.values())
-    groups = sharded.repartition(max(min(shards, task_count(spark)), 1), "shard").groupBy("shard")
-    table = groups.applyInArrow(lambda rows: _post(rows, shared.value, prefix), _SHARDS)
-    return PermutationIndex(materialize(table), shards, shard_rows, shared, prefix)
 
-
-def search(index: PermutationIndex, queries: DataFrame, k: int, depth: int | None = None) -> DataFrame:
+    def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows for rows, _ in _permuted(batches, shared.value, prefix))
+
+    permuted, home = materialize(usable.mapInArrow(permute, _PERMUTED)), F.col("pivots")[0]
+    sizes = np.zeros(len(chosen), np.int64)
+    for pivot, count in permuted.groupBy(home).count().collect():
+        sizes[pivot] = count
+    regions = _regions(sizes, shard_rows)
+    placed = permuted.withColumn("region", literal(regions.tolist(), "array<bigint>")[home])
+
+    parts = placed.groupBy("region", "band").agg(F.ceil(F.count("*") / shard_rows).alias("parts"))
+    placed = join_per_key(placed, parts, ["region", "band"])
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    groups = _spread(placed, _SHARD, sizes.sum() // shard_rows + 1)
+    table = groups.applyInArrow(lambda rows: _post(rows, len(regions)), _SHARDS)
+    return PermutationIndex(*measure(table, F.lit(1)), shard_rows, shared, regions, prefix)
+
+
+def search(
+    index: PermutationIndex,
+    queries: DataFrame,
+    k: int,
+    depth: int | None = None,
+    probes: int | None = None,
+) -> DataFrame:
     """The ``k`` best rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has the columns and the exclusions of the indexed table, and none finds its own id.
-    Each shard reranks the ``depth`` distinct vectors that are nearest by footrule, 40 ``k`` unless
-    given. A score is the inner product in double precision, and ties go to the smaller id.
+    A query visits the regions of its ``probes`` nearest pivots; ``choose_probes`` gives the
+    default. Each shard there reranks the ``depth`` distinct vectors that are nearest by footrule,
+    by default 40 ``k``. A score is the inner product in double precision. Ties go to the lower id.
     """
-    spark, pivots, prefix, depth = queries.sparkSession, index.pivots, index.prefix, depth or 40 * k
+    probes = probes or choose_probes(index, queries, k, depth)
+    best = _best(index, _of_width(queries, index), k, depth, probes)
+    return best.select("query_id", F.col("place").cast("int").alias("rank"), "vec_id", "score")
 
-    def permuted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nearest = _nearest_pivots(_matrix(batch["embedding"]), pivots.value, prefix)
-            yield batch.append_column("pivots", pa.array(list(nearest), pa.list_(pa.int32())))
+
+def choose_probes(
+    index: PermutationIndex,
+    queries: DataFrame,
+    k: int,
+    depth: int | None = None,
+    coverage: float = 0.98,
+    sample_rows: int = 256,
+) -> int:
+    """How many pivots reach ``coverage`` of what ``sample_rows`` queries find in all regions.
+
+    Each pivot's region holds at least the pivot itself, so more than ``k`` always give ``k`` rows.
+    """
+    pivots, spark = index.pivots.value, queries.sparkSession
+    if not index.regions.any():
+        return 1
+    sample, vectors = _sample(_of_width(queries, index), sample_rows, pivots.shape[1], seed=1)
+    asked = spark.createDataFrame(sample)
+    found = _best(index, asked, k, depth, len(pivots)).select("query_id", "home").collect()
+    places = (_directions(-vectors) @ pivots.T).argsort(axis=1).argsort(axis=1)
+    places = dict(zip(sample["vec_id"].to_pylist(), places))
+    needed = [places[query_id][home] + 1 for query_id, home in found]
+    return max(math.ceil(np.quantile(needed or [0], coverage)), k + 1)
+
+
+def measure_recall(index: PermutationIndex, queries: DataFrame, k: int, **settings: int) -> float:
+    """The share of the true ``k`` best that ``search`` finds. It reranks everything to tell."""
+    found = search(index, queries, k, **settings).withColumn("hit", F.lit(1))
+    truth = search(index, queries, k, depth=2**31, probes=len(index.regions))
+    hits = truth.join(found, ["query_id", "vec_id"], "left").fillna(0, ["hit"])
+    return hits.agg(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
+
+
+def _best(
+    index: PermutationIndex, queries: DataFrame, k: int, depth: int | None, probes: int
+) -> DataFrame:
+    """The queries of a region meet each of its shards in blocks, so no task gets all of either."""
+    pivots, regions, prefix, depth = index.pivots, index.regions, index.prefix, depth or 40 * k
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, distances in _permuted(batches, pivots.value, prefix):
+            last = min(probes, len(regions)) - 1
+            is_probed = distances <= np.partition(distances, last, axis=1)[:, [last]]
+            is_visited = np.logical_or.reduceat(is_probed, np.flatnonzero(run_starts(regions)), 1)
+            visits = pa.array([np.flatnonzero(row) for row in is_visited], pa.list_(pa.int64()))
+            yield rows.append_column("regions", visits)
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = list(_search_shard(shard, block, k, depth)) if len(shard) and len(block) else []
-        nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        found = _search_shard(shard, block, k, depth) if len(shard) and len(block) else ()
+        nothing = *np.empty((3, 0), np.int64), np.empty(0)
         columns = map(np.concatenate, zip(nothing, *found))
-        return pa.table(list(columns), ["query_id", "vec_id", "score"])
-
-    asked = _usable(queries).where(F.size("embedding") == pivots.value.shape[1]).drop("band")
-    asked = asked.mapInArrow(permuted, "vec_id bigint, embedding array<double>, pivots array<int>")
-    asked, count = measure(asked, F.lit(1))
-    blocks, shards = max(-(-count // index.shard_rows), 1), max(index.shards, 1)
-
-    def tiles(table: DataFrame, copied_over: str, copies: int):
-        copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("bigint")))
-        tasks = min(2 * blocks * shards, task_count(spark))
-        tiled = table.withColumn(copied_over, copy).repartition(tasks, "shard", "block")
-        return tiled.groupBy("shard", "block")
-
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    pairs = tiles(index.table, "block", blocks).cogroup(tiles(asked, "shard", shards))
-    found = pairs.applyInArrow(search_tile, _FOUND)
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").cast("int").alias("rank"), "vec_id", "score")
+        return pa.table(list(columns), ["query_id", "vec_id", "home", "score"])
+
+    routed = queries.mapInArrow(route, f"{_PERMUTED}, regions array<bigint>")
+    routed, count = measure(routed, F.lit(1))
+    visits = routed.select("vec_id", "embedding", "pivots", F.explode("regions").alias("region"))
+    blocks = visits.groupBy("region").agg(F.ceil(F.count("*") / index.shard_rows).alias("blocks"))
+    shards = join_per_key(index.table, blocks, ["region"])
+    visits = join_per_key(visits, shards.select(*_SHARD, "blocks"), ["region"])
+
+    sides = (
+        shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))),
+        visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")),
+    )
+    tiles = index.shards * (count // index.shard_rows + 1)
+    # Naming the columns anew tells Spark that the two sides' keys are not the same columns.
+    left, right = (_spread(side.toDF(*side.columns), (*_SHARD, "block"), tiles) for side in sides)
+    found = left.cogroup(right).applyInArrow(search_tile, _FOUND)
+    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+
+def _spread(rows: DataFrame, keys: tuple[str, ...], groups: int) -> GroupedData:
+    """Groups that are heavy for their size, which Spark would otherwise put into few tasks."""
+    tasks = min(2 * int(groups) + 1, task_count(rows.sparkSession))
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
+def _regions(sizes: np.ndarray, shard_rows: int) -> np.ndarray:
+    """Each pivot's region. Runs of pivots make about equal regions of one shard or so."""
+    total = max(int(sizes.sum()), 1)
+    region_rows = total / math.ceil(total / shard_rows)
+    places = np.minimum(np.cumsum(sizes) - sizes, total - 1) // region_rows
+    return np.unique(places, return_inverse=True)[1]
 
 
-def measure_recall(
-    index: PermutationIndex, queries: DataFrame, k: int, depth: int | None = None
-) -> float:
-    """The share of the true ``k`` best that a search finds. Use it to choose ``depth``."""
-    found = search(index, queries, k, depth).select("query_id", "vec_id", F.lit(1).alias("hit"))
-    truth = search(index, queries, k, depth=2**31).join(found, ["query_id", "vec_id"], "left")
-    return truth.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0))), F.lit(1.0))).first()[0]
+def _of_width(queries: DataFrame, index: PermutationIndex) -> DataFrame:
+    return _usable(queries).where(F.size("embedding") == index.pivots.value.shape[1])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -147,11 +213,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(is_usable).withColumn("band", F.when(is_usable, band))
 
 
-def _sample_pivots(usable: DataFrame, width: int, count: int, seed: int) -> np.ndarray:
-    sample = usable.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(2 * count).toArrow()
-    if not len(sample):
-        return np.empty((0, width))
-    return distinct_rows(_directions(_matrix(sample["embedding"])))[0][:count].copy()
+def _sample(usable: DataFrame, rows: int, width: int, seed: int) -> tuple[pa.Table, np.ndarray]:
+    sample = usable.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(rows).toArrow()
+    return sample, _matrix(sample["embedding"]) if len(sample) else np.empty((0, width))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -163,57 +227,63 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    nearest = np.empty((len(vectors), prefix), np.int32)
-    for start in range(0, len(vectors) if prefix else 0, _PERMUTED_ROWS):
-        rows = slice(start, start + _PERMUTED_ROWS)
-        distances = _directions(-vectors[rows]) @ pivots.T
-        chosen = np.argpartition(distances, prefix - 1, axis=1)[:, :prefix]
-        order = np.argsort(np.take_along_axis(distances, chosen, 1), axis=1, kind="stable")
-        nearest[rows] = np.take_along_axis(chosen, order, 1)
-    return nearest
+def _permuted(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, prefix: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few rows at a time with their nearest ``pivots``, and their distances to all pivots."""
+    for batch in batches:
+        for start in range(0, len(batch) if prefix else 0, _PERMUTED_ROWS):
+            rows = batch.slice(start, _PERMUTED_ROWS)
+            distances = _directions(-_matrix(rows["embedding"])) @ pivots.T
+            chosen = np.argpartition(distances, prefix - 1, axis=1)[:, :prefix]
+            order = np.argsort(np.take_along_axis(distances, chosen, 1), axis=1, kind="stable")
+            nearest = list(np.take_along_axis(chosen, order, 1).astype(np.int32))
+            yield rows.append_column("pivots", pa.array(nearest, pa.list_(pa.int32()))), distances
 
 
-def _post(rows: pa.Table, pivots: np.ndarray, prefix: int) -> pa.Table:
+def _post(rows: pa.Table, pivots: int) -> pa.Table:
     """One shard: its distinct vectors, the ids of each, and a list of postings per pivot."""
     rows = rows.sort_by("vec_id")
     vectors, owners = distinct_rows(_matrix(rows["embedding"]))
     by_owner = np.argsort(owners, kind="stable")
-    nearest = _nearest_pivots(vectors, pivots, prefix).ravel()
-    postings = np.argsort(nearest, kind="stable")
+    id_starts = np.searchsorted(owners[by_owner], np.arange(len(vectors) + 1))
+    nearest = _matrix(rows["pivots"])[by_owner[id_starts[:-1]]]
+    postings = np.argsort(nearest, axis=None, kind="stable")
+    list_rows, list_places = np.unravel_index(postings, nearest.shape)
     parts = {
         "ids": rows["vec_id"].to_numpy()[by_owner],
-        "id_starts": np.searchsorted(owners[by_owner], np.arange(len(vectors) + 1)),
+        "id_starts": id_starts,
         "vectors": vectors,
-        "list_starts": np.searchsorted(nearest[postings], np.arange(len(pivots) + 1)),
-        "list_rows": (postings // prefix).astype(np.int32),
-        "list_places": (postings % prefix).astype(np.int16),
+        "homes": nearest[:, 0],
+        "list_starts": np.searchsorted(nearest.flat[postings], np.arange(pivots + 1)),
+        "list_rows": list_rows.astype(np.int32),
+        "list_places": list_places.astype(np.int16),
     }
-    return pa.table({"shard": rows["shard"][:1]} | {n: [p.tobytes()] for n, p in parts.items()})
+    key = {name: rows[name][:1] for name in _SHARD}
+    return pa.table(key | {name: [part.tobytes()] for name, part in parts.items()})
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, k: int, depth: int) -> Iterator[tuple]:
-    def part(name: str, kind: type) -> np.ndarray:
+    def part(name: str, kind: str) -> np.ndarray:
         return np.frombuffer(shard[name][0].as_py(), kind)
 
-    ids, id_starts = part("ids", np.int64), part("id_starts", np.int64)
-    vectors = part("vectors", np.float64).reshape(len(id_starts) - 1, -1)
-    lists = part("list_starts", np.int64), part("list_rows", np.int32), part("list_places", np.int16)
+    ids, id_starts, homes = part("ids", "i8"), part("id_starts", "i8"), part("homes", "i4")
+    vectors = part("vectors", "f8").reshape(len(homes), -1)
+    lists = part("list_starts", "i8"), part("list_rows", "i4"), part("list_places", "i2")
     everything = np.arange(len(vectors))
     # Of equal vectors only the smallest ids can be among the best, and one may be the query's own.
     contenders = np.minimum(np.diff(id_starts), k + 1)
 
-    columns = queries["vec_id"].to_pylist(), _matrix(queries["embedding"]), _matrix(queries["pivots"])
-    for query_id, vector, nearest in zip(*columns):
-        rows = everything
-        if depth < len(vectors):
-            distances = footrule_distances(nearest, *lists, len(vectors))
-            rows = np.argpartition(distances * len(vectors) + everything, depth)[:depth]
+    asked = (_matrix(queries[name]) for name in ("embedding", "pivots"))
+    for query_id, vector, nearest in zip(queries["vec_id"].to_pylist(), *asked):
+        distances = footrule_distances(nearest, *lists, len(vectors)) * len(vectors) + everything
+        rows = np.argpartition(distances, min(depth, len(vectors)) - 1)[:depth]
         scores = np.repeat((vectors[rows] * vector).sum(axis=1), contenders[rows])
         found = ids[ranges(id_starts[rows], contenders[rows])]
         best = np.lexsort((found, -scores))[: k + 1]
         best = best[found[best] != query_id][:k]
-        yield np.full(len(best), query_id), found[best], scores[best]
+        owners = np.repeat(rows, contenders[rows])[best]
+        yield np.full(len(best), query_id), found[best], homes[owners], scores[best]
 
 
 def footrule_distances(

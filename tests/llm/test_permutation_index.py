@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from kentro.llm import queries, queries_sql
-from kentro.llm.permutation_index import build_index, footrule_distances, measure_recall, search
+from kentro.llm.permutation_index import (
+    build_index,
+    choose_probes,
+    footrule_distances,
+    measure_recall,
+    search,
+)
 from tests.compare import connect
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -23,7 +29,7 @@ def _true_pairs(vectors, k):
 def test_inverted_files_give_the_footrule_distance():
     random = np.random.default_rng(0)
     query, *posted = (random.permutation(12)[:4] for _ in range(30))
-    postings = sorted((p, row, place) for row, own in enumerate(posted) for place, p in enumerate(own))
+    postings = sorted((pivot, *where) for where, pivot in np.ndenumerate(posted))
     pivots, rows, places = np.array(postings).T
 
     def place(prefix, pivot):
@@ -38,7 +44,8 @@ def test_inverted_files_give_the_footrule_distance():
 def test_recall_with_a_pile_of_copies_and_unequal_lengths(table, spread):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(6000, 16))
-    vectors *= random.lognormal(0, spread, (6000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors *= random.lognormal(0, spread, (6000, 1))
     vectors[::3] = vectors[0]
     rows = table(enumerate(vectors.tolist()), VECTORS)
     index, asked = build_index(rows, 512, 32, shard_rows=2000), rows.where("vec_id % 20 = 0")
@@ -49,25 +56,42 @@ def test_recall_with_a_pile_of_copies_and_unequal_lengths(table, spread):
     assert all(r.score == pytest.approx(vectors[r.query_id] @ vectors[r.vec_id]) for r in found)
 
 
+def test_clustered_vectors_are_found_in_a_few_regions(table):
+    random = np.random.default_rng(2)
+    vectors = random.normal(np.repeat(random.normal(size=(50, 16)), 40, axis=0), 0.2)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = table(enumerate(vectors.tolist()), VECTORS)
+    index, asked = build_index(rows, 200, 8, shard_rows=10), rows.where("vec_id % 20 = 0")
+    probes = choose_probes(index, asked, k=5, sample_rows=30)
+    found = {(row.query_id, row.vec_id) for row in search(index, asked, 5, probes=probes).collect()}
+    assert probes <= len(set(index.regions)) / 10
+    assert len(found & _true_pairs(vectors, 5)) >= 0.95 * 100 * 5
+
+
 def test_odd_rows(table):
-    usable = [(0, [1, 0]), (1, [1, 5]), (2, [1, 5]), (2, [1, 5]), (3, [1e200, 0]), (4, [-1e-200, 0])]
+    usable = [*enumerate([[1, 0], [1, 5], [1, 5], [1e200, 0], [-1e-200, 0]]), (2, [1, 5])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 2, 3]]
     rows = table([*usable, *enumerate(unusable, 10), (None, [9, 9])], VECTORS)
     rows = rows.withColumns({name: F.lit(name) for name in ("band", "shard", "score", "rank")})
     found = search(build_index(rows), rows.where("vec_id = 0 OR vec_id >= 10"), k=20)
     assert found.dtypes[1] == ("rank", "int")
-    assert sorted(found.collect()) == [(0, 1, 3, 1e200), (0, 2, 1, 1), (0, 3, 2, 1), (0, 4, 4, -1e-200)]
+    expected = [(0, 1, 3, 1e200), (0, 2, 1, 1), (0, 3, 2, 1), (0, 4, 4, -1e-200)]
+    assert sorted(found.collect()) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(table, rows):
-    assert not search(build_index(table(rows, VECTORS)), table([(0, [1.0])], VECTORS), k=3).collect()
+    index = build_index(table(rows, VECTORS))
+    assert not search(index, table([(0, [1.0])], VECTORS), k=3).collect()
 
 
 def test_the_job_finds_nearly_all_that_its_sql_does(spark, large_dir):
     with connect(large_dir) as connection:
-        exact = {(q, v): score for q, _, v, score in connection.sql(queries_sql.EXACT_NEIGHBOURS).fetchall()}
-    found = {(q, v): score for q, _, v, score in queries.nearest_embeddings(spark, large_dir).collect()}
+        rows = connection.sql(queries_sql.EXACT_NEIGHBOURS).fetchall()
+    exact, found = (
+        {(query_id, vec_id): score for query_id, _, vec_id, score in result}
+        for result in (rows, queries.nearest_embeddings(spark, large_dir).collect())
+    )
     common = found.keys() & exact.keys()
     assert len(found) == len(exact) and len(common) >= 0.95 * len(exact)
     assert all(found[pair] == pytest.approx(exact[pair], rel=1e-12) for pair in common)
