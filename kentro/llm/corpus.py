@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kentro.arrow import arrow_schema
 from kentro.operators.skew import task_count, top_per_group
+from kentro.storage import materialize, preferring
 
 # ASCII white space parts words. ``bytes.split`` cuts at the same six characters.
 SPACE = r"[\x20\x09-\x0D]"
@@ -18,8 +19,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Spreading a group over a few lanes per task evens out the lanes that hash to the same task.
 _LANES_PER_TASK = 2
 
-# Most words that a worker remembers, in about 170 MB, and the longest of them.
-_CACHED_WORDS = 1_200_000
+# By default Spark hands Python so much text at once that its copies fill hundreds of megabytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+# Most words that a worker remembers, in about 80 MB, and the longest of them.
+_CACHED_WORDS = 600_000
 _CACHED_WORD_LENGTH = 64
 
 
@@ -90,6 +94,12 @@ def map_rows(
     return table.mapInArrow(run, schema)
 
 
+def materialize_from_texts(table: DataFrame) -> DataFrame:
+    """``materialize`` for a table that Python computes from texts, a few at a time."""
+    with preferring(table.sparkSession, _SMALL_BATCHES):
+        return materialize(table)
+
+
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
     """Send a model to the executors once, and build its working form once per Python worker."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from kentro.arrow import arrow_schema
 from kentro.llm.arrays import run_starts
-from kentro.llm.corpus import batch_of, bind, one_row_per_id, rows_of, text_bytes, whole_text
+from kentro.llm.corpus import (
+    batch_of,
+    bind,
+    materialize_from_texts,
+    one_row_per_id,
+    rows_of,
+    text_bytes,
+    whole_text,
+)
 from kentro.llm.prefix_free import (
     Parse,
     Piece,
@@ -30,7 +38,7 @@ from kentro.storage import materialize, preferring
 _SHORT_TRIGGER_BYTES = 16
 
 # The size of the occurrences that are merged and sent together.
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 8 << 20
 
 # Occurrences of a trigger that a sample should hold if it is just frequent enough to be split, and
 # the most such triggers. Leaving one out makes its task longer, and changes no result.
@@ -43,7 +51,7 @@ _PARCELS = "shard int, level int, numbers binary, text binary, spans binary"
 _SPANS = "doc_id bigint, start int, end int"
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 12 << 20) -> DataFrame:
+def find_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 4 << 20) -> DataFrame:
     """``doc_id`` and the sorted, maximal byte ``spans`` of each document that has repeated text.
 
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts earlier: under a
@@ -75,7 +83,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 12 <<
 
     parcels = texts.mapInArrow(send, _PARCELS).repartitionById(shards, "shard")
     with preferring(spark, _FREE_SHUFFLES):
-        return materialize(_united(parcels.drop("shard").mapInArrow(sort, _SPANS)))
+        return materialize_from_texts(_united(parcels.drop("shard").mapInArrow(sort, _SPANS)))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, **options: int) -> DataFrame:
@@ -206,7 +214,7 @@ def _by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _shard_spans(parcels: Iterable[tuple], shapes: Sequence[Shape]) -> Iterator[Spans]:
     """Copies from different senders are merged as they pile up, so they cannot fill the memory."""
     decompress = zstandard.ZstdDecompressor().decompress
-    parts, room = defaultdict(list), [2 * _BATCH_BYTES] * len(shapes)
+    parts, room = defaultdict(list), [3 * _BATCH_BYTES] * len(shapes)
     for level, numbers, text, spans in parcels:
         if spans is not None:
             yield tuple(np.frombuffer(spans, np.int64).reshape(3, -1))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kentro.llm import golay
 from kentro.llm.components import connected_components, merge_trees
-from kentro.llm.corpus import map_rows, one_row_per_id, text_bytes
+from kentro.llm.corpus import map_rows, materialize_from_texts, one_row_per_id, text_bytes
 from kentro.storage import materialize, measure
 
 HASH_SEED = 42
@@ -36,7 +36,7 @@ def near_duplicates(
     is read whole. Rows without an id take no part, and rows that share one count once. Other
     columns are ignored, and no documents give no rows.
     """
-    prints = materialize(fingerprints(one_row_per_id(docs), shingle_words))
+    prints = materialize_from_texts(fingerprints(one_row_per_id(docs), shingle_words))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     roots = connected_components(fingerprint_links(nodes, max_distance, bucket_rows))
     component = F.coalesce("root", "node").alias("component_id")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kentro import storage
 from kentro.arrow import arrow_schema
 from kentro.llm import task_files
-from kentro.llm.corpus import batch_of, rows_of, text_bytes
+from kentro.llm.corpus import batch_of, materialize_from_texts, rows_of, text_bytes
 from kentro.llm.tokens import ID_BYTES, ID_TYPE, document_encoder, largest_id
 from kentro.operators.skew import running_total, task_count
 from kentro.sinks.files import require_unused
@@ -69,7 +69,7 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     in_order = text_bytes(docs).repartitionByRange(task_count(spark), *order)
     files = in_order.sortWithinPartitions(*order).mapInArrow(write, _FILES)
-    files = storage.materialize(files.withColumn("_place", F.monotonically_increasing_id()))
+    files = materialize_from_texts(files.withColumn("_place", F.monotonically_increasing_id()))
     manifest = running_total(files, ["_place"], "n_tokens", "start").drop("_place")
     manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
