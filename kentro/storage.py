@@ -78,7 +78,7 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     Unlike a checkpoint it is compressed by column, can be read in part, and has a known size.
     """
     folder = new_folder(table.sparkSession, name)
-    table.write.parquet(folder)
+    table.write.parquet(folder, compression="zstd")
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
