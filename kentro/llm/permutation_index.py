@@ -270,7 +270,7 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, depth: int) -> Ite
     ids, id_starts, homes = part("ids", "i8"), part("id_starts", "i8"), part("homes", "i4")
     vectors = part("vectors", "f8").reshape(len(homes), -1)
     lists = part("list_starts", "i8"), part("list_rows", "i4"), part("list_places", "i2")
-    everything = np.arange(len(vectors))
+    everything, products = np.arange(len(vectors)), np.empty_like(vectors[:depth])
     # Of equal vectors only the smallest ids can be among the best, and one may be the query's own.
     contenders = np.minimum(np.diff(id_starts), k + 1)
 
@@ -278,7 +278,8 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, depth: int) -> Ite
     for query_id, vector, nearest in zip(queries["vec_id"].to_pylist(), *asked):
         distances = footrule_distances(nearest, *lists, len(vectors)) * len(vectors) + everything
         rows = np.argpartition(distances, min(depth, len(vectors)) - 1)[:depth]
-        scores = np.repeat((vectors[rows] * vector).sum(axis=1), contenders[rows])
+        np.multiply(vectors.take(rows, 0, products, "clip"), vector, out=products)
+        scores = np.repeat(products.sum(axis=1), contenders[rows])
         found = ids[ranges(id_starts[rows], contenders[rows])]
         best = np.lexsort((found, -scores))[: k + 1]
         best = best[found[best] != query_id][:k]
