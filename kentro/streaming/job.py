@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kentro.storage import preferring
+from kentro.storage import is_single_machine, preferring
 
 # Reads what a job has stored so far.
 Result = Callable[[], DataFrame]
@@ -59,10 +59,16 @@ class StreamJob:
         return f"{self.output}/{name}"
 
     def start(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
-        """Unless the session chose a state store, any state goes to RocksDB and not on the heap."""
+        """Unless the session chose otherwise, any state goes to RocksDB and not on the heap.
+
+        Each partition is a database of its own, so a single machine gets only one per core.
+        """
+        context, settings = self.spark.sparkContext, dict(_STATE_SETTINGS)
+        if is_single_machine(context.master):
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         writer = writer.option("checkpointLocation", self.folder("_checkpoint"))
-        with _STARTING, preferring(self.spark, _STATE_SETTINGS):
+        with _STARTING, preferring(self.spark, settings):
             self.query = writer.trigger(**self._trigger).start()
 
     def wait(self) -> None:
