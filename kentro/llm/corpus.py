@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -94,9 +95,13 @@ def map_rows(
     return table.mapInArrow(run, schema)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """For a ``with`` statement whose jobs hand texts to Python, a few at a time."""
+    return preferring(spark, _SMALL_BATCHES)
+
+
 def materialize_from_texts(table: DataFrame) -> DataFrame:
-    """``materialize`` for a table that Python computes from texts, a few at a time."""
-    with preferring(table.sparkSession, _SMALL_BATCHES):
+    with small_batches(table.sparkSession):
         return materialize(table)
 
 

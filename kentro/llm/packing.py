@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from kentro.arrow import small_table
 from kentro.functions.geometry import quotient
-from kentro.llm.corpus import map_rows, materialize_from_texts, shuffled_offsets, text_bytes
+from kentro.llm.corpus import map_rows, shuffled_offsets, small_batches, text_bytes
 from kentro.llm.tokens import ID_BYTES, document_encoder, id_bytes
 from kentro.operators.skew import join_per_key
+from kentro.storage import stored
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOTS = (
@@ -67,7 +68,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces of one length are interchangeable. They take that length's places in the plan by their
     rank in a fixed random order, which is the only step that shuffles them. Other columns stay.
     """
-    pieces = materialize_from_texts(pieces.drop("sequence_id", "offset"))
+    with small_batches(pieces.sparkSession):
+        pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = small_table(pieces.sparkSession, _slots(plan_packs(histogram, capacity)), _SLOTS)
     keyed = pieces.select("doc_id", "start", "length", F.struct("*").alias("piece"))
