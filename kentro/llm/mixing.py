@@ -137,7 +137,8 @@ def mixed_documents(docs: DataFrame, uses: DataFrame) -> DataFrame:
     """
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     whole = uses.where(2 * F.col("words") >= F.col("size")).select("doc_id", "shard", "turn")
-    placed = rows.join(whole, "doc_id").repartition(task_count(docs.sparkSession), "shard")
+    tasks = task_count(docs.sparkSession)
+    placed = rows.join(whole, "doc_id").repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
     return placed.sortWithinPartitions("shard", "turn").select("row.*")
 
 
