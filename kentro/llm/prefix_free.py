@@ -53,6 +53,11 @@ class Shape:
     def width(self) -> int:
         return self.reach + self.window
 
+    def covered(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """Per phrase, marks the columns of its windows that start ``near`` to ``far`` back."""
+        column = np.arange(-self.reach, self.window, dtype=np.int16)
+        return (column >= -far[:, None]) & (column < self.window - near[:, None])
+
 
 @dataclass(frozen=True)
 class Parse:
@@ -88,18 +93,6 @@ class Parse:
     def joined(cls, parts: Sequence[Parse]) -> Parse:
         return cls(*map(np.concatenate, zip(*(part._columns() for part in parts))))
 
-    def to_bytes(self) -> tuple[bytes, bytes]:
-        """The numbers and the text, apart because they compress differently."""
-        return b"".join(column.tobytes() for column in self._columns()[:-1]), self.text.tobytes()
-
-    @classmethod
-    def from_bytes(cls, numbers: bytes, text: bytes, shape: Shape) -> Parse:
-        rows, columns, offset = len(text) // shape.width, [], 0
-        for kind in cls._TYPES:
-            columns.append(np.frombuffer(numbers, kind, rows, offset))
-            offset += columns[-1].nbytes
-        return cls(*columns, np.frombuffer(text, np.uint8).reshape(rows, shape.width))
-
     def trigger_keys(self, shape: Shape) -> np.ndarray:
         return row_hashes(self.text[:, shape.reach : shape.window])
 
@@ -137,8 +130,7 @@ def parse_texts(pieces: Sequence[Piece], shape: Shape) -> Parse:
     trigger = first + distances[first]
     near, far = (trigger - last).astype(np.int16), (trigger - first).astype(np.int16)
     text = sliding_window_view(padded, shape.width)[trigger]
-    column = np.arange(-shape.reach, shape.window, dtype=np.int16)
-    text *= (column >= -far[:, None]) & (column < shape.window - near[:, None])
+    text *= shape.covered(near, far)
     position = trigger + (np.array(offsets) - piece_starts)[piece]
     return Parse.of(np.array(doc_ids)[piece], position, near, far, text=text)
 

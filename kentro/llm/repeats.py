@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from kentro.llm.corpus import (
     text_bytes,
     whole_text,
 )
+from kentro.llm.parcels import Inbox, learn_codebook, pack
 from kentro.llm.prefix_free import (
     Parse,
     Piece,
@@ -45,18 +48,29 @@ _BATCH_BYTES = 8 << 20
 _SAMPLED_PER_TRIGGER = 100
 _SPLIT_TRIGGERS = 1_000_000
 
+# Most shards that one task sorts in turn. A task for each would be too many for a large corpus.
+_TASK_SHARDS = 32
+
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _PARCELS = "shard int, level int, numbers binary, text binary, spans binary"
 _SPANS = "doc_id bigint, start int, end int"
 
 
+class _Census(NamedTuple):
+    """The bytes of all texts, per level the sorted keys of frequent triggers, and a codebook."""
+
+    corpus_bytes: int
+    frequent: list[np.ndarray]
+    codebook: bytes
+
+
 def find_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 4 << 20) -> DataFrame:
     """``doc_id`` and the sorted, maximal byte ``spans`` of each document that has repeated text.
 
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts earlier: under a
     smaller id, or before it in the same text. Strings may overlap but never cross documents.
-    Ids must be unique. Each task sorts the suffixes of about ``shard_bytes`` of text, chosen by
+    Ids must be unique. The suffixes of about ``shard_bytes`` of text are sorted at once, chosen by
     their closing trigger. Copies are merged before the shuffle. Where a trigger is frequent in
     differing surroundings, the text is parsed again with triggers of half a window, and if need be
     of a whole one, which cannot differ at all. The spans are stored at once, so that the shuffle's
@@ -68,22 +82,26 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 4 <<
     texts = text_bytes(docs).where(F.length("text") >= min_bytes)
     texts = texts.select("doc_id", F.lit(0).alias("offset"), "text")
 
-    corpus_bytes, frequent_keys = _census(texts, shapes, max(shard_bytes // min_bytes, 1))
-    frequent = spark.sparkContext.broadcast(frequent_keys)
-    shards = max(task_count(spark), -(-corpus_bytes // shard_bytes))
+    census = spark.sparkContext.broadcast(_census(texts, shapes, max(shard_bytes // min_bytes, 1)))
+    shards = max(task_count(spark), -(-census.value.corpus_bytes // shard_bytes))
+    tasks = -(-shards // min(shards // task_count(spark), _TASK_SHARDS))
     parcel_fields, span_fields = arrow_schema(_PARCELS), arrow_schema(_SPANS)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for level, parse in _in_batches(_refined(_rows(batches), shapes, frequent.value)):
-            yield batch_of(_parcels(parse, level, shapes[level], shards), parcel_fields)
+        _, frequent, codebook = census.value
+        for level, parse in _in_batches(_refined(_rows(batches), shapes, frequent)):
+            yield batch_of(_parcels(parse, level, shapes[level], shards, codebook), parcel_fields)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans in _shard_spans(_rows(batches), shapes):
-            yield pa.record_batch(list(spans), schema=span_fields)
+        inboxes = [Inbox(shape, census.value.codebook) for shape in shapes]
+        for _, parcels in groupby(_rows(batches), itemgetter(0)):
+            for spans in _shard_spans(parcels, inboxes):
+                yield pa.record_batch(list(spans), schema=span_fields)
 
-    parcels = texts.mapInArrow(send, _PARCELS).repartitionById(shards, "shard")
+    dealt = texts.mapInArrow(send, _PARCELS).repartitionById(tasks, F.col("shard") % tasks)
+    spans = dealt.sortWithinPartitions("shard").mapInArrow(sort, _SPANS)
     with preferring(spark, _FREE_SHUFFLES):
-        return materialize_from_texts(_united(parcels.drop("shard").mapInArrow(sort, _SPANS)))
+        return materialize_from_texts(_united(spans))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, **options: int) -> DataFrame:
@@ -152,10 +170,10 @@ def _refined(
         yield level, parse
 
 
-def _census(texts: DataFrame, shapes: Sequence[Shape], most_rows: int) -> tuple[int, list]:
-    """The bytes of all texts, and per level the sorted keys of the triggers that are too frequent.
+def _census(texts: DataFrame, shapes: Sequence[Shape], most_rows: int) -> _Census:
+    """A trigger is frequent if it has over ``most_rows`` distinct occurrences.
 
-    Those have over ``most_rows`` distinct occurrences, going by a sample that only shares out work.
+    That and the codebook come from a sample, which only shares out work and changes no result.
     """
     seen, fraction, frequent = Observation(), min(_SAMPLED_PER_TRIGGER / most_rows, 1.0), []
     measured = texts.observe(seen, F.sum(F.length("text")).alias("bytes"))
@@ -174,7 +192,7 @@ def _census(texts: DataFrame, shapes: Sequence[Shape], most_rows: int) -> tuple[
         if not len(keys):
             break
         frequent.append(np.sort(keys.to_numpy()))
-    return seen.get["bytes"] or 0, frequent
+    return _Census(seen.get["bytes"] or 0, frequent, learn_codebook(sample))
 
 
 def _in_batches(parses: Iterable[tuple[int, Parse]]) -> Iterator[tuple[int, Parse]]:
@@ -194,15 +212,16 @@ def _drained(parts: list[Parse]) -> Parse:
     return whole
 
 
-def _parcels(parse: Parse, level: int, shape: Shape, shards: int) -> Iterator[tuple]:
+def _parcels(
+    parse: Parse, level: int, shape: Shape, shards: int, codebook: bytes
+) -> Iterator[tuple]:
     """Rows for the shuffle: distinct occurrences by trigger, and spans of copies by document."""
     parse, copies = merge_copies(parse, shape)
-    compress = zstandard.ZstdCompressor(level=3).compress
-    for shard, rows in _by_value(parse.trigger_keys(shape) % shards):
-        yield shard, level, *map(compress, parse[rows].to_bytes()), None
-    table = np.stack(copies)
+    for shard, numbers, text in pack(parse, parse.trigger_keys(shape) % shards, shape, codebook):
+        yield shard, level, numbers, text, None
+    table = np.stack(copies, axis=1)
     for shard, rows in _by_value(row_hashes(copies[0][:, None].view(np.uint8)) % shards):
-        yield shard, level, None, None, table[:, rows].tobytes()
+        yield shard, level, None, None, table[rows].tobytes()
 
 
 def _by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -211,21 +230,31 @@ def _by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(values[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
-def _shard_spans(parcels: Iterable[tuple], shapes: Sequence[Shape]) -> Iterator[Spans]:
+def _shard_spans(parcels: Iterable[tuple], inboxes: Sequence[Inbox]) -> Iterator[Spans]:
     """Copies from different senders are merged as they pile up, so they cannot fill the memory."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    parts, room = defaultdict(list), [3 * _BATCH_BYTES] * len(shapes)
-    for level, numbers, text, spans in parcels:
+    distinct, relayed = [inbox.drain() for inbox in inboxes], bytearray()
+    for _, level, numbers, text, spans in parcels:
         if spans is not None:
-            yield tuple(np.frombuffer(spans, np.int64).reshape(3, -1))
+            relayed += spans
+            if len(relayed) > _BATCH_BYTES:
+                yield _drained_spans(relayed)
             continue
-        parts[level].append(Parse.from_bytes(decompress(numbers), decompress(text), shapes[level]))
-        room[level] -= parts[level][-1].text.nbytes
-        if room[level] < 0:
-            distinct, copies = merge_copies(_drained(parts[level]), shapes[level])
-            parts[level], room[level] = [distinct], max(distinct.text.nbytes, _BATCH_BYTES)
+        inbox = inboxes[level]
+        inbox.add(numbers, text)
+        if len(inbox) > max(len(distinct[level]), 3 * _BATCH_BYTES // inbox.shape.width):
+            arrived = Parse.joined([distinct[level], inbox.drain()])
+            distinct[level], copies = merge_copies(arrived, inbox.shape)
             yield copies
-    yield from (repeated_spans(_drained(parts[level]), shapes[level]) for level in parts)
+    yield _drained_spans(relayed)
+    for earlier, inbox in zip(distinct, inboxes):
+        if len(earlier) or len(inbox):
+            yield repeated_spans(Parse.joined([earlier, inbox.drain()]), inbox.shape)
+
+
+def _drained_spans(table: bytearray) -> Spans:
+    spans = tuple(np.frombuffer(bytes(table), np.int64).reshape(-1, 3).T)
+    table.clear()
+    return spans
 
 
 def _united(spans: DataFrame) -> DataFrame:

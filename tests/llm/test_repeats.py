@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from kentro.llm import queries, repeats
 from kentro.llm.corpus import text_bytes
+from kentro.llm.parcels import Inbox, learn_codebook, pack
 from kentro.llm.prefix_free import Shape, corpus_order, merge_copies, parse_texts, repeated_spans
 from kentro.llm.repeats import remove_repeats, strip_repeats
 from tests.llm import brute_force
@@ -59,6 +60,36 @@ def test_triggers_can_be_sorted_apart(texts, shape, as_windows):
     assert found == {(d, at) for d, runs in expected.items() for run in runs for at in range(*run)}
 
 
+@given(CORPORA, SHAPES, st.sampled_from([b"", b"abba\0" * 20]))
+@settings(deadline=None)
+def test_parcels_bring_each_shard_its_occurrences(texts, shape, codebook):
+    parse, inbox = _parse(texts, shape), Inbox(shape, codebook)
+    shards, seen = parse.trigger_keys(shape) % 5, []
+    for shard, numbers, text in pack(parse, shards, shape, codebook):
+        inbox.add(numbers, text)
+        np.testing.assert_equal(vars(inbox.drain()), vars(parse[shards == shard]))
+        seen.append(shard)
+    assert seen == np.unique(shards).tolist()
+
+
+def test_a_codebook_shrinks_parcels_of_one_occurrence(spark):
+    sample = text_bytes(documents(spark, [(i, prose(300, seed=i)) for i in range(100)]))
+    shape, codebook = Shape(100, 16), learn_codebook(sample)
+    parse = _parse([prose(2000, seed=500)], shape)
+
+    def size(codebook):
+        return sum(len(text) for _, _, text in pack(parse, np.arange(len(parse)), shape, codebook))
+
+    assert size(codebook) < 0.9 * size(b"")
+    assert learn_codebook(sample.limit(3)) == b""
+
+
+@pytest.mark.parametrize("filler", ["a", "\0", "ab", "é"])
+def test_a_codebook_is_learnt_from_monotonous_texts(spark, filler):
+    rows = [(i, filler * (100 + 7 * i)) for i in range(60)]
+    assert learn_codebook(text_bytes(documents(spark, rows)))
+
+
 def test_hand_worked_cases(spark):
     shared = prose(60, seed=9).encode("ascii", "ignore").decode()[:100]
     rows = [
@@ -85,7 +116,7 @@ def test_frequent_passages_and_small_batches_change_nothing(spark, monkeypatch,
     docs = documents(spark, texts.items())
     pieces = text_bytes(docs).selectExpr("doc_id", "0", "text")
     shapes = [Shape(100, trigger) for trigger in (16, 50, 100)]
-    _, frequent = repeats._census(pieces, shapes, shard_bytes // 100)
+    frequent = repeats._census(pieces, shapes, shard_bytes // 100).frequent
     assert len(frequent) == (2 if shard_bytes == 2_000 else 0)
     _assert_exact(remove_repeats(docs, shard_bytes=shard_bytes), texts, 100)
 
