@@ -51,9 +51,10 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 
     A row has the new ``record``, its main headers as columns, the source's digests, and any
     ``problem``. A null or malformed record gives a row with nothing but its problem. A wrong digest
-    is reported and the records are still made. A body that cannot be decoded gets no conversion.
-    Other types of record give nothing. New ids derive from the response's id, so a rerun and a
-    repeated row give the same bytes. Other columns are ignored, and no records give no rows.
+    is reported and the records are still made. A compressed body that is damaged or cut short is
+    reported and gets no conversion. Other types of record give nothing. New ids derive from the
+    response's id, so a rerun and a repeated row give the same bytes. Other columns are ignored,
+    and no records give no rows.
     """
     return map_rows(records.select(F.col("record").cast("binary")), derive, _SCHEMA)
 

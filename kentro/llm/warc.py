@@ -23,6 +23,8 @@ from kentro.llm.corpus import batch_of
 from kentro.operators.skew import task_count
 from kentro.sinks.files import require_unused
 
+GZIP_MAGIC = b"\x1f\x8b"
+
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _READ_BYTES = 16 << 20
@@ -33,8 +35,11 @@ class Headers(list):
     """``(name, value)`` pairs in their original order. A name may repeat."""
 
     def get(self, name: str, default: str | None = None) -> str | None:
+        return next(self.get_all(name), default)
+
+    def get_all(self, name: str) -> Iterator[str]:
         name = name.lower()
-        return next((value for key, value in self if key.lower() == name), default)
+        return (value for key, value in self if key.lower() == name)
 
     def as_json(self) -> dict[str, str | list[str]]:
         values = {}
@@ -163,7 +168,7 @@ def _content_length(headers: Headers) -> int | None:
 
 def _file_records(path: str) -> Iterator[bytes | None]:
     with io.BufferedReader(task_files.open_file(path), 1 << 20) as file:
-        is_gzip = file.peek(2).startswith(b"\x1f\x8b")
+        is_gzip = file.peek(2).startswith(GZIP_MAGIC)
         try:
             yield from _stream_records(gzip.GzipFile(fileobj=file, mode="rb") if is_gzip else file)
         except (EOFError, gzip.BadGzipFile, zlib.error):

@@ -6,14 +6,20 @@ import codecs
 import html
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import zstandard
+import pyarrow as pa
 
-from kentro.llm.warc import Headers
+from kentro.llm.warc import GZIP_MAGIC, Headers
 
 # A compressed body that expands beyond this is refused, since a few such could exhaust a task.
 MAX_BODY_BYTES = 256 << 20
+_STEP_BYTES = 1 << 13
+
+# The content codings that zlib reads, and the names that Arrow has for the others.
+_ZLIB_CODINGS = ("gzip", "x-gzip", "deflate")
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 
 # Elements that start a new line, and the attribute by which each kind of element links.
 _BLOCKS = frozenset(
@@ -75,24 +81,43 @@ def unchunked(body: bytes, headers: Headers) -> bytes:
 
 
 def uncompressed(payload: bytes, headers: Headers) -> bytes:
-    """A payload without its content coding. A ``ValueError`` says why that is not possible."""
-    coding = headers.get("Content-Encoding", "").lower()
+    """A whole payload without its content codings. A ``ValueError`` says why there is none."""
+    codings = re.findall(r"[^\s,]+", ",".join(headers.get_all("Content-Encoding")).lower())
+    for coding in reversed(codings):
+        if payload and coding != "identity":
+            payload = _expanded(payload, coding)
+    return payload
+
+
+def _expanded(payload: bytes, coding: str) -> bytes:
+    if coding in _ZLIB_CODINGS:
+        parts = _inflated(payload, coding == "deflate" and payload[0] & 0x0F != zlib.DEFLATED)
+    elif coding in _ARROW_CODECS:
+        stream = pa.CompressedInputStream(pa.BufferReader(payload), _ARROW_CODECS[coding])
+        parts = iter(lambda: stream.read(_STEP_BYTES), b"")
+    else:
+        raise ValueError(f"unsupported Content-Encoding {coding}")
+    content = bytearray()
     try:
-        if coding in ("", "identity") or not payload:
-            return payload
-        if coding in ("gzip", "x-gzip", "deflate"):
-            is_bare = coding == "deflate" and payload[0] & 0x0F != zlib.DEFLATED
-            inflater = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
-            content = inflater.decompress(payload, MAX_BODY_BYTES + 1)
-        elif coding == "zstd":
-            content = zstandard.ZstdDecompressor().stream_reader(payload).read(MAX_BODY_BYTES + 1)
-        else:
-            raise ValueError(f"unsupported Content-Encoding {coding}")
-    except (zlib.error, zstandard.ZstdError) as error:
+        for part in parts:
+            content += part
+            if len(content) > MAX_BODY_BYTES:
+                raise ValueError(f"body expands beyond {MAX_BODY_BYTES} bytes")
+    except (zlib.error, OSError, EOFError) as error:
         raise ValueError(f"damaged {coding} body") from error
-    if len(content) > MAX_BODY_BYTES:
-        raise ValueError(f"body expands beyond {MAX_BODY_BYTES} bytes")
-    return content
+    return bytes(content)
+
+
+def _inflated(payload: bytes, is_bare: bool) -> Iterator[bytes]:
+    """Each gzip member in turn. Servers sometimes pad the last one, so other bytes are ignored."""
+    position = 0
+    while not position or payload.startswith(GZIP_MAGIC, position):
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
+        while not inflater.eof:
+            if not (part := payload[position : position + _STEP_BYTES]):
+                raise EOFError
+            yield inflater.decompress(part)
+            position += len(part) - len(inflater.unused_data)
 
 
 def decoded(content: bytes, content_type: str) -> str:

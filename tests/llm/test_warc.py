@@ -7,6 +7,7 @@ import time
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given
@@ -72,6 +73,22 @@ def test_derivatives_link_to_the_response_and_keep_its_headers():
     }
 
 
+def _brotli(body):
+    return pa.compress(body, "brotli", asbytes=True)
+
+
+def _in_two(compress, body):
+    return compress(body[:30]) + compress(body[30:])
+
+
+CODINGS = {
+    "gzip": gzip.compress,
+    "deflate": zlib.compress,
+    "zstd": zstandard.compress,
+    "br": _brotli,
+}
+
+
 def _chunked(body):
     return b"".join(b"%x;x=y\r\n%s\r\n" % (len(part), part) for part in (body[:30], body[30:], b""))
 
@@ -88,6 +105,12 @@ def _chunked(body):
         ("Content-Encoding: deflate", zlib.compress(PAGE.encode())),
         ("Content-Encoding: deflate", zlib.compress(PAGE.encode(), wbits=-15)),
         ("Content-Encoding: zstd", zstandard.compress(PAGE.encode())),
+        ("Content-Encoding: zstd", _in_two(zstandard.compress, PAGE.encode())),
+        ("Content-Encoding: gzip", _in_two(gzip.compress, PAGE.encode())),
+        ("Content-Encoding: x-gzip", gzip.compress(PAGE.encode()) + b"\r\n"),
+        ("Content-Encoding: br", _brotli(PAGE.encode())),
+        ("Content-Encoding: GZIP, br", _brotli(gzip.compress(PAGE.encode()))),
+        ("Content-Encoding: br\r\nContent-Encoding: gzip", gzip.compress(_brotli(PAGE.encode()))),
         (
             "Content-Encoding: gzip\r\nTransfer-Encoding: chunked",
             _chunked(gzip.compress(PAGE.encode())),
@@ -109,6 +132,7 @@ def test_codings_and_charsets_are_undone(http, body):
         (_response(**{"WARC-Type": "request"}), [], None),
         (_response(b"\x89PNG", "Content-Type: image/png"), ["metadata"], None),
         (_response(b"oops", "Content-Encoding: gzip"), ["metadata"], "damaged gzip body"),
+        (_response(b"oops", "Content-Encoding: x"), ["metadata"], "unsupported Content-Encoding x"),
         (_response().replace(b"One", b"Two"), ["metadata", "conversion"], "block digest mismatch"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -117,12 +141,32 @@ def test_problems_are_reported(record, types, problem):
     assert [(row.warc_type, row.problem) for row in derive(record)] == [(t, problem) for t in types]
 
 
-def test_a_body_that_expands_too_far_is_refused(monkeypatch):
+@pytest.mark.parametrize("coding", CODINGS)
+def test_a_body_that_expands_too_far_is_refused(monkeypatch, coding):
     monkeypatch.setattr(web_pages, "MAX_BODY_BYTES", 100)
-    (row,) = derive(_response(gzip.compress(b" " * 101), "Content-Encoding: gzip"))
+    (row,) = derive(_response(CODINGS[coding](b" " * 101), f"Content-Encoding: {coding}"))
     assert row.problem == "body expands beyond 100 bytes"
 
 
+@pytest.mark.parametrize("coding", CODINGS)
+def test_a_body_that_is_cut_short_does_not_pass_for_whole(coding):
+    (row,) = derive(_response(CODINGS[coding](PAGE.encode())[:-20], f"Content-Encoding: {coding}"))
+    assert row.problem == f"damaged {coding} body"
+
+
+@pytest.mark.parametrize("coding", CODINGS)
+def test_a_long_compressed_body_is_read_whole(coding):
+    text, http = "word " * 700_000, f"Content-Type: text/plain\r\nContent-Encoding: {coding}"
+    assert _text(_response(CODINGS[coding](text.encode()), http)) == text
+
+
+def test_many_gzip_members_take_linear_time():
+    record = _response(gzip.compress(b"a") * 200_000, "Content-Encoding: gzip")
+    began = time.process_time()
+    assert [row.problem for row in derive(record)] == [None]
+    assert time.process_time() - began < 5
+
+
 @given(st.lists(st.sampled_from(MARKUP_FRAGMENTS)).map("".join))
 def test_broken_markup_is_still_read(markup):
     assert _text(_response(markup.encode())) == read_html(markup).text
