@@ -81,18 +81,30 @@ def squared_silhouette(points: DataFrame, centroids: Centroids) -> DataFrame:
     clusters = {name: _Moments.from_sums(*map(int, row)) for name, *row in sorted(sums.collect())}
     if len(clusters) < 2:
         return assigned.withColumn("silhouette", F.lit(None).cast("double"))
-    scores = _inline_scores if len(clusters) <= limits.INLINE_CENTROIDS else _batched_scores
-    return assigned.withColumn("silhouette", scores(clusters))
+    if len(clusters) <= limits.INLINE_CENTROIDS:
+        return _with_inline_scores(assigned, clusters)
+    return assigned.withColumn("silhouette", _batched_scores(clusters))
 
 
-def _inline_scores(clusters: dict[int, _Moments]) -> Column:
-    x, y, own_id = F.col("x").cast("double"), F.col("y").cast("double"), F.col("cluster_id")
+def _with_inline_scores(assigned: DataFrame, clusters: dict[int, _Moments]) -> DataFrame:
+    """Shared values get columns. Repeated, they make more code than the JVM compiles at once."""
+    x, y, own_id = F.col("_x"), F.col("_y"), F.col("cluster_id")
     ids, table = literal([*clusters], "array<bigint>"), [*clusters.values()]
-    row = F.map_from_arrays(ids, literal(table, "array<array<double>>"))[own_id]
-    own = _Moments(*(row[field] for field in range(len(_Moments._fields))))
-    a = own.mean_square(x, y) * own.n / F.greatest(own.n - 1, F.lit(1))
-    b = least([F.when(own_id != name, other.mean_square(x, y)) for name, other in clusters.items()])
-    return F.when(own.n > 1, (b - a) / F.greatest(a, b)).otherwise(0.0)
+    shared = {
+        "_x": F.col("x").cast("double"),
+        "_y": F.col("y").cast("double"),
+        "_own": F.map_from_arrays(ids, literal(table, "array<array<double>>"))[own_id],
+    }
+    own = _Moments(*(F.get("_own", field) for field in range(len(_Moments._fields))))
+    others = [F.when(own_id != name, other.mean_square(x, y)) for name, other in clusters.items()]
+    means = {
+        "_a": own.mean_square(x, y) * own.n / F.greatest(own.n - 1, F.lit(1)),
+        "_b": least(others),
+    }
+    a, b = map(F.col, means)
+    scores = F.when(own.n > 1, (b - a) / F.greatest(a, b)).otherwise(0.0)
+    scored = assigned.withColumns(shared).withColumns(means).withColumn("silhouette", scores)
+    return scored.drop(*shared, *means)
 
 
 def _batched_scores(clusters: dict[int, _Moments]) -> Column:

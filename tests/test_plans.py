@@ -1,12 +1,18 @@
 """Properties of the physical plans and of the use of storage that matter on a cluster."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
-from kentro import storage
+from kentro import limits, numbered, storage
 from kentro.errors import KentroError
+from kentro.operators.fast_silhouette import silhouette_by_centroids, squared_silhouette
 from kentro.queries import assignment, files, history, scoring, vectors
+from kentro.sources.tables import read_table
+
+# The JVM only interprets a method with more bytes of code than this.
+COMPILED_METHOD_BYTES = 8000
 
 
 @pytest.fixture
@@ -38,6 +44,17 @@ def test_large_models_are_searched_once_per_row_without_a_shuffle(plan, job):
     assert text.count(") ArrowEvalPython") == 1 and "Exchange" not in text
 
 
+@pytest.mark.parametrize("scored", [squared_silhouette, silhouette_by_centroids])
+def test_the_longest_inline_list_is_scored_by_compiled_code(spark, small_dir, capsys, scored):
+    centroids = numbered([(500 * i, 500 * i) for i in range(limits.INLINE_CENTROIDS)])
+    scores = scored(read_table(spark, small_dir, "points"), centroids)
+    means = scores.groupBy("cluster_id").avg("silhouette")
+    assert len(means.collect()) == limits.INLINE_CENTROIDS
+    means.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < COMPILED_METHOD_BYTES
+
+
 def test_only_the_needed_columns_and_rows_are_read(plan):
     text = plan(assignment.radius_quantiles)
     assert "ReadSchema: struct<x:int,y:int>" in text
