@@ -3,7 +3,8 @@
 A vector is represented by its nearest pivots, in order, and posted under each of them with that
 place. A query reads only the lists of its own nearest pivots, which gives Spearman's footrule
 distance to every vector (Amato and Savino, "Approximate Similarity Search in Metric Spaces Using
-Inverted Files", 2008). The closest are then ranked exactly.
+Inverted Files", 2008). The closest are then ranked exactly. How many that takes depends on the
+data, so it is measured against the exact answers of a sample of the queries.
 
 Vectors are grouped into regions by their first pivot, and a query visits only the regions of its
 own first pivots. A region is cut into shards of bounded size with inverted files of their own, so a
@@ -14,6 +15,7 @@ one length.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +36,11 @@ from kentro.storage import materialize, measure
 # The longest vector of a band is at most this many times as long as the shortest.
 _BAND_RATIO = 1.1
 
+# The share of its exact best that every sampled query has to find. The mean alone would hide a
+# small group of near copies, whose order by footrule says little about their inner products.
+_QUERY_COVERAGE = 0.9
+
+_WHOLE_SHARD = 2**31
 _PERMUTED_ROWS = 512
 _PERMUTED = "vec_id bigint, embedding array<double>, band bigint, pivots array<int>"
 _SHARD = ("region", "band", "part")
@@ -41,7 +48,7 @@ _SHARDS = (
     "region bigint, band bigint, part bigint, ids binary, id_starts binary, vectors binary, "
     "homes binary, list_starts binary, list_rows binary, list_places binary"
 )
-_FOUND = "query_id bigint, vec_id bigint, home bigint, score double"
+_FOUND = "query_id bigint, vec_id bigint, home bigint, depth bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -101,52 +108,71 @@ def search(
     """The ``k`` best rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has the columns and the exclusions of the indexed table, and none finds its own id.
-    A query visits the regions of its ``probes`` nearest pivots; ``choose_probes`` gives the
-    default. Each shard there reranks the ``depth`` distinct vectors that are nearest by footrule,
-    by default 40 ``k``. A score is the inner product in double precision. Ties go to the lower id.
+    A query visits the regions of its ``probes`` nearest pivots. Each shard there reranks the
+    ``depth`` distinct vectors that are nearest by footrule. ``calibrate`` gives both defaults.
+    A score is the inner product in double precision. Ties go to the lower id.
     """
-    probes = probes or choose_probes(index, queries, k, depth)
+    if not (depth and probes):
+        needed_depth, needed_probes = calibrate(index, queries, k)
+        depth, probes = depth or needed_depth, probes or needed_probes
     best = _best(index, _of_width(queries, index), k, depth, probes)
     return best.select("query_id", F.col("place").cast("int").alias("rank"), "vec_id", "score")
 
 
-def choose_probes(
+def calibrate(
     index: PermutationIndex,
     queries: DataFrame,
     k: int,
-    depth: int | None = None,
     coverage: float = 0.98,
     sample_rows: int = 256,
-) -> int:
-    """How many pivots reach ``coverage`` of what ``sample_rows`` queries find in all regions.
+) -> tuple[int, int]:
+    """A depth and probes with which ``sample_rows`` queries find ``coverage`` of their exact best.
+
+    The sample is scored against every vector, and each of its ``k`` best tells the depth and probes
+    that reach it. No sampled query is left with under nine tenths of its own. Neither setting has
+    an upper bound: where pivots tell too little, whole shards of all regions are reranked.
 
-    Each pivot's region holds at least the pivot itself, so more than ``k`` always give ``k`` rows.
+    The depth is at least 40 ``k``. Each pivot's region holds at least the pivot itself, so more
+    than ``k`` probes always give ``k`` rows.
     """
     pivots, spark = index.pivots.value, queries.sparkSession
-    if not index.regions.any():
-        return 1
     sample, vectors = _sample(_of_width(queries, index), sample_rows, pivots.shape[1], seed=1)
-    asked = spark.createDataFrame(sample)
-    found = _best(index, asked, k, depth, len(pivots)).select("query_id", "home").collect()
+    exact = _best(index, spark.createDataFrame(sample), k, _WHOLE_SHARD, len(pivots))
     places = (_directions(-vectors) @ pivots.T).argsort(axis=1).argsort(axis=1)
-    places = dict(zip(sample["vec_id"].to_pylist(), places))
-    needed = [places[query_id][home] + 1 for query_id, home in found]
-    return max(math.ceil(np.quantile(needed or [0], coverage)), k + 1)
+    places, needs = dict(zip(sample["vec_id"].to_pylist(), places)), defaultdict(list)
+    for query_id, depth, home in exact.select("query_id", "depth", "home").collect():
+        needs[query_id].append((depth, places[query_id][home] + 1))
+
+    least = [(40 * k, k + 1), *(_reaching(own, _QUERY_COVERAGE) for own in needs.values())]
+    if needs:
+        least.append(_reaching([need for own in needs.values() for need in own], coverage))
+    depth, probes = np.max(least, axis=0)
+    return int(depth), int(probes)
+
+
+def choose_probes(index: PermutationIndex, queries: DataFrame, k: int, **settings: float) -> int:
+    """The probes that ``calibrate`` gives with these ``settings``."""
+    return calibrate(index, queries, k, **settings)[1]
 
 
 def measure_recall(index: PermutationIndex, queries: DataFrame, k: int, **settings: int) -> float:
     """The share of the true ``k`` best that ``search`` finds. It reranks everything to tell."""
     found = search(index, queries, k, **settings).withColumn("hit", F.lit(1))
-    truth = search(index, queries, k, depth=2**31, probes=len(index.regions))
+    truth = search(index, queries, k, depth=_WHOLE_SHARD, probes=len(index.regions))
     hits = truth.join(found, ["query_id", "vec_id"], "left").fillna(0, ["hit"])
     return hits.agg(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
 
 
+def _reaching(needs: list[tuple[int, int]], share: float) -> np.ndarray:
+    """A depth and probes that together meet ``share`` of ``needs``. Each may miss half the rest."""
+    return np.quantile(needs, (1 + share) / 2, axis=0, method="inverted_cdf")
+
+
 def _best(
-    index: PermutationIndex, queries: DataFrame, k: int, depth: int | None, probes: int
+    index: PermutationIndex, queries: DataFrame, k: int, depth: int, probes: int
 ) -> DataFrame:
     """The queries of a region meet each of its shards in blocks, so no task gets all of either."""
-    pivots, regions, prefix, depth = index.pivots, index.regions, index.prefix, depth or 40 * k
+    pivots, regions, prefix = index.pivots, index.regions, index.prefix
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, distances in _permuted(batches, pivots.value, prefix):
@@ -158,9 +184,9 @@ def _best(
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = _search_shard(shard, block, k, depth) if len(shard) and len(block) else ()
-        nothing = *np.empty((3, 0), np.int64), np.empty(0)
+        nothing = *np.empty((4, 0), np.int64), np.empty(0)
         columns = map(np.concatenate, zip(nothing, *found))
-        return pa.table(list(columns), ["query_id", "vec_id", "home", "score"])
+        return pa.table(list(columns), ["query_id", "vec_id", "home", "depth", "score"])
 
     routed = queries.mapInArrow(route, f"{_PERMUTED}, regions array<bigint>")
     routed, count = measure(routed, F.lit(1))
@@ -264,6 +290,8 @@ def _post(rows: pa.Table, pivots: int) -> pa.Table:
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, k: int, depth: int) -> Iterator[tuple]:
+    """Each query's best rows, with their first pivot and the least depth that reranks them."""
+
     def part(name: str, kind: str) -> np.ndarray:
         return np.frombuffer(shard[name][0].as_py(), kind)
 
@@ -279,12 +307,16 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, depth: int) -> Ite
         distances = footrule_distances(nearest, *lists, len(vectors)) * len(vectors) + everything
         rows = np.argpartition(distances, min(depth, len(vectors)) - 1)[:depth]
         np.multiply(vectors.take(rows, 0, products, "clip"), vector, out=products)
-        scores = np.repeat(products.sum(axis=1), contenders[rows])
+        scores, reranked, last = products.sum(axis=1), distances[rows], min(k, len(rows) - 1)
+        is_beaten = scores < -np.partition(-scores, last)[last]
+        rows = rows[~is_beaten]
+        scores = np.repeat(scores[~is_beaten], contenders[rows])
         found = ids[ranges(id_starts[rows], contenders[rows])]
         best = np.lexsort((found, -scores))[: k + 1]
         best = best[found[best] != query_id][:k]
         owners = np.repeat(rows, contenders[rows])[best]
-        yield np.full(len(best), query_id), found[best], homes[owners], scores[best]
+        depths = np.searchsorted(np.sort(reranked), distances[owners]) + 1
+        yield np.full(len(best), query_id), found[best], homes[owners], depths, scores[best]
 
 
 def footrule_distances(

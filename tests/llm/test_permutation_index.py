@@ -56,6 +56,28 @@ def test_recall_with_a_pile_of_copies_and_unequal_lengths(table, spread):
     assert all(r.score == pytest.approx(vectors[r.query_id] @ vectors[r.vec_id]) for r in found)
 
 
+@pytest.mark.parametrize(("shard_rows", "asked_copies"), [(8192, 100), (3000, 100), (8192, 1)])
+def test_recall_within_a_pile_of_near_copies_of_unequal_lengths(table, shard_rows, asked_copies):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(6000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[:2000] = random.normal(vectors[0], 0.01, (2000, 16))
+    rows = table(enumerate(vectors.tolist()), VECTORS)
+    asked = rows.where(f"vec_id % 20 = 0 AND (vec_id < {20 * asked_copies} OR vec_id >= 2000)")
+    found = search(build_index(rows, 512, 32, shard_rows), asked, k=20).collect()
+    expected = {pair for pair in _true_pairs(vectors, 20) if pair[0] < 20 * asked_copies}
+    assert len({(r.query_id, r.vec_id) for r in found} & expected) >= 0.95 * len(expected)
+
+
+def test_recall_of_wide_vectors(table):
+    vectors = np.random.default_rng(4).normal(size=(6000, 256))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = table(enumerate(vectors.tolist()), VECTORS)
+    found = search(build_index(rows, 512, 32), rows.where("vec_id % 20 = 0"), k=20).collect()
+    expected = _true_pairs(vectors, 20)
+    assert len({(r.query_id, r.vec_id) for r in found} & expected) >= 0.95 * len(expected)
+
+
 def test_clustered_vectors_are_found_in_a_few_regions(table):
     random = np.random.default_rng(2)
     vectors = random.normal(np.repeat(random.normal(size=(50, 16)), 40, axis=0), 0.2)
