@@ -186,7 +186,8 @@ def corpus_order(parse: Parse, shape: Shape) -> Iterator[tuple[int, np.ndarray,
     """The suffix array of the corpus, in one section per distance from the closing trigger.
 
     Yields the distance, the occurrences in the order of their suffixes that start there, and marks
-    where a window differs from the one before. No corpus suffix is ever compared as text.
+    where a window differs from the one before. Suffixes are ordered by their rank in the dictionary
+    up to the trigger, and by their raw bytes from there on.
     """
     by_parse, common = _parse_suffix_array(parse.text[:, shape.reach :])
     dictionary, phrases = distinct_rows(parse.text[:, : shape.window])
@@ -202,7 +203,7 @@ def corpus_order(parse: Parse, shape: Shape) -> Iterator[tuple[int, np.ndarray,
 def _parse_suffix_array(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of parse suffixes, and the bytes that each has in common with the one before.
 
-    As phrases are prefix-free, suffixes sort by their bytes just as by the ranks of their phrases.
+    ``heads`` are raw bytes from each trigger on, at most a window. No phrase ids are sorted.
     """
     order = pc.array_sort_indices(as_strings(heads)).to_numpy().astype(np.int64)
     heads, differs = heads[order], np.ones((len(heads), heads.shape[1] + 1), bool)
