equal_size_clusters: take one pass per adjustment

Symptom: equal_size_clusters went over all cached points again and again, computing every point's claim each time.
Evidence: On 3,000,000 rows it made 21 passes over the cached blocks and used 47.2 CPU s. Each adjustment spent four passes on exact cutoffs that the next one could move again.
Fix: Lower the cutoffs to the claims of a reused sample, with one counting pass per adjustment, then fetch the bounded set of points that can still move and settle them exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 754 -> 523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 4.37 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 2738 -> 2003 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 48.98 -> 22.36 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 35 -> 0 MB; with hot keys, at 1 GB of input CPU 870 -> 536 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 4.37 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -59,5 +59,5 @@ LINE_MEMBERS = 250_000
 # Most centroids of two lists together that are compared inside one row, each with each.
 COMPARED_CENTROIDS = 1024
 
-# Keys of each cluster that one pass of a search for its n-th point fetches.
+# Points per cluster, on average, that one pass of a search for each one's n-th point fetches.
 SELECTION_KEYS = 4096

@@ -3,9 +3,16 @@
 Each centroid has a cutoff, the worst claim that it accepts, and each point claims the nearest
 centroid that accepts it (Azevedo and Leshno, 2016). A centroid with too many claims lowers its
 cutoff until it is just full. Both sides rank by the same distances, so the lowest new cutoff is
-final, and k centroids need at most k adjustments. The points are never shuffled.
+final, and k centroids need at most k adjustments.
+
+An exact cutoff takes several passes to find, and the next adjustment may move it again. So the
+cutoffs are first lowered to the claims of sampled points, which takes one pass per adjustment.
+Once few points can still move, all of those are fetched and settled exactly. The sample has no
+bearing on the result, and the points are never shuffled.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -34,10 +41,9 @@ _Claims = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class _Search(NamedTuple):
-    """The ``rank``-th best is sought of ``count`` claims above ``low`` and up to ``high``."""
+    """A cutoff is sought from ``low`` to ``high``. The ``kept`` claims up to ``low`` are safe."""
 
-    rank: int
-    count: int
+    kept: int = 0
     low: bytes | None = None
     high: bytes = _ANY_CLAIM
 
@@ -57,18 +63,9 @@ def equal_size_clusters(
     cutoffs = np.full(k, _ANY_CLAIM, _CLAIM_BYTES)
     claims = partial(_claims, centroids=locations(listed), cutoffs=cutoffs)
 
-    def demand(block: np.ndarray) -> np.ndarray:
-        return np.bincount(claims(block)[0], minlength=k).astype(object)
-
     with Blocks(nearest.select(*fields), lambda batch: _matrix(*batch.columns), height=3) as blocks:
-        while not blocks.is_empty:
-            sizes = blocks.total(demand, (k,), exact=True)
-            room = -(-sizes.sum() // k)
-            crowded = {position: _Search(room, n) for position, n in enumerate(sizes) if n > room}
-            if not crowded:
-                break
-            found = dict(_select(blocks, claims, crowded))
-            cutoffs[list(found)] = list(found.values())
+        if not blocks.is_empty:
+            _select(blocks, claims, cutoffs, n=blocks.size // len(fields))
 
     @F.arrow_udf("int")
     def claimed(x: pa.Array, y: pa.Array, ids: pa.Array) -> pa.Array:
@@ -107,67 +104,127 @@ def _precedes(first: tuple, second: tuple) -> np.ndarray:
     return is_less
 
 
-def _select(blocks: Blocks, claims: _Claims, searches: dict[int, _Search]) -> Iterator[tuple]:
-    """Each searching centroid's position and claim, exactly.
+def _select(blocks: Blocks, claims: _Claims, cutoffs: np.ndarray, n: int) -> None:
+    """Lower the ``cutoffs``, which ``claims`` goes by, until the ``n`` points are shared equally.
 
-    One pass samples the claims in each range, and the next counts those between the samples. That
-    narrows a range some thousandfold, until all of it can be fetched.
+    One sample of the points that can still move serves until it lowers no cutoff any more.
     """
-    most, seed = limits.SELECTION_KEYS, 0
-    while searches:
-        seed += 1
-        samples = _sample(blocks, claims, searches, most, seed)
-        if any((drawn[1:] == drawn[:-1]).any() for drawn in samples.values()):
-            raise ValueError("points share an id, so no centroid can choose between them")
-        yield from ((p, samples[p][s.rank - 1]) for p, s in searches.items() if s.count <= most)
-        searches = {p: search for p, search in searches.items() if search.count > most}
-        if searches:
-            searches = _narrowed(blocks, claims, searches, samples)
+    room, most = -(-n // len(cutoffs)), limits.SELECTION_KEYS * len(cutoffs)
+    searches, movable = [_Search()] * len(cutoffs), n
+    for seed in itertools.count(1):
+        share = most / movable
+        sample = _sample(blocks, claims, searches, share, seed)
+        if movable <= most:
+            _settle(sample, claims, searches, cutoffs, room)
+            return
+        for drawn in _follow(sample, claims, cutoffs):
+            marks = [_marks(own, search, room, share) for own, search in zip(drawn, searches)]
+            sizes, searches = _narrowed(blocks, claims, searches, marks, room)
+            if max(sizes) <= room:
+                return
+            movable = n - sum(search.kept for search in searches)
+            highs = np.array([search.high for search in searches], _CLAIM_BYTES)
+            for own, size, high, cutoff in zip(drawn, sizes, highs, cutoffs):
+                if size > room:
+                    _check_ids(own, size, cutoff, high)
+            if movable <= most or (highs == cutoffs).all():
+                break
+            cutoffs[:] = highs
+
+
+def _in_ranges(positions: np.ndarray, made: np.ndarray, searches: list[_Search]) -> Iterator:
+    """For each centroid, the indexes of the claims on it that are not safe yet."""
+    for position, search in enumerate(searches):
+        own = np.flatnonzero(positions == position)
+        yield own if search.low is None else own[made[own] > search.low]
 
 
-def _in_ranges(block: np.ndarray, claims: _Claims, searches: dict[int, _Search]) -> Iterator:
-    positions, made = claims(block)
-    for position, search in searches.items():
-        own = made[positions == position]
-        yield own[(own <= search.high) & (search.low is None or own > search.low)]
+def _is_drawn(made: np.ndarray, share: float, seed: int = 1) -> np.ndarray:
+    """Picks about a ``share`` of the claims, by a hash of the point's id."""
+    stirred = (made.view(_CLAIM)["point"] + np.uint64(seed)) * _STIR
+    return (stirred ^ stirred >> 32) * _STIR / 2.0**64 <= share
 
 
 def _sample(
-    blocks: Blocks, claims: _Claims, searches: dict[int, _Search], most: int, seed: int
-) -> dict[int, np.ndarray]:
-    """Sorted claims in each range: all of them, or about ``most`` by a hash of the point's id."""
+    blocks: Blocks, claims: _Claims, searches: list[_Search], share: float, seed: int
+) -> np.ndarray:
+    """A block of about a ``share`` of the points that can still move; from 1 up, of them all."""
+
+    def kernel(block: np.ndarray) -> np.ndarray:
+        positions, made = claims(block)
+        movable = np.concatenate(list(_in_ranges(positions, made, searches)))
+        return block[:, movable[_is_drawn(made[movable], share, seed)]]
+
+    return _matrix(*blocks.map(kernel, "x bigint, y bigint, id bigint").toArrow().columns)
 
-    def kernel(block: np.ndarray) -> tuple:
-        drawn = []
-        for own, search in zip(_in_ranges(block, claims, searches), searches.values()):
-            stirred = (own.view(_CLAIM)["point"] + np.uint64(seed)) * _STIR
-            uniform = (stirred ^ stirred >> 32) * _STIR / 2.0**64
-            drawn.append(own[uniform <= most / search.count].tobytes())
-        return list(searches), drawn
 
-    parts = {position: [] for position in searches}
-    sampled = blocks.map(kernel, "position int, claims binary").where(F.length("claims") > 0)
-    for position, drawn in sampled.collect():
-        parts[position].append(drawn)
-    return {p: np.sort(np.frombuffer(b"".join(drawn), _CLAIM_BYTES)) for p, drawn in parts.items()}
+def _follow(sample: np.ndarray, claims: _Claims, cutoffs: np.ndarray) -> Iterator[list]:
+    """The sample's sorted claims on each centroid, anew each time that the cutoffs have fallen."""
+    positions, made = claims(sample)
+    while True:
+        yield [np.sort(made[positions == position]) for position in range(len(cutoffs))]
+        refused = made > cutoffs[positions]
+        positions[refused], made[refused] = claims(sample[:, refused])
+
+
+def _marks(drawn: np.ndarray, search: _Search, room: int, share: float) -> np.ndarray:
+    """The sampled claims worth ranking: all near the expected end of the room, and a few others."""
+    own = drawn if search.low is None else drawn[drawn > search.low]
+    places, error = np.arange(len(own)), math.isqrt(limits.SELECTION_KEYS)
+    is_near = abs(places - (room - search.kept) * share) <= 4 * error
+    return own[is_near | (places[::-1] % error == 0)]
 
 
 def _narrowed(
-    blocks: Blocks, claims: _Claims, searches: dict[int, _Search], samples: dict[int, np.ndarray]
-) -> dict[int, _Search]:
-    gaps = max(len(samples[position]) for position in searches) + 1
+    blocks: Blocks, claims: _Claims, searches: list[_Search], marks: list[np.ndarray], room: int
+) -> tuple[np.ndarray, list[_Search]]:
+    """Each centroid's number of claims, and its search narrowed by the ranks of the ``marks``."""
+    gaps = max(map(len, marks)) + 1
 
     def kernel(block: np.ndarray) -> np.ndarray:
-        ranges = zip(searches, _in_ranges(block, claims, searches))
-        counts = [np.bincount(samples[p].searchsorted(own), minlength=gaps) for p, own in ranges]
-        return np.array(counts, dtype=float)
+        positions, made = claims(block)
+        ranges = zip(marks, _in_ranges(positions, made, searches))
+        counts = [np.bincount(mark.searchsorted(made[own]), minlength=gaps) for mark, own in ranges]
+        kept = np.bincount(positions, minlength=len(searches)) - np.sum(counts, axis=1)
+        return np.column_stack([kept, counts]).astype(float)
 
     # Doubles count exactly up to 2**53, and are fetched far faster than decimals.
-    totals = blocks.total(kernel, (len(searches), gaps), exact=False).astype(np.int64)
-    narrowed = {}
-    for (position, search), counts in zip(searches.items(), totals):
-        gap = int(counts.cumsum().searchsorted(search.rank))
-        low, high = [search.low, *samples[position].tolist(), search.high][gap : gap + 2]
-        rank = search.rank - int(counts[:gap].sum())
-        narrowed[position] = _Search(rank, int(counts[gap]), low, high)
-    return narrowed
+    totals = blocks.total(kernel, (len(searches), gaps + 1), exact=False).astype(np.int64)
+    sizes = totals.sum(axis=1)
+    # A refused point may push out another, and that a third. The claims get worse along such a
+    # chain, so it takes at most one point from each centroid. There is one chain per surplus claim.
+    safe = room - np.maximum(sizes - room, 0).sum()
+    narrowed = []
+    for search, own, ranks in zip(searches, marks, totals.cumsum(axis=1)):
+        edges, ranks = [search.low, *own.tolist(), search.high], ranks[: len(own) + 1]
+        low = ranks[1:].searchsorted(safe, side="right")
+        high = ranks.searchsorted(room)
+        narrowed.append(_Search(int(ranks[low]), edges[low], edges[high]))
+    return sizes, narrowed
+
+
+def _settle(
+    movable: np.ndarray, claims: _Claims, searches: list[_Search], cutoffs: np.ndarray, room: int
+) -> None:
+    """Make the cutoffs exact, given all points that can still move."""
+    for held in _follow(movable, claims, cutoffs):
+        sizes = np.array([search.kept + len(own) for search, own in zip(searches, held)])
+        if max(sizes) <= room:
+            return
+        for position in np.flatnonzero(sizes > room):
+            own, search = held[position], searches[position]
+            fitting = own[: room - search.kept]
+            lowered = max([search.low or b"", *fitting[-1:]])
+            _check_ids(own, sizes[position], cutoffs[position], lowered)
+            cutoffs[position] = lowered
+
+
+def _check_ids(own: np.ndarray, size: int, cutoff: bytes, lowered: bytes) -> None:
+    """Fail on equal claims at a crowded centroid's new cutoff, which could never part them.
+
+    A centroid that lowers its cutoff also looks for them in a sample of its ``size`` claims.
+    """
+    share = limits.SELECTION_KEYS / size if lowered < cutoff else 0
+    seen = own[(own == lowered) | _is_drawn(own, share)]
+    if (seen[1:] == seen[:-1]).any():
+        raise ValueError("points share an id, so no centroid can choose between them")

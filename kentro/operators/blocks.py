@@ -63,6 +63,7 @@ class Blocks:
 
         packed, size = measure(rows.mapInArrow(pack, "block binary, size bigint"), F.col("size"))
         cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.size = size
         self.is_empty = size == 0
         self._tasks = max(min(cores, size // _LEAST_TASK_VALUES), size // _MOST_TASK_VALUES, 1)
         self._blocks = packed.select("block").coalesce(self._tasks).persist()

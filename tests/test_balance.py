@@ -5,10 +5,13 @@ from random import Random
 
 import pytest
 
+from kentro.errors import EmptyModelError
 from kentro.operators.balance import equal_size_clusters
+from kentro.operators.blocks import Blocks
 from tests.odd_tables import HIGHEST, LOWEST
 
 POINTS = "point_id bigint, x int, y int"
+IN_A_ROW = [(position, 100 * position, 0) for position in range(6)]
 
 
 def _closest_pairs_first(points, centroids):
@@ -21,6 +24,34 @@ def _closest_pairs_first(points, centroids):
     return found
 
 
+def _around_the_first(n):
+    """Points that overflow from each centroid of the row into the next. A fifth lie in one pile."""
+    draw = Random(5)
+    places = [(draw.randint(-40, 40), draw.randint(-40, 40)) if i % 5 else (9, 9) for i in range(n)]
+    return [(point, *place) for point, place in enumerate(places)]
+
+
+def _labels(placed):
+    return dict(placed.select("point_id", "cluster_id").collect())
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """Records the passes that are made over cached blocks."""
+    made = []
+
+    def recorded(method):
+        def run(*args, **options):
+            made.append(method.__name__)
+            return method(*args, **options)
+
+        return run
+
+    for method in (Blocks.map, Blocks.total):
+        monkeypatch.setattr(Blocks, method.__name__, recorded(method))
+    return made
+
+
 @pytest.mark.parametrize("bounds", [{}, {"SELECTION_KEYS": 12, "BLOCK_VALUES": 90}])
 def test_piles_ties_and_far_points_are_matched_exactly(table, lower_limits, bounds):
     lower_limits(**bounds)
@@ -38,3 +69,48 @@ def test_piles_ties_and_far_points_are_matched_exactly(table, lower_limits, boun
 def test_points_that_cannot_be_told_apart_are_refused(table):
     with pytest.raises(ValueError, match="share an id"):
         equal_size_clusters(table([(1, 0, 0)] * 4, POINTS), [(0, 0, 0), (1, 9, 9)])
+
+
+@pytest.mark.parametrize("bounds, most", [({}, 2), ({"SELECTION_KEYS": 256}, 10)])
+def test_an_adjustment_takes_one_pass_at_most(table, lower_limits, passes, bounds, most):
+    lower_limits(**bounds)
+    points = _around_the_first(6000)
+    placed = equal_size_clusters(table(points, POINTS), IN_A_ROW)
+    assert _labels(placed) == _closest_pairs_first(points, IN_A_ROW)
+    assert len(passes) <= most
+
+
+def test_a_sample_too_coarse_is_followed_by_finer_ones(table, lower_limits, passes):
+    lower_limits(SELECTION_KEYS=8)
+    points = _around_the_first(3001)
+    placed = equal_size_clusters(table(points, POINTS), IN_A_ROW[:3])
+    assert _labels(placed) == _closest_pairs_first(points, IN_A_ROW[:3])
+    assert passes.count("map") > 3
+
+
+@pytest.mark.parametrize("bounds", [{}, {"SELECTION_KEYS": 12}])
+def test_a_pile_of_one_id_is_refused_among_other_points(table, lower_limits, bounds):
+    lower_limits(**bounds)
+    points = [*_around_the_first(40), *[(99, 0, 0)] * 60]
+    with pytest.raises(ValueError, match="share an id"):
+        equal_size_clusters(table(points, POINTS), IN_A_ROW[:2])
+
+
+def test_repeated_ids_stay_where_no_centroid_has_to_choose(table):
+    points = [(1, 100, 0), (1, 100, 0), (2, 0, 0), (3, 1, 0), (3, 2, 0), (4, 3, 0), (5, 0, None)]
+    placed = equal_size_clusters(table(points, POINTS), IN_A_ROW[:2])
+    found = sorted(placed.select("point_id", "cluster_id").collect())
+    assert found == [(1, 1), (1, 1), (2, 0), (3, 0), (3, 0), (4, 1)]
+
+
+@pytest.mark.parametrize("centroids", [IN_A_ROW, []])
+@pytest.mark.parametrize("rows", [[], [(1, None, 0), (None, 0, None)]])
+def test_no_points_give_no_rows(table, rows, centroids):
+    assert equal_size_clusters(table(rows, POINTS), centroids).collect() == []
+
+
+def test_points_need_an_id_and_a_centroid(table):
+    with pytest.raises(Exception, match="1 nulls"):
+        equal_size_clusters(table([(None, 0, 0)], POINTS), IN_A_ROW)
+    with pytest.raises(EmptyModelError):
+        equal_size_clusters(table([(1, 0, 0)], POINTS), [])
