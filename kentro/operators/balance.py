equal_size_clusters: read the points once

Symptom: equal_size_clusters scanned the point table a second time to write the labels.
Evidence: It read 6,004,455 rows for a table of 3,000,000, although its checkpointed blocks already held every column that the result needs.
Fix: Pass only the id and the location to the operator, and label such a table from the existing checkpoint, partitioned as the input was. A table with further columns still keeps them through a second scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 754 -> 523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 4.37 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 2738 -> 2003 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 48.98 -> 22.36 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 35 -> 0 MB; with hot keys, at 1 GB of input CPU 870 -> 536 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 4.37 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -26,7 +26,7 @@ from kentro import limits
 from kentro.functions.geometry import as_long, distance
 from kentro.functions.nearest import centroid_array
 from kentro.model import locations
-from kentro.operators.assign import Centroids, assign_nearest, collect_centroids
+from kentro.operators.assign import Centroids, assign_nearest, collect_centroids, located
 from kentro.operators.blocks import Blocks
 
 # A claim is a byte string that sorts by the exact squared distance, given as its quotient and
@@ -36,6 +36,8 @@ _CLAIM_BYTES = np.dtype(("S", _CLAIM.itemsize))
 _ANY_CLAIM = b"\xff" * _CLAIM.itemsize
 _STIR = np.uint64(0x9E3779B97F4A7C15)
 
+_POINT_SCHEMA = "x bigint, y bigint, id bigint"
+
 # Gives, for a block of x, y and id, the position of the centroid that each claims, and the claim.
 _Claims = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -56,11 +58,14 @@ def equal_size_clusters(
     A point prefers the nearer centroid, then the lower ``ord``. A centroid prefers the nearer
     point, then the lower id, which must be unique. No two would both rather have each other.
     Adds ``cluster_id``, its ``distance``, and the ``nearest_cluster`` regardless of room.
+
+    A table of just ``x``, ``y`` and a bigint id is read once. Any other is read a second time,
+    which keeps its columns without storing or joining them.
     """
-    listed = collect_centroids(centroids)
-    nearest = assign_nearest(points, listed).withColumnRenamed("cluster_id", "nearest_cluster")
-    fields, k = [as_long(name) for name in ("x", "y", id_column)], len(listed)
-    cutoffs = np.full(k, _ANY_CLAIM, _CLAIM_BYTES)
+    listed, names = collect_centroids(centroids), ("x", "y", id_column)
+    nearest = assign_nearest(points, listed)
+    fields = [as_long(name) for name in names]
+    cutoffs = np.full(len(listed), _ANY_CLAIM, _CLAIM_BYTES)
     claims = partial(_claims, centroids=locations(listed), cutoffs=cutoffs)
 
     with Blocks(nearest.select(*fields), lambda batch: _matrix(*batch.columns), height=3) as blocks:
@@ -71,9 +76,18 @@ def equal_size_clusters(
     def claimed(x: pa.Array, y: pa.Array, ids: pa.Array) -> pa.Array:
         return pa.array(claims(_matrix(x, y, ids))[0])
 
+    if dict(located(points).dtypes) == dict.fromkeys(names, "bigint"):
+        schema = f"{_POINT_SCHEMA}, _claimed int"
+        rows = blocks.map(lambda block: (*block, claims(block)[0]), schema, cached=False)
+        rows = rows.withColumn(id_column, F.col("id")).select(*points.columns, "_claimed")
+        placed = assign_nearest(rows, listed)
+    else:
+        placed = nearest.withColumn("_claimed", claimed(*fields))
+
     labels = {"cluster_id": F.col("_own.ord"), "distance": distance(cx="_own.cx", cy="_own.cy")}
-    placed = nearest.withColumn("_own", centroid_array(listed)[claimed(*fields)])
-    return placed.withColumns(labels).drop("_own", "cx", "cy")
+    placed = placed.withColumnRenamed("cluster_id", "nearest_cluster")
+    placed = placed.withColumn("_own", centroid_array(listed)[F.col("_claimed")])
+    return placed.withColumns(labels).drop("_own", "_claimed", "cx", "cy")
 
 
 def _matrix(*columns: pa.Array) -> np.ndarray:
@@ -155,7 +169,7 @@ def _sample(
         movable = np.concatenate(list(_in_ranges(positions, made, searches)))
         return block[:, movable[_is_drawn(made[movable], share, seed)]]
 
-    return _matrix(*blocks.map(kernel, "x bigint, y bigint, id bigint").toArrow().columns)
+    return _matrix(*blocks.map(kernel, _POINT_SCHEMA).toArrow().columns)
 
 
 def _follow(sample: np.ndarray, claims: _Claims, cutoffs: np.ndarray) -> Iterator[list]:

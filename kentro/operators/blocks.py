@@ -66,7 +66,8 @@ class Blocks:
         self.size = size
         self.is_empty = size == 0
         self._tasks = max(min(cores, size // _LEAST_TASK_VALUES), size // _MOST_TASK_VALUES, 1)
-        self._blocks = packed.select("block").coalesce(self._tasks).persist()
+        self._stored = packed.select("block")
+        self._blocks = self._stored.coalesce(self._tasks).persist()
 
     def __enter__(self) -> Self:
         return self
@@ -74,15 +75,20 @@ class Blocks:
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
 
-    def map(self, kernel: Callable[[np.ndarray], Sequence], schema: str) -> DataFrame:
-        """The rows that ``kernel`` returns for each block, given as one array per column."""
+    def map(
+        self, kernel: Callable[[np.ndarray], Sequence], schema: str, *, cached: bool = True
+    ) -> DataFrame:
+        """The rows that ``kernel`` returns for each block, given as one array per column.
+
+        Without ``cached`` they come from the checkpoint, which is partitioned as the input was.
+        """
         fields = arrow_schema(schema)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _unpack(batches):
                 yield pa.record_batch(list(kernel(block)), schema=fields)
 
-        return self._blocks.mapInArrow(run, schema)
+        return (self._blocks if cached else self._stored).mapInArrow(run, schema)
 
     def total(self, kernel: Kernel, shape: tuple[int, ...], *, exact: bool) -> np.ndarray:
         """The sum over all blocks of the arrays that ``kernel`` returns, in one Spark job."""

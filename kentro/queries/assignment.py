@@ -49,7 +49,7 @@ def assign_many_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_size_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points divided among ten centroids so that none gets more than an equal share."""
     points, centroids = read_table(spark, data_dir, "points"), start_list(spark, data_dir, "k10")
-    placed = balance.equal_size_clusters(points, centroids)
+    placed = balance.equal_size_clusters(points.select("point_id", "x", "y"), centroids)
     return placed.select("point_id", "cluster_id", "distance", "nearest_cluster")
 
 

@@ -8,6 +8,7 @@ import pytest
 from kentro.errors import EmptyModelError
 from kentro.operators.balance import equal_size_clusters
 from kentro.operators.blocks import Blocks
+from kentro.queries import assignment
 from tests.odd_tables import HIGHEST, LOWEST
 
 POINTS = "point_id bigint, x int, y int"
@@ -114,3 +115,26 @@ def test_points_need_an_id_and_a_centroid(table):
         equal_size_clusters(table([(None, 0, 0)], POINTS), IN_A_ROW)
     with pytest.raises(EmptyModelError):
         equal_size_clusters(table([(1, 0, 0)], POINTS), [])
+
+
+def test_the_labels_need_no_second_scan_and_no_shuffle(spark, small_dir, capsys):
+    assignment.equal_size_clusters(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Scan ExistingRDD" in plan
+    assert "FileScan" not in plan and "Exchange" not in plan
+
+
+def test_the_result_is_partitioned_as_the_input_was(table):
+    points = table(_around_the_first(50), POINTS).repartition(5)
+    assert equal_size_clusters(points, IN_A_ROW).rdd.getNumPartitions() == 5
+
+
+@pytest.mark.parametrize("id_type, others", [("bigint", []), ("int", []), ("bigint", ["note"])])
+def test_the_columns_of_the_points_pass_through(table, id_type, others):
+    rows = [(4, 7, 3, "near"), (0, 8, 20, None), (None, 9, 0, "nowhere")]
+    points = table(rows, f"y int, key {id_type}, x int, note string")
+    placed = equal_size_clusters(points.select("y", "key", "x", *others), IN_A_ROW[:2], "key")
+    assert placed.columns == ["y", "key", "x", *others, "nearest_cluster", "cluster_id", "distance"]
+    assert placed.dtypes[:3] == [("y", "bigint"), ("key", id_type), ("x", "bigint")]
+    near, far = (row[: 3 + len(others)] for row in rows[:2])
+    assert placed.orderBy("key").collect() == [(*near, 0, 0, 5.0), (*far, 0, 1, 80.0)]
